@@ -28,6 +28,16 @@ from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.scratch import checkpoint, lookup_table
 
+__all__ = [
+    "forecast_backtest",
+    "forecast_parameter_search",
+    "gate_threshold_sweep",
+    "regression_convergence",
+    "route_history",
+    "average_coefficient_fit",
+    "forecast_intervals",
+]
+
 STEP_SIZES = (0.01, 0.1, 0.5)
 ITERATION_COUNTS = (20, 60, 200)
 THRESHOLDS = (0, 5, 10, 20, 40, 80)
@@ -146,14 +156,15 @@ def regression_convergence(
 def route_history(
     spark: SparkSession,
     source: str,
-    first: date = date(2024, 1, 31),
-    last: date = date(2024, 7, 15),
+    run_date: date = add_days(REPORT_DATE, 14),
+    nights: int = 167,
 ) -> DataFrame:
-    """The periods that each product spent on one route, to spot forecasts that keep switching.
+    """The periods that each product spent on one route, over the nights up to ``run_date``.
 
-    Activity changes only when a selling day enters or leaves the gate's window, so only those dates
-    are looked at.
+    It shows forecasts that keep switching. Activity changes only when a selling day enters or leaves
+    the gate's window, so only those dates are looked at.
     """
+    first, last = add_days(run_date, 1 - nights), run_date
     products, sales = products_and_sales(spark, source)
     sold = positive_sales(sales, add_days(first, -ACTIVITY_DAYS), last)
     moves = sold.groupBy("product_id", "day").count()

@@ -34,6 +34,18 @@ from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 
+__all__ = [
+    "daily_sales",
+    "forecast_gate",
+    "average_forecast",
+    "training_points",
+    "feature_audit",
+    "regression_forecast",
+    "forecast_results",
+    "forecast_daily_split",
+    "rolling_feature_history",
+]
+
 WEEKDAY_PATTERN_DAYS = 56
 
 

@@ -32,6 +32,17 @@ from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint, lookup_table
 
+__all__ = [
+    "material_daily_usage",
+    "bom_edge_history",
+    "material_usage_dated_recipes",
+    "material_abc_classes",
+    "material_demand_drivers",
+    "material_net_requirements",
+    "material_shortage_impact",
+    "material_usage_forecast",
+]
+
 TOP_PRODUCTS = 3
 # A material is in a class while those before it hold less than this percentage of the value.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
@@ -57,15 +68,13 @@ def bom_edge_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def material_usage_dated_recipes(
-    spark: SparkSession,
-    source: str,
-    first: date = REPORT_DATE,
-    last: date = add_days(REPORT_DATE, 13),
+    spark: SparkSession, source: str, run_date: date = add_days(REPORT_DATE, 14), days: int = 14
 ) -> DataFrame:
-    """The raw materials that each day's sales consumed, by the recipes in force that morning."""
+    """The raw materials that each of the last days consumed, by the recipes in force that morning."""
+    first, last = add_days(run_date, -days), add_days(run_date, -1)
     roots, edges = roots_and_edges(spark, source)
     edits = valid_edits(load(spark, source, "composition_change"))
-    sold = units_sold(load(spark, source, "sales_statistic"), first, add_days(last, 1))
+    sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
     sold = sold.join(distinct_roots(roots), "product_id")
     exploded = explode_on_days(sold, edges, edits, first, last).where("material_id IS NOT NULL")
     return daily_usage(exploded).select("day", "material_id", "used", "product_count")

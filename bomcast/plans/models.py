@@ -34,6 +34,17 @@ from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint, lookup_table
 
+__all__ = [
+    "ridge_forecast",
+    "pooled_regression_forecast",
+    "nonlinear_forecast",
+    "slow_mover_sale_probability",
+    "seasonal_smoothing_forecast",
+    "intermittent_forecast",
+    "demand_shape_clusters",
+    "new_product_forecast",
+]
+
 SMOOTHING_START = date(2024, 1, 1)
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 SHAPE_CLUSTERS = 4

@@ -19,6 +19,8 @@ from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint_observing, lookup_table
 
+__all__ = ["stored_result_parse", "stored_model_scoring", "published_forecast_accuracy"]
+
 _EPOCH = date(1970, 1, 1)
 
 

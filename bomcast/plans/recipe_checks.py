@@ -21,6 +21,8 @@ from bomcast.plans.inputs import roots_and_edges
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint, lookup_table
 
+__all__ = ["bom_edge_audit", "bom_cycles", "bom_blocked_roots", "bom_duplicate_recipes"]
+
 _PLAIN_ID = r"r'\A(0|[1-9][0-9]*)\z'"
 
 EDGE_ISSUES = {

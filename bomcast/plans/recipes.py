@@ -29,6 +29,19 @@ from bomcast.settings import REPORT_DATE
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint, lookup_table
 
+__all__ = [
+    "bom_explosion",
+    "bom_recipe_lines",
+    "bom_where_used",
+    "bom_low_level_codes",
+    "bom_indented_listing",
+    "bom_assembly_families",
+    "bom_cost_rollup",
+    "bom_lead_time",
+    "bom_buildable_units",
+    "approx_similar_products",
+]
+
 RECENT_DAYS = 30
 MOST_BUILDABLE_UNITS = 10**15
 SUBSTITUTE_SIMILARITY = Fraction(4, 5)

@@ -13,6 +13,8 @@ from bomcast.operators.sales import KEY, KEY_DAY, positive_sales
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint_observing
 
+__all__ = ["sales_source_audit", "product_sku_conflicts", "sales_gaps", "sales_outlier_days"]
+
 SHORTEST_GAP_DAYS = 7
 OUTLIER_FACTOR = 5
 OUTLIER_HISTORY_DAYS = 10

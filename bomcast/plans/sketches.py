@@ -10,6 +10,8 @@ from bomcast.operators.gate import ACTIVITY_DAYS
 from bomcast.operators.sales import positive_sales
 from bomcast.sources.readers import load
 
+__all__ = ["approx_active_products", "approx_demand_quantiles", "approx_heavy_products"]
+
 # 2^14 registers give a standard error of 0.8%.
 HLL_BITS = 14
 # Quantiles are off by at most one in this many ranks.

@@ -84,6 +84,13 @@ def alert_table(spark: SparkSession, target: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{target}/alerts", ALERTS)
 
 
+def published_forecasts(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    """Each key's ``forecast`` as the nightly job rounds it, with negative ones as 0."""
+    published = positive_or_zero(round_hundredths(F.col("prediction"))).alias("forecast")
+    forecast = forecast_keys(*products_and_sales(spark, source), run_date, USUAL_SETTINGS)
+    return forecast.select(*KEY, published)
+
+
 def watch_overruns(
     sales: DataFrame, target: str, forecasts: DataFrame, run_date: date
 ) -> DataStreamWriter:
@@ -91,6 +98,7 @@ def watch_overruns(
 
     The state is seven running totals per key. A late posting can move an alert to an earlier day.
     """
+    forecasts = lookup_table(forecasts)
     totals = [
         sum_or_zero(F.when(F.col("day") <= add_days(run_date, ahead), F.col("units")))
         for ahead in range(7)
@@ -121,8 +129,6 @@ def stream_forecast_overrun(
     spark: SparkSession, source: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Replay the sales through ``watch_overruns`` against the rounded forecast; return the alerts."""
-    published = positive_or_zero(round_hundredths(F.col("prediction"))).alias("forecast")
-    forecast = forecast_keys(*products_and_sales(spark, source), run_date, USUAL_SETTINGS)
-    forecasts = lookup_table(forecast.select(*KEY, published))
+    forecasts = published_forecasts(spark, source, run_date)
     job = partial(watch_overruns, forecasts=forecasts, run_date=run_date)
     return alert_table(spark, replay_sales(spark, source, job, run_date)).read()

@@ -33,10 +33,10 @@ def draw_down_stock(
     sales: DataFrame, target: str, explosion: DataFrame, counted_on: date
 ) -> DataStreamWriter:
     """Book the raw materials of each sale since the stock was counted, exactly once."""
+    needed = lookup_table(explosion.where(F.col("quantity") > NOISE))
 
     def book(batch: DataFrame, label: str) -> None:
         table = usage_table(batch.sparkSession, target)
-        needed = explosion.where(F.col("quantity") > NOISE)
         drawn = units_sold(batch, counted_on).join(needed, "product_id")
         usage = table.read().union(drawn.selectExpr("material_id", "day", "units * quantity"))
         table.commit(usage.groupBy("material_id", "day").agg(F.sum("used").alias("used")), label)
@@ -62,7 +62,7 @@ def stream_material_depletion(
     spark: SparkSession, source: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Replay the sales through ``draw_down_stock`` from the run date on; return the final state."""
-    explosion = lookup_table(explode_roots(*roots_and_edges(spark, source)))
+    explosion = explode_roots(*roots_and_edges(spark, source))
     job = partial(draw_down_stock, explosion=explosion, counted_on=run_date)
     target = replay_sales(spark, source, job, run_date)
     return read_depletion(spark, target, load(spark, source, "material_stock"))
