@@ -1,7 +1,8 @@
-"""The command line. Arguments are checked before a session starts, so a bad one writes nothing.
+"""Sales forecasting and bill-of-materials planning on Spark.
 
-A LOCATION is a Parquet path or catalog:database.table. A SOURCE holds the tables under their usual
-names: a folder of NAME.parquet, or catalog:database.
+A single table is named by a Parquet path or by catalog:database.table. --source holds the tables
+under their usual names, and is a folder of NAME.parquet or catalog:database. Arguments are checked
+before a session starts, so a bad one writes nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,58 +20,97 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bomcast.functions.dates import add_days
 from bomcast.jobs.explosion import run_closure, run_explosion
-from bomcast.jobs.forecast import run_forecast
-from bomcast.jobs.late_sales import run_backfill
+from bomcast.jobs.forecast import run_forecast, run_upsert
+from bomcast.jobs.late_sales import run_backfill, run_late_refresh
 from bomcast.jobs.material_plan import run_material_plan
 from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.jobs.requests import run_requests
 from bomcast.jobs.sales_loads import daily_sales_table, merge_daily_sales, run_validated_load
 from bomcast.operators.features import history_start
-from bomcast.plans import (
-    evaluation,
-    forecast,
-    materials,
-    models,
-    published,
-    recipe_checks,
-    recipes,
-    sales_checks,
-    sketches,
-)
+from bomcast.operators.recipes import explode_roots
+from bomcast.plans.index import REPORTS
 from bomcast.plans.inputs import products_and_sales, roots_and_edges
 from bomcast.session import build_session
 from bomcast.settings import USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import schemas
 from bomcast.sources.database import DatabaseTable
-from bomcast.sources.readers import load, read_checked, read_stream
+from bomcast.sources.readers import check_tables, load, read_checked, read_stream, table_location
 from bomcast.sources.writers import replace_table
-from bomcast.streaming.forecast import published_forecasts, refresh_forecast, watch_overruns
-from bomcast.streaming.materials import draw_down_stock, maintain_explosion
-from bomcast.streaming.online import learn_online
-from bomcast.streaming.sales import land_sales, track_prediction_points, track_sliding_sales
-
-_REPORT_MODULES = (
-    forecast,
-    evaluation,
-    published,
-    models,
-    sales_checks,
-    sketches,
-    recipes,
-    recipe_checks,
-    materials,
+from bomcast.streaming.forecast import (
+    alert_table,
+    forecast_table,
+    published_forecasts,
+    refresh_forecast,
+    watch_overruns,
 )
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _REPORT_MODULES for name in module.__all__
-}
+from bomcast.streaming.materials import draw_down_stock, maintain_explosion, read_depletion
+from bomcast.streaming.online import learn_online, read_models
+from bomcast.streaming.sales import (
+    land_sales,
+    read_landed,
+    read_prediction_points,
+    read_sliding_sales,
+    track_prediction_points,
+    track_sliding_sales,
+)
+
 STREAMS = ("landing", "windows", "features", "forecast", "overruns", "models", "stock", "explosion")
 
+_OPTION_HELP = {
+    "source": "the folder or database with the input tables",
+    "products": "the catalogue table",
+    "sales": "the table of sales postings",
+    "roots": "the table of products to explode",
+    "edges": "the table of recipe lines",
+    "changes": "the table of recipe edits",
+    "target": "where the job keeps its result",
+    "blocked": "the table for roots that cannot be exploded",
+    "rejected": "the table for requests that cannot be run",
+    "inbox": "the folder into which Parquet files are delivered",
+    "label": "names this delivery; a label that was seen before changes nothing",
+    "run-id": "names this run; use it again to resume",
+}
+
+
+def _forecast_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    check_tables(spark, args.source, "product", "sales_statistic")
+    return products_and_sales(spark, args.source)
+
+
+def _recipe_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    check_tables(spark, args.source, "bom_product", "product_composition")
+    return roots_and_edges(spark, args.source)
+
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast sales and replace the result table."""
     run_forecast(spark, args.products, args.sales, args.target, args.settings, args.run_date)
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a forecast into the earlier results by SKU and pt, once per task and run date."""
+    check_tables(spark, args.source, "product", "sales_statistic", "shell_task_info")
+    run_upsert(spark, args.source, args.target, args.settings, args.run_date)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Correct the stored forecast of the run date for postings that came late."""
+    run_late_refresh(*_forecast_inputs(spark, args), args.target, args.run_date, args.settings)
+
+
+def _requests(spark: SparkSession, args: Namespace) -> None:
+    """Answer all queued forecast requests."""
+    queue = read_checked(spark, table_location(args.source, "shell_task"), schemas.REQUESTS)
+    answers = run_requests(queue, *_forecast_inputs(spark, args), args.run_date, args.rejected)
+    replace_table(answers, args.target)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the nightly forecasts up to the run date that the history lacks."""
+    nights = [add_days(args.run_date, -back) for back in range(args.nights)]
+    run_backfill(*_forecast_inputs(spark, args), args.target, nights, args.settings)
+
+
 def _explode(spark: SparkSession, args: Namespace) -> None:
     """Explode the bill of materials into partition pt=0 of the target."""
     run_explosion(spark, args.roots, args.edges, args.target, args.blocked)
@@ -80,23 +121,21 @@ def _closure(spark: SparkSession, args: Namespace) -> None:
     run_closure(spark, args.roots, args.edges, args.target, args.run_id)
 
 
+def _edit_recipes(spark: SparkSession, args: Namespace) -> None:
+    """Apply recipe edits to the stored edges and explosion, once per label."""
+    changes = read_checked(spark, args.changes, schemas.CHANGES)
+    roots, edges = _recipe_inputs(spark, args)
+    store = RecipeStore(spark, args.target)
+    store.load_edges(edges)
+    store.merge(changes, args.label)
+    store.explode(roots)
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Write the demand for raw materials under the run date."""
     run_material_plan(spark, args.source, args.target, args.settings, args.run_date)
 
 
-def _requests(spark: SparkSession, args: Namespace) -> None:
-    """Answer all queued forecast requests."""
-    queue, inputs = load(spark, args.source, "shell_task"), products_and_sales(spark, args.source)
-    replace_table(run_requests(queue, *inputs, args.run_date, args.rejected), args.target)
-
-
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the nightly forecasts up to the run date that the history lacks."""
-    nights = [add_days(args.run_date, -back) for back in range(args.nights)]
-    run_backfill(*products_and_sales(spark, args.source), args.target, nights, args.settings)
-
-
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load raw sales into a table by day, with a quarantine for unusable rows."""
     run_validated_load(spark, args.sales, args.products, args.target)
@@ -108,16 +147,6 @@ def _merge_daily(spark: SparkSession, args: Namespace) -> None:
     merge_daily_sales(daily_sales_table(spark, args.target), sales, args.label)
 
 
-def _edit_recipes(spark: SparkSession, args: Namespace) -> None:
-    """Apply recipe edits to the stored edges and explosion, once per label."""
-    changes = read_checked(spark, args.changes, schemas.CHANGES)
-    roots, edges = roots_and_edges(spark, args.source)
-    store = RecipeStore(spark, args.target)
-    store.load_edges(edges)
-    store.explode(roots)
-    store.refresh(roots, changes, args.label)
-
-
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one report to a table."""
     report = REPORTS[args.name]
@@ -128,34 +157,48 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder into which files are delivered."""
+    writer, read_outcome = _streaming_job(spark, args)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    _streaming_job(spark, args).trigger(**trigger).start().awaitTermination()
+    writer.trigger(**trigger).start().awaitTermination()
+    if args.export:
+        replace_table(read_outcome(), args.export)
 
 
-def _streaming_job(spark: SparkSession, args: Namespace) -> DataStreamWriter:
+def _streaming_job(
+    spark: SparkSession, args: Namespace
+) -> tuple[DataStreamWriter, Callable[[], DataFrame]]:
+    """The named job, and a function that reads what it has written so far."""
     source, target, run_date = args.source, args.target, args.run_date
     schema = schemas.CHANGES if args.name == "explosion" else schemas.TIMED_SALES
     rows = read_stream(spark, args.inbox, schema, args.files_per_batch)
     match args.name:
         case "landing":
-            return land_sales(rows, target)
+            return land_sales(rows, target), partial(read_landed, spark, target)
         case "windows":
-            return track_sliding_sales(rows, target)
+            return track_sliding_sales(rows, target), partial(read_sliding_sales, spark, target)
         case "features":
-            return track_prediction_points(rows, target)
+            writer = track_prediction_points(rows, target)
+            return writer, partial(read_prediction_points, spark, target)
         case "forecast":
             products = load(spark, source, "product")
-            return refresh_forecast(rows, target, products, run_date, USUAL_SETTINGS)
+            writer = refresh_forecast(rows, target, products, run_date, USUAL_SETTINGS)
+            return writer, forecast_table(spark, target).read
         case "overruns":
             forecasts = published_forecasts(spark, source, run_date)
-            return watch_overruns(rows, target, forecasts, run_date)
+            writer = watch_overruns(rows, target, forecasts, run_date)
+            return writer, alert_table(spark, target).read
         case "models":
             products, horizon = load(spark, source, "product"), USUAL_SETTINGS.predict_days
-            return learn_online(rows, target, products, history_start(run_date, horizon), horizon)
+            writer = learn_online(rows, target, products, history_start(run_date, horizon), horizon)
+            return writer, partial(read_models, spark, target)
         case "stock":
-            return draw_down_stock(rows, target, recipes.bom_explosion(spark, source), run_date)
+            explosion = explode_roots(*_recipe_inputs(spark, args))
+            stock = load(spark, source, "material_stock")
+            writer = draw_down_stock(rows, target, explosion, run_date)
+            return writer, partial(read_depletion, spark, target, stock)
         case _:
-            return maintain_explosion(rows, target, *roots_and_edges(spark, source))
+            writer = maintain_explosion(rows, target, *_recipe_inputs(spark, args))
+            return writer, RecipeStore(spark, target).explosion
 
 
 def database_file(path: str) -> DatabaseTable:
@@ -172,39 +215,54 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="bomcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *required: str, dated: bool = False, tuned: bool = False):
+    def command(
+        run: Callable, *required: str, dated: bool = False, tuned: bool = False
+    ) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for option in required:
-            sub.add_argument(f"--{option}", required=True)
-        if dated:
-            sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+            sub.add_argument(f"--{option}", required=True, help=_OPTION_HELP[option])
+        if dated or tuned:
+            sub.add_argument(
+                "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+            )
         if tuned:
             sub.add_argument("settings", nargs="+", help="STEP ITERATIONS COEFFICIENT DAYS TASK_ID")
         return sub
 
-    publish = command(_forecast, "products", "sales", dated=True, tuned=True)
+    publish = command(_forecast, "products", "sales", tuned=True)
     target = publish.add_mutually_exclusive_group(required=True)
-    target.add_argument("--target")
-    target.add_argument("--database", dest="target", type=database_file, metavar="JSON_FILE")
+    target.add_argument("--target", help="the result table")
+    target.add_argument(
+        "--database",
+        dest="target",
+        type=database_file,
+        metavar="FILE",
+        help="JSON with url, table and further JDBC options",
+    )
+    command(_upsert, "source", "target", tuned=True)
+    command(_refresh, "source", "target", tuned=True)
+    command(_requests, "source", "target", "rejected", dated=True)
+    command(_backfill, "source", "target", tuned=True).add_argument("--nights", type=int, default=7)
     command(_explode, "roots", "edges", "target", "blocked")
     command(_closure, "roots", "edges", "target", "run-id")
-    command(_plan, "source", "target", dated=True, tuned=True)
-    command(_requests, "source", "target", "rejected", dated=True)
-    backfill = command(_backfill, "source", "target", dated=True, tuned=True)
-    backfill.add_argument("--nights", type=int, default=7)
+    command(_edit_recipes, "source", "changes", "target", "label")
+    command(_plan, "source", "target", tuned=True)
     command(_load, "sales", "products", "target")
     command(_merge_daily, "sales", "target", "label")
-    command(_edit_recipes, "source", "changes", "target", "label")
-    command(_report, "source", "target", dated=True).add_argument("name", choices=REPORTS)
+    report = command(_report, "source", "target", dated=True)
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
+
     stream = command(_stream, "source", "inbox", "target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument(
         "--run-date", type=date.fromisoformat, required=True, help="keep it the same on a restart"
     )
-    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    ending.add_argument("--export", help="a table to replace with the outcome after catching up")
     return parser
 
 

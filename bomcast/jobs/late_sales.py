@@ -14,10 +14,11 @@ from bomcast.operators.features import history_start
 from bomcast.operators.forecast import forecast_keys, forecast_series, route_daily
 from bomcast.operators.gate import at_run_dates, catalogue_keys, route_series
 from bomcast.operators.sales import KEY, KEY_DAY, daily_statistics, dated_sales, sales_series
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import files
-from bomcast.sources.scratch import checkpoint, lookup_table, scratch_folder
+from bomcast.sources.scratch import scratch_folder
 from bomcast.sources.tables import SnapshotTable
 from bomcast.sources.writers import replace_partitions
 
@@ -41,7 +42,8 @@ def forecast_as_known(
     arrived = sales.where(F.col("load_time") < midnight(last))
     postings = dated_sales(arrived, history_start(first, settings.predict_days), last)
     known_from = F.greatest(F.date_add(F.col("load_time").cast("date"), 1), F.lit(first))
-    daily = daily_statistics(postings.withColumn("known_from", known_from), [*KEY_DAY, "known_from"])
+    postings = postings.withColumn("known_from", known_from)
+    daily = daily_statistics(postings, [*KEY_DAY, "known_from"])
     series = at_run_dates(sales_series(daily, catalogue_keys(products)), run_dates)
     known = F.filter("history", lambda entry: entry["known_from"] <= F.col("run_date"))
     return forecast_series(route_series(series.withColumn("history", known)), settings)
@@ -55,7 +57,7 @@ def run_backfill(
     settings: ForecastSettings,
     max_dates: int | None = None,
 ) -> list[date]:
-    """Write the nightly forecasts that ``target`` lacks, at most ``max_dates``; return their dates.
+    """Write the nightly forecasts that ``target`` lacks, at most ``max_dates``; name them.
 
     A date counts as complete once its marker exists. Whatever else its partition holds was left by
     a run that stopped, and is replaced.
@@ -101,27 +103,33 @@ def forecast_some(
     return forecast.select(*KEY, "active_rows", "sales_14d", "result_type", "prediction")
 
 
-def refresh_late_products(
-    table: SnapshotTable,
-    products: DataFrame,
-    sales: DataFrame,
-    run_date: date,
-    settings: ForecastSettings,
-    label: str,
+def stored_forecast(spark: SparkSession, target: str, run_date: date) -> SnapshotTable:
+    """The forecast of one run date that ``run_late_refresh`` keeps."""
+    return SnapshotTable(spark, f"{target}/{run_date}", KEY_FORECAST)
+
+
+def run_late_refresh(
+    products: DataFrame, sales: DataFrame, target: str, run_date: date, settings: ForecastSettings
 ) -> DataFrame:
-    """Recompute a stored ``KEY_FORECAST`` for the products with postings that missed its run.
+    """Correct the stored forecast for the products with postings that missed its run.
 
-    One late posting can change the route of all its product's keys, so all of them are redone.
-    Returns their old and new forecasts.
+    If there is none yet, the forecast as of the run date's midnight is stored first. One late
+    posting can change the route of all its product's keys, so all of them are redone. Returns their
+    old and new forecasts, to be used before the next refresh.
     """
-    postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
-    missed = postings.where(F.col("load_time") >= midnight(run_date))
-    late = lookup_table(missed.groupBy("product_id").agg(F.count("*").alias("late_rows")))
-    fresh = checkpoint(forecast_some(late, products, daily_statistics(postings), run_date, settings))
+    table = stored_forecast(sales.sparkSession, target, run_date)
+    on_time = F.col("load_time") < midnight(run_date)
+    table.commit(forecast_keys(products, sales.where(on_time), run_date, settings), "midnight")
     old = table.read().selectExpr(*KEY, "result_type AS old_type", "prediction AS old_prediction")
-    new = fresh.selectExpr(*KEY, "result_type AS new_type", "prediction AS new_prediction")
-    table.upsert(fresh, late.select("product_id"), label)
-    changes = new.join(old, KEY, "left").join(late, "product_id")
+
+    postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
+    missed = postings.where(~on_time).groupBy("product_id").agg(F.count("*").alias("late_rows"))
+    late = lookup_table(missed)
+    fresh = forecast_some(late, products, daily_statistics(postings), run_date, settings)
+    table.upsert(fresh, late.select("product_id"), f"refresh-{table.version()}")
+    new = table.read().selectExpr(*KEY, "result_type AS new_type", "prediction AS new_prediction")
+
+    changes = new.join(late, "product_id").join(old, KEY, "left")
     return changes.select(
         *KEY, "late_rows", "old_type", "new_type", "old_prediction", "new_prediction"
     )
@@ -134,8 +142,5 @@ def forecast_late_refresh(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Store the midnight forecast in scratch, refresh it for late sales and return the changes."""
-    products, sales = products_and_sales(spark, source)
-    table = SnapshotTable(spark, scratch_folder(spark, "key-forecast"), KEY_FORECAST)
-    on_time = sales.where(F.col("load_time") < midnight(run_date))
-    table.commit(forecast_keys(products, on_time, run_date, settings), "midnight")
-    return refresh_late_products(table, products, sales, run_date, settings, "late")
+    target = scratch_folder(spark, "key-forecast")
+    return run_late_refresh(*products_and_sales(spark, source), target, run_date, settings)

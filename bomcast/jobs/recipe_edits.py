@@ -21,18 +21,18 @@ from bomcast.operators.recipe_changes import (
 )
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, scratch_folder
+from bomcast.sources.scratch import scratch_folder
 from bomcast.sources.tables import SnapshotTable, path_safe
 from bomcast.sources.writers import replace_table
 
-_FIRST_LOAD = "initial"
-
 
 @dataclass(frozen=True)
 class RecipeStore:
     """A folder with the edited edges, their explosion and the edits that were refused.
 
-    A label names one delivery of edits. Repeating a step with the same label changes nothing.
+    Each edge knows the ``version`` of the table in which it last changed, and the explosion is
+    labeled with the version that it reflects. So the explosion can always catch up, wherever a run
+    stopped, and every step can be repeated.
     """
 
     spark: SparkSession
@@ -40,7 +40,7 @@ class RecipeStore:
 
     @property
     def _edges(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/edges", EDITED_EDGES)
+        return SnapshotTable(self.spark, f"{self.folder}/edges", f"{EDITED_EDGES}, version int")
 
     @property
     def _explosion(self) -> SnapshotTable:
@@ -48,7 +48,7 @@ class RecipeStore:
 
     def edges(self) -> DataFrame:
         """The current edges, each with the ``change_id`` that set it or null."""
-        return self._edges.read().where("NOT deleted").drop("changed_at", "deleted")
+        return self._edges.read().where("NOT deleted").drop("changed_at", "deleted", "version")
 
     def explosion(self) -> DataFrame:
         """The stored explosion of the unblocked roots."""
@@ -56,32 +56,34 @@ class RecipeStore:
 
     def load_edges(self, edges: DataFrame) -> None:
         """Store the edges to start from, unless that has been done."""
-        self._edges.commit(unedited(edges), _FIRST_LOAD)
-
-    def explode(self, roots: DataFrame) -> None:
-        """Store the first explosion of the current edges, unless that has been done."""
-        if self._explosion.version() == 0:
-            self._explosion.commit(explode_everything(roots, self.edges()), _FIRST_LOAD)
+        self._edges.commit(unedited(edges).withColumn("version", F.lit(1)), "initial")
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Apply valid changes to the edges, and write the others to the quarantine."""
+        """Apply a delivery's valid changes to the edges, once, and quarantine the others."""
+        if self._edges.has(f"edits-{label}"):
+            return
         quarantine = f"{self.folder}/quarantine/delivery={path_safe(label)}"
         replace_table(rejected_changes(changes), quarantine)
-        if not self._edges.has(f"edits-{label}"):
-            merged = merge_edits(self._edges.read(), valid_edits(changes))
-            self._edges.commit(merged, f"edits-{label}")
+        edits = valid_edits(changes).withColumn("version", F.lit(self._edges.version() + 1))
+        self._edges.commit(merge_edits(self._edges.read(), edits), f"edits-{label}")
 
-    def refresh(self, roots: DataFrame, changes: DataFrame, label: str) -> DataFrame:
-        """Merge changes and recompute what they affect. Returns how the roots' materials moved.
+    def explode(self, roots: DataFrame) -> DataFrame:
+        """Bring the explosion up to date with the edges, and return how the roots' rows moved.
 
-        ``roots`` are those of the first explosion.
+        The first call explodes everything. Later ones, which must name the same ``roots``, redo
+        only what the edits since then affect. Use the result before the next call.
         """
-        self.merge(changes, label)
-        stored = self._explosion.read()
-        affected, rows = explode_affected(stored, roots, self.edges(), valid_edits(changes))
-        rows = checkpoint(rows)
-        self._explosion.upsert(rows, affected, f"edits-{label}")
-        return _differences(root_rows(stored.join(affected, "product_id")), root_rows(rows))
+        table, version = self._explosion, self._edges.version()
+        reflected, old = int(table.label() or 0), table.read()
+        if reflected == version:
+            return _differences(old.limit(0), old.limit(0))
+        if not reflected:
+            table.commit(explode_everything(roots, self.edges()), str(version))
+            return _differences(old, table.read())
+        edited = self._edges.read().where(f"version > {reflected}").select("product_id")
+        affected, rows = explode_affected(old, roots, self.edges(), edited)
+        table.upsert(rows, affected, str(version))
+        return _differences(*(side.join(affected, "product_id") for side in (old, table.read())))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -92,8 +94,8 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.isnull("new_quantity"), "removed")
         .when(moved > NOISE * magnitude, "changed")
     )
-    old = old.withColumnRenamed("quantity", "old_quantity")
-    new = new.withColumnRenamed("quantity", "new_quantity")
+    old = root_rows(old).withColumnRenamed("quantity", "old_quantity")
+    new = root_rows(new).withColumnRenamed("quantity", "new_quantity")
     both = old.join(new, ["product_id", "material_id"], "full")
     return both.withColumn("outcome", outcome).where("outcome IS NOT NULL")
 
@@ -115,4 +117,5 @@ def bom_incremental_refresh(spark: SparkSession, source: str) -> DataFrame:
     store = RecipeStore(spark, scratch_folder(spark, "recipes"))
     store.load_edges(edges)
     store.explode(roots)
-    return store.refresh(roots, load(spark, source, "composition_change"), "log")
+    store.merge(load(spark, source, "composition_change"), "log")
+    return store.explode(roots)

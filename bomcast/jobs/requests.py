@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from bomcast.functions.numbers import finite_or_null
 from bomcast.operators.forecast import pack_regression_route, predict, routed_series
 from bomcast.operators.sales import KEY
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import DECIMAL_NUMBER, REPORT_DATE, WHOLE_NUMBER
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint_observing, lookup_table, scratch_folder
+from bomcast.sources.scratch import checkpoint_observing, scratch_folder
 from bomcast.sources.tables import no_rows
 from bomcast.sources.writers import replace_table
 
@@ -71,7 +72,7 @@ def run_requests(
     answers = [no_rows(requests.sparkSession, _ANSWERS)]
     for page in batched(horizons, HORIZONS_PER_PASS):
         repeated = series.withColumn("predict_days", F.explode(F.lit(list(page))))
-        packed = pack_regression_route(repeated, F.col("predict_days")).join(runs, "predict_days")
+        packed = pack_regression_route(repeated, "predict_days").join(runs, "predict_days")
         forecast = predict(packed, *map(F.col, arguments[1:])).join(askers, arguments)
         prediction = finite_or_null(F.col("prediction"))
         answers.append(

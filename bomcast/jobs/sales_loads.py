@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from bomcast.functions.dates import leading_date, week_start
 from bomcast.functions.numbers import sum_or_zero
-from bomcast.operators.sales import (
-    DAILY_SCHEMA,
-    combine_statistics,
-    daily_statistics,
-    dated_sales,
-)
+from bomcast.operators.sales import DAILY_SCHEMA, combine_statistics, daily_statistics, dated_sales
+from bomcast.operators.shuffles import lookup_table
 from bomcast.sources import files, schemas
 from bomcast.sources.readers import catalog_name, read_checked, table_location
-from bomcast.sources.scratch import lookup_table, scratch_folder
+from bomcast.sources.scratch import scratch_folder
 from bomcast.sources.tables import RollupTable
 from bomcast.sources.writers import replace_table, write_partitioned
 

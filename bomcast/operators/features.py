@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcast.functions.dates import add_days
 from bomcast.operators.sales import KEY
+from bomcast.operators.shuffles import spread_by
 
 # The model's inputs in the order of its weights: a statistic and the days it looks back.
 FEATURES = ["min1", "min7", "max7", "sum7", "min14", "max14", "sum14", "min30", "max30", "sum30"]
@@ -32,48 +33,45 @@ def history_start(run_date: date, horizon: int) -> date:
 
 def feature_aggregates() -> list[Column]:
     """The ten features from daily statistics that lie ``lag`` days before the anchor."""
-    return [
-        F.expr(
-            f"coalesce({name[:3]}({name[:3]}_count) FILTER (WHERE lag BETWEEN 1 AND {name[3:]}), 0)"
-        ).alias(name)
-        for name in FEATURES
-    ]
+
+    def aggregate(name: str) -> Column:
+        statistic, days = name[:3], name[3:]
+        value = f"{statistic}({statistic}_count) FILTER (WHERE lag >= 1 AND lag <= {days})"
+        return F.expr(f"coalesce({value}, 0) AS {name}")
+
+    return [aggregate(name) for name in FEATURES]
 
 
 def _label() -> Column:
-    return F.expr("coalesce(sum(sum_count) FILTER (WHERE lag <= 0), 0)").alias("label")
+    return F.expr("coalesce(sum(sum_count) FILTER (WHERE lag <= 0), 0) AS label")
 
 
 def build_points(
-    series: DataFrame, horizon: int | Column, training_points: int = TRAINING_POINTS
+    series: DataFrame, horizon: int | str, training_points: int = TRAINING_POINTS
 ) -> DataFrame:
     """The training points and the prediction point of each series at its ``run_date``.
 
-    Training point ``i`` is anchored ``horizon + i`` days before the run date, so its label is the
-    latest period but ``i`` that is fully known. The prediction point is anchored at the run date
-    and has the label 0. Other columns are carried along. A series whose ``history`` is null passes
-    through as a single row without a point.
+    ``horizon`` is a number of days or the column that holds it. Training point ``i`` is anchored
+    ``horizon + i`` days before the run date, so its label is the latest period but ``i`` that is
+    fully known. The prediction point is anchored at the run date and has the label 0. Other columns
+    are carried along. A series whose ``history`` is null passes as a single row without a point.
     """
     carried = [name for name in series.columns if name != "history"]
-    horizon = F.lit(horizon).cast("long")
-    age, point = F.col("age"), F.col("point")
     oldest = training_points - 1
-    anchor_age = F.when(point == PREDICTION_POINT, 0).otherwise(horizon + point)
+    reach = f"(bigint({horizon}) + {LOOKBACK_DAYS})"
+    affected = f"sequence(int(greatest({PREDICTION_POINT}, age - {reach})), least({oldest}, age - 1))"
+    anchor_age = f"if(point = {PREDICTION_POINT}, 0, bigint({horizon}) + point)"
     # The appended null entry has no age, so it goes to every anchor and no point is missing.
-    entries = F.inline_outer(F.array_append("history", F.lit(None)))
-    affected = F.sequence(
-        F.greatest(F.lit(PREDICTION_POINT), age - horizon - LOOKBACK_DAYS).cast("int"),
-        F.least(F.lit(oldest), age - 1),
-    )
+    entries = "inline_outer(array_append(history, NULL))"
     return (
-        series.select(*carried, F.isnotnull("history").alias("wanted"), entries)
-        .withColumn("age", F.datediff("run_date", "day"))
-        .where(age.isNull() | age.between(1, horizon + oldest + LOOKBACK_DAYS))
-        .withColumn("point", F.explode_outer(F.when(F.col("wanted"), affected)))
-        .withColumn("lag", age - anchor_age)
+        series.selectExpr(*carried, "history IS NOT NULL AS wanted", entries)
+        .selectExpr("*", "datediff(run_date, day) AS age")
+        .where(f"age IS NULL OR age >= 1 AND age <= {reach} + {oldest}")
+        .selectExpr("*", f"explode_outer(if(wanted, {affected}, NULL)) AS point")
+        .selectExpr("*", f"age - {anchor_age} AS lag")
         .groupBy(*carried, "point")
         .agg(_label(), *feature_aggregates())
-        .withColumn("anchor", F.date_sub("run_date", anchor_age.try_cast("int")))
+        .selectExpr("*", f"date_sub(run_date, try_cast({anchor_age} AS int)) AS anchor")
     )
 
 
@@ -84,29 +82,28 @@ def series_columns(points: DataFrame) -> list[str]:
 
 def with_bounds(points: DataFrame) -> DataFrame:
     """Add ``low_*`` and ``high_*``: each feature's range over all points of its series."""
-    series = Window.partitionBy(*series_columns(points))
-    low = {f"low_{name}": F.min(name).over(series) for name in FEATURES}
-    high = {f"high_{name}": F.max(name).over(series) for name in FEATURES}
-    return points.withColumns(low | high)
+    series = f"OVER (PARTITION BY {', '.join(series_columns(points))})"
+    low = [f"min({name}) {series} AS low_{name}" for name in FEATURES]
+    high = [f"max({name}) {series} AS high_{name}" for name in FEATURES]
+    return points.selectExpr("*", *low, *high)
 
 
-def scaled(name: str) -> Column:
-    """A feature mapped onto [0, 1] by its bounds. A constant feature becomes 1."""
-    return F.expr(f"coalesce(try_divide({name} - low_{name}, high_{name} - low_{name}), 1)")
+def scaled(name: str) -> str:
+    """SQL that maps a feature onto [0, 1] by its bounds. A constant feature becomes 1."""
+    return f"coalesce(try_divide({name} - low_{name}, high_{name} - low_{name}), 1)"
 
 
 def scale_points(points: DataFrame) -> DataFrame:
     """Scale the features per series. The prediction point counts towards the bounds."""
-    features = {name: scaled(name) for name in FEATURES}
-    return with_bounds(points).withColumns(features).select(*points.columns)
+    columns = [f"{scaled(name)} AS {name}" if name in FEATURES else name for name in points.columns]
+    return with_bounds(points).selectExpr(*columns)
 
 
 def rolling_points(daily: DataFrame, horizon: int) -> DataFrame:
     """A point for every ``anchor`` that has a posting in the 30 days before it."""
     return (
-        daily.select(*KEY, "day", "min_count", "max_count", "sum_count")
-        .repartition(*KEY)
-        .withColumn("lag", F.explode(F.sequence(F.lit(1 - horizon), F.lit(LOOKBACK_DAYS))))
+        spread_by(daily.select(*KEY, "day", "min_count", "max_count", "sum_count"), *KEY)
+        .selectExpr("*", f"explode(sequence({1 - horizon}, {LOOKBACK_DAYS})) AS lag")
         .groupBy(*KEY, F.date_add("day", "lag").alias("anchor"))
         .agg(_label(), *feature_aggregates(), F.max("lag").alias("longest_lag"))
         .where("longest_lag > 0")

@@ -46,7 +46,7 @@ def routed_series(
     return route_daily(daily, catalogue_keys(products), run_dates)
 
 
-def pack_regression_route(routed: DataFrame, horizon: int | Column) -> DataFrame:
+def pack_regression_route(routed: DataFrame, horizon: int | str) -> DataFrame:
     """Swap ``history`` for packed ``points``, which stay empty on the average route."""
     modeled = routed.withColumn("history", F.when(on_route(REGRESSION), F.col("history")))
     return pack_points(build_points(modeled, horizon))

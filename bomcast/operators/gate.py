@@ -34,14 +34,14 @@ def catalogue_keys(products: DataFrame) -> DataFrame:
     return catalogue(products).select(*KEY).distinct()
 
 
-def route_for(active_rows: Column, threshold: int | Column = MIN_ACTIVE_ROWS) -> Column:
-    """The ``result_type`` that a number of recent positive postings earns."""
-    return F.when(active_rows >= threshold, REGRESSION).otherwise(AVERAGE)
+def route_for(active_rows: str, threshold: int | str = MIN_ACTIVE_ROWS) -> Column:
+    """The ``result_type`` that a column with the number of recent positive postings earns."""
+    return F.expr(f"if({active_rows} >= {threshold}, {REGRESSION}, {AVERAGE})")
 
 
 def on_route(result_type: int) -> Column:
     """Whether a row takes this route."""
-    return F.col("result_type") == result_type
+    return F.expr(f"result_type = {result_type}")
 
 
 def product_activity(sales: DataFrame, run_date: date) -> DataFrame:
@@ -59,14 +59,14 @@ def route_products(rows: DataFrame, sales: DataFrame, run_date: date) -> DataFra
     return (
         rows.join(product_activity(sales, run_date), "product_id", "left")
         .fillna({"active_rows": 0, "sales_14d": 0.0})
-        .withColumn("result_type", route_for(F.col("active_rows")))
+        .withColumn("result_type", route_for("active_rows"))
     )
 
 
 def at_run_dates(series: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Repeat each series once per ``run_date``."""
-    days = F.lit([day.isoformat() for day in run_dates]).cast("array<date>")
-    return series.withColumn("run_date", F.explode(days))
+    days = ", ".join(f"DATE '{day}'" for day in run_dates)
+    return series.selectExpr("*", f"explode(array({days})) AS run_date")
 
 
 def route_series(series: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def route_series(series: DataFrame) -> DataFrame:
         "sales_14d": F.sum(history_total("positive_sum", -BASELINE_DAYS, 0)).over(product),
     }
     listed = series.withColumns(activity).where("listed").drop("listed")
-    return listed.withColumn("result_type", route_for(F.col("active_rows")))
+    return listed.withColumn("result_type", route_for("active_rows"))

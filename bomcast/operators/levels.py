@@ -1,8 +1,10 @@
-"""Work on the bill of materials that goes from the top down, one level at a time."""
+"""Work on the bill of materials that goes from the products down.
 
-from __future__ import annotations
+Only the lines between assemblies take part in the loops. The lines to raw materials, which are the
+bulk, are joined once at the end.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,47 +12,60 @@ from pyspark.sql import functions as F
 from bomcast.operators.materials import with_stock
 from bomcast.operators.paths import Measure, fold_paths
 from bomcast.operators.recipes import assembly_heights, with_height
-from bomcast.sources.scratch import checkpoint, checkpoint_observing, lookup_table
+from bomcast.operators.shuffles import broadcast_if_small, lookup_table, row_bytes, union_all
+from bomcast.sources.scratch import checkpoint, checkpoint_observing
 
+_DISTANCE = Measure("distance", "head.distance + tail.distance", "max")
 
-def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """A balanced union, which stays cheap to plan however many levels there are."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return _union_all(parts[:middle]).unionByName(_union_all(parts[middle:]))
 
+def longest_distances(starts: DataFrame, lines: DataFrame, heights: DataFrame) -> DataFrame:
+    """Each ``node`` at or below a start, with its greatest ``distance`` from any of them.
 
-def low_level_codes(roots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``node`` at or below an unblocked root, with its longest distance from any of them."""
-    heights = lookup_table(assembly_heights(lines))
-    roots = checkpoint(with_height(roots, heights).selectExpr("product_id AS owner", "0 AS level"))
+    Starts are distinct unblocked items. Each has a ``node`` and the ``distance`` it begins with,
+    and each line has the ``distance`` that it adds. ``is_start`` marks the starts in the result.
+    """
     sound = heights.where("NOT blocked").selectExpr("node AS parent")
-    lines = checkpoint(lines.join(sound, "parent"))
-    # The graph is folded upside down. A way up that ends at no root has a null level.
-    ends = sound.toDF("owner").join(roots, "owner", "left").selectExpr("*", "false AS open")
-    ways_up = lines.where("nested").selectExpr(
-        "child AS owner", "parent AS node", "true AS open", "1 AS level"
+    lines = lines.join(sound, "parent")
+    # The graph is folded upside down. A way up may stop anywhere, but counts only at a start.
+    ways_up = lines.where("nested").selectExpr("child AS owner", "parent AS next", "distance")
+    stops = sound.join(starts, F.expr("parent = node"), "left")
+    steps = ways_up.union(stops.selectExpr("parent", "NULL", "distance"))
+    totals = fold_paths(steps.selectExpr("*", "string(NULL) AS leaf"), [_DISTANCE]).totals()
+    above = totals.where("distance IS NOT NULL").selectExpr("owner AS parent", "distance AS above")
+    return (
+        starts.selectExpr("node", "distance", "true AS is_start")
+        .union(lines.join(above, "parent").selectExpr("child", "above + distance", "false"))
+        .groupBy("node")
+        .agg(F.max("distance").alias("distance"), F.bool_or("is_start").alias("is_start"))
     )
-    bundles = ways_up.unionByName(ends, allowMissingColumns=True).withColumn("depth", F.lit(1))
-    levels = fold_paths(checkpoint(bundles), [Measure("level", F.try_add, F.max)])
-    parents = levels.where("level IS NOT NULL").selectExpr("owner AS parent", "level")
-    codes = (
-        roots.union(lines.join(parents, "parent").selectExpr("child", "level + 1"))
-        .groupBy(F.col("owner").alias("node"))
-        .agg(F.max("level").alias("low_level_code"), F.expr("min(level) = 0 AS is_root"))
-    )
-    return with_height(codes, heights, "node")
+
+
+def low_level_codes(roots: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``node`` at or below an unblocked root, with the most lines between it and a root."""
+    heights = lookup_table(assembly_heights(lines))
+    starts = with_height(roots, heights).selectExpr("product_id AS node", "0 AS distance")
+    codes = longest_distances(starts, lines.withColumn("distance", F.lit(1)), heights)
+    return with_height(codes.toDF("node", "low_level_code", "is_root"), heights, "node")
 
 
 def list_paths(roots: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per path from an unblocked root. Each row is made once, from the level above it."""
-    roots, seen = checkpoint_observing(
-        with_height(roots, assembly_heights(lines)), tallest=F.max("height")
-    )
-    steps = lookup_table(lines.withColumnRenamed("parent", "component_id"))
+
+    def extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
+        return paths.join(steps, F.expr("component_id = parent")).selectExpr(
+            "product_id",
+            "path || '>' || child AS path",
+            "child AS component_id",
+            "depth + 1 AS depth",
+            "quantity AS edge_quantity",
+            "path_quantity * quantity AS path_quantity",
+            "NOT nested AS is_raw",
+        )
+
+    sound = with_height(roots, assembly_heights(lines))
+    sound, seen = checkpoint_observing(sound, tallest="max(height)")
     levels = [
-        roots.selectExpr(
+        sound.selectExpr(
             "product_id",
             "product_id AS path",
             "product_id AS component_id",
@@ -60,47 +75,46 @@ def list_paths(roots: DataFrame, lines: DataFrame) -> DataFrame:
             "height = 0 AS is_raw",
         )
     ]
-    for _ in range(seen["tallest"] or 0):
-        longer = levels[-1].where("NOT is_raw").join(steps, "component_id")
-        longer = longer.selectExpr(
-            "product_id",
-            "path || '>' || child AS path",
-            "child AS component_id",
-            "depth + 1 AS depth",
-            "quantity AS edge_quantity",
-            "path_quantity * quantity AS path_quantity",
-            "NOT nested AS is_raw",
-        )
-        levels.append(checkpoint(longer))
-    return _union_all(levels)
+    links = lookup_table(lines.where("nested"))
+    for _ in range(1, seen["tallest"] or 0):
+        levels.append(checkpoint(extend(levels[-1], links)))
+    to_assemblies = union_all(levels)
+    return to_assemblies.unionByName(extend(to_assemblies, lines.where("NOT nested")))
 
 
-def net_requirements(demand: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """Net the ``demand`` per ``product_id`` against stock at every level; blocked ones are left out.
+def net_requirements(
+    demand: DataFrame, lines: DataFrame, heights: DataFrame, stock: DataFrame
+) -> DataFrame:
+    """Net the ``demand`` per ``product_id`` against stock at every level; blocked ones drop out.
 
     Netting is not linear, so paths cannot be folded. Assemblies are settled from the tallest down:
     by then all their parents have asked, and their stock is used once against the whole request.
     """
-    heights = lookup_table(assembly_heights(lines))
-    steps = with_stock(lines.withColumnRenamed("parent", "node"), stock, "node")
-    steps = lookup_table(with_height(steps, heights, "child").drop("nested"))
-    planned = with_height(demand, heights).selectExpr(
+
+    def pass_on(requests: DataFrame, steps: DataFrame) -> DataFrame:
+        return requests.join(steps.drop("height"), F.expr("node = parent")).selectExpr(
+            "child", "child_height", "0D", "greatest(gross - stock, 0) * quantity"
+        )
+
+    def add_up(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("node", "height").sum("own_demand", "gross").toDF(*requests.columns)
+
+    steps = with_height(lines, heights, "child").withColumnRenamed("height", "child_height")
+    steps = checkpoint(with_stock(with_height(steps, heights, "parent"), stock, "parent"))
+    requests = with_height(demand, heights).selectExpr(
         "product_id AS node", "height", "demand AS own_demand", "demand AS gross"
     )
-    next_height = F.expr("coalesce(max(height), 0)")
-    requests, seen = checkpoint_observing(planned, height=next_height)
+    figures = {"tallest": "coalesce(max(height), 0)", "size": f"sum({row_bytes(requests)})"}
     settled = []
-    while height := seen["height"]:
-        settled.append(requests.where(F.col("height").isin(0, height)))
-        due = requests.where(F.col("height") == height).groupBy("node").agg(F.sum("gross"))
-        passed_on = due.toDF("node", "gross").join(steps, "node")
-        passed_on = passed_on.selectExpr(
-            "child", "height", "0D", "greatest(gross - stock, 0) * quantity"
-        )
-        waiting = requests.where(F.col("height").between(1, height - 1))
-        requests, seen = checkpoint_observing(
-            waiting.union(passed_on).hint("rebalance"), height=next_height
-        )
-    totals = _union_all([*settled, requests]).groupBy("node", "height").sum("own_demand", "gross")
-    netted = with_stock(totals.toDF("node", "height", "own_demand", "gross"), stock, "node")
-    return netted.withColumn("net", F.expr("greatest(gross - stock, 0)"))
+    while True:
+        requests, seen = checkpoint_observing(requests, **figures)
+        height = seen["tallest"]
+        settled.append(requests.where(f"height IN (0, {height})"))
+        if height <= 1:
+            break
+        due = broadcast_if_small(settled[-1], seen["size"])
+        passed = pass_on(due, steps.where(f"nested AND height = {height}"))
+        requests = add_up(requests.where(f"height NOT IN (0, {height})").union(passed))
+    made = union_all(settled)
+    gross = add_up(made.union(pass_on(made, steps.where("NOT nested"))))
+    return with_stock(gross, stock, "node").selectExpr("*", "greatest(gross - stock, 0) AS net")

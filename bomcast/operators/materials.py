@@ -31,8 +31,15 @@ def daily_usage(exploded_sales: DataFrame) -> DataFrame:
 
 def with_stock(rows: DataFrame, stock: DataFrame, column: str = "material_id") -> DataFrame:
     """Add the ``stock`` of each row's item. A missing, null or negative record counts as 0."""
-    records = stock.select(F.col("material_id").alias(column), F.col("on_hand").alias("stock"))
-    return rows.join(records, column, "left").withColumn("stock", positive_or_zero(F.col("stock")))
+    records = stock.selectExpr(f"material_id AS {column}", "on_hand AS stock")
+    return rows.join(records, column, "left").withColumn("stock", F.expr("greatest(stock, 0)"))
+
+
+def with_lead_days(rows: DataFrame, stock: DataFrame, column: str = "material_id") -> DataFrame:
+    """Add the ``lead_days`` of each row's item. A missing, null or negative record counts as 0."""
+    records = stock.selectExpr(f"material_id AS {column}", "lead_days")
+    matched = rows.join(records, column, "left")
+    return matched.withColumn("lead_days", F.expr("greatest(lead_days, 0L)"))
 
 
 def product_demand(forecast: DataFrame) -> DataFrame:

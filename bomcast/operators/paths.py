@@ -1,118 +1,179 @@
 """Aggregates over all paths of a directed graph, without listing the paths.
 
-The state is a table of path bundles. A row stands for all paths found so far from ``owner`` to
-``node``. It is ``open`` if those paths go on, and then the rows that ``node`` owns say how. A pass
-substitutes these rows for every open one and merges bundles with the same ends. That doubles the
-length covered, so a graph of depth ``d`` takes about ``log2(d)`` passes and has no depth limit.
+A graph is given as steps. Each has an ``owner`` that it starts from, and either goes on with the
+steps of the owner ``next`` or stops, optionally at a named ``leaf``. The state of a fold has three
+kinds of rows per owner, each of which stands for many paths:
 
-An owner that reaches a cycle never loses its last open row, and neither does one that reaches an
-open row with a null ``node``, which is how callers mark a fault. Such owners are blocked.
+* a link has a ``next``: the paths that have come this far and go on;
+* a leaf row has a ``leaf``: the complete paths that stop there;
+* the total has neither: all complete paths so far. It is ``open`` while the owner has links.
+
+A pass replaces every link by the rows of its ``next`` and merges rows with the same ends. That
+doubles the length covered, so a graph of depth ``d`` takes about ``log2(d)`` passes and needs no
+depth limit. An owner that reaches a cycle never loses its last link, and is blocked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.sources.scratch import broadcast_if_small, checkpoint, checkpoint_observing, row_bytes
+from bomcast.operators.shuffles import broadcast_if_small, lookup_table, row_bytes
+from bomcast.sources.scratch import Figures, checkpoint_observing, summarize
 
-# An unfinished owner with more rows than this is substituted only once it is finished. Otherwise a
+# Links to an open owner that may have more rows than this wait until it is complete. Otherwise a
 # large recipe on a cycle would be copied into all its users, just to be thrown away with them.
-CROWDED_ROWS = 64
+CROWDED_ROWS = 200
+
+# The columns of a fold's state, to which those of its measures are added.
+FOLD_STATE = "owner string, next string, leaf string, open boolean, height int, row_bound double"
 
-_ENDLESS = 2**62
+_LINK = "next IS NOT NULL"
+_TOTAL = "next IS NULL AND leaf IS NULL"
+_OPEN_TOTAL = "next IS NULL AND open"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A column of the bundles: ``chain`` joins two path pieces, ``merge`` aggregates paths."""
+    """A column of the steps, with the SQL that extends it to paths.
+
+    ``chain`` gives its value for a path made of a ``head`` and a ``tail``, and must be null if the
+    tail's is. ``merge`` names the aggregate function that combines parallel paths.
+    """
 
     name: str
-    chain: Callable[[Column, Column], Column]
-    merge: Callable[[str], Column]
+    chain: str
+    merge: str
 
 
-# The most edges on any path of a bundle. It can only overflow on a cycle, where it is not needed.
-DEPTH = Measure("depth", F.try_add, F.max)
+_BOOKKEEPING = (
+    Measure("open", "tail.open", "bool_or"),
+    # The most steps on a path. In an open total it is a lower bound.
+    Measure("height", "try_add(head.height, tail.height)", "max"),
+    # Only in a total: an upper bound on the number of the owner's other rows.
+    Measure("row_bound", "tail.row_bound - 1", "sum"),
+)
 
 
-def fold_paths(
-    bundles: DataFrame,
-    measures: Sequence[Measure] = (),
-    save: Callable[[DataFrame], DataFrame] = checkpoint,
-) -> DataFrame:
-    """Follow all open bundles to their ends.
+class PathFold:
+    """The passes of one fold. ``fold_paths`` runs them all; a job that saves them steps through.
 
-    ``bundles`` has the columns ``owner``, ``node``, ``open``, ``depth`` and one per measure, and
-    every node of an open row owns rows. In the result ``blocked`` takes the place of ``open``: a
-    blocked owner has a single row of nulls. ``save`` stores the state after each pass, and any
-    state it stored is a valid input from which to resume.
+    Every ``next`` must own steps. A step that leads back to its owner marks the owner as faulty.
     """
-    measures = [DEPTH, *measures]
-    unfinished_before = None
-    while True:
-        owners, seen = _take_stock(bundles)
-        if seen["unfinished"] in (0, unfinished_before) or _heights_leave_a_gap(seen):
-            break
-        unfinished_before = seen["unfinished"]
-        crowded = None
-        if seen["crowded_bytes"]:
-            crowded = owners.where("crowded").select("owner")
-            crowded = broadcast_if_small(crowded, seen["crowded_bytes"])
-        bundles = save(_substitute(bundles, crowded, measures))
-
-    blocked = owners.where("open").select("owner", "open")
-    finished = bundles.join(broadcast_if_small(blocked, seen["open_bytes"]), "owner", "left_anti")
-    folded = finished.unionByName(blocked, allowMissingColumns=True)
-    return folded.withColumnRenamed("open", "blocked")
-
-
-def _take_stock(bundles: DataFrame) -> tuple[DataFrame, dict]:
-    """Summarize each owner. Its ``height`` is exact once it is finished, a lower bound before."""
-    is_open = F.col("open")
-    height = F.expr("if(open AND node IS NULL, NULL, depth + cast(open AS bigint))")
-    owners = bundles.groupBy("owner").agg(
-        F.bool_or(is_open).alias("open"),
-        (F.bool_or(is_open) & (F.count("*") > CROWDED_ROWS)).alias("crowded"),
-        F.max(F.coalesce(height, F.lit(_ENDLESS))).alias("height"),
-    )
-    size = row_bytes(owners.select("owner"))
-    return checkpoint_observing(
-        owners,
-        unfinished=F.count(F.when(is_open, 1)),
-        tallest_finished=F.max(F.when(~is_open, F.col("height"))),
-        lowest_unfinished=F.min(F.when(is_open, F.col("height"))),
-        open_bytes=F.sum(F.when(is_open, size)),
-        crowded_bytes=F.sum(F.when(F.col("crowded"), size)),
-    )
-
-
-def _heights_leave_a_gap(seen: dict) -> bool:
-    """The next owner to finish would be at most one taller than the tallest finished one."""
-    return seen["lowest_unfinished"] > (seen["tallest_finished"] or 0) + 1
-
-
-def _substitute(
-    bundles: DataFrame, crowded: DataFrame | None, measures: Sequence[Measure]
-) -> DataFrame:
-    goes_on = F.col("open") & F.isnotnull("node")
-    heads, kept, tails = bundles.where(goes_on), bundles.where(~goes_on), bundles
-    if crowded is not None:
-        kept = kept.unionByName(heads.join(crowded.toDF("node"), "node", "left_semi"))
-        tails = tails.join(crowded, "owner", "left_anti")
-    chained = [
-        measure.chain(F.col(f"head.{measure.name}"), F.col(f"tail.{measure.name}")).alias(
-            measure.name
+
+    def __init__(self, measures: Sequence[Measure] = ()) -> None:
+        self.finished = False
+        self._names = [measure.name for measure in measures]
+        self._measures = [*_BOOKKEEPING, *measures]
+        self._state: DataFrame | None = None
+        self._seen: Figures = {}
+
+    def first_pass(self, steps: DataFrame) -> DataFrame:
+        """The state for paths of one step, from ``owner``, ``next``, ``leaf`` and the measures."""
+        has_own_row = "coalesce(next, leaf) IS NOT NULL"
+        is_total = f"explode(if({has_own_row}, array(true, false), array(true)))"
+        incomplete = f"is_total AND {_LINK}"
+        return self._merged(
+            steps.selectExpr("*", f"{is_total} AS is_total").selectExpr(
+                "owner",
+                "if(is_total, NULL, next) AS next",
+                "if(is_total, NULL, leaf) AS leaf",
+                f"{_LINK} AS open",
+                f"if({incomplete}, 2, 1) AS height",
+                f"if(is_total, double({has_own_row}), NULL) AS row_bound",
+                *[f"if({incomplete}, NULL, {name}) AS {name}" for name in self._names],
+            )
+        )
+
+    def next_pass(self) -> DataFrame:
+        """The state that comes of following each link of the recorded one."""
+        links = self._state.where(_LINK)
+        kept = self._state.where("next IS NULL").withColumn("open", F.lit(False))
+        if self._seen["crowded_owners"]:
+            crowded = self._state.where(_crowded()).selectExpr("owner AS next", "height AS below")
+            crowded = self._sized(crowded, "crowded_owners")
+            waiting = links.join(crowded, "next")
+            still_open = waiting.selectExpr("owner", "open", "try_add(height, below) AS height")
+            kept = kept.unionByName(waiting.drop("below"))
+            kept = kept.unionByName(still_open, allowMissingColumns=True)
+            links = links.join(crowded, "next", "left_anti")
+        chained = [f"{measure.chain} AS {measure.name}" for measure in self._measures]
+        longer = (
+            self._sized(links, "links")
+            .alias("head")
+            .join(self._state.alias("tail"), F.expr("head.next = tail.owner"))
+            .selectExpr("head.owner", "tail.next", "tail.leaf", *chained)
         )
-        for measure in measures
-    ]
-    longer = (
-        heads.alias("head")
-        .join(tails.alias("tail"), F.col("head.node") == F.col("tail.owner"))
-        .select("head.owner", "tail.node", "tail.open", *chained)
-    )
-    merged = [measure.merge(measure.name).alias(measure.name) for measure in measures]
-    return kept.unionByName(longer).groupBy("owner", "node", "open").agg(*merged)
+        return self._merged(longer.unionByName(kept))
+
+    def record(self, state: DataFrame) -> None:
+        """Compute and checkpoint the state after a pass."""
+        self._take_in(*checkpoint_observing(state, **_progress_figures(state)))
+
+    def record_stored(self, state: DataFrame) -> None:
+        """Take in a state that the caller has written to a table, in this run or an earlier one."""
+        self._take_in(state, summarize(state, **_progress_figures(state)))
+
+    def totals(self) -> DataFrame:
+        """Each ``owner`` with its ``height`` and measures over all paths; null if ``blocked``."""
+        values = [f"if(open, NULL, {name}) AS {name}" for name in ("height", *self._names)]
+        return self._state.where(_TOTAL).selectExpr("owner", "open AS blocked", *values)
+
+    def with_leaves(self, items: DataFrame, column: str) -> DataFrame:
+        """Repeat each row per ``leaf`` of the owner in ``column``, with the measures of its paths.
+
+        A row that names no owner, or a ``blocked`` one, stays single and has a null leaf. Leaves are
+        added by an inner join, so that an owner with very many is split over tasks.
+        """
+        owners = self.totals().selectExpr(f"owner AS {column}", "blocked")
+        items = lookup_table(items.join(owners, column, "left"))
+        leaves = self._state.where("leaf IS NOT NULL")
+        leaves = leaves.selectExpr(f"owner AS {column}", "leaf", *self._names)
+        repeated = items.where("NOT blocked").join(leaves, column)
+        return repeated.unionByName(items.where("blocked IS NOT FALSE"), allowMissingColumns=True)
+
+    def _sized(self, rows: DataFrame, count: str) -> DataFrame:
+        return broadcast_if_small(rows, self._seen[count] * self._seen["widest_row"])
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merged = [F.expr(f"{each.merge}({each.name}) AS {each.name}") for each in self._measures]
+        return rows.groupBy("owner", "next", "leaf").agg(*merged)
+
+    def _take_in(self, state: DataFrame, seen: Figures) -> None:
+        """Decide whether the owners that are still open are all blocked.
+
+        The lowest open owner that is not blocked has only complete owners below it. So each pass
+        completes at least one, and that one is at most a step taller than the tallest before it.
+        """
+        self.finished = (
+            seen["open_owners"] in (0, self._seen.get("open_owners"))
+            or seen["lowest_open"] > seen["tallest_complete"] + 1
+        )
+        self._state, self._seen = state, seen
+
+
+def fold_paths(steps: DataFrame, measures: Sequence[Measure] = ()) -> PathFold:
+    """Follow all steps to their ends."""
+    fold = PathFold(measures)
+    fold.record(fold.first_pass(steps))
+    while not fold.finished:
+        fold.record(fold.next_pass())
+    return fold
+
+
+def _crowded() -> str:
+    return f"open AND row_bound > {CROWDED_ROWS}"
+
+
+def _progress_figures(state: DataFrame) -> dict[str, str]:
+    return {
+        "links": "count(next)",
+        "open_owners": f"count(if({_OPEN_TOTAL}, 1, NULL))",
+        "crowded_owners": f"count(if({_crowded()}, 1, NULL))",
+        "lowest_open": f"min(if({_OPEN_TOTAL}, height, NULL))",
+        "tallest_complete": f"max(if({_TOTAL} AND NOT open, height, 0))",
+        "widest_row": f"coalesce(max({row_bytes(state)}), 0)",
+    }

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.operators.shuffles import lookup_table
+from bomcast.sources.scratch import checkpoint
 
 
 def with_running_totals(

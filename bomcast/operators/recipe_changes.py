@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from bomcast.operators.reachability import nodes_reaching, reachable_marks
 from bomcast.operators.recipes import (
     assembly_links,
-    explode_bundles,
     explode_items,
-    line_bundles,
     listed_roots,
     recipe_lines,
     strict_sum,
 )
+from bomcast.operators.shuffles import lookup_table
 from bomcast.sources import schemas
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
 PAIR = ["product_id", "composition_id"]
 
@@ -62,24 +61,22 @@ def unedited(edges: DataFrame) -> DataFrame:
 
 
 def merge_edits(edges: DataFrame, edits: DataFrame) -> DataFrame:
-    """Let the latest edit of each pair replace all its rows; both sides are ``EDITED_EDGES``.
+    """Let the latest edit of each pair replace all its rows.
 
-    The outcome does not depend on the order or the number of times in which edits are merged.
+    Both sides are ``EDITED_EDGES`` with a ``version``. The order and the number of times in which
+    edits are merged do not matter, and an edit that comes again keeps its first version.
     """
-    latest = F.max(F.struct("changed_at", "change_id", "deleted", "composition_num"))
+    edit = "struct(composition_num, change_id, changed_at, deleted, version)"
+    latest = F.expr(f"max_by({edit}, struct(changed_at, change_id, -version)) AS edit")
     all_edits = edges.where("change_id IS NOT NULL").unionByName(edits)
-    winners = lookup_table(all_edits.groupBy(*PAIR).agg(latest.alias("e")).select(*PAIR, "e.*"))
+    winners = lookup_table(all_edits.groupBy(*PAIR).agg(latest).select(*PAIR, "edit.*"))
     untouched = edges.where("change_id IS NULL").join(winners, PAIR, "left_anti")
     return untouched.unionByName(winners)
 
 
 def edge_history(edges: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of every pair, valid in [valid_from, valid_to); null leaves an end open."""
-    originals = (
-        edges.dropna(subset=PAIR)
-        .groupBy(*PAIR)
-        .agg(strict_sum("composition_num").alias("composition_num"))
-    )
+    originals = edges.dropna(subset=PAIR).groupBy(*PAIR).agg(strict_sum("composition_num"))
     last_entered = F.max(F.struct("change_id", "deleted", "composition_num")).alias("e")
     counting = edits.groupBy(*PAIR, "changed_at").agg(last_entered)
     events = unedited(originals).unionByName(counting.select(*PAIR, "changed_at", "e.*"))
@@ -161,22 +158,23 @@ def root_rows(explosion: DataFrame) -> DataFrame:
 
 
 def explode_affected(
-    stored: DataFrame, roots: DataFrame, edges: DataFrame, edits: DataFrame
+    stored: DataFrame, roots: DataFrame, edges: DataFrame, edited: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The items that edits affect, and the rows that replace theirs in a stored explosion.
 
-    ``edges`` already contains the edits. An item is affected if it is or reaches the parent of an
-    edited edge. Below the affected items the stored rows are used as they are.
+    ``edges`` already contains the edits. An item is affected if it is or reaches one of the
+    ``edited`` parents. Below the affected items the stored rows are used as they are.
     """
-    lines = recipe_lines(edges)
-    reaching = nodes_reaching(edits.select("product_id").distinct(), assembly_links(lines))
+    lines = checkpoint(recipe_lines(edges))
+    # An edited parent may have lost its last line, and then no link between assemblies leads to it.
+    users = lines.join(edited.toDF("child"), "child", "left_semi").select("parent")
+    reaching = nodes_reaching(edited.union(users), assembly_links(lines))
     affected = lookup_table(reaching.toDF("product_id"))
     redone = lines.join(affected.toDF("parent"), "parent")
-    below = redone.where("nested").selectExpr("child AS product_id").distinct()
-    reused = stored.join(lookup_table(below.join(affected, "product_id", "left_anti")), "product_id")
-    known = reused.selectExpr(
+    below = redone.where("nested").selectExpr("child AS product_id")
+    unaffected = lookup_table(below.join(affected, "product_id", "left_anti").distinct())
+    known = stored.join(unaffected, "product_id").selectExpr(
         "product_id AS parent", "material_id AS child", "quantity", "false AS nested"
     )
-    bundles = line_bundles(checkpoint(redone.unionByName(known)), "quantity")
     items = _flag_roots(affected, listed_roots(roots).join(affected, "product_id"))
-    return affected, explode_bundles(items, bundles)
+    return affected, explode_items(items, redone.unionByName(known))

@@ -7,22 +7,21 @@ because it then has no well-defined explosion.
 
 from __future__ import annotations
 
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcast.operators.paths import Measure, fold_paths
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.operators.shuffles import lookup_table
+from bomcast.sources.scratch import checkpoint
 
-QUANTITY = Measure("quantity", operator.mul, F.sum)
+QUANTITY = Measure("quantity", "head.quantity * tail.quantity", "sum")
 
-FAULTY_LINE = "child IS NULL OR quantity IS NULL"
+FAULTY_LINE = "(child IS NULL OR quantity IS NULL)"
 
 
 def listed_roots(roots: DataFrame) -> DataFrame:
     """The ids of the root table as the text ``product_id``, repeats included."""
-    return roots.select(F.col("id").cast("string").alias("product_id"))
+    return roots.selectExpr("cast(id AS string) AS product_id")
 
 
 def distinct_roots(roots: DataFrame) -> DataFrame:
@@ -38,17 +37,22 @@ def usable_edges(edges: DataFrame) -> DataFrame:
 
 
 def strict_sum(column: str) -> Column:
-    """A sum that is null as soon as one of its terms is."""
-    return F.when(F.count(column) == F.count("*"), F.sum(column))
+    """A sum that is null as soon as one of its terms is, under the name of its column."""
+    return F.expr(f"if(count({column}) = count(*), sum({column}), NULL) AS {column}")
 
 
 def recipe_lines(edges: DataFrame) -> DataFrame:
-    """One stored row per parent and child, quantities summed; ``nested`` if the child has lines."""
+    """The usable edges, marked ``nested`` where the child is an assembly. Repeats stay."""
     usable = usable_edges(edges)
-    assemblies = lookup_table(usable.selectExpr("parent AS child", "true AS nested").distinct())
-    lines = usable.groupBy("parent", "child").agg(strict_sum("quantity").alias("quantity"))
-    flagged = lines.join(assemblies, "child", "left")
-    return checkpoint(flagged.selectExpr("parent", "child", "quantity", "nested <=> true AS nested"))
+    assemblies = lookup_table(usable.selectExpr("parent AS assembly").distinct())
+    matched = usable.join(assemblies, F.expr("child = assembly"), "left")
+    return matched.selectExpr("parent", "child", "quantity", "assembly IS NOT NULL AS nested")
+
+
+def merged_lines(edges: DataFrame) -> DataFrame:
+    """``recipe_lines`` with one row per parent and child, stored for repeated use."""
+    pairs = recipe_lines(edges).groupBy("parent", "child", "nested")
+    return checkpoint(pairs.agg(strict_sum("quantity")))
 
 
 def assembly_links(lines: DataFrame) -> DataFrame:
@@ -56,25 +60,20 @@ def assembly_links(lines: DataFrame) -> DataFrame:
     return lines.where("nested").select("parent", "child")
 
 
-def line_bundles(lines: DataFrame, *measures: Column | str, keep_ends: bool = True) -> DataFrame:
-    """Recipe lines as the input of ``fold_paths``.
-
-    Without ``keep_ends`` all raw materials count as one, and an assembly folds into a single row.
-    """
-    goes_on = "true" if keep_ends else "nested"
-    return lines.select(
-        F.expr("parent AS owner"),
-        F.expr(f"if(quantity IS NOT NULL AND {goes_on}, child, NULL) AS node"),
-        F.expr(f"nested OR {FAULTY_LINE} AS open"),
-        F.expr("1 AS depth"),
+def line_steps(lines: DataFrame, *measures: str, name_leaves: bool = True) -> DataFrame:
+    """Recipe lines as the steps of a fold. Folds that need only totals leave the leaves unnamed."""
+    return lines.selectExpr(
+        "parent AS owner",
+        f"CASE WHEN {FAULTY_LINE} THEN parent WHEN nested THEN child END AS next",
+        f"CASE WHEN {name_leaves} AND NOT ({FAULTY_LINE} OR nested) THEN child END AS leaf",
         *measures,
     )
 
 
 def assembly_heights(lines: DataFrame) -> DataFrame:
-    """Each assembly as ``node`` with its ``height`` above the raw materials, null if blocked."""
-    folded = fold_paths(line_bundles(lines, keep_ends=False))
-    return folded.selectExpr("owner AS node", "depth AS height", "blocked")
+    """Each assembly as ``node`` with its ``height`` above the raw materials, or ``blocked``."""
+    totals = fold_paths(line_steps(lines, name_leaves=False)).totals()
+    return totals.withColumnRenamed("owner", "node")
 
 
 def with_height(items: DataFrame, heights: DataFrame, column: str = "product_id") -> DataFrame:
@@ -83,23 +82,18 @@ def with_height(items: DataFrame, heights: DataFrame, column: str = "product_id"
     return matched.where("blocked IS NOT TRUE").drop("blocked").fillna({"height": 0})
 
 
-def explode_bundles(items: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Like ``explode_items``, from bundles that carry a quantity."""
-    folded = fold_paths(bundles, [QUANTITY]).withColumnRenamed("owner", "product_id")
-    return items.join(folded, "product_id", "left").select(
-        *items.columns,
-        F.expr("if(blocked IS NULL, product_id, node) AS material_id"),
-        F.expr("if(blocked IS NULL, 1, quantity) AS quantity"),
-    )
-
-
 def explode_items(items: DataFrame, lines: DataFrame) -> DataFrame:
     """Repeat each row with a ``product_id`` per raw material, as ``material_id`` and ``quantity``.
 
     Quantities are multiplied along each path and summed over all paths. An item without lines
     yields one unit of itself. A blocked item yields a single row with nulls.
     """
-    return explode_bundles(items, line_bundles(lines, "quantity"))
+    fold = fold_paths(line_steps(lines, "quantity"), [QUANTITY])
+    return fold.with_leaves(items, "product_id").selectExpr(
+        *items.columns,
+        "if(blocked IS NULL, product_id, leaf) AS material_id",
+        "if(blocked IS NULL, 1, quantity) AS quantity",
+    )
 
 
 def explode_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:

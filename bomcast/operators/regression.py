@@ -29,9 +29,9 @@ _TRACE = (
 
 def pack_points(points: DataFrame) -> DataFrame:
     """One row per series, with its scaled points as a flat array ``points``; empty if none."""
-    values = F.when(F.isnotnull("point"), F.array("point", "label", *FEATURES, F.lit(1.0)))
-    packed = F.flatten(F.sort_array(F.collect_list(values)))
-    return scale_points(points).groupBy(*series_columns(points)).agg(packed.alias("points"))
+    values = f"if(point IS NULL, NULL, array(point, label, {', '.join(FEATURES)}, 1))"
+    packed = F.expr(f"flatten(sort_array(collect_list({values}))) AS points")
+    return scale_points(points).groupBy(*series_columns(points)).agg(packed)
 
 
 def descent_model(step_size: float | Column, iterations: int | Column) -> Column:

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.functions.dates import leading_date
-from bomcast.functions.numbers import sum_or_zero
+from bomcast.functions.dates import cast_leading_date, has_date_shape
+from bomcast.operators.shuffles import spread_by
 
 KEY = ["product_id", "pt"]
 KEY_DAY = [*KEY, "day"]
@@ -23,13 +23,14 @@ DAILY_SCHEMA = (
     "sum_count double, positive_rows bigint, positive_sum double"
 )
 
-_COMBINERS = {
-    "row_count": F.sum,
-    "min_count": F.min,
-    "max_count": F.max,
-    "sum_count": F.sum,
-    "positive_rows": F.sum,
-    "positive_sum": F.sum,
+# Each daily statistic from the postings' units, and the function that merges partial values of it.
+_STATISTICS = {
+    "row_count": ("count(*)", "sum"),
+    "min_count": ("min(units)", "min"),
+    "max_count": ("max(units)", "max"),
+    "sum_count": ("sum(units)", "sum"),
+    "positive_rows": ("count_if(units > 0)", "sum"),
+    "positive_sum": ("sum(greatest(units, 0))", "sum"),
 }
 
 
@@ -39,38 +40,36 @@ def dated_sales(sales: DataFrame, start: date | None = None, end: date | None =
     The bounds are compared with the raw text, which orders like the date, so they reach the scan.
     """
     if start:
-        sales = sales.where(F.col("create_date") >= start.isoformat())
+        sales = sales.where(f"create_date >= '{start}'")
     if end:
-        sales = sales.where(F.col("create_date") < end.isoformat())
-    typed = {"day": leading_date("create_date"), "units": F.coalesce("count", F.lit(0.0))}
-    return sales.withColumns(typed).where("product_id IS NOT NULL AND day IS NOT NULL")
+        sales = sales.where(f"create_date < '{end}'")
+    typed = {"day": cast_leading_date("create_date"), "units": F.expr("coalesce(count, 0)")}
+    shaped = sales.where(has_date_shape("create_date"))
+    return shaped.withColumns(typed).where("product_id IS NOT NULL AND day IS NOT NULL")
 
 
 def positive_sales(
     sales: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Like ``dated_sales``, without returns and empty postings."""
-    return dated_sales(sales.where(F.col("count") > 0), start, end)
+    return dated_sales(sales.where("count > 0"), start, end)
 
 
 def daily_statistics(postings: DataFrame, by: Sequence[str] = KEY_DAY) -> DataFrame:
     """Count, extremes and total of ``units``, over all postings and over the positive ones."""
-    sold = F.when(F.col("units") > 0, F.col("units"))
-    return postings.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.min("units").alias("min_count"),
-        F.max("units").alias("max_count"),
-        F.sum("units").alias("sum_count"),
-        F.count(sold).alias("positive_rows"),
-        sum_or_zero(sold).alias("positive_sum"),
-    )
+    statistics = [F.expr(f"{value} AS {name}") for name, (value, _) in _STATISTICS.items()]
+    return postings.groupBy(*by).agg(*statistics)
 
 
-def combine_statistics(parts: DataFrame) -> DataFrame:
-    """Merge rows of ``daily_statistics`` that agree in every column that is not a statistic."""
-    by = [name for name in parts.columns if name not in _COMBINERS]
-    merged = [_COMBINERS[name](name).alias(name) for name in parts.columns if name in _COMBINERS]
-    return parts.groupBy(*by).agg(*merged)
+def combine_statistics(parts: DataFrame, **others: str) -> DataFrame:
+    """Merge rows of ``daily_statistics`` that agree in every column that is not a statistic.
+
+    ``others`` names further columns to merge, each with its aggregate function.
+    """
+    functions = {name: merge for name, (_, merge) in _STATISTICS.items()} | others
+    by = [name for name in parts.columns if name not in functions]
+    merged = [f"{functions[name]}({name}) AS {name}" for name in parts.columns if name not in by]
+    return parts.groupBy(*by).agg(*map(F.expr, merged))
 
 
 def sales_series(daily: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -80,24 +79,16 @@ def sales_series(daily: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     without ``keys`` all are listed. The result is partitioned by product, so routing, features and
     fitting need no further shuffle.
     """
-    entry = F.struct("day", *[name for name in daily.columns if name not in KEY_DAY])
-    rows, listed = daily.select(*KEY, entry.alias("entry")), F.lit(True)
+    fields = ", ".join(["day", *(name for name in daily.columns if name not in KEY_DAY)])
+    rows, listed = daily.selectExpr(*KEY, f"struct({fields}) AS entry"), "true"
     if keys is not None:
-        rows = rows.unionByName(keys.select(*KEY), allowMissingColumns=True)
-        listed = F.bool_or(F.isnull("entry"))
-    history = F.sort_array(F.collect_list("entry"))
-    by_key = rows.repartition("product_id").groupBy(*KEY)
-    return by_key.agg(listed.alias("listed"), history.alias("history"))
-
-
-def history_total(
-    statistic: str, first: int | Column, end: int | Column, origin: str = "run_date"
-) -> Column:
-    """Sum one statistic of ``history`` over the days [origin + first, origin + end)."""
+        rows, listed = rows.union(keys.selectExpr(*KEY, "NULL")), "bool_or(entry IS NULL)"
+    history = F.expr("sort_array(collect_list(entry)) AS history")
+    return spread_by(rows, "product_id").groupBy(*KEY).agg(F.expr(f"{listed} AS listed"), history)
 
-    def add(total: Column, entry: Column) -> Column:
-        offset = F.datediff(entry["day"], origin)
-        inside = (offset >= first) & (offset < end)
-        return F.when(inside, total + entry[statistic]).otherwise(total)
 
-    return F.aggregate("history", F.lit(0.0), add)
+def history_total(statistic: str, first: int, end: int | str) -> Column:
+    """Sum one statistic of ``history`` over the days [run_date + first, run_date + end)."""
+    offset = "datediff(entry.day, run_date)"
+    term = f"if({offset} >= {first} AND {offset} < {end}, entry.{statistic}, 0)"
+    return F.expr(f"aggregate(history, 0D, (total, entry) -> total + {term})")

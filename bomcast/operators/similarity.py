@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomcast.functions.numbers import set_fingerprint
-from bomcast.operators.reachability import name_groups
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.operators.groups import name_groups
+from bomcast.operators.shuffles import lookup_table
+from bomcast.sources.scratch import checkpoint
 
 # Sets whose sizes differ by less than this factor may share a size class.
 _SIZE_CLASS_RATIO = 1.2

@@ -23,10 +23,11 @@ from bomcast.operators.gate import (
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.regression import descent_model, descent_trace, pack_points
 from bomcast.operators.sales import KEY, history_total, positive_sales
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.forecast import training_points
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "forecast_backtest",
@@ -134,7 +135,7 @@ def gate_threshold_sweep(
     return (
         packed.withColumn("modeled", modeled)
         .withColumn("threshold", F.explode(F.lit(list(THRESHOLDS))))
-        .withColumn("result_type", route_for(F.col("active_rows"), F.col("threshold")))
+        .withColumn("result_type", route_for("active_rows", "threshold"))
         .withColumn("prediction", F.when(on_route(AVERAGE), baseline).otherwise(F.col("modeled")))
         .groupBy("threshold", "pt")
         .agg(
@@ -181,7 +182,8 @@ def route_history(
         .groupBy("product_id", F.greatest("day", F.lit(first)).alias("first_date"))
         .agg(F.sum("change").alias("change"), F.max("listed").alias("listed"))
         .withColumn("listed", F.first("listed").over(in_order))
-        .withColumn("result_type", route_for(F.sum("change").over(in_order)))
+        .withColumn("active_rows", F.sum("change").over(in_order))
+        .withColumn("result_type", route_for("active_rows"))
         .withColumn("before", F.lag("result_type").over(in_order))
         .where("listed AND NOT result_type <=> before")
     )

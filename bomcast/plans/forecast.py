@@ -99,19 +99,10 @@ def feature_audit(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Every feature value before and after scaling, with the bounds that were used."""
-    values = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            "label",
-            F.col(name).alias("raw_value"),
-            F.col(f"low_{name}").alias("low"),
-            F.col(f"high_{name}").alias("high"),
-            scaled(name).alias("scaled_value"),
-        )
-        for name in FEATURES
-    ]
+    values = ", ".join(f"'{x}', label, {x}, low_{x}, high_{x}, {scaled(x)}" for x in FEATURES)
+    names = "feature, label, raw_value, low, high, scaled_value"
     points = with_bounds(training_points(spark, source, run_date, settings))
-    return points.select(*KEY, "point", F.inline(F.array(*values)))
+    return points.selectExpr(*KEY, "point", f"stack({len(FEATURES)}, {values}) AS ({names})")
 
 
 def regression_forecast(

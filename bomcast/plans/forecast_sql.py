@@ -1,12 +1,6 @@
 """The stages of the forecast in DuckDB SQL, for the tests."""
 
-from bomcast.plans.common_sql import (
-    FEATURES,
-    SALES,
-    USUAL_FORECAST,
-    statement,
-    window_features,
-)
+from bomcast.plans.common_sql import FEATURES, SALES, USUAL_FORECAST, statement, window_features
 
 DAILY_SALES = statement(
     SALES,

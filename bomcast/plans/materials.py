@@ -24,13 +24,14 @@ from bomcast.operators.materials import (
 )
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.recipe_changes import edge_history, explode_on_days, valid_edits
-from bomcast.operators.recipes import distinct_roots, recipe_lines
+from bomcast.operators.recipes import assembly_heights, distinct_roots, merged_lines
 from bomcast.operators.sales import daily_statistics
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales, roots_and_edges
 from bomcast.plans.recipes import RECENT_DAYS, bom_explosion
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "material_daily_usage",
@@ -49,9 +50,10 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 FULL_COVER = 0.999999
 
 
-def _demand(
+def forecast_demand(
     spark: SparkSession, source: str, run_date: date, settings: ForecastSettings
 ) -> DataFrame:
+    """The forecast as one ``demand`` per product."""
     return product_demand(forecast_keys(*products_and_sales(spark, source), run_date, settings))
 
 
@@ -121,7 +123,7 @@ def material_demand_drivers(
 ) -> DataFrame:
     """Per raw material, the three planned products that ask for most of it, with their share."""
     contributions = checkpoint(
-        _demand(spark, source, run_date, settings)
+        forecast_demand(spark, source, run_date, settings)
         .join(bom_explosion(spark, source), "product_id")
         .selectExpr("material_id", "bigint(product_id)", "demand * quantity")
         .toDF("material_id", "product_id", "contribution")
@@ -149,8 +151,11 @@ def material_net_requirements(
 ) -> DataFrame:
     """What to make and what to buy once stock is used up at every level of the recipes."""
     roots, edges = roots_and_edges(spark, source)
-    demand = _demand(spark, source, run_date, settings).join(distinct_roots(roots), "product_id")
-    netted = net_requirements(demand, recipe_lines(edges), load(spark, source, "material_stock"))
+    demand = forecast_demand(spark, source, run_date, settings)
+    demand = demand.join(distinct_roots(roots), "product_id")
+    lines = merged_lines(edges)
+    heights = lookup_table(assembly_heights(lines))
+    netted = net_requirements(demand, lines, heights, load(spark, source, "material_stock"))
     return netted.selectExpr(
         "node AS node_id", "own_demand", "stock", "gross", "net", "height = 0 AS is_raw"
     )
@@ -163,7 +168,7 @@ def material_shortage_impact(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """How much of each planned product can be made if scarce materials are shared by demand."""
-    demand = _demand(spark, source, run_date, settings)
+    demand = forecast_demand(spark, source, run_date, settings)
     needs = checkpoint(demand.join(bom_explosion(spark, source), "product_id"))
     stocked = with_stock(material_demand(needs), load(spark, source, "material_stock"))
     scarce = stocked.where((F.col("demand") > NOISE) & F.expr("stock < demand"))
@@ -192,7 +197,7 @@ def material_usage_forecast(
 
     The consumption goes through the product forecast as if each day were one posting.
     """
-    explosion = checkpoint(bom_explosion(spark, source))
+    explosion = bom_explosion(spark, source)
     # Older days only show that a material was ever used, so they are folded into one.
     long_ago = add_days(history_start(run_date, settings.predict_days), -1)
     sold = (
@@ -207,5 +212,6 @@ def material_usage_forecast(
     direct = forecast_series(routed, settings).selectExpr(
         "product_id AS material_id", "active_rows AS active_days", "result_type", "prediction"
     )
-    plan = material_demand(_demand(spark, source, run_date, settings).join(explosion, "product_id"))
-    return direct.join(plan.selectExpr("material_id", "demand AS plan_demand"), "material_id", "left")
+    needs = forecast_demand(spark, source, run_date, settings).join(explosion, "product_id")
+    plan = material_demand(needs).selectExpr("material_id", "demand AS plan_demand")
+    return direct.join(plan, "material_id", "left")

@@ -24,6 +24,7 @@ from bomcast.operators.gate import (
 from bomcast.operators.pooled import fit_logistic, fit_ridge, log_inputs, log_units, spline_inputs
 from bomcast.operators.regression import pack_points, ridge_model
 from bomcast.operators.sales import KEY, daily_statistics, dated_sales, positive_sales
+from bomcast.operators.shuffles import lookup_table
 from bomcast.operators.similarity import material_sets, similar_sets
 from bomcast.operators.smoothing import smooth_sales, smooth_weekdays
 from bomcast.plans.evaluation import series_with_outcome
@@ -32,7 +33,7 @@ from bomcast.plans.inputs import products_and_sales
 from bomcast.plans.recipes import bom_explosion
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "ridge_forecast",

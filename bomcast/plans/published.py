@@ -13,11 +13,12 @@ from bomcast.operators.features import FEATURES, PREDICTION_POINT, scale_points
 from bomcast.operators.gate import REGRESSION, catalogue, on_route
 from bomcast.operators.results import parse_results
 from bomcast.operators.sales import KEY, daily_statistics, dated_sales, history_total
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.forecast import training_points
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint_observing, lookup_table
+from bomcast.sources.scratch import checkpoint_observing
 
 __all__ = ["stored_result_parse", "stored_model_scoring", "published_forecast_accuracy"]
 
@@ -79,8 +80,8 @@ def published_forecast_accuracy(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("run_date", leading_date("begin_date"))
         .select("shell_task_id", "result_type", "result", *period)
         .where("result IS NOT NULL AND predict_days IS NOT NULL AND run_date IS NOT NULL"),
-        start=F.expr("coalesce(min(unix_date(run_date)), 0)"),
-        end=F.expr("coalesce(max(unix_date(run_date) + predict_days), 0)"),
+        start="coalesce(min(unix_date(run_date)), 0)",
+        end="coalesce(max(unix_date(run_date) + predict_days), 0)",
     )
     postings = dated_sales(sales, add_days(_EPOCH, span["start"]), add_days(_EPOCH, span["end"]))
     histories = (
@@ -92,7 +93,7 @@ def published_forecast_accuracy(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("sku", "pt")
         .agg(F.collect_list(F.struct("day", "sum_count")).alias("history"))
     )
-    actual = history_total("sum_count", 0, F.col("predict_days")).alias("actual")
+    actual = history_total("sum_count", 0, "predict_days").alias("actual")
     actuals = forecasts.select(*period).distinct().join(histories, ["sku", "pt"])
     return (
         forecasts.join(actuals.select(*period, actual), period, "left")

@@ -5,23 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomcast.functions.numbers import set_fingerprint
-from bomcast.operators.reachability import cycle_groups, name_groups, nearest_marks
+from bomcast.functions.numbers import NOISE, set_fingerprint
+from bomcast.operators.groups import cycle_groups, name_groups
+from bomcast.operators.reachability import nearest_marks
 from bomcast.operators.recipe_changes import PAIR
 from bomcast.operators.recipes import (
     FAULTY_LINE,
     assembly_heights,
     assembly_links,
     distinct_roots,
+    explode_items,
+    listed_roots,
+    merged_lines,
     recipe_lines,
     strict_sum,
     usable_edges,
 )
 from bomcast.plans.inputs import roots_and_edges
+from bomcast.sources import schemas
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
-__all__ = ["bom_edge_audit", "bom_cycles", "bom_blocked_roots", "bom_duplicate_recipes"]
+__all__ = [
+    "bom_edge_audit",
+    "bom_cycles",
+    "bom_blocked_roots",
+    "bom_duplicate_recipes",
+    "bom_published_drift",
+]
 
 _PLAIN_ID = r"r'\A(0|[1-9][0-9]*)\z'"
 
@@ -50,27 +61,26 @@ def bom_edge_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def _blocked_links(lines: DataFrame) -> DataFrame:
     """The links to blocked assemblies. All cycles and all ways to a fault run along them."""
-    blocked = assembly_heights(lines).where("blocked").selectExpr("node AS child")
-    links = assembly_links(lines).join(lookup_table(blocked), "child")
-    return checkpoint(links.select("parent", "child"))
+    blocked = assembly_heights(lines).where("blocked")
+    return assembly_links(lines).join(blocked, F.expr("child = node"), "left_semi")
 
 
 def bom_cycles(spark: SparkSession, source: str) -> DataFrame:
     """The groups of items that all contain one another, directly or through other items."""
-    lines = recipe_lines(load(spark, source, "product_composition"))
+    lines = merged_lines(load(spark, source, "product_composition"))
     return cycle_groups(_blocked_links(lines)).withColumnRenamed("node", "node_id")
 
 
 def bom_blocked_roots(spark: SparkSession, source: str) -> DataFrame:
     """The products that cannot be exploded, the kinds of fault below them and the nearest one."""
     roots, edges = roots_and_edges(spark, source)
-    lines = recipe_lines(edges)
-    links = _blocked_links(lines)
+    lines = merged_lines(edges)
+    links = checkpoint(_blocked_links(lines))
     faults = (
         cycle_groups(links)
         .selectExpr("node", "'cycle'")
         .union(lines.where("child IS NULL").selectExpr("parent", "'null_child'"))
-        .union(lines.where("quantity IS NULL").selectExpr("parent", "'null_quantity'").distinct())
+        .union(lines.where("quantity IS NULL").selectExpr("parent", "'null_quantity'"))
     )
     kinds = ("cycle", "null_child", "null_quantity")
     return (
@@ -91,7 +101,7 @@ def bom_duplicate_recipes(spark: SparkSession, source: str) -> DataFrame:
     recipes = (
         usable_edges(load(spark, source, "product_composition"))
         .groupBy("parent", "child")
-        .agg(strict_sum("quantity").alias("quantity"))
+        .agg(strict_sum("quantity"))
         .groupBy(F.col("parent").alias("node"))
         .agg(
             set_fingerprint(line).alias("label"),
@@ -101,3 +111,35 @@ def bom_duplicate_recipes(spark: SparkSession, source: str) -> DataFrame:
     )
     duplicates = name_groups(recipes.where("NOT faulty")).where("group_size > 1")
     return duplicates.selectExpr("node AS product_id", "group_id", "group_size", "component_count")
+
+
+def bom_published_drift(spark: SparkSession, source: str) -> DataFrame:
+    """What the next explosion would change in the published table, without writing anything.
+
+    A product and material is 'changed' if its number of rows or any published quantity is off.
+    """
+    roots, edges = roots_and_edges(spark, source)
+    exploded = explode_items(listed_roots(roots), recipe_lines(edges))
+    fresh = exploded.where("material_id IS NOT NULL").selectExpr("*", "true AS fresh")
+    published = load(spark, source, "composition").where(F.col("pt") == schemas.EXPLOSION_PT)
+    gap = "greatest(published_max - new_quantity, new_quantity - published_min)"
+    outcome = f"""CASE
+        WHEN published_rows = 0 THEN 'added'
+        WHEN new_rows = 0 THEN 'removed'
+        WHEN published_rows <> new_rows OR incomplete
+            OR {gap} > {NOISE} * greatest(1, abs(new_quantity)) THEN 'changed' END"""
+    return (
+        fresh.union(published.selectExpr(*PAIR, "composition_num", "false"))
+        .groupBy("product_id", "material_id")
+        .agg(
+            F.expr("count_if(NOT fresh) AS published_rows"),
+            F.expr("min(quantity) FILTER (WHERE NOT fresh) AS published_min"),
+            F.expr("max(quantity) FILTER (WHERE NOT fresh) AS published_max"),
+            F.expr("count_if(fresh) AS new_rows"),
+            F.expr("max(quantity) FILTER (WHERE fresh) AS new_quantity"),
+            F.expr("bool_or(quantity IS NULL) AS incomplete"),
+        )
+        .withColumn("outcome", F.expr(outcome))
+        .where("outcome IS NOT NULL")
+        .drop("incomplete")
+    )

@@ -50,3 +50,21 @@ BOM_DUPLICATE_RECIPES = statement(
         count(*) OVER same AS group_size, len(recipe) AS component_count
     FROM recipes WINDOW same AS (PARTITION BY recipe) QUALIFY group_size > 1""",
 )
+
+BOM_PUBLISHED_DRIFT = statement(
+    EXPLOSION,
+    """fresh AS (
+        SELECT root AS product_id, material_id, quantity, count(*) AS copies
+        FROM bom_product JOIN explosion ON root = id::VARCHAR GROUP BY ALL)""",
+    """published AS (
+        SELECT product_id, composition_id AS material_id, list(composition_num) AS amounts
+        FROM composition WHERE pt = 0 GROUP BY ALL)""",
+    """SELECT product_id, material_id, coalesce(len(amounts), 0) AS published_rows,
+        list_min(amounts) AS published_min, list_max(amounts) AS published_max,
+        coalesce(copies, 0) AS new_rows, quantity AS new_quantity,
+        CASE WHEN amounts IS NULL THEN 'added' WHEN copies IS NULL THEN 'removed'
+            ELSE 'changed' END AS outcome
+    FROM fresh FULL JOIN published USING (product_id, material_id)
+    WHERE len(amounts) IS DISTINCT FROM copies OR copies > len(
+        [x FOR x IN amounts IF abs(x - quantity) <= 1e-9 * greatest(1, abs(quantity))])""",
+)

@@ -10,24 +10,26 @@ from pyspark.sql import functions as F
 
 from bomcast.functions.dates import add_days
 from bomcast.functions.numbers import NOISE, sum_or_zero
+from bomcast.operators.groups import connected_groups
 from bomcast.operators.levels import list_paths, low_level_codes
-from bomcast.operators.materials import with_stock
+from bomcast.operators.materials import with_lead_days, with_stock
 from bomcast.operators.paths import Measure, fold_paths
-from bomcast.operators.reachability import connected_groups
 from bomcast.operators.recipes import (
     assembly_links,
     distinct_roots,
     explode_roots,
-    line_bundles,
+    line_steps,
+    merged_lines,
     recipe_lines,
 )
+from bomcast.operators.sales import positive_sales
+from bomcast.operators.shuffles import lookup_table
 from bomcast.operators.similarity import material_sets, similar_sets
 from bomcast.operators.where_used import count_users
-from bomcast.operators.sales import positive_sales
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.settings import REPORT_DATE
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "bom_explosion",
@@ -49,6 +51,15 @@ SUBSTITUTE_SIMILARITY = Fraction(4, 5)
 # Products with one set of materials are paired up in blocks of about this many.
 _PAIRING_BLOCK = 500
 
+# With the days negated, the smallest value is the slowest chain, and ties go to the smallest ids.
+_SLOWEST_CHAIN = Measure(
+    "chain",
+    """if(tail.chain IS NULL, NULL, struct(
+        head.chain.minus_days + tail.chain.minus_days AS minus_days,
+        head.chain.items || tail.chain.items AS items))""",
+    "min",
+)
+
 
 def bom_explosion(spark: SparkSession, source: str) -> DataFrame:
     """The total quantity of each raw material in one unit of each product that can be exploded."""
@@ -57,7 +68,7 @@ def bom_explosion(spark: SparkSession, source: str) -> DataFrame:
 
 def bom_recipe_lines(spark: SparkSession, source: str) -> DataFrame:
     """The single-level recipes as the explosion sees them: no self-loops, repeated lines added."""
-    return recipe_lines(load(spark, source, "product_composition")).selectExpr(
+    return merged_lines(load(spark, source, "product_composition")).selectExpr(
         "parent AS product_id",
         "child AS component_id",
         "quantity",
@@ -75,7 +86,7 @@ def bom_where_used(spark: SparkSession, source: str, run_date: date = REPORT_DAT
     recent = positive_sales(sales, add_days(run_date, -RECENT_DAYS), run_date)
     sold = recent.groupBy(F.col("product_id").alias("id")).agg(F.sum("units").alias("units"))
     weighted = roots.select("id").distinct().join(sold, "id", "left")
-    lines = recipe_lines(edges)
+    lines = merged_lines(edges)
     users = count_users(weighted.selectExpr("cast(id AS string)", "coalesce(units, 0)"), lines)
     direct = lines.groupBy(F.col("child").alias("component_id")).agg(
         F.expr("NOT bool_or(nested) AS is_raw"), F.count("*").alias("direct_parents")
@@ -86,20 +97,20 @@ def bom_where_used(spark: SparkSession, source: str, run_date: date = REPORT_DAT
 def bom_low_level_codes(spark: SparkSession, source: str) -> DataFrame:
     """Each item's planning level and height, so that parents can be planned before components."""
     roots, edges = roots_and_edges(spark, source)
-    codes = low_level_codes(distinct_roots(roots), recipe_lines(edges))
+    codes = low_level_codes(distinct_roots(roots), merged_lines(edges))
     return codes.selectExpr("node AS node_id", "low_level_code", "height", "is_root")
 
 
 def bom_indented_listing(spark: SparkSession, source: str) -> DataFrame:
     """Every path from every product that can be exploded, to explain each exploded quantity."""
     roots, edges = roots_and_edges(spark, source)
-    return list_paths(distinct_roots(roots), recipe_lines(edges))
+    return list_paths(distinct_roots(roots), merged_lines(edges))
 
 
 def bom_assembly_families(spark: SparkSession, source: str) -> DataFrame:
     """Families of assemblies linked by shared sub-assemblies, which can be planned apart."""
     lines = recipe_lines(load(spark, source, "product_composition"))
-    families = connected_groups(lines.select("parent").distinct(), assembly_links(lines))
+    families = connected_groups(lines.select("parent"), assembly_links(lines))
     return families.toDF("assembly_id", "family_id", "family_size")
 
 
@@ -127,40 +138,22 @@ def bom_cost_rollup(spark: SparkSession, source: str) -> DataFrame:
 def bom_lead_time(spark: SparkSession, source: str) -> DataFrame:
     """The days that each product takes to make from nothing, and the chain that decides them.
 
-    A first fold finds how long each assembly waits for its components. That names its critical
-    child, and a second fold strings the critical children together.
+    An item takes its own lead time plus that of its slowest component.
     """
     roots, edges = roots_and_edges(spark, source)
-    own_days = load(spark, source, "material_stock").select("material_id", "lead_days")
-    days = F.expr("cast(greatest(lead_days, 0) AS bigint)")
-    lines = recipe_lines(edges).join(own_days.toDF("child", "lead_days"), "child", "left")
-    lines = checkpoint(lines.withColumn("days", days))
-    waits = fold_paths(
-        line_bundles(lines, "days", keep_ends=False), [Measure("days", F.try_add, F.max)]
-    )
-    waits = lookup_table(waits.select("owner", "days", "blocked"))
-
-    slowest = "min(struct(-days - coalesce(wait, 0), child, nested)) AS critical"
-    critical = (
-        lines.join(waits.where("blocked").selectExpr("owner AS parent"), "parent", "left_anti")
-        .join(waits.selectExpr("owner AS child", "days AS wait"), "child", "left")
-        .groupBy(F.col("parent").alias("owner"))
-        .agg(F.expr(slowest))
-        .selectExpr("owner", "critical.child AS node", "critical.nested AS open", "1 AS depth")
-        .withColumn("steps", F.expr("'>' || node"))
-    )
-    chains = fold_paths(checkpoint(critical), [Measure("steps", F.concat, F.first)])
+    stock = load(spark, source, "material_stock")
+    lines = with_lead_days(recipe_lines(edges), stock, "child")
+    chain = "struct(-lead_days AS minus_days, array(child) AS items) AS chain"
+    slowest = fold_paths(line_steps(lines, chain, name_leaves=False), [_SLOWEST_CHAIN]).totals()
     return (
-        distinct_roots(roots)
-        .join(waits.toDF("product_id", "wait", "blocked"), "product_id", "left")
+        with_lead_days(distinct_roots(roots), stock, "product_id")
+        .join(slowest, F.expr("product_id = owner"), "left")
         .where("blocked IS NOT TRUE")
-        .join(chains.selectExpr("owner AS product_id", "node", "steps"), "product_id", "left")
-        .join(own_days.toDF("product_id", "lead_days"), "product_id", "left")
-        .select(
+        .selectExpr(
             "product_id",
-            (days + F.coalesce("wait", F.lit(0))).alias("total_days"),
-            F.concat_ws("", "product_id", "steps").alias("critical_path"),
-            F.coalesce("node", "product_id").alias("critical_material"),
+            "lead_days - coalesce(chain.minus_days, 0) AS total_days",
+            "concat_ws('>', product_id, chain.items) AS critical_path",
+            "coalesce(element_at(chain.items, -1), product_id) AS critical_material",
         )
     )
 

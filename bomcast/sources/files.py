@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -22,12 +26,27 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and is not empty."""
     file_system, path = _open(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names in a folder, or the name of a file; none if there is neither."""
+    file_system, path = _open(spark, location)
+    return _names(file_system.listStatus(path) if file_system.exists(path) else None)
+
+
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the files below a folder whose relative paths match a glob pattern."""
+    literal_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
+    file_system, path = _open(spark, f"{literal_folder}/{pattern}")
+    return _names(file_system.globStatus(path))
+
+
+def _names(statuses) -> list[str]:
+    return sorted(status.getPath().getName() for status in statuses or ())
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -55,6 +55,12 @@ def read_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return table.select(*declared.names)
 
 
+def check_tables(spark: SparkSession, source: str, *tables: str) -> None:
+    """Fail unless each of these tables has all its declared columns."""
+    for table in tables:
+        read_checked(spark, table_location(source, table), TABLES[table])
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

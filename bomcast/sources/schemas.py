@@ -14,6 +14,9 @@ REQUESTS = "request_id bigint, args array<string>"
 CHANGES = f"change_id bigint, {EDGES}, change_type string, changed_at timestamp_ntz, note string"
 STOCK = "material_id string, on_hand double, unit_cost double, lead_days int"
 
+# The partition of the composition table that belongs to the explosion.
+EXPLOSION_PT = 0
+
 TABLES = {
     "product": PRODUCT,
     "sales_statistic": TIMED_SALES,

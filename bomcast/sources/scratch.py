@@ -9,9 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-BROADCAST_BYTES = 32 * 2**20
+Figures = dict[str, Any]
 
 _THOUSANDS_OF_DIGITS = re.compile(r"E\+[0-9]{4}")
 
@@ -49,35 +48,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint rows and compute aggregates over all of them in the same pass."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
-
+def _named(figures: dict[str, Column | str]) -> list[Column]:
+    return [
+        F.expr(f"{figure} AS `{name}`") if isinstance(figure, str) else figure.alias(name)
+        for name, figure in figures.items()
+    ]
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of a row of scalars, texts and arrays of fixed-width scalars."""
-    size = F.lit(24 + 16 * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
 
+def checkpoint_observing(rows: DataFrame, **figures: Column | str) -> tuple[DataFrame, Figures]:
+    """Checkpoint rows and, in the same pass, compute aggregates given as columns or as SQL."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *_named(figures))), observation.get
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """Mark rows for broadcast if their measured size allows; None stands for no rows."""
-    return F.broadcast(rows) if (measured_bytes or 0) <= BROADCAST_BYTES else rows
 
+def summarize(rows: DataFrame, **figures: Column | str) -> Figures:
+    """The figures of ``checkpoint_observing`` for rows that are stored already."""
+    return rows.agg(*_named(figures)).first().asDict()
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the side of a join whose other side may have a hot key.
 
-    The rows are stored and measured. If they are small they are broadcast and the other side is
-    not shuffled at all. Otherwise both sides meet straight from a shuffle, which is the one shape
-    in which adaptive execution can split a hot partition; an aggregate in between prevents that.
-    """
-    stored, seen = checkpoint_observing(rows, size=F.sum(row_bytes(rows)))
-    return broadcast_if_small(stored, seen["size"])
+def distinct_texts(column: str) -> str:
+    """A figure that joins the values of a calendar column, such as a day or a week, by commas."""
+    return f"concat_ws(',', collect_set(string({column})))"

@@ -1,21 +1,22 @@
 """Parquet tables that take labeled changes exactly once, with one writer at a time.
 
 A label names a change: a load, a task or a micro-batch. A change whose label is on record is
-skipped, so a job that is run again or a batch that is replayed does no harm.
+skipped, so a job that is run again or a batch that is replayed does no harm. The record consists of
+empty marker files, and looking one up costs the same however many changes came before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bomcast.sources import files
-from bomcast.sources.scratch import checkpoint_observing
+from bomcast.sources.scratch import checkpoint_observing, distinct_texts
 from bomcast.sources.writers import replace_partitions, write_partitioned
 
 _SLOTS = 3
@@ -23,13 +24,16 @@ _SLOTS = 3
 
 def path_safe(label: str) -> str:
     """A label as a part of a file name, which cannot lead out of its folder."""
+    if not label:
+        raise ValueError("a label must not be empty")
     return quote(label, safe="").replace(".", "%2E")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).where("false")
+    fields = StructType.fromDDL(schema)
+    columns = [f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+    return spark.range(1).selectExpr(*columns).where("false")
 
 
 @dataclass(frozen=True)
@@ -44,35 +48,47 @@ class SnapshotTable:
     folder: str
     schema: str
 
-    def _commits(self) -> list[str]:
-        return files.names_in(self.spark, f"{self.folder}/_commits")
+    def _latest(self) -> tuple[int, str]:
+        markers = files.names_matching(self.spark, self.folder, "slot-?/_version-*")
+        _, version, label = max(markers, default="_version-0-").split("-", 2)
+        return int(version), label
 
     def _slot(self, version: int) -> str:
         return f"{self.folder}/slot-{version % _SLOTS}"
 
     def version(self) -> int:
         """The number of changes so far."""
-        return len(self._commits())
+        return self._latest()[0]
+
+    def label(self) -> str:
+        """The label of the latest change; empty before the first."""
+        return unquote(self._latest()[1])
 
     def has(self, label: str) -> bool:
         """Whether the change of this label is part of the table."""
-        return path_safe(label) in {name.partition("-")[2] for name in self._commits()}
+        name = path_safe(label)
+        return name == self._latest()[1] or files.exists(self.spark, f"{self.folder}/_past/{name}")
+
+    def location(self) -> str | None:
+        """The plain Parquet folder that holds the latest complete version; None before the first."""
+        return self._slot(version) if (version := self.version()) else None
 
     def read(self) -> DataFrame:
         """The latest complete version; empty before the first."""
-        version = self.version()
-        if version == 0:
+        if (location := self.location()) is None:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(version))
+        return self.spark.read.schema(self.schema).parquet(location)
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the next version. They may be derived from the current one."""
         if self.has(label):
             return
-        version = self.version() + 1
-        ordered = rows.select(*StructType.fromDDL(self.schema).names)
-        ordered.write.mode("overwrite").parquet(self._slot(version))
-        files.touch(self.spark, f"{self.folder}/_commits/{version:010d}-{path_safe(label)}")
+        version, current_label = self._latest()
+        if version:
+            files.touch(self.spark, f"{self.folder}/_past/{current_label}")
+        slot = self._slot(version + 1)
+        rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(slot)
+        files.touch(self.spark, f"{slot}/_version-{version + 1:010d}-{path_safe(label)}")
 
     def upsert(self, rows: DataFrame, keys: DataFrame, label: str) -> None:
         """Replace the stored rows that match a row of ``keys`` with ``rows``."""
@@ -93,34 +109,36 @@ class RollupTable:
     period: str
     combine: Callable[[DataFrame], DataFrame]
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _read(self, part: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part}")
+
+    def _is_new(self) -> bool:
+        return not files.has_entries(self.spark, f"{self.folder}/_merged")
 
     def read(self) -> DataFrame:
-        """The published rows; empty before the first merge."""
-        if not files.exists(self.spark, f"{self.folder}/data"):
-            return no_rows(self.spark, self.schema)
-        return self._read(f"{self.folder}/data")
+        """The published rows, which lie in the subfolder ``data``; empty before the first merge."""
+        return no_rows(self.spark, self.schema) if self._is_new() else self._read("data")
 
     def merge(self, change: DataFrame, label: str) -> None:
-        """Combine partial aggregates with the stored rows of the periods they fall in."""
-        marker = path_safe(label)
+        """Combine aggregates, one row per key, with the stored rows of the periods they fall in."""
+        marker = f"label-{path_safe(label)}"
         self._publish_staged()
-        if files.exists(self.spark, f"{self.folder}/_merged/label-{marker}"):
+        if files.exists(self.spark, f"{self.folder}/_merged/{marker}"):
+            return
+        if self._is_new():
+            write_partitioned(change, f"{self.folder}/data", self.period)
+            files.touch(self.spark, f"{self.folder}/_merged/{marker}")
             return
-        change, seen = checkpoint_observing(
-            change, periods=F.concat_ws(",", F.collect_set(F.col(self.period).cast("string")))
-        )
+        change, seen = checkpoint_observing(change, periods=distinct_texts(self.period))
         touched = F.col(self.period).cast("string").isin(seen["periods"].split(","))
         merged = self.combine(self.read().where(touched).unionByName(change))
         write_partitioned(merged, f"{self.folder}/staged", self.period)
-        files.touch(self.spark, f"{self.folder}/staged/_label-{marker}")
+        files.touch(self.spark, f"{self.folder}/staged/_{marker}")
         self._publish_staged()
 
     def _publish_staged(self) -> None:
-        staged = f"{self.folder}/staged"
-        for name in files.names_in(self.spark, staged):
+        for name in files.names_matching(self.spark, self.folder, "staged/_label-*"):
             done = f"{self.folder}/_merged/{name.removeprefix('_')}"
-            if name.startswith("_label-") and not files.exists(self.spark, done):
-                replace_partitions(self._read(staged), f"{self.folder}/data", self.period)
+            if not files.exists(self.spark, done):
+                replace_partitions(self._read("staged"), f"{self.folder}/data", self.period)
                 files.touch(self.spark, done)

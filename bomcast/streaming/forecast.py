@@ -23,10 +23,11 @@ from bomcast.operators.sales import (
     dated_sales,
     positive_sales,
 )
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint, lookup_table
+from bomcast.sources.scratch import checkpoint
 from bomcast.sources.tables import SnapshotTable
 from bomcast.streaming.running import for_each_batch, replay_sales
 
@@ -49,19 +50,18 @@ def refresh_forecast(
     The days that the forecast looks at are kept as daily statistics. Each batch adds to them, and
     only its products are forecast anew.
     """
-    unsold = catalogue_keys(products).selectExpr(
-        *KEY, "0L AS active_rows", "0D AS sales_14d", f"{AVERAGE} AS result_type", "0D AS prediction"
-    )
-    forecast_table(sales.sparkSession, target).commit(unsold, "initial")
+    days = SnapshotTable(sales.sparkSession, f"{target}/days", f"{DAILY_SCHEMA}, touched boolean")
+    forecast = forecast_table(sales.sparkSession, target)
+    nothing = ["0L AS active_rows", "0D AS sales_14d", f"{AVERAGE} AS result_type"]
+    forecast.commit(catalogue_keys(products).selectExpr(*KEY, *nothing, "0D AS prediction"), "start")
 
     def refresh(postings: DataFrame, label: str) -> None:
-        spark = postings.sparkSession
-        days = SnapshotTable(spark, f"{target}/days", DAILY_SCHEMA)
-        arrived = checkpoint(daily_statistics(postings))
-        days.commit(combine_statistics(days.read().unionByName(arrived)), label)
-        touched = lookup_table(arrived.select("product_id").distinct())
-        fresh = forecast_some(touched, products, days.read(), run_date, settings)
-        forecast_table(spark, target).upsert(fresh, touched, label)
+        known = days.read().withColumn("touched", F.lit(False))
+        arrived = daily_statistics(postings).withColumn("touched", F.lit(True))
+        days.commit(combine_statistics(known.unionByName(arrived), touched="bool_or"), label)
+        chosen = lookup_table(days.read().where("touched").select("product_id").distinct())
+        fresh = forecast_some(chosen, products, days.read().drop("touched"), run_date, settings)
+        forecast.upsert(fresh, chosen, label)
 
     postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
     return for_each_batch(postings.select(*KEY, "day", "units"), target, refresh)
@@ -98,18 +98,20 @@ def watch_overruns(
 
     The state is seven running totals per key. A late posting can move an alert to an earlier day.
     """
-    forecasts = lookup_table(forecasts)
+    forecasts = checkpoint(forecasts)
     totals = [
         sum_or_zero(F.when(F.col("day") <= add_days(run_date, ahead), F.col("units")))
         for ahead in range(7)
     ]
     week = positive_sales(sales, run_date, add_days(run_date, 7))
     running = week.groupBy(*KEY).agg(F.array(*totals).alias("totals"))
+    table = alert_table(sales.sparkSession, target)
 
     def alert(updated: DataFrame, label: str) -> None:
-        alerts = checkpoint(
-            checkpoint(updated)
-            .join(forecasts, KEY)
+        # The batch must be read exactly once and in full, or Spark does not save its state.
+        updated = lookup_table(updated)
+        alerts = (
+            updated.join(forecasts, KEY)
             .withColumn("above", F.expr("filter(totals, total -> total > forecast)"))
             .where("size(above) > 0")
             .select(
@@ -120,7 +122,7 @@ def watch_overruns(
                 F.array_max("above").alias("week_units"),
             )
         )
-        alert_table(updated.sparkSession, target).upsert(alerts, alerts.select(*KEY), label)
+        table.upsert(alerts, updated.select(*KEY), label)
 
     return for_each_batch(running, target, alert).outputMode("update")
 

@@ -13,11 +13,11 @@ from bomcast.functions.numbers import NOISE
 from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.operators.materials import units_sold, with_stock
 from bomcast.operators.recipes import explode_roots
+from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import schemas
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import lookup_table
 from bomcast.sources.tables import SnapshotTable
 from bomcast.streaming.running import for_each_batch, replay, replay_sales
 
@@ -34,14 +34,15 @@ def draw_down_stock(
 ) -> DataStreamWriter:
     """Book the raw materials of each sale since the stock was counted, exactly once."""
     needed = lookup_table(explosion.where(F.col("quantity") > NOISE))
+    table = usage_table(sales.sparkSession, target)
 
     def book(batch: DataFrame, label: str) -> None:
-        table = usage_table(batch.sparkSession, target)
-        drawn = units_sold(batch, counted_on).join(needed, "product_id")
+        drawn = units_sold(batch).join(needed, "product_id")
         usage = table.read().union(drawn.selectExpr("material_id", "day", "units * quantity"))
         table.commit(usage.groupBy("material_id", "day").agg(F.sum("used").alias("used")), label)
 
-    return for_each_batch(sales.where(F.col("create_date") >= counted_on.isoformat()), target, book)
+    since = sales.where(f"create_date >= '{counted_on}'")
+    return for_each_batch(since.select("product_id", "count", "create_date"), target, book)
 
 
 def read_depletion(spark: SparkSession, target: str, stock: DataFrame) -> DataFrame:
@@ -75,7 +76,12 @@ def maintain_explosion(
     store = RecipeStore(changes.sparkSession, target)
     store.load_edges(edges)
     store.explode(roots)
-    return for_each_batch(changes, target, partial(store.refresh, roots))
+
+    def apply(batch: DataFrame, label: str) -> None:
+        store.merge(batch, label)
+        store.explode(roots)
+
+    return for_each_batch(changes, target, apply)
 
 
 def stream_bom_explosion(spark: SparkSession, source: str) -> DataFrame:

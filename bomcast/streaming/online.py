@@ -47,6 +47,11 @@ def model_table(spark: SparkSession, target: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{target}/models", MODELS)
 
 
+def read_models(spark: SparkSession, target: str) -> DataFrame:
+    """The current models and forecasts, without the state that is only needed to go on learning."""
+    return model_table(spark, target).read().drop("moments")
+
+
 def closed_days(sales: DataFrame, start: date) -> DataFrame:
     """A stream of daily statistics in which each day of a series appears once, when it closes.
 
@@ -139,4 +144,4 @@ def stream_online_regression(
     horizon, products = USUAL_SETTINGS.predict_days, load(spark, source, "product")
     start = history_start(run_date, horizon)
     job = partial(learn_online, products=products, start=start, horizon=horizon)
-    return model_table(spark, replay_sales(spark, source, job, run_date)).read().drop("moments")
+    return read_models(spark, replay_sales(spark, source, job, run_date))

@@ -10,66 +10,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from bomcast.functions.dates import leading_date, week_start
 from bomcast.functions.numbers import sum_or_zero
 from bomcast.operators.features import LOOKBACK_DAYS, feature_aggregates
 from bomcast.operators.sales import KEY, combine_statistics, daily_statistics, dated_sales
+from bomcast.operators.shuffles import spread_by
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
-from bomcast.sources.scratch import checkpoint, checkpoint_observing
+from bomcast.sources.scratch import checkpoint_observing, distinct_texts
 from bomcast.sources.tables import RollupTable, SnapshotTable, no_rows
-from bomcast.sources.writers import replace_table, write_partitioned
+from bomcast.sources.writers import replace_partitions
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 LATE_AFTER_DAYS = 7
 WINDOW_DAYS = 7
 
-LANDED_SALES = f"{schemas.TIMED_SALES}, status string, day date, batch string"
 _STATISTICS = "row_count bigint, min_count double, max_count double, sum_count double"
 
+# The tables of ``land_sales``: which rows each takes, and the date by which it is partitioned.
+_LANDING_TABLES = {
+    "landed": ("status = 'landed'", "day"),
+    "set_aside": ("status <> 'landed'", "load_week"),
+}
+_LANDED = f"{schemas.TIMED_SALES}, status string, day date, load_week date, batch string"
+
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """All rows that ``land_sales`` wrote, from both its tables."""
-    rows = no_rows(spark, LANDED_SALES)
-    for folder in (f"{target}/landed", f"{target}/set_aside"):
-        if files.exists(spark, folder):
-            rows = rows.unionByName(spark.read.schema(LANDED_SALES).parquet(folder))
+    rows = no_rows(spark, _LANDED)
+    for table, (_, period) in _LANDING_TABLES.items():
+        if files.names_matching(spark, f"{target}/{table}", f"{period}=*"):
+            rows = rows.unionByName(spark.read.schema(_LANDED).parquet(f"{target}/{table}"))
     return rows
 
 
 def land_sales(sales: DataFrame, target: str) -> DataStreamWriter:
     """Append each posting once to ``target/landed``, by day, or else to ``target/set_aside``.
 
-    Postings without a day or product, and those over a week late, are set aside. A repeated delivery
-    has the load time of the first, so only rows of the batch's load times are checked for it.
+    Postings without a day or product, and those over a week late, are set aside. A repeated
+    delivery falls in the partition of the first, so only the batch's partitions are searched.
     """
+    status = f"""CASE
+        WHEN product_id IS NULL OR day IS NULL THEN 'invalid'
+        WHEN datediff(date(load_time), day) > {LATE_AFTER_DAYS} THEN 'late' ELSE 'landed' END"""
 
     def land(batch: DataFrame, label: str) -> None:
-        arrivals, span = checkpoint_observing(
-            batch.distinct(),
-            first=F.min("load_time").cast("string"),
-            last=F.max("load_time").cast("string"),
-        )
-        first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-        earlier = read_landed(batch.sparkSession, target).where(
-            (F.col("batch") != label) & F.col("load_time").between(first, last)
-        )
-        same_row = [arrivals[name].eqNullSafe(earlier[name]) for name in batch.columns]
-        status = (
-            F.when(F.expr("product_id IS NULL OR day IS NULL"), "invalid")
-            .when(F.expr(f"datediff(date(load_time), day) > {LATE_AFTER_DAYS}"), "late")
-            .otherwise("landed")
-        )
-        new = arrivals.join(earlier, same_row, "left_anti")
-        new = checkpoint(new.withColumn("day", leading_date("create_date")))
-        new = new.withColumn("status", status)
-        write_partitioned(new.where("status = 'landed'"), f"{target}/landed/batch={label}", "day")
-        replace_table(new.where("status <> 'landed'"), f"{target}/set_aside/batch={label}")
+        dates = {"day": leading_date("create_date"), "load_week": week_start("load_time")}
+        periods = {
+            table: distinct_texts(f"if({takes}, {period}, NULL)")
+            for table, (takes, period) in _LANDING_TABLES.items()
+        }
+        arrivals = batch.distinct().withColumns(dates).withColumn("status", F.expr(status))
+        arrivals, seen = checkpoint_observing(arrivals, **periods)
+        for table, (takes, period) in _LANDING_TABLES.items():
+            if seen[table]:
+                touched = seen[table].split(",")
+                _append_new(arrivals.where(takes), f"{target}/{table}", period, touched, label)
 
     return for_each_batch(sales, target, land)
 
 
+def _append_new(rows: DataFrame, folder: str, period: str, touched: list[str], label: str) -> None:
+    """Write the rows that no other batch has written. A replay replaces only its own files."""
+    spark = rows.sparkSession
+    partitions = [f"{folder}/{period}={value}" for value in touched]
+    if stored := [partition for partition in partitions if files.exists(spark, partition)]:
+        earlier = spark.read.schema(_LANDED).option("basePath", folder).parquet(*stored)
+        earlier = earlier.where(F.col("batch") != label)
+        columns = StructType.fromDDL(schemas.TIMED_SALES).names
+        rows = rows.join(earlier, [rows[x].eqNullSafe(earlier[x]) for x in columns], "left_anti")
+    labeled = rows.withColumn("batch", F.lit(label)).hint("rebalance", period)
+    replace_partitions(labeled, folder, period, "batch")
+
+
 def stream_sales_landing(spark: SparkSession, source: str) -> DataFrame:
     """Replay the sales through ``land_sales``; return rows and units per status, arrival and pt."""
     return (
@@ -91,26 +106,30 @@ def sliding_sales_table(spark: SparkSession, target: str) -> RollupTable:
 
 def track_sliding_sales(sales: DataFrame, target: str) -> DataStreamWriter:
     """Keep count, extremes and total of the postings in seven-day windows that slide daily."""
+    table = sliding_sales_table(sales.sparkSession, target)
 
     def add(batch: DataFrame, label: str) -> None:
-        starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
-        windows = _by_day(batch).repartition(*KEY).withColumn("window_start", F.explode(starts))
-        change = combine_statistics(windows.drop("day"))
-        table = sliding_sales_table(batch.sparkSession, target)
-        table.merge(change.withColumn("week", week_start("window_start")), label)
+        starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
+        windows = spread_by(_by_day(batch), *KEY).withColumn("window_start", starts).drop("day")
+        change = combine_statistics(windows).withColumn("week", week_start("window_start"))
+        table.merge(change, label)
 
     return for_each_batch(sales, target, add)
 
 
-def stream_sliding_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Replay the sales through ``track_sliding_sales``, and return all windows."""
-    target = replay_sales(spark, source, track_sliding_sales, REPORT_DATE)
+def read_sliding_sales(spark: SparkSession, target: str) -> DataFrame:
+    """Every window that ``track_sliding_sales`` has seen a posting in, open ones included."""
     windows = sliding_sales_table(spark, target).read()
     end = F.date_add("window_start", WINDOW_DAYS).alias("window_end")
     statistics = ["row_count", "min_count", "max_count", "sum_count"]
     return windows.select(*KEY, "window_start", end, *statistics)
 
 
+def stream_sliding_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the sales through ``track_sliding_sales``, and return all windows."""
+    return read_sliding_sales(spark, replay_sales(spark, source, track_sliding_sales, REPORT_DATE))
+
+
 def recent_days_table(spark: SparkSession, target: str) -> SnapshotTable:
     """The state of ``track_prediction_points``: at most 30 days per series, and its anchor."""
     schema = f"product_id bigint, pt int, day date, {_STATISTICS}, anchor date"
@@ -119,9 +138,9 @@ def recent_days_table(spark: SparkSession, target: str) -> SnapshotTable:
 
 def track_prediction_points(sales: DataFrame, target: str) -> DataStreamWriter:
     """Keep what the features of each series need as of its latest day, and forget older days."""
+    table = recent_days_table(sales.sparkSession, target)
 
     def advance(batch: DataFrame, label: str) -> None:
-        table = recent_days_table(batch.sparkSession, target)
         days = table.read().drop("anchor").unionByName(_by_day(batch)).repartition(*KEY)
         anchor = F.date_add(F.max("day").over(Window.partitionBy(*KEY)), 1)
         anchored = combine_statistics(days).withColumn("anchor", anchor)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from bomcast.session import build_session
+from bomcast.sources import files
 from tests.tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -17,11 +19,16 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "4g",
+        # The tables are too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("bomcast-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -48,3 +55,32 @@ def awkward(tmp_path_factory) -> str:
 def tables(tmp_path_factory):
     """Write the given rows as a folder of tables; tables that are not named are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def separate_partitions(spark):
+    """Keep small shuffle partitions apart, as they would be on large data."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job is stopped just before it sets the marker with this in its path."""
+
+    @contextmanager
+    def stopping(part_of_path: str):
+        real_touch = files.touch
+
+        def touch(spark, location):
+            if part_of_path in location:
+                raise InterruptedError(location)
+            real_touch(spark, location)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "touch", touch)
+            yield
+
+    return stopping

@@ -18,6 +18,8 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
@@ -59,6 +61,18 @@ def sale(product: int | None, offset: int, count: float | None = 1.0, pt: int =
     return product, count, f"{day(offset)} 12:00:00", pt, moment(offset + 0.5 + late)
 
 
+def edit(change_id: int, parent: str, child: str, quantity: float | None, offset: float = 0):
+    """A recipe edit that takes effect ``offset`` days after the run date; None deletes the line."""
+    kind = "delete" if quantity is None else "set"
+    return change_id, parent, child, quantity, kind, moment(offset), None
+
+
+def steady_sales(product: int, first: int = -70, end: int = 0, pt: int = 0) -> list[tuple]:
+    """One posting a day, of a size that varies but is the same in every run."""
+    rng = random.Random(f"{product}-{pt}")
+    return [sale(product, offset, float(rng.randint(1, 9)), pt) for offset in range(first, end)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """A small shop with far more ties, repeats, nulls and cycles than a real one would have."""
     rng = random.Random(seed)
