@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         # The tables are too small for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -57,6 +58,17 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns the physical plan of a DataFrame as text."""
+
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def separate_partitions(spark):
     """Keep small shuffle partitions apart, as they would be on large data."""
