@@ -29,12 +29,11 @@ from bomcast.jobs.sales_loads import daily_sales_table, merge_daily_sales, run_v
 from bomcast.operators.features import history_start
 from bomcast.operators.recipes import explode_roots
 from bomcast.plans.index import REPORTS
-from bomcast.plans.inputs import products_and_sales, roots_and_edges
 from bomcast.session import build_session
 from bomcast.settings import USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import schemas
 from bomcast.sources.database import DatabaseTable
-from bomcast.sources.readers import check_tables, load, read_checked, read_stream, table_location
+from bomcast.sources.readers import load_checked, read_checked, read_stream
 from bomcast.sources.writers import replace_table
 from bomcast.streaming.forecast import (
     alert_table,
@@ -56,6 +55,7 @@ from bomcast.streaming.sales import (
 
 STREAMS = ("landing", "windows", "features", "forecast", "overruns", "models", "stock", "explosion")
 
+_SETTINGS = ("STEP", "ITERATIONS", "COEFFICIENT", "DAYS", "TASK_ID")
 _OPTION_HELP = {
     "source": "the folder or database with the input tables",
     "products": "the catalogue table",
@@ -72,14 +72,16 @@ _OPTION_HELP = {
 }
 
 
-def _forecast_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    check_tables(spark, args.source, "product", "sales_statistic")
-    return products_and_sales(spark, args.source)
+def _forecast_inputs(
+    spark: SparkSession, args: Namespace, sales_schema: str = schemas.TIMED_SALES
+) -> tuple[DataFrame, DataFrame]:
+    sales = load_checked(spark, args.source, "sales_statistic", sales_schema)
+    return load_checked(spark, args.source, "product"), sales
 
 
 def _recipe_inputs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    check_tables(spark, args.source, "bom_product", "product_composition")
-    return roots_and_edges(spark, args.source)
+    edges = load_checked(spark, args.source, "product_composition")
+    return load_checked(spark, args.source, "bom_product"), edges
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +91,6 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a forecast into the earlier results by SKU and pt, once per task and run date."""
-    check_tables(spark, args.source, "product", "sales_statistic", "shell_task_info")
     run_upsert(spark, args.source, args.target, args.settings, args.run_date)
 
 
@@ -100,9 +101,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _requests(spark: SparkSession, args: Namespace) -> None:
     """Answer all queued forecast requests."""
-    queue = read_checked(spark, table_location(args.source, "shell_task"), schemas.REQUESTS)
-    answers = run_requests(queue, *_forecast_inputs(spark, args), args.run_date, args.rejected)
-    replace_table(answers, args.target)
+    queue = load_checked(spark, args.source, "shell_task")
+    products, sales = _forecast_inputs(spark, args, schemas.SALES)
+    replace_table(run_requests(queue, products, sales, args.run_date, args.rejected), args.target)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -150,8 +151,8 @@ def _merge_daily(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one report to a table."""
     report = REPORTS[args.name]
-    dated = "run_date" in inspect.signature(report).parameters
-    options = {"run_date": args.run_date} if dated else {}
+    accepted = inspect.signature(report).parameters
+    options = {name: getattr(args, name) for name in ("run_date", "settings") if name in accepted}
     replace_table(report(spark, args.source, **options), args.target)
 
 
@@ -180,20 +181,20 @@ def _streaming_job(
             writer = track_prediction_points(rows, target)
             return writer, partial(read_prediction_points, spark, target)
         case "forecast":
-            products = load(spark, source, "product")
-            writer = refresh_forecast(rows, target, products, run_date, USUAL_SETTINGS)
+            products = load_checked(spark, source, "product")
+            writer = refresh_forecast(rows, target, products, run_date, args.settings)
             return writer, forecast_table(spark, target).read
         case "overruns":
             forecasts = published_forecasts(spark, source, run_date)
             writer = watch_overruns(rows, target, forecasts, run_date)
             return writer, alert_table(spark, target).read
         case "models":
-            products, horizon = load(spark, source, "product"), USUAL_SETTINGS.predict_days
+            products, horizon = load_checked(spark, source, "product"), args.settings.predict_days
             writer = learn_online(rows, target, products, history_start(run_date, horizon), horizon)
             return writer, partial(read_models, spark, target)
         case "stock":
             explosion = explode_roots(*_recipe_inputs(spark, args))
-            stock = load(spark, source, "material_stock")
+            stock = load_checked(spark, source, "material_stock")
             writer = draw_down_stock(rows, target, explosion, run_date)
             return writer, partial(read_depletion, spark, target, stock)
         case _:
@@ -228,7 +229,7 @@ def build_parser() -> ArgumentParser:
                 "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
             )
         if tuned:
-            sub.add_argument("settings", nargs="+", help="STEP ITERATIONS COEFFICIENT DAYS TASK_ID")
+            sub.add_argument("settings", nargs="+", help=" ".join(_SETTINGS))
         return sub
 
     publish = command(_forecast, "products", "sales", tuned=True)
@@ -263,6 +264,8 @@ def build_parser() -> ArgumentParser:
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     ending.add_argument("--export", help="a table to replace with the outcome after catching up")
+    for sub in (report, stream):
+        sub.add_argument("--settings", nargs=5, metavar=_SETTINGS, help="for those that take any")
     return parser
 
 
@@ -270,9 +273,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with an error."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if "settings" in args:
-        try:
-            args.settings = ForecastSettings.parse(args.settings)
-        except ValueError as error:
-            parser.error(str(error))
+    given = getattr(args, "settings", None)
+    try:
+        args.settings = ForecastSettings.parse(given) if given else USUAL_SETTINGS
+    except ValueError as error:
+        parser.error(str(error))
     args.run(build_session(), args)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bomcast.operators.forecast import forecast_keys
 from bomcast.operators.materials import material_demand, product_demand
 from bomcast.operators.recipes import distinct_roots, explode_items, recipe_lines
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import schemas
-from bomcast.sources.readers import read_checked, table_location
+from bomcast.sources.readers import load_checked
 from bomcast.sources.scratch import checkpoint, scratch_folder
 from bomcast.sources.writers import replace_table
 
@@ -34,18 +35,17 @@ def run_material_plan(
     because the plan is short of whatever they need.
     """
     run_date = run_date or date.today()
+    products = load_checked(spark, source, "product")
+    sales = load_checked(spark, source, "sales_statistic", schemas.SALES)
+    roots = distinct_roots(load_checked(spark, source, "bom_product"))
+    lines = recipe_lines(load_checked(spark, source, "product_composition"))
 
-    def read(table: str, schema: str) -> DataFrame:
-        return read_checked(spark, table_location(source, table), schema)
-
-    products, sales = read("product", schemas.PRODUCT), read("sales_statistic", schemas.SALES)
-    roots = distinct_roots(read("bom_product", schemas.ROOTS)).selectExpr("*", "true AS is_root")
-    explosion = explode_items(roots, recipe_lines(read("product_composition", schemas.EDGES)))
-    demand = product_demand(forecast_keys(products, sales, run_date, settings))
-    needs = checkpoint(demand.join(explosion, "product_id", "left"))
-
-    unplanned = needs.where("material_id IS NULL").selectExpr(
-        "cast(product_id AS bigint)", "demand", "if(is_root, 'blocked', 'no_root') AS reason"
+    demand = checkpoint(product_demand(forecast_keys(products, sales, run_date, settings)))
+    needs = explode_items(demand.join(roots, "product_id"), lines)
+    blocked = needs.where("material_id IS NULL").withColumn("reason", F.lit("blocked"))
+    no_root = demand.join(roots, "product_id", "left_anti").withColumn("reason", F.lit("no_root"))
+    unplanned = blocked.unionByName(no_root, allowMissingColumns=True).selectExpr(
+        "bigint(product_id) AS product_id", "demand", "reason"
     )
     replace_table(unplanned, f"{target}/unplanned/run_date={run_date}")
     plan = f"{target}/plan/run_date={run_date}"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 
 from bomcast.functions.numbers import finite_or_null
 from bomcast.operators.forecast import pack_regression_route, predict, routed_series
-from bomcast.operators.sales import KEY
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.shuffles import lookup_table, union_all
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import DECIMAL_NUMBER, REPORT_DATE, WHOLE_NUMBER
 from bomcast.sources.readers import load
@@ -63,7 +61,7 @@ def run_requests(
     parsed = parse_requests(requests)
     replace_table(parsed.where("reason IS NOT NULL").select(*requests.columns, "reason"), rejected)
     valid, seen = checkpoint_observing(
-        parsed.where("reason IS NULL").drop("args", "reason"), longest=F.max("predict_days")
+        parsed.where("reason IS NULL").drop("args", "reason"), longest="max(predict_days)"
     )
     arguments = ["predict_days", "step_size", "iterations", "avg_coefficient"]
     runs, askers = lookup_table(valid.select(*arguments).distinct()), lookup_table(valid)
@@ -74,14 +72,14 @@ def run_requests(
         repeated = series.withColumn("predict_days", F.explode(F.lit(list(page))))
         packed = pack_regression_route(repeated, "predict_days").join(runs, "predict_days")
         forecast = predict(packed, *map(F.col, arguments[1:])).join(askers, arguments)
-        prediction = finite_or_null(F.col("prediction"))
-        answers.append(
-            forecast.select("request_id", "task_id", *KEY, "predict_days", "result_type", prediction)
-        )
-    return reduce(DataFrame.union, answers)
+        forecast = forecast.withColumn("prediction", finite_or_null(F.col("prediction")))
+        answers.append(forecast.select(*answers[0].columns))
+    return union_all(answers)
 
 
-def forecast_task_batch(spark: SparkSession, source: str, run_date: date = REPORT_DATE) -> DataFrame:
+def forecast_task_batch(
+    spark: SparkSession, source: str, run_date: date = REPORT_DATE
+) -> DataFrame:
     """Answer the queued requests, with the rejected ones going to scratch."""
     requests = load(spark, source, "shell_task")
     rejected = scratch_folder(spark, "rejected-requests")

@@ -42,24 +42,29 @@ def feature_aggregates() -> list[Column]:
     return [aggregate(name) for name in FEATURES]
 
 
-def _label() -> Column:
-    return F.expr("coalesce(sum(sum_count) FILTER (WHERE lag <= 0), 0) AS label")
+def _label(statistic: str = "sum_count") -> Column:
+    return F.expr(f"coalesce(sum({statistic}) FILTER (WHERE lag <= 0), 0) AS label")
 
 
 def build_points(
-    series: DataFrame, horizon: int | str, training_points: int = TRAINING_POINTS
+    series: DataFrame,
+    horizon: int | str,
+    training_points: int = TRAINING_POINTS,
+    label: str = "sum_count",
 ) -> DataFrame:
     """The training points and the prediction point of each series at its ``run_date``.
 
-    ``horizon`` is a number of days or the column that holds it. Training point ``i`` is anchored
-    ``horizon + i`` days before the run date, so its label is the latest period but ``i`` that is
-    fully known. The prediction point is anchored at the run date and has the label 0. Other columns
-    are carried along. A series whose ``history`` is null passes as a single row without a point.
+    ``horizon`` is a number of days or the column that holds it, and ``label`` names the daily
+    statistic to add up over that period. Training point ``i`` is anchored ``horizon + i`` days
+    before the run date, so point 0 has the latest period that is fully known. The prediction point
+    is anchored at the run date and has the label 0. Other columns are carried along. A series whose
+    ``history`` is null passes through as a single row without a point.
     """
     carried = [name for name in series.columns if name != "history"]
     oldest = training_points - 1
     reach = f"(bigint({horizon}) + {LOOKBACK_DAYS})"
-    affected = f"sequence(int(greatest({PREDICTION_POINT}, age - {reach})), least({oldest}, age - 1))"
+    first_affected = f"int(greatest({PREDICTION_POINT}, age - {reach}))"
+    affected = f"sequence({first_affected}, least({oldest}, age - 1))"
     anchor_age = f"if(point = {PREDICTION_POINT}, 0, bigint({horizon}) + point)"
     # The appended null entry has no age, so it goes to every anchor and no point is missing.
     entries = "inline_outer(array_append(history, NULL))"
@@ -70,7 +75,7 @@ def build_points(
         .selectExpr("*", f"explode_outer(if(wanted, {affected}, NULL)) AS point")
         .selectExpr("*", f"age - {anchor_age} AS lag")
         .groupBy(*carried, "point")
-        .agg(_label(), *feature_aggregates())
+        .agg(_label(label), *feature_aggregates())
         .selectExpr("*", f"date_sub(run_date, try_cast({anchor_age} AS int)) AS anchor")
     )
 

@@ -53,9 +53,10 @@ def _with_pivots(links: DataFrame, classes: int) -> DataFrame:
     Ids are hashed into classes, each of which supplies pivots. One search covers both directions,
     on a graph that holds every node twice. Equal digests only keep a link, so a clash is harmless.
     """
-    both_ways = links.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
-    ).selectExpr("struct(forward, source AS id) AS source", "struct(forward, target AS id) AS target")
+    directed = "stack(2, true, source, target, false, target, source) AS (forward, a, b)"
+    both_ways = links.selectExpr(directed).selectExpr(
+        "struct(forward, a AS id) AS source", "struct(forward, b AS id) AS target"
+    )
     nodes = both_ways.selectExpr("explode(array(source, target)) AS node")
     marks = nodes.selectExpr("node", f"pmod(xxhash64(node.id), {classes}) AS class")
     return (

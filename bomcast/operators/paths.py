@@ -125,8 +125,8 @@ class PathFold:
     def with_leaves(self, items: DataFrame, column: str) -> DataFrame:
         """Repeat each row per ``leaf`` of the owner in ``column``, with the measures of its paths.
 
-        A row that names no owner, or a ``blocked`` one, stays single and has a null leaf. Leaves are
-        added by an inner join, so that an owner with very many is split over tasks.
+        A row that names no owner, or a ``blocked`` one, stays single and has a null leaf. Leaves
+        are added by an inner join, so that an owner with very many is split over tasks.
         """
         owners = self.totals().selectExpr(f"owner AS {column}", "blocked")
         items = lookup_table(items.join(owners, column, "left"))

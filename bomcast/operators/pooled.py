@@ -19,35 +19,33 @@ ship_with_tasks(__name__)
 SPLINE_KNOTS = (0.75, 1.5, 2.5, 3.5, 5.0)
 
 
-def log_units(expression: str) -> Column:
-    """``ln(1 + units)`` with returns as 0, which puts large and small sellers on one scale."""
-    return F.expr(f"log1p(greatest({expression}, 0))")
+def log_units(units: str) -> str:
+    """SQL for ``ln(1 + units)`` with returns as 0, which puts all sellers on one scale."""
+    return f"log1p(greatest({units}, 0))"
 
 
-def log_inputs() -> list[Column]:
-    """The ten features on the logarithmic scale."""
+def log_inputs() -> list[str]:
+    """SQL for the ten features on the logarithmic scale."""
     return [log_units(name) for name in FEATURES]
 
 
-def spline_inputs() -> list[Column]:
+def spline_inputs() -> list[str]:
     """``log_inputs`` and a piecewise linear curve over each total.
 
     Totals also appear without their largest posting, which tells steady sales from one bulk order.
     """
     trimmed = [log_units(f"sum{days} - max{days}") for days in (7, 14, 30)]
     totals = [log_units(f"sum{days}") for days in (7, 14, 30)] + trimmed
-    bends = [F.greatest(total - knot, F.lit(0.0)) for total in totals for knot in SPLINE_KNOTS]
+    bends = [f"greatest({total} - {knot}D, 0)" for total in totals for knot in SPLINE_KNOTS]
     return [*log_inputs(), *trimmed, *bends]
 
 
-def _linear(inputs: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    terms = (column * float(weight) for column, weight in zip(inputs, weights, strict=True))
-    return sum(terms, F.lit(float(intercept)))
+def _linear(inputs: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    terms = [f"{value} * {float(weight)}D" for value, weight in zip(inputs, weights, strict=True)]
+    return F.expr(" + ".join([f"{float(intercept)}D", *terms]))
 
 
-def fit_ridge(
-    examples: DataFrame, inputs: Sequence[Column], label: Column, penalty: float
-) -> Column:
+def fit_ridge(examples: DataFrame, inputs: Sequence[str], label: str, penalty: float) -> Column:
     """Fit a linear model with a penalty on its squared weights, and return it as an expression.
 
     One pass sums up the normal equations, whose size depends on the inputs and not on the rows.
@@ -61,8 +59,8 @@ def fit_ridge(
             total += columns @ columns.T
         yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
 
-    named = [column.alias(f"x{i}") for i, column in enumerate([*inputs, F.lit(1.0), label])]
-    partial = examples.select(*named).mapInArrow(add_up, "cell bigint, total double")
+    named = [f"{value} AS x{place}" for place, value in enumerate([*inputs, "1D", label])]
+    partial = examples.selectExpr(*named).mapInArrow(add_up, "cell bigint, total double")
     sums = np.zeros((width, width))
     for cell, total in partial.groupBy("cell").sum("total").collect():
         sums.flat[cell] = total
@@ -80,9 +78,10 @@ def fit_logistic(points: DataFrame, outcome: Column, penalty: float) -> tuple[Co
     Slow movers repeat the same few points, so equal examples are counted and weighted instead.
     """
     counted = points.groupBy(*FEATURES, outcome.cast("double").alias("outcome")).count()
+    inputs = array_to_vector(F.array(*map(F.expr, log_inputs())))
     examples, seen = checkpoint_observing(
-        counted.select(array_to_vector(F.array(*log_inputs())).alias("inputs"), "outcome", "count"),
-        rate=F.expr("coalesce(sum(outcome * count) / sum(count), 0)"),
+        counted.select(inputs.alias("inputs"), "outcome", "count"),
+        rate="coalesce(sum(outcome * count) / sum(count), 0)",
     )
     if seen["rate"] in (0, 1):
         return F.lit(seen["rate"]), seen["rate"]

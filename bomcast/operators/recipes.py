@@ -91,7 +91,7 @@ def explode_items(items: DataFrame, lines: DataFrame) -> DataFrame:
     fold = fold_paths(line_steps(lines, "quantity"), [QUANTITY])
     return fold.with_leaves(items, "product_id").selectExpr(
         *items.columns,
-        "if(blocked IS NULL, product_id, leaf) AS material_id",
+        "coalesce(leaf, if(blocked IS NULL, product_id, NULL)) AS material_id",
         "if(blocked IS NULL, 1, quantity) AS quantity",
     )
 

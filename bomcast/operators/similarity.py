@@ -59,11 +59,11 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, keep: s
     Both sides hold whole sets from ``material_sets``. ``keep`` is a condition on ``set_a`` and
     ``set_b`` that is applied before any pair is compared.
     """
-    probes_a = _probes(left, threshold).toDF("set_a", "size_a", "material_id", "class_a", "class_b")
-    probes_b = _probes(right, threshold).toDF("set_b", "size_b", "material_id", "class_b", "class_a")
+    a = _probes(left, threshold).toDF("set_a", "size_a", "material_id", "class_a", "class_b")
+    b = _probes(right, threshold).toDF("set_b", "size_b", "material_id", "class_b", "class_a")
     sizes = ["size_a", "size_b"]
     candidates = (
-        probes_a.join(probes_b, ["material_id", "class_a", "class_b"])
+        a.join(b, ["material_id", "class_a", "class_b"])
         .where(F.expr(keep) & _reaches(F.least(*sizes), F.greatest(*sizes), threshold))
         .select("set_a", "set_b", *sizes)
         .distinct()

@@ -24,8 +24,8 @@ def day_of(text: str) -> str:
 def window_features(anchor: str) -> str:
     """The ten feature aggregates over postings ``s``."""
     return ", ".join(
-        f"coalesce({name[:3]}(s.units) FILTER (s.day >= {anchor} - {name[3:]} AND s.day < {anchor}),"
-        f" 0) AS {name}"
+        f"coalesce({name[:3]}(s.units) "
+        f"FILTER (s.day >= {anchor} - {name[3:]} AND s.day < {anchor}), 0) AS {name}"
         for name in FEATURES
     )
 
@@ -71,7 +71,7 @@ def weekly_runs(first: int, last: int) -> str:
 def forecast(
     modeled: str = "result_type = 1", postings: str = "dated", keys: str = "catalogue_keys"
 ) -> str:
-    """From ``runs`` to ``gate``, ``points``, ``scaled``, ``descent``, ``models`` and ``forecast``."""
+    """From ``runs`` by way of ``gate``, ``points``, ``scaled`` and ``models`` to ``forecast``."""
     inputs = {f"w_{name}": f"p.{name}" for name in FEATURES} | {"intercept": "1"}
     value = " + ".join(f"d.{weight} * {x}" for weight, x in inputs.items())
     bounds = [f"{side}({name}) OVER own AS {side}_{name}" for name in FEATURES for side in _SIDES]
@@ -140,7 +140,7 @@ def explosion(
     variants: str = "SELECT 0 AS variant",
     edges: str = "SELECT 0 AS variant, * FROM product_composition",
 ) -> str:
-    """For each variant of the edges: ``lines``, ``reach``, ``faults``, ``walk`` and ``explosion``."""
+    """Per variant of the edges: ``lines``, ``reach``, ``faults``, ``walk`` and ``explosion``."""
     return f"""
 roots AS (SELECT DISTINCT variant, id::VARCHAR AS root FROM bom_product, ({variants})),
 lines AS MATERIALIZED (
@@ -203,7 +203,8 @@ merged AS (
 BEFORE_EDITS, AFTER_EDITS = "TIMESTAMP '-infinity'", "TIMESTAMP 'infinity'"
 
 EDITED_EXPLOSION = (
-    f"{merged_edges(f'[{BEFORE_EDITS}, {AFTER_EDITS}]')}, {explosion('FROM moments', 'FROM merged')}"
+    f"{merged_edges(f'[{BEFORE_EDITS}, {AFTER_EDITS}]')}, "
+    f"{explosion('FROM moments', 'FROM merged')}"
 )
 
 PLAN = """

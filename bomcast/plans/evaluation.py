@@ -105,7 +105,8 @@ def forecast_parameter_search(
     points = build_points(modeled.select(*KEY, "run_date", "actual", "history"), horizon)
     packed = checkpoint(pack_points(points))
 
-    error = F.abs(descent_model(F.col("step_size"), F.col("iterations")).prediction - F.col("actual"))
+    trial = descent_model(F.col("step_size"), F.col("iterations"))
+    error = F.abs(trial.prediction - F.col("actual"))
     winners = (
         packed.where(F.col("run_date") == trial_date)
         .withColumn("step_size", F.explode(F.lit(list(STEP_SIZES))))
@@ -162,8 +163,8 @@ def route_history(
 ) -> DataFrame:
     """The periods that each product spent on one route, over the nights up to ``run_date``.
 
-    It shows forecasts that keep switching. Activity changes only when a selling day enters or leaves
-    the gate's window, so only those dates are looked at.
+    It shows forecasts that keep switching. Activity changes only when a selling day enters or
+    leaves the gate's window, so only those dates are looked at.
     """
     first, last = add_days(run_date, 1 - nights), run_date
     products, sales = products_and_sales(spark, source)
@@ -188,8 +189,11 @@ def route_history(
         .where("listed AND NOT result_type <=> before")
     )
     last_date = F.coalesce(F.date_sub(F.lead("first_date").over(in_order), 1), F.lit(last))
-    periods = switches.select("product_id", "first_date", last_date.alias("last_date"), "result_type")
-    return periods.withColumn("day_count", F.datediff("last_date", "first_date") + 1)
+    return (
+        switches.withColumn("last_date", last_date)
+        .withColumn("day_count", F.datediff("last_date", "first_date") + 1)
+        .select("product_id", "first_date", "last_date", "result_type", "day_count")
+    )
 
 
 def average_coefficient_fit(
@@ -199,29 +203,24 @@ def average_coefficient_fit(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Per pt, the baseline coefficient with the least squared error over the last eight weeks."""
-    series = series_with_outcome(spark, source, weeks_around(run_date, -8, -1), settings.predict_days)
-    given, sales = F.lit(float(settings.avg_coefficient)), F.col("sales_14d")
-    miss = F.col("actual") - given * sales
-    moments = (
+    dates = weeks_around(run_date, -8, -1)
+    series = series_with_outcome(spark, source, dates, settings.predict_days)
+    given = f"{float(settings.avg_coefficient)}D"
+    coefficient = f"coalesce(try_divide(sum(x * y), sum(x * x)), {given})"
+    default_mse = f"avg(pow(y - {given} * x, 2))"
+    # Rounding must not push the fitted error below 0 or above the one that it improves on.
+    fitted_mse = f"least(greatest(avg(y * y) - {coefficient} * avg(x * y), 0), {default_mse})"
+    return (
         series.where(on_route(AVERAGE))
+        .selectExpr("pt", "sales_14d AS x", "actual AS y")
         .groupBy("pt")
         .agg(
             F.count("*").alias("example_count"),
-            F.avg(sales * sales).alias("power"),
-            F.try_divide(F.sum(sales * F.col("actual")), F.sum(sales * sales)).alias("slope"),
-            F.avg(miss * miss).alias("default_mse"),
+            F.expr(f"{coefficient} AS coefficient"),
+            F.expr(f"{fitted_mse} AS fitted_mse"),
+            F.expr(f"{default_mse} AS default_mse"),
         )
     )
-    coefficient = F.coalesce("slope", given)
-    # Stated as a gain, the fitted error cannot come out above the given one by rounding.
-    gain = F.col("power") * F.pow(coefficient - given, 2)
-    return moments.select(
-        "pt",
-        "example_count",
-        coefficient.alias("coefficient"),
-        F.greatest(F.col("default_mse") - gain, F.lit(0.0)).alias("fitted_mse"),
-        "default_mse",
-    )
 
 
 def forecast_intervals(
@@ -234,8 +233,8 @@ def forecast_intervals(
     """
     dates = weeks_around(run_date, -4, 0)
     series = series_with_outcome(spark, source, dates, USUAL_SETTINGS.predict_days)
-    forecasts = forecast_series(series, USUAL_SETTINGS)
-    forecasts = checkpoint(forecasts.select(*KEY, "run_date", "result_type", "prediction", "actual"))
+    needed = [*KEY, "run_date", "result_type", "prediction", "actual"]
+    forecasts = checkpoint(forecast_series(series, USUAL_SETTINGS).select(*needed))
     spread = F.expr("sqrt(1 + greatest(prediction, 0))")
     errors = (
         forecasts.where(F.col("run_date") < run_date)

@@ -36,12 +36,14 @@ FORECAST_PARAMETER_SEARCH = statement(
         iterations="n",
     ),
     forecast(
-        f"product_id IN (SELECT product_id FROM gate WHERE run_date = {RUN_DATE} AND result_type = 1)"
+        "product_id IN "
+        f"(SELECT product_id FROM gate WHERE run_date = {RUN_DATE} AND result_type = 1)"
     ),
     f"""trials AS (
         SELECT product_id, pt, step_size, iterations, abs(modeled - actual) AS validation_error
         FROM (SELECT *, {_ACTUAL} FROM forecast f WHERE run_date < {RUN_DATE})
-        QUALIFY validation_error <= min(validation_error) OVER (PARTITION BY product_id, pt) + 1e-9)""",
+        QUALIFY validation_error
+            <= min(validation_error) OVER (PARTITION BY product_id, pt) + 1e-9)""",
     f"""SELECT t.*, f.prediction
     FROM trials t JOIN forecast f USING (product_id, pt, step_size, iterations)
     WHERE f.run_date = {RUN_DATE}
@@ -76,7 +78,8 @@ ROUTE_HISTORY = statement(
     runs("range(167) AS days(n)", run="n", run_date="DATE '2024-01-31' + n::INT"),
     forecast(),
     """routes AS (
-        SELECT *, run - row_number() OVER (PARTITION BY product_id, result_type ORDER BY run) AS stay
+        SELECT *,
+            run - row_number() OVER (PARTITION BY product_id, result_type ORDER BY run) AS stay
         FROM (SELECT DISTINCT product_id, run, run_date, result_type FROM gate))""",
     """SELECT product_id, min(run_date) AS first_date, max(run_date) AS last_date, result_type,
         count(*)::INT AS day_count
@@ -108,7 +111,8 @@ FORECAST_INTERVALS = statement(
     """SELECT product_id, pt, result_type, prediction,
         errors[(len(errors) + 9) // 10] AS low_error,
         errors[(9 * len(errors) + 9) // 10] AS high_error,
-        if(prediction + low_error * spread < 1e-6, 0, prediction + low_error * spread) AS lower_bound,
+        if(prediction + low_error * spread < 1e-6, 0, prediction + low_error * spread)
+            AS lower_bound,
         if(prediction + high_error * spread < 1e-6, 0, prediction + high_error * spread)
             AS upper_bound
     FROM scored LEFT JOIN pools USING (result_type) WHERE run = 0""",

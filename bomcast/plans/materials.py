@@ -72,7 +72,7 @@ def bom_edge_history(spark: SparkSession, source: str) -> DataFrame:
 def material_usage_dated_recipes(
     spark: SparkSession, source: str, run_date: date = add_days(REPORT_DATE, 14), days: int = 14
 ) -> DataFrame:
-    """The raw materials that each of the last days consumed, by the recipes in force that morning."""
+    """The raw materials that each recent day consumed, by the recipes in force that morning."""
     first, last = add_days(run_date, -days), add_days(run_date, -1)
     roots, edges = roots_and_edges(spark, source)
     edits = valid_edits(load(spark, source, "composition_change"))

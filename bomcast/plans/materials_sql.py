@@ -26,7 +26,8 @@ BOM_EDGE_HISTORY = statement(
     """events AS (
         SELECT product_id, composition_id, changed_at, composition_num, change_id, change_type
         FROM valid_changes
-        QUALIFY change_id = max(change_id) OVER (PARTITION BY product_id, composition_id, changed_at)
+        QUALIFY change_id = max(change_id)
+            OVER (PARTITION BY product_id, composition_id, changed_at)
         UNION ALL
         SELECT product_id, composition_id, NULL,
             if(bool_or(composition_num IS NULL), NULL, sum(composition_num)), NULL, 'set'

@@ -23,8 +23,14 @@ from bomcast.operators.gate import (
 )
 from bomcast.operators.pooled import fit_logistic, fit_ridge, log_inputs, log_units, spline_inputs
 from bomcast.operators.regression import pack_points, ridge_model
-from bomcast.operators.sales import KEY, daily_statistics, dated_sales, positive_sales
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.sales import (
+    KEY,
+    daily_statistics,
+    dated_sales,
+    history_total,
+    positive_sales,
+)
+from bomcast.operators.shuffles import lookup_table, spread_by
 from bomcast.operators.similarity import material_sets, similar_sets
 from bomcast.operators.smoothing import smooth_sales, smooth_weekdays
 from bomcast.plans.evaluation import series_with_outcome
@@ -46,7 +52,7 @@ __all__ = [
     "new_product_forecast",
 ]
 
-SMOOTHING_START = date(2024, 1, 1)
+SMOOTHING_DAYS = 26 * 7
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 SHAPE_CLUSTERS = 4
 SHAPE_MIN_POSTINGS = 100
@@ -64,8 +70,13 @@ def ridge_forecast(
     return fitted.selectExpr(*KEY, *[f"if(abs({x}) <= {NOISE}, 0, {x}) AS {x}" for x in figures])
 
 
-def _examples(series: DataFrame, horizon: int) -> DataFrame:
-    return build_points(series, horizon).where(F.col("point") != PREDICTION_POINT)
+def _stored(series: DataFrame) -> DataFrame:
+    """Series that are read twice, to train a model and to apply it."""
+    return spread_by(checkpoint(series), *KEY)
+
+
+def _examples(series: DataFrame, horizon: int, label: str = "sum_count") -> DataFrame:
+    return build_points(series, horizon, label=label).where(F.col("point") != PREDICTION_POINT)
 
 
 def _prediction_points(series: DataFrame, horizon: int) -> DataFrame:
@@ -83,7 +94,7 @@ def pooled_regression_forecast(
     """One linear model on logarithms for all keys, so slow movers get a learned forecast too."""
     horizon = USUAL_SETTINGS.predict_days
     series = routed_series(*products_and_sales(spark, source), [run_date], horizon)
-    series = checkpoint(series.select(*KEY, "run_date", "result_type", "history")).repartition(*KEY)
+    series = _stored(series.select(*KEY, "run_date", "result_type", "history"))
     model = fit_ridge(_examples(series, horizon), log_inputs(), log_units("label"), penalty)
     return (
         _prediction_points(series, horizon)
@@ -104,7 +115,7 @@ def nonlinear_forecast(
     It is fitted in a single pass and uses no random numbers, unlike a tree ensemble.
     """
     horizon = settings.predict_days
-    series = checkpoint(series_with_outcome(spark, source, [run_date], horizon)).repartition(*KEY)
+    series = _stored(series_with_outcome(spark, source, [run_date], horizon))
     plain = series.select(*KEY, "run_date", "history")
     model = fit_ridge(_examples(plain, horizon), spline_inputs(), log_units("label"), penalty)
     # Rounding hides the order in which the tasks happened to add up the normal equations.
@@ -119,28 +130,22 @@ def slow_mover_sale_probability(
     """The chance that each key on the average route sells at all next week, and whether it did."""
     horizon = USUAL_SETTINGS.predict_days
     series = series_with_outcome(spark, source, [run_date], horizon).where(on_route(AVERAGE))
-    # Bit n is set if the key sold n days before the last day that is forecast.
-    age = f"datediff(run_date, d.day) + {horizon - 1}"
-    bit = f"if(d.positive_rows > 0 AND {age} < 63, shiftleft(1L, {age}), 0)"
-    selling_days = f"aggregate(history, 0L, (bits, d) -> bits | {bit}) AS selling_days"
-    series = checkpoint(series.selectExpr(*KEY, "run_date", "history", selling_days))
-    series = series.repartition(*KEY)
-
-    def sold(days_back: str) -> Column:
-        return F.expr(f"shiftright(selling_days, {days_back}) & {2**horizon - 1} <> 0")
-
-    chance, rate = fit_logistic(_examples(series, horizon), sold(f"point + {horizon}"), penalty)
+    sold = history_total("positive_rows", 0, horizon) > 0
+    series = _stored(series.select(*KEY, "run_date", "history", sold.alias("sold")))
+    examples = _examples(series, horizon, label="positive_rows")
+    chance, rate = fit_logistic(examples, F.col("label") > 0, penalty)
     return _prediction_points(series, horizon).select(
-        *KEY, chance.alias("probability"), sold("0").alias("sold"), F.lit(rate).alias("base_rate")
+        *KEY, chance.alias("probability"), "sold", F.lit(rate).alias("base_rate")
     )
 
 
 def seasonal_smoothing_forecast(
-    spark: SparkSession, source: str, run_date: date = REPORT_DATE, start: date = SMOOTHING_START
+    spark: SparkSession, source: str, run_date: date = REPORT_DATE, days: int = SMOOTHING_DAYS
 ) -> DataFrame:
     """Seven daily forecasts per active key, from a smoothed level and weekday pattern."""
     products, sales = products_and_sales(spark, source)
-    daily = daily_statistics(dated_sales(sales, start, run_date))
+    start = add_days(run_date, -days)
+    daily = daily_statistics(dated_sales(sales, start, run_date)).drop("min_count", "max_count")
     return (
         route_daily(daily, catalogue_keys(products), [run_date])
         .where(on_route(REGRESSION))
@@ -157,10 +162,11 @@ def seasonal_smoothing_forecast(
 
 
 def intermittent_forecast(
-    spark: SparkSession, source: str, run_date: date = REPORT_DATE, start: date = SMOOTHING_START
+    spark: SparkSession, source: str, run_date: date = REPORT_DATE, days: int = SMOOTHING_DAYS
 ) -> DataFrame:
-    """A week's forecast per slow mover by Croston's method: smoothed size over smoothed interval."""
+    """A week's forecast per slow mover by Croston's method, from smoothed size and interval."""
     products, sales = products_and_sales(spark, source)
+    start = add_days(run_date, -days)
     daily = daily_statistics(positive_sales(sales, start, run_date))
     daily = daily.drop("min_count", "max_count", "sum_count")
     return (

@@ -43,7 +43,8 @@ INTERMITTENT_FORECAST = statement(
     """SELECT product_id, pt, count(units)::INT AS selling_days,
         sum(weight * units) AS smoothed_size, sum(weight * pause) AS smoothed_interval,
         coalesce(7 * smoothed_size / smoothed_interval, 0) AS prediction
-    FROM gate LEFT JOIN sales USING (product_id, pt) WHERE result_type = 0 GROUP BY product_id, pt""",
+    FROM gate LEFT JOIN sales USING (product_id, pt)
+    WHERE result_type = 0 GROUP BY product_id, pt""",
 )
 
 NEW_PRODUCT_FORECAST = statement(

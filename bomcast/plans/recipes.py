@@ -108,8 +108,11 @@ def bom_indented_listing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bom_assembly_families(spark: SparkSession, source: str) -> DataFrame:
-    """Families of assemblies linked by shared sub-assemblies, which can be planned apart."""
-    lines = recipe_lines(load(spark, source, "product_composition"))
+    """Families of assemblies linked by shared sub-assemblies, which can be planned apart.
+
+    A line without a child says nothing about structure, so it does not make its parent an assembly.
+    """
+    lines = recipe_lines(load(spark, source, "product_composition").dropna(subset="composition_id"))
     families = connected_groups(lines.select("parent"), assembly_links(lines))
     return families.toDF("assembly_id", "family_id", "family_size")
 

@@ -75,7 +75,7 @@ def _selling_days(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Suspected stock-outs: a week or more without a sale in a series that had sold steadily."""
-    days, seen = checkpoint_observing(_selling_days(spark, source), last=F.max("day_number"))
+    days, seen = checkpoint_observing(_selling_days(spark, source), last="max(day_number)")
     in_order = Window.partitionBy(*KEY).orderBy("day_number")
     month = in_order.rangeBetween(1 - ACTIVITY_DAYS, 0)
     next_sale = F.lead("day_number").over(in_order)

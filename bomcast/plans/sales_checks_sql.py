@@ -25,7 +25,8 @@ PRODUCT_SKU_CONFLICTS = f"""
     WHERE pro_sku <> '' GROUP BY ALL HAVING product_count > 1"""
 
 _SELLING_DAYS = """
-days AS (SELECT product_id, pt, day, count(*) AS postings, sum(units) AS units FROM sold GROUP BY ALL)"""
+days AS (
+    SELECT product_id, pt, day, count(*) AS postings, sum(units) AS units FROM sold GROUP BY ALL)"""
 
 SALES_GAPS = statement(
     SALES,

@@ -50,7 +50,8 @@ def material_order_schedule(
     stock, lines = load(spark, source, "material_stock"), merged_lines(edges)
     heights = lookup_table(assembly_heights(lines))
     demand = forecast_demand(spark, source, run_date, settings)
-    netted = net_requirements(demand.join(distinct_roots(roots), "product_id"), lines, heights, stock)
+    demand = demand.join(distinct_roots(roots), "product_id")
+    netted = net_requirements(demand, lines, heights, stock)
     orders = checkpoint(with_lead_days(netted.where(F.col("net") > NOISE), stock, "node"))
     waits = (
         lines.where("quantity > 0")

@@ -55,10 +55,11 @@ def read_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return table.select(*declared.names)
 
 
-def check_tables(spark: SparkSession, source: str, *tables: str) -> None:
-    """Fail unless each of these tables has all its declared columns."""
-    for table in tables:
-        read_checked(spark, table_location(source, table), TABLES[table])
+def load_checked(
+    spark: SparkSession, source: str, table: str, schema: str | None = None
+) -> DataFrame:
+    """``read_checked`` for one of the known tables, or for the part of it that a job needs."""
+    return read_checked(spark, table_location(source, table), schema or TABLES[table])
 
 
 def read_stream(

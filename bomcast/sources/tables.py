@@ -70,7 +70,7 @@ class SnapshotTable:
         return name == self._latest()[1] or files.exists(self.spark, f"{self.folder}/_past/{name}")
 
     def location(self) -> str | None:
-        """The plain Parquet folder that holds the latest complete version; None before the first."""
+        """The plain Parquet folder of the latest complete version; None before the first."""
         return self._slot(version) if (version := self.version()) else None
 
     def read(self) -> DataFrame:

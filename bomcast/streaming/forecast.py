@@ -52,8 +52,9 @@ def refresh_forecast(
     """
     days = SnapshotTable(sales.sparkSession, f"{target}/days", f"{DAILY_SCHEMA}, touched boolean")
     forecast = forecast_table(sales.sparkSession, target)
-    nothing = ["0L AS active_rows", "0D AS sales_14d", f"{AVERAGE} AS result_type"]
-    forecast.commit(catalogue_keys(products).selectExpr(*KEY, *nothing, "0D AS prediction"), "start")
+    zeros = ["0L AS active_rows", "0D AS sales_14d", "0D AS prediction"]
+    unsold = catalogue_keys(products).selectExpr(*KEY, *zeros, f"{AVERAGE} AS result_type")
+    forecast.commit(unsold, "initial")
 
     def refresh(postings: DataFrame, label: str) -> None:
         known = days.read().withColumn("touched", F.lit(False))
@@ -130,7 +131,7 @@ def watch_overruns(
 def stream_forecast_overrun(
     spark: SparkSession, source: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Replay the sales through ``watch_overruns`` against the rounded forecast; return the alerts."""
+    """Replay the sales through ``watch_overruns`` against the forecast, and return the alerts."""
     forecasts = published_forecasts(spark, source, run_date)
     job = partial(watch_overruns, forecasts=forecasts, run_date=run_date)
     return alert_table(spark, replay_sales(spark, source, job, run_date)).read()

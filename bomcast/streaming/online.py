@@ -2,8 +2,8 @@
 
 A watermarked aggregation closes the days. Each closed day completes the label of one more point per
 key, and that point is added to the key's running means of products of features and label, in which
-older points fade. Those means determine a ridge model exactly, so a key's state has a fixed size and
-the model does not depend on how the days were batched.
+older points fade. Those means determine a ridge model exactly, so a key's state has a fixed size
+and the model does not depend on how the days were batched.
 """
 
 from datetime import date
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bomcast.functions.dates import add_days
 from bomcast.operators.features import FEATURES, LOOKBACK_DAYS, build_points, history_start
-from bomcast.operators.gate import catalogue_keys
+from bomcast.operators.gate import at_run_dates, catalogue_keys
 from bomcast.operators.regression import as_lists, as_structs
 from bomcast.operators.sales import KEY, daily_statistics, dated_sales, sales_series
 from bomcast.session import ship_with_tasks
@@ -73,22 +73,22 @@ def learn_online(
 ) -> DataStreamWriter:
     """Keep a model per catalogue key current, learning from the sales since ``start``."""
     keys = catalogue_keys(products)
+    models = model_table(sales.sparkSession, target)
+    recent = SnapshotTable(sales.sparkSession, f"{target}/recent_days", _DAYS)
 
     def learn(batch: DataFrame, label: str) -> None:
-        spark = sales.sparkSession
-        closed, seen = checkpoint_observing(batch, last=F.max(F.datediff("day", F.lit(start))))
+        closed, seen = checkpoint_observing(batch, last=f"max(datediff(day, DATE '{start}'))")
         if seen["last"] is None:
             return
         run_date = add_days(start, seen["last"] + 1)
-        recent = SnapshotTable(spark, f"{target}/recent_days", _DAYS)
         days = recent.read().unionByName(closed)
         complete_points = (run_date - start).days - LOOKBACK_DAYS - horizon + 1
-        models = model_table(spark, target)
         # Models go first: their update needs the days that are about to be forgotten.
         if complete_points > 0 and not models.has(label):
-            series = sales_series(days, keys).where("listed").withColumn("run_date", F.lit(run_date))
+            series = at_run_dates(sales_series(days, keys).where("listed"), [run_date])
             models.commit(_updated(models.read(), series, horizon, complete_points), label)
-        recent.commit(days.where(F.col("day") >= add_days(run_date, -LOOKBACK_DAYS - horizon)), label)
+        still_needed = F.col("day") >= add_days(run_date, -LOOKBACK_DAYS - horizon)
+        recent.commit(days.where(still_needed), label)
 
     return for_each_batch(closed_days(sales, start), target, learn)
 

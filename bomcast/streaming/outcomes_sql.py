@@ -46,7 +46,8 @@ COMING_FORECAST = statement(
 
 OVERRUN_ALERTS = statement(
     USUAL_FORECAST,
-    f"limits AS (SELECT product_id, pt, greatest({ROUNDED_PREDICTION}, 0) AS forecast FROM forecast)",
+    f"""limits AS (
+        SELECT product_id, pt, greatest({ROUNDED_PREDICTION}, 0) AS forecast FROM forecast)""",
     f"""running AS (
         SELECT *, sum(units) OVER (PARTITION BY product_id, pt ORDER BY day) AS total
         FROM sold WHERE day >= {RUN_DATE} AND day < {RUN_DATE} + 7)""",

@@ -99,7 +99,7 @@ def _by_day(batch: DataFrame) -> DataFrame:
 
 
 def sliding_sales_table(spark: SparkSession, target: str) -> RollupTable:
-    """The windows that ``track_sliding_sales`` keeps, partitioned by the week in which they start."""
+    """The windows that ``track_sliding_sales`` keeps, partitioned by the week of their start."""
     schema = f"product_id bigint, pt int, window_start date, {_STATISTICS}, week date"
     return RollupTable(spark, f"{target}/windows", schema, "week", combine_statistics)
 

@@ -59,7 +59,7 @@ def assert_rows(
         for rows in (actual, expected)
     )
     unequal = [pair for pair in zip(actual, expected) if not _same(*pair, tolerance)]
-    assert (len(actual), unequal[:3]) == (len(expected), []), (len(actual), len(expected), unequal[:3])
+    assert len(actual) == len(expected) and not unequal, (len(actual), len(expected), unequal[:3])
 
 
 def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:

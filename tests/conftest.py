@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -58,6 +59,25 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture(scope="module")
+def together(request):
+    """Compute all selected cases of a parametrized test a few at a time, and hand each its outcome.
+
+    Queries on small tables mostly wait for one short Spark job after another.
+    """
+    outcomes = {}
+
+    def outcome(test, compute):
+        if test not in outcomes:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is test.function:
+                        outcomes[case] = pool.submit(compute, **case.callspec.params)
+        return outcomes[test].result()
+
+    return outcome
+
+
 @pytest.fixture
 def plan_of(capsys):
     """A function that returns the physical plan of a DataFrame as text."""

@@ -29,9 +29,8 @@ _ARROW_TYPES = {
 def _arrow(rows: list[tuple], schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(", ")]
     columns = list(zip(*rows)) or [[]] * len(fields)
-    return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
-    )
+    arrays = [pa.array(values, _ARROW_TYPES[kind]) for (_, kind), values in zip(fields, columns)]
+    return pa.table(arrays, names=[name for name, _ in fields])
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -103,7 +102,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 def _products(rng: random.Random, ids: list[int]) -> list[tuple]:
-    odd_skus = [None, "", " ", "  ", "sku-1", " SKU-1 ", "SKU-1", "SKU-1\t", "茶\U0001f375", "é", "É"]
+    odd_skus = [None, "", " ", "  ", "sku-1", " SKU-1 ", "SKU-1", "SKU-1\t"]
+    odd_skus += ["茶\U0001f375", "é", "É"]
     rows = [(id_, f"SKU-{id_}", pt) for id_ in ids for pt in (0, 1, -2) if rng.random() < 0.6]
     rows += [(rng.choice(ids), sku, rng.choice([0, 1])) for sku in [*odd_skus * 2, "x" * 40_000]]
     return rows + rng.sample(rows, 15)
@@ -116,7 +116,8 @@ def _sales(rng: random.Random, ids: list[int]) -> list[tuple]:
         first, last = rng.choice([(-190, 13), (-70, 13), (-70, -12), (-25, 13), (0, 13)])
         for _ in range(rng.choice([2, 10, 40, 90, 250])):
             count = 96.0 if rng.random() < 0.01 else rng.choice(counts)
-            pt, late = rng.choice([0, 0, 0, 1, -2, 9]), rng.choice([0] * 12 + [0.5, 1, 7, 8, 40, -3])
+            pt = rng.choice([0, 0, 0, 1, -2, 9])
+            late = rng.choice([0] * 12 + [0.5, 1, 7, 8, 40, -3])
             rows.append(sale(product, rng.randint(first, last), count, pt, late))
     texts = [
         *[None, "", "null", "0000-00-00 00:00:00", "0000-01-01", "2024-06-31 10:00:00"],
@@ -135,16 +136,19 @@ def _edges(rng: random.Random, nodes: list[str]) -> list[tuple]:
         for child in rng.choices(nodes[place + 1 : place + 14] + nodes[-12:], k=rng.randint(1, 3)):
             rows.append((parent, child, rng.choice(quantities)))
     a, b, c, d, e, f, g, h = nodes[2:10]
-    rows += [(a, b, 1.0), (b, a, 0.0), (b, c, 1.0), (c, d, 1.0), (d, e, 1.0), (e, f, 2.0), (f, d, 1.0)]
+    rows += [(a, b, 1.0), (b, a, 0.0), (b, c, 1.0), (c, d, 1.0)]
+    rows += [(d, e, 1.0), (e, f, 2.0), (f, d, 1.0)]
     rows += [(g, None, 1.0), (h, nodes[-1], None), (h, nodes[-1], 1.0), (c, None, None)]
-    rows += [(None, a, 1.0), (None, None, None), (nodes[-2], nodes[-2], None), (nodes[30],) * 2 + (2.0,)]
-    rows += [(f"copy-{parent}", child, number) for parent, child, number in rows if parent in nodes[20:24]]
+    rows += [(None, a, 1.0), (None, None, None), (nodes[0], "stub", 1.0), ("stub", None, 1.0)]
+    rows += [(nodes[-2], nodes[-2], None), (nodes[30], nodes[30], 2.0)]
+    rows += [(f"copy-{parent}", *line) for parent, *line in rows if parent in nodes[20:24]]
     return rows + rng.sample(rows, 6)
 
 
 def _changes(rng: random.Random, nodes: list[str], edges: list[tuple]) -> list[tuple]:
     pairs = [edge[:2] for edge in rng.sample(edges, 25)] + [(nodes[3], nodes[2]), (None, "1")]
-    pairs += [(nodes[at], nodes[at + rng.choice([-2, 1, 3, 5])]) for at in rng.sample(range(2, 60), 10)]
+    for place in rng.sample(range(2, 60), 10):
+        pairs.append((nodes[place], nodes[place + rng.choice([-2, 1, 3, 5])]))
     rows = []
     for change_id, pair in enumerate(rng.choices(pairs, k=90)):
         kind = rng.choice(["set"] * 5 + ["delete"] * 4 + ["SET", "review", None])
@@ -158,7 +162,8 @@ def _results(rng: random.Random, products: list[tuple]) -> list[tuple]:
     rows = []
     for _, sku, pt in rng.choices([*products, (0, "retired", 0)], k=300):
         kind, days = rng.choice([0, 1, 1, 1, 2]), rng.choice([7, 7, 7, 14, 0, 999_999_999])
-        weights = ",".join(rng.choices(["0.5", "-3.0", "4.1E-5", "1.25E7"], k=rng.choice([10] * 8 + [9])))
+        weight_count = rng.choice([10] * 8 + [9])
+        weights = ",".join(rng.choices(["0.5", "-3.0", "4.1E-5", "1.25E7"], k=weight_count))
         params, remark = f"预测天数：{days}<br/>系数：0.5", "近两周销量：3.0"
         if kind or rng.random() < 0.1:
             params = f"步长：0.1<br/>迭代次数：60<br/>预测天数：{days}"

@@ -45,7 +45,11 @@ def run(spark, shop, tmp_path):
         (f"plan {USUAL} --source {{shop}}", "plan", 1),
         ("requests --source {shop} --rejected {out}/rejected", "", 1),
         ("closure --roots {bom_product} --edges {product_composition} --run-id a", "slot-1", 2),
-        ("edit-recipes --source {shop} --changes {composition_change} --label a", "edges/slot-2", 2),
+        (
+            "edit-recipes --source {shop} --changes {composition_change} --label a",
+            "explosion/slot-1",
+            2,
+        ),
         ("load --sales {sales_statistic} --products {product}", "loaded", 2),
         ("merge-daily --sales {sales_statistic} --label a", "data", 2),
         ("report forecast_gate --source {shop}", "", 1),

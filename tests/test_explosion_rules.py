@@ -32,7 +32,11 @@ CASES = {
     ),
     "null child": (110, [("110", "111", 1.0), ("111", None, 1.0)], []),
     "null quantity": (120, [("120", "121", None), ("120", "121", 1.0)], []),
-    "cycle above": (130, [("131", "132", 1.0), ("132", "131", 1.0), ("131", "130", 1.0)], [("130", 1.0)]),
+    "cycle above": (
+        130,
+        [("131", "132", 1.0), ("132", "131", 1.0), ("131", "130", 1.0)],
+        [("130", 1.0)],
+    ),
 }
 
 

@@ -40,8 +40,8 @@ def test_nearest_marks_equal_a_breadth_first_search(spark, any_size):
         for mark in (0, 1):
             if near := [(found[at], at) for at, kind in marks if kind == mark and at in found]:
                 expected.append((node, mark, *min(near)))
-    nearest = nearest_marks(frame(spark, marks, "node string, mark int"), frame(spark, links, LINKS))
-    assert_rows(nearest, expected)
+    placed = frame(spark, marks, "node string, mark int")
+    assert_rows(nearest_marks(placed, frame(spark, links, LINKS)), expected)
 
 
 def test_cycle_groups_are_the_nodes_that_reach_each_other(spark, any_size):
@@ -57,7 +57,8 @@ def test_cycle_groups_are_the_nodes_that_reach_each_other(spark, any_size):
 def test_connected_groups_follow_links_both_ways(spark):
     rng = random.Random(3)
     nodes = [str(number) for number in range(300)]
-    links = [tuple(rng.sample(nodes[:200], 2)) for _ in range(110)] + [*zip(nodes[200:], nodes[201:])]
+    links = [tuple(rng.sample(nodes[:200], 2)) for _ in range(110)]
+    links += zip(nodes[200:], nodes[201:])
     reach = distances(links + [link[::-1] for link in links] + [(node, node) for node in nodes])
     found = connected_groups(frame(spark, [*zip(nodes)], "node string"), frame(spark, links, LINKS))
     assert_rows(found, named_groups([set(group) for group in reach.values()]))

@@ -88,7 +88,10 @@ def test_a_week_counts_as_sold_if_any_posting_is_positive(spark, awkward):
 
 @pytest.mark.parametrize(
     "report, column",
-    [(models.nonlinear_forecast, "prediction"), (models.slow_mover_sale_probability, "probability")],
+    [
+        (models.nonlinear_forecast, "prediction"),
+        (models.slow_mover_sale_probability, "probability"),
+    ],
 )
 def test_later_sales_and_row_order_do_not_move_a_model(spark, awkward, tables, report, column):
     rows = awkward_tables(seed=7)

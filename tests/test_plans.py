@@ -8,8 +8,9 @@ from bomcast.plans.index import REPORTS
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_gives_nothing_for_empty_tables(spark, tables, name):
-    assert REPORTS[name](spark, tables()).collect() == []
+def test_report_gives_nothing_for_empty_tables(spark, tables, request, together, name):
+    source = tables()
+    assert together(request.node, lambda name: REPORTS[name](spark, source).collect()) == []
 
 
 @pytest.mark.parametrize(

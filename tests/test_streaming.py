@@ -8,6 +8,7 @@ import pytest
 from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.operators.forecast import forecast_keys
 from bomcast.operators.gate import catalogue_keys
+from bomcast.operators.recipe_changes import ITEM_EXPLOSION
 from bomcast.operators.sales import KEY
 from bomcast.settings import USUAL_SETTINGS
 from bomcast.sources import schemas
@@ -93,8 +94,8 @@ def test_the_stored_forecast_equals_a_full_run_after_each_batch(spark, deliver):
 
 
 def test_a_late_posting_moves_an_alert_to_an_earlier_day(spark, deliver):
-    forecasts = frame(spark, [(1, 0, 3.0), (2, 0, 3.0)], "product_id bigint, pt int, forecast double")
-    job = partial(watch_overruns, forecasts=forecasts, run_date=day(0))
+    limits = frame(spark, [(1, 0, 3.0), (2, 0, 3.0)], "product_id bigint, pt int, forecast double")
+    job = partial(watch_overruns, forecasts=limits, run_date=day(0))
     target = deliver(job, [sale(1, 1, 3.0), sale(1, 5), sale(2, 6, 3.0), sale(2, 7)])
     assert_rows(alert_table(spark, target).read(), [(1, 0, 3.0, day(5), 4.0, 4.0)])
     deliver(job, [sale(1, 0, 0.5, late=9)], replayed=True)
@@ -102,7 +103,7 @@ def test_a_late_posting_moves_an_alert_to_an_earlier_day(spark, deliver):
 
 
 def test_no_sale_is_drawn_from_stock_twice(spark, deliver):
-    needs = frame(spark, [("1", "x", 2.0)], "product_id string, material_id string, quantity double")
+    needs = frame(spark, [("1", True, "x", 2.0)], ITEM_EXPLOSION).drop("is_root")
     job = partial(draw_down_stock, explosion=needs, counted_on=day(0))
     deliver(job, [sale(1, -1, 50.0), sale(1, 4, 3.0)])
     target = deliver(job, [sale(1, 2, 5.0, late=9)], replayed=True)
