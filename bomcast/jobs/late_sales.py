@@ -96,7 +96,10 @@ def forecast_some(
     run_date: date,
     settings: ForecastSettings,
 ) -> DataFrame:
-    """``KEY_FORECAST`` rows for all keys of the chosen products, from daily statistics."""
+    """``KEY_FORECAST`` rows for all keys of the chosen products.
+
+    ``daily`` holds daily statistics, of which a day may have several partial rows.
+    """
     keys = catalogue_keys(products).join(chosen, "product_id", "left_semi")
     routed = route_daily(daily.join(chosen, "product_id", "left_semi"), keys, [run_date])
     forecast = forecast_series(routed, settings)

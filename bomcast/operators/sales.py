@@ -61,15 +61,15 @@ def daily_statistics(postings: DataFrame, by: Sequence[str] = KEY_DAY) -> DataFr
     return postings.groupBy(*by).agg(*statistics)
 
 
-def combine_statistics(parts: DataFrame, **others: str) -> DataFrame:
-    """Merge rows of ``daily_statistics`` that agree in every column that is not a statistic.
-
-    ``others`` names further columns to merge, each with its aggregate function.
-    """
-    functions = {name: merge for name, (_, merge) in _STATISTICS.items()} | others
-    by = [name for name in parts.columns if name not in functions]
-    merged = [f"{functions[name]}({name}) AS {name}" for name in parts.columns if name not in by]
-    return parts.groupBy(*by).agg(*map(F.expr, merged))
+def combine_statistics(parts: DataFrame) -> DataFrame:
+    """Merge rows of ``daily_statistics`` that agree in every column that is not a statistic."""
+    by = [name for name in parts.columns if name not in _STATISTICS]
+    merged = [
+        F.expr(f"{merge}({name}) AS {name}")
+        for name, (_, merge) in _STATISTICS.items()
+        if name in parts.columns
+    ]
+    return parts.groupBy(*by).agg(*merged)
 
 
 def sales_series(daily: DataFrame, keys: DataFrame | None = None) -> DataFrame:

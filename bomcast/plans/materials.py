@@ -24,14 +24,19 @@ from bomcast.operators.materials import (
 )
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.recipe_changes import edge_history, explode_on_days, valid_edits
-from bomcast.operators.recipes import assembly_heights, distinct_roots, merged_lines
+from bomcast.operators.recipes import (
+    assembly_heights,
+    distinct_roots,
+    explode_items,
+    merged_lines,
+    recipe_lines,
+)
 from bomcast.operators.sales import daily_statistics
 from bomcast.operators.shuffles import lookup_table
-from bomcast.plans.inputs import products_and_sales, roots_and_edges
+from bomcast.plans.inputs import products_and_sales
 from bomcast.plans.recipes import RECENT_DAYS, bom_explosion
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "material_daily_usage",
@@ -53,8 +58,18 @@ FULL_COVER = 0.999999
 def forecast_demand(
     spark: SparkSession, source: str, run_date: date, settings: ForecastSettings
 ) -> DataFrame:
-    """The forecast as one ``demand`` per product."""
-    return product_demand(forecast_keys(*products_and_sales(spark, source), run_date, settings))
+    """The forecast as one ``demand`` per product, for the products that are roots."""
+    forecast = forecast_keys(*products_and_sales(spark, source), run_date, settings)
+    return _of_roots(spark, source, product_demand(forecast))
+
+
+def _of_roots(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
+    return rows.join(distinct_roots(load(spark, source, "bom_product")), "product_id")
+
+
+def _exploded(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
+    lines = recipe_lines(load(spark, source, "product_composition"))
+    return explode_items(rows, lines).where("material_id IS NOT NULL")
 
 
 def material_daily_usage(spark: SparkSession, source: str) -> DataFrame:
@@ -74,11 +89,11 @@ def material_usage_dated_recipes(
 ) -> DataFrame:
     """The raw materials that each recent day consumed, by the recipes in force that morning."""
     first, last = add_days(run_date, -days), add_days(run_date, -1)
-    roots, edges = roots_and_edges(spark, source)
+    edges = load(spark, source, "product_composition")
     edits = valid_edits(load(spark, source, "composition_change"))
     sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
-    sold = sold.join(distinct_roots(roots), "product_id")
-    exploded = explode_on_days(sold, edges, edits, first, last).where("material_id IS NOT NULL")
+    exploded = explode_on_days(_of_roots(spark, source, sold), edges, edits, first, last)
+    exploded = exploded.where("material_id IS NOT NULL")
     return daily_usage(exploded).select("day", "material_id", "used", "product_count")
 
 
@@ -88,10 +103,9 @@ def material_abc_classes(
     """Raw materials ranked by the value consumed in the last 30 days, in classes A, B and C."""
     sales = load(spark, source, "sales_statistic")
     sold = units_sold(sales, add_days(run_date, -RECENT_DAYS), run_date)
+    sold = sold.groupBy("product_id").agg(F.sum("units").alias("units"))
     values = (
-        sold.groupBy("product_id")
-        .agg(F.sum("units").alias("units"))
-        .join(bom_explosion(spark, source), "product_id")
+        _exploded(spark, source, _of_roots(spark, source, sold))
         .groupBy("material_id")
         .agg(F.expr("sum(units * quantity) AS used"))
         .join(load(spark, source, "material_stock"), "material_id")
@@ -122,9 +136,8 @@ def material_demand_drivers(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """Per raw material, the three planned products that ask for most of it, with their share."""
-    contributions = checkpoint(
-        forecast_demand(spark, source, run_date, settings)
-        .join(bom_explosion(spark, source), "product_id")
+    contributions = (
+        _exploded(spark, source, forecast_demand(spark, source, run_date, settings))
         .selectExpr("material_id", "bigint(product_id)", "demand * quantity")
         .toDF("material_id", "product_id", "contribution")
         .where(F.col("contribution") > NOISE)
@@ -150,10 +163,8 @@ def material_net_requirements(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """What to make and what to buy once stock is used up at every level of the recipes."""
-    roots, edges = roots_and_edges(spark, source)
     demand = forecast_demand(spark, source, run_date, settings)
-    demand = demand.join(distinct_roots(roots), "product_id")
-    lines = merged_lines(edges)
+    lines = merged_lines(load(spark, source, "product_composition"))
     heights = lookup_table(assembly_heights(lines))
     netted = net_requirements(demand, lines, heights, load(spark, source, "material_stock"))
     return netted.selectExpr(
@@ -168,8 +179,7 @@ def material_shortage_impact(
     settings: ForecastSettings = USUAL_SETTINGS,
 ) -> DataFrame:
     """How much of each planned product can be made if scarce materials are shared by demand."""
-    demand = forecast_demand(spark, source, run_date, settings)
-    needs = checkpoint(demand.join(bom_explosion(spark, source), "product_id"))
+    needs = _exploded(spark, source, forecast_demand(spark, source, run_date, settings))
     stocked = with_stock(material_demand(needs), load(spark, source, "material_stock"))
     scarce = stocked.where((F.col("demand") > NOISE) & F.expr("stock < demand"))
     covers = lookup_table(scarce.selectExpr("material_id", "stock / demand AS cover"))

@@ -13,16 +13,9 @@ from bomcast.functions.numbers import NOISE
 from bomcast.operators.levels import longest_distances, net_requirements
 from bomcast.operators.materials import daily_usage, units_sold, with_lead_days, with_stock
 from bomcast.operators.reachability import nodes_reaching
-from bomcast.operators.recipes import (
-    assembly_heights,
-    assembly_links,
-    distinct_roots,
-    merged_lines,
-    recipe_lines,
-)
+from bomcast.operators.recipes import assembly_heights, assembly_links, merged_lines, recipe_lines
 from bomcast.operators.sales import positive_sales
 from bomcast.operators.shuffles import lookup_table
-from bomcast.plans.inputs import roots_and_edges
 from bomcast.plans.materials import forecast_demand
 from bomcast.plans.recipes import bom_explosion
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
@@ -46,11 +39,10 @@ def material_order_schedule(
     An item must be there when work on its earliest parent begins, so lead times add up from the
     planned products down. A parent that its own stock covers is not made and hurries nothing.
     """
-    roots, edges = roots_and_edges(spark, source)
-    stock, lines = load(spark, source, "material_stock"), merged_lines(edges)
+    stock = load(spark, source, "material_stock")
+    lines = merged_lines(load(spark, source, "product_composition"))
     heights = lookup_table(assembly_heights(lines))
     demand = forecast_demand(spark, source, run_date, settings)
-    demand = demand.join(distinct_roots(roots), "product_id")
     netted = net_requirements(demand, lines, heights, stock)
     orders = checkpoint(with_lead_days(netted.where(F.col("net") > NOISE), stock, "node"))
     waits = (

@@ -29,6 +29,7 @@ from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint
 from bomcast.sources.tables import SnapshotTable
+from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 ALERTS = (
@@ -50,19 +51,17 @@ def refresh_forecast(
     The days that the forecast looks at are kept as daily statistics. Each batch adds to them, and
     only its products are forecast anew.
     """
-    days = SnapshotTable(sales.sparkSession, f"{target}/days", f"{DAILY_SCHEMA}, touched boolean")
+    days = Ledger(sales.sparkSession, f"{target}/days", DAILY_SCHEMA, combine_statistics)
     forecast = forecast_table(sales.sparkSession, target)
     zeros = ["0L AS active_rows", "0D AS sales_14d", "0D AS prediction"]
     unsold = catalogue_keys(products).selectExpr(*KEY, *zeros, f"{AVERAGE} AS result_type")
     forecast.commit(unsold, "initial")
 
-    def refresh(postings: DataFrame, label: str) -> None:
-        known = days.read().withColumn("touched", F.lit(False))
-        arrived = daily_statistics(postings).withColumn("touched", F.lit(True))
-        days.commit(combine_statistics(known.unionByName(arrived), touched="bool_or"), label)
-        chosen = lookup_table(days.read().where("touched").select("product_id").distinct())
-        fresh = forecast_some(chosen, products, days.read().drop("touched"), run_date, settings)
-        forecast.upsert(fresh, chosen, label)
+    def refresh(postings: DataFrame, number: int) -> None:
+        days.add(daily_statistics(postings), number)
+        chosen = lookup_table(days.entries(number).select("product_id").distinct())
+        fresh = forecast_some(chosen, products, days.parts(), run_date, settings)
+        forecast.upsert(fresh, chosen, f"batch-{number}")
 
     postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
     return for_each_batch(postings.select(*KEY, "day", "units"), target, refresh)
@@ -108,7 +107,7 @@ def watch_overruns(
     running = week.groupBy(*KEY).agg(F.array(*totals).alias("totals"))
     table = alert_table(sales.sparkSession, target)
 
-    def alert(updated: DataFrame, label: str) -> None:
+    def alert(updated: DataFrame, number: int) -> None:
         # The batch must be read exactly once and in full, or Spark does not save its state.
         updated = lookup_table(updated)
         alerts = (
@@ -123,7 +122,7 @@ def watch_overruns(
                 F.array_max("above").alias("week_units"),
             )
         )
-        table.upsert(alerts, updated.select(*KEY), label)
+        table.upsert(alerts, updated.select(*KEY), f"batch-{number}")
 
     return for_each_batch(running, target, alert).outputMode("update")
 

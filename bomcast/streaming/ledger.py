@@ -1,0 +1,65 @@
+"""Stream state that a micro-batch can add to without rewriting it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bomcast.sources import files
+from bomcast.sources.tables import SnapshotTable, no_rows
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Partial aggregates, one entry per micro-batch, that ``combine`` adds up when they are read.
+
+    After ``open_entries`` batches the entries are combined into a balance and their folders are
+    used again. So most batches write only their own rows, and the number of files stays bounded.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    open_entries: int = 32
+
+    @property
+    def _balance(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/balance", self.schema)
+
+    def _last_settled(self) -> int:
+        return int(self._balance.label() or -1)
+
+    def _open_batches(self) -> list[int]:
+        markers = files.names_matching(self.spark, self.folder, "entry-*/_batch-*")
+        settled = self._last_settled()
+        return [batch for name in markers if (batch := int(name.removeprefix("_batch-"))) > settled]
+
+    def _entry_folder(self, batch: int) -> str:
+        return f"{self.folder}/entry-{batch % self.open_entries}"
+
+    def entries(self, *batches: int) -> DataFrame:
+        """The rows that these batches added. They must be among the latest."""
+        if not batches:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._entry_folder, batches))
+
+    def parts(self) -> DataFrame:
+        """All stored rows, not yet combined."""
+        return self._balance.read().unionByName(self.entries(*self._open_batches()))
+
+    def read(self) -> DataFrame:
+        """The state after all batches so far."""
+        return self.combine(self.parts())
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Enter the rows of a batch, unless that has been done."""
+        batches = self._open_batches()
+        if batch in batches or batch <= self._last_settled():
+            return
+        if batches and batch - min(batches) >= self.open_entries:
+            self._balance.commit(self.read(), str(max(batches)))
+        rows.write.mode("overwrite").parquet(self._entry_folder(batch))
+        files.touch(self.spark, f"{self._entry_folder(batch)}/_batch-{batch}")

@@ -11,22 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bomcast.functions.numbers import NOISE
 from bomcast.jobs.recipe_edits import RecipeStore
-from bomcast.operators.materials import units_sold, with_stock
+from bomcast.operators.materials import daily_usage, units_sold, with_stock
 from bomcast.operators.recipes import explode_roots
 from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import schemas
 from bomcast.sources.readers import load
-from bomcast.sources.tables import SnapshotTable
+from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay, replay_sales
 
 _EDIT_DELIVERIES = 3
 
 
-def usage_table(spark: SparkSession, target: str) -> SnapshotTable:
+def usage_ledger(spark: SparkSession, target: str) -> Ledger:
     """The consumption per material and day that ``draw_down_stock`` keeps."""
-    return SnapshotTable(spark, f"{target}/usage", "material_id string, day date, used double")
+
+    def add_up(usage: DataFrame) -> DataFrame:
+        return usage.groupBy("material_id", "day").agg(F.sum("used").alias("used"))
+
+    return Ledger(spark, f"{target}/usage", "material_id string, day date, used double", add_up)
 
 
 def draw_down_stock(
@@ -34,12 +38,11 @@ def draw_down_stock(
 ) -> DataStreamWriter:
     """Book the raw materials of each sale since the stock was counted, exactly once."""
     needed = lookup_table(explosion.where(F.col("quantity") > NOISE))
-    table = usage_table(sales.sparkSession, target)
+    ledger = usage_ledger(sales.sparkSession, target)
 
-    def book(batch: DataFrame, label: str) -> None:
-        drawn = units_sold(batch).join(needed, "product_id")
-        usage = table.read().union(drawn.selectExpr("material_id", "day", "units * quantity"))
-        table.commit(usage.groupBy("material_id", "day").agg(F.sum("used").alias("used")), label)
+    def book(batch: DataFrame, number: int) -> None:
+        drawn = daily_usage(units_sold(batch).join(needed, "product_id"))
+        ledger.add(drawn.drop("product_count"), number)
 
     since = sales.where(f"create_date >= '{counted_on}'")
     return for_each_batch(since.select("product_id", "count", "create_date"), target, book)
@@ -48,7 +51,7 @@ def draw_down_stock(
 def read_depletion(spark: SparkSession, target: str, stock: DataFrame) -> DataFrame:
     """Per material that was drawn, its opening stock, the amount used and the day it ran out."""
     so_far = F.sum("used").over(Window.partitionBy("material_id").orderBy("day"))
-    usage = usage_table(spark, target).read().withColumn("so_far", so_far)
+    usage = usage_ledger(spark, target).read().withColumn("so_far", so_far)
     return (
         with_stock(usage, stock)
         .groupBy("material_id", F.col("stock").alias("opening_stock"))
@@ -77,8 +80,8 @@ def maintain_explosion(
     store.load_edges(edges)
     store.explode(roots)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        store.merge(batch, label)
+    def apply(batch: DataFrame, number: int) -> None:
+        store.merge(batch, f"batch-{number}")
         store.explode(roots)
 
     return for_each_batch(changes, target, apply)

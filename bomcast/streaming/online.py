@@ -76,7 +76,8 @@ def learn_online(
     models = model_table(sales.sparkSession, target)
     recent = SnapshotTable(sales.sparkSession, f"{target}/recent_days", _DAYS)
 
-    def learn(batch: DataFrame, label: str) -> None:
+    def learn(batch: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
         closed, seen = checkpoint_observing(batch, last=f"max(datediff(day, DATE '{start}'))")
         if seen["last"] is None:
             return

@@ -18,14 +18,14 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def for_each_batch(
-    stream: DataFrame, target: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, target: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call ``handle`` with each micro-batch and a label that is the same when it is replayed.
+    """Call ``handle`` with each micro-batch and its number, which is the same when it is replayed.
 
-    The stream's progress is kept inside the target, so labels and tables cannot get out of step.
+    The stream's progress is kept inside the target, so numbers and tables cannot get out of step.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{target}/progress")
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    return writer.foreachBatch(handle)
 
 
 def replay(deliveries: Sequence[DataFrame], schema: str, job: StreamingJob) -> str:

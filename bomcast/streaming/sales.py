@@ -20,8 +20,9 @@ from bomcast.operators.shuffles import spread_by
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
 from bomcast.sources.scratch import checkpoint_observing, distinct_texts
-from bomcast.sources.tables import RollupTable, SnapshotTable, no_rows
+from bomcast.sources.tables import RollupTable, no_rows
 from bomcast.sources.writers import replace_partitions
+from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 LATE_AFTER_DAYS = 7
@@ -34,7 +35,7 @@ _LANDING_TABLES = {
     "landed": ("status = 'landed'", "day"),
     "set_aside": ("status <> 'landed'", "load_week"),
 }
-_LANDED = f"{schemas.TIMED_SALES}, status string, day date, load_week date, batch string"
+_LANDED = f"{schemas.TIMED_SALES}, status string, day date, load_week date, batch bigint"
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
@@ -56,7 +57,7 @@ def land_sales(sales: DataFrame, target: str) -> DataStreamWriter:
         WHEN product_id IS NULL OR day IS NULL THEN 'invalid'
         WHEN datediff(date(load_time), day) > {LATE_AFTER_DAYS} THEN 'late' ELSE 'landed' END"""
 
-    def land(batch: DataFrame, label: str) -> None:
+    def land(batch: DataFrame, number: int) -> None:
         dates = {"day": leading_date("create_date"), "load_week": week_start("load_time")}
         periods = {
             table: distinct_texts(f"if({takes}, {period}, NULL)")
@@ -67,22 +68,22 @@ def land_sales(sales: DataFrame, target: str) -> DataStreamWriter:
         for table, (takes, period) in _LANDING_TABLES.items():
             if seen[table]:
                 touched = seen[table].split(",")
-                _append_new(arrivals.where(takes), f"{target}/{table}", period, touched, label)
+                _append_new(arrivals.where(takes), f"{target}/{table}", period, touched, number)
 
     return for_each_batch(sales, target, land)
 
 
-def _append_new(rows: DataFrame, folder: str, period: str, touched: list[str], label: str) -> None:
+def _append_new(rows: DataFrame, folder: str, period: str, touched: list[str], batch: int) -> None:
     """Write the rows that no other batch has written. A replay replaces only its own files."""
     spark = rows.sparkSession
     partitions = [f"{folder}/{period}={value}" for value in touched]
     if stored := [partition for partition in partitions if files.exists(spark, partition)]:
         earlier = spark.read.schema(_LANDED).option("basePath", folder).parquet(*stored)
-        earlier = earlier.where(F.col("batch") != label)
+        earlier = earlier.where(F.col("batch") != batch)
         columns = StructType.fromDDL(schemas.TIMED_SALES).names
         rows = rows.join(earlier, [rows[x].eqNullSafe(earlier[x]) for x in columns], "left_anti")
-    labeled = rows.withColumn("batch", F.lit(label)).hint("rebalance", period)
-    replace_partitions(labeled, folder, period, "batch")
+    numbered = rows.withColumn("batch", F.lit(batch)).hint("rebalance", period)
+    replace_partitions(numbered, folder, period, "batch")
 
 
 def stream_sales_landing(spark: SparkSession, source: str) -> DataFrame:
@@ -108,11 +109,11 @@ def track_sliding_sales(sales: DataFrame, target: str) -> DataStreamWriter:
     """Keep count, extremes and total of the postings in seven-day windows that slide daily."""
     table = sliding_sales_table(sales.sparkSession, target)
 
-    def add(batch: DataFrame, label: str) -> None:
+    def add(batch: DataFrame, number: int) -> None:
         starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
         windows = spread_by(_by_day(batch), *KEY).withColumn("window_start", starts).drop("day")
         change = combine_statistics(windows).withColumn("week", week_start("window_start"))
-        table.merge(change, label)
+        table.merge(change, f"batch-{number}")
 
     return for_each_batch(sales, target, add)
 
@@ -130,28 +131,35 @@ def stream_sliding_sales(spark: SparkSession, source: str) -> DataFrame:
     return read_sliding_sales(spark, replay_sales(spark, source, track_sliding_sales, REPORT_DATE))
 
 
-def recent_days_table(spark: SparkSession, target: str) -> SnapshotTable:
-    """The state of ``track_prediction_points``: at most 30 days per series, and its anchor."""
-    schema = f"product_id bigint, pt int, day date, {_STATISTICS}, anchor date"
-    return SnapshotTable(spark, f"{target}/recent_days", schema)
+def _with_anchor(days: DataFrame) -> DataFrame:
+    anchor = F.date_add(F.max("day").over(Window.partitionBy(*KEY)), 1)
+    return days.withColumn("anchor", anchor).withColumn("lag", F.datediff("anchor", "day"))
+
+
+def _latest_days(days: DataFrame) -> DataFrame:
+    anchored = _with_anchor(combine_statistics(days.repartition(*KEY)))
+    return anchored.where(F.col("lag") <= LOOKBACK_DAYS).drop("anchor", "lag")
+
+
+def recent_days(spark: SparkSession, target: str) -> Ledger:
+    """The state of ``track_prediction_points``: the latest 30 days of each series."""
+    schema = f"product_id bigint, pt int, day date, {_STATISTICS}"
+    return Ledger(spark, f"{target}/recent_days", schema, _latest_days)
 
 
 def track_prediction_points(sales: DataFrame, target: str) -> DataStreamWriter:
     """Keep what the features of each series need as of its latest day, and forget older days."""
-    table = recent_days_table(sales.sparkSession, target)
+    state = recent_days(sales.sparkSession, target)
 
-    def advance(batch: DataFrame, label: str) -> None:
-        days = table.read().drop("anchor").unionByName(_by_day(batch)).repartition(*KEY)
-        anchor = F.date_add(F.max("day").over(Window.partitionBy(*KEY)), 1)
-        anchored = combine_statistics(days).withColumn("anchor", anchor)
-        table.commit(anchored.where(F.datediff("anchor", "day") <= LOOKBACK_DAYS), label)
+    def advance(batch: DataFrame, number: int) -> None:
+        state.add(_latest_days(_by_day(batch)), number)
 
     return for_each_batch(sales, target, advance)
 
 
 def read_prediction_points(spark: SparkSession, target: str) -> DataFrame:
     """The current ten features of every series that ``track_prediction_points`` has seen."""
-    days = recent_days_table(spark, target).read().withColumn("lag", F.datediff("anchor", "day"))
+    days = _with_anchor(recent_days(spark, target).parts())
     return days.groupBy(*KEY, "anchor").agg(*feature_aggregates())
 
 

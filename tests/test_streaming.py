@@ -4,24 +4,31 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from bomcast.functions.dates import midnight
 from bomcast.jobs.recipe_edits import RecipeStore
-from bomcast.operators.forecast import forecast_keys
+from bomcast.operators.forecast import forecast_keys, forecast_series
 from bomcast.operators.gate import catalogue_keys
+from bomcast.operators.pooled import log_units
 from bomcast.operators.recipe_changes import ITEM_EXPLOSION
 from bomcast.operators.sales import KEY
+from bomcast.plans.evaluation import series_with_outcome
+from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import USUAL_SETTINGS
 from bomcast.sources import schemas
 from bomcast.sources.readers import load, read_stream
 from bomcast.streaming import online
 from bomcast.streaming.forecast import alert_table, forecast_table, refresh_forecast, watch_overruns
+from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.materials import draw_down_stock, maintain_explosion, read_depletion
+from bomcast.streaming.running import replay
 from bomcast.streaming.sales import (
     land_sales,
     read_landed,
     read_prediction_points,
     read_sliding_sales,
-    recent_days_table,
+    recent_days,
     track_prediction_points,
     track_sliding_sales,
 )
@@ -52,6 +59,22 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_a_ledger_counts_each_batch_once_in_a_bounded_number_of_folders(spark, tmp_path, stop_at):
+    def add_up(rows):
+        return rows.groupBy().sum().toDF("amount")
+
+    ledger = Ledger(spark, str(tmp_path), "amount bigint", add_up, open_entries=2)
+    for batch in range(5):
+        rows = frame(spark, [(10**batch,)], "amount bigint")
+        for marker in ["_version", "_batch"] if batch == 2 else []:
+            with stop_at(f"/{marker}"):
+                ledger.add(rows, batch)
+        for number in (batch, batch, 0):
+            ledger.add(rows, number)
+    assert_rows(ledger.read(), [(11_111,)])
+    assert len(list(tmp_path.glob("entry-*"))) == 2
+
+
 def test_landing_keeps_one_of_each_delivery_across_batches_and_restarts(spark, deliver):
     fresh, week_late, too_late = (sale(1, -9, None, late=late) for late in (0, 7, 8))
     invalid = (None, None, None, 0, moment(0))
@@ -75,7 +98,8 @@ def test_a_very_late_posting_updates_its_windows_once(spark, deliver):
 def test_the_state_of_a_series_stays_at_thirty_days(spark, deliver):
     deliver(track_prediction_points, [sale(1, offset) for offset in range(-200, 0)])
     target = deliver(track_prediction_points, [sale(1, -30, 5.0), sale(1, -31, 9.0)], replayed=True)
-    assert recent_days_table(spark, target).read().count() == 30
+    state = recent_days(spark, target)
+    assert (state.entries(0).count(), state.read().count()) == (30, 30)
     features = [1.0, 1.0, 1.0, 7.0, 1.0, 1.0, 14.0, 1.0, 5.0, 35.0]
     assert_rows(read_prediction_points(spark, target), [(1, 0, day(0), *features)])
 
@@ -150,7 +174,20 @@ def test_learning_day_by_day_equals_one_weighted_fit_of_all_points(spark, delive
     assert model.prediction == pytest.approx(intercept + weights @ plain_features(units, closed))
 
 
-def test_replaying_real_sales_gives_every_key_a_usable_model(spark, tiny):
-    learned = online.stream_online_regression(spark, tiny)
-    assert_rows(learned.select(*KEY), catalogue_keys(load(spark, tiny, "product")))
+def test_replaying_awkward_sales_gives_every_key_a_usable_model(spark, awkward):
+    learned = online.stream_online_regression(spark, awkward)
+    assert_rows(learned.select(*KEY), catalogue_keys(load(spark, awkward, "product")))
     assert all(0 <= row.prediction < float("inf") for row in learned.collect())
+
+
+def test_online_models_forecast_the_next_week_better_than_the_nightly_job(spark, small):
+    products, sales = products_and_sales(spark, small)
+    job = partial(online.learn_online, products=products, start=day(-66), horizon=7)
+    known = sales.where(F.col("load_time") < midnight(day(online.GRACE_DAYS + 1)))
+    learned = online.read_models(spark, replay([known], schemas.TIMED_SALES, job))
+    nightly = forecast_series(series_with_outcome(spark, small, [day(0)], 7), USUAL_SETTINGS)
+    key = [*KEY, "run_date"]
+    both = nightly.join(learned.selectExpr(*key, "prediction AS learned"), key)
+    misses = [f"{log_units(name)} - {log_units('actual')}" for name in ("learned", "prediction")]
+    online_error, nightly_error = both.selectExpr(*[f"avg(pow({x}, 2))" for x in misses]).first()
+    assert online_error < nightly_error
