@@ -42,9 +42,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by key ahead of work that multiplies them.
 
-    The number of partitions is stated, or adaptive execution would merge them by their small size.
+    Adaptive execution merges partitions by their present size, which would leave cores idle here.
+    Stating their number prevents that, and is done if there is a core for each.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(partitions, *keys)
+    return rows.repartition(*keys)
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
