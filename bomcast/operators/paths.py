@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.operators.shuffles import broadcast_if_small, lookup_table, row_bytes
+from bomcast.operators.shuffles import broadcast_if_small, checkpoint_measuring, row_bytes
 from bomcast.sources.scratch import Figures, checkpoint_observing, summarize
 
 # Links to an open owner that may have more rows than this wait until it is complete. Otherwise a
@@ -129,10 +129,11 @@ class PathFold:
         are added by an inner join, so that an owner with very many is split over tasks.
         """
         owners = self.totals().selectExpr(f"owner AS {column}", "blocked")
-        items = lookup_table(items.join(owners, column, "left"))
+        items, size = checkpoint_measuring(items.join(owners, column, "left"))
         leaves = self._state.where("leaf IS NOT NULL")
         leaves = leaves.selectExpr(f"owner AS {column}", "leaf", *self._names)
-        repeated = items.where("NOT blocked").join(leaves, column)
+        sound = broadcast_if_small(items.where("NOT blocked"), size)
+        repeated = sound.join(leaves, column).withColumn("blocked", F.lit(False))
         return repeated.unionByName(items.where("blocked IS NOT FALSE"), allowMissingColumns=True)
 
     def _sized(self, rows: DataFrame, count: str) -> DataFrame:

@@ -23,9 +23,15 @@ def row_bytes(rows: DataFrame) -> str:
     return " + ".join(terms)
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """Mark rows for broadcast if their measured size allows; None stands for no rows."""
-    return F.broadcast(rows) if (measured_bytes or 0) <= BROADCAST_BYTES else rows
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+
+
+def checkpoint_measuring(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint rows and measure their size in bytes in the same pass."""
+    stored, seen = checkpoint_observing(rows, size=f"sum({row_bytes(rows)})")
+    return stored, seen["size"] or 0
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -35,8 +41,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     not shuffled at all. Otherwise both sides meet straight from a shuffle, which is the one shape
     in which adaptive execution can split a hot partition; an aggregate in between prevents that.
     """
-    stored, seen = checkpoint_observing(rows, size=f"sum({row_bytes(rows)})")
-    return broadcast_if_small(stored, seen["size"])
+    return broadcast_if_small(*checkpoint_measuring(rows))
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from bomcast.jobs.sales_loads import classify_sales
+from bomcast.operators import shuffles
+from bomcast.operators.recipes import explode_roots, recipe_lines
 from bomcast.plans.index import REPORTS
 
+EDGE = ["product_id", "composition_id", "composition_num"]
+
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_gives_nothing_for_empty_tables(spark, tables, request, together, name):
@@ -33,3 +38,54 @@ def test_postings_are_reduced_before_the_one_shuffle_by_product(spark, tiny, pla
     shuffled_by = [re.findall("([a-z_]+)#", keys) for keys in re.findall("Exchange (.*)", plan)]
     assert shuffled_by == [["product_id"], ["product_id", "pt", "day"], ["product_id", "pt"]]
     assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Nothing fits in a broadcast, and a few kilobytes make a partition worth splitting."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    monkeypatch.setattr(shuffles, "BROADCAST_BYTES", -1)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def with_hot_key(spark):
+    """Rows with a distinct ``id``, of which a third have the ``key`` 0."""
+    return spark.range(1, 30_001, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
+def huge_recipe(spark):
+    edges = with_hot_key(spark).selectExpr("string(key)", "sha1(string(id))", "1D")
+    return explode_roots(spark.range(30_000).where("id = 0 OR id % 3 > 0"), edges.toDF(*EDGE))
+
+
+def common_material(spark):
+    edges = with_hot_key(spark).selectExpr("sha1(string(id))", "string(key)", "1D")
+    return recipe_lines(edges.toDF(*EDGE))
+
+
+def best_seller(spark):
+    columns = ["key AS product_id", "0 AS pt", "sha1(string(id)) AS create_date"]
+    products = spark.range(30_000).selectExpr("id", "0 AS pt")
+    return classify_sales(with_hot_key(spark).selectExpr(*columns), products)
+
+
+@pytest.mark.parametrize("join", [huge_recipe, common_material, best_seller])
+def test_a_hot_key_is_split_over_tasks_when_nothing_is_broadcast(spark, as_if_large, plan_of, join):
+    rows = join(spark)
+    assert len(rows.collect()) == 30_000
+    plan = plan_of(rows)
+    assert "skew=true" in plan and "Broadcast" not in plan
