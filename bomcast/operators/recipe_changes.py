@@ -1,20 +1,12 @@
-"""Edits to recipes: merging them, dating them and keeping an explosion current under them."""
+"""Edits to recipes: merging them into the edges, and keeping an explosion current under them."""
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.operators.reachability import nodes_reaching, reachable_marks
-from bomcast.operators.recipes import (
-    assembly_links,
-    explode_items,
-    listed_roots,
-    recipe_lines,
-    strict_sum,
-)
+from bomcast.operators.reachability import nodes_reaching
+from bomcast.operators.recipes import assembly_links, explode_items, listed_roots, recipe_lines
 from bomcast.operators.shuffles import lookup_table
 from bomcast.sources import schemas
 from bomcast.sources.scratch import checkpoint
@@ -74,72 +66,6 @@ def merge_edits(edges: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
-def edge_history(edges: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every version of every pair, valid in [valid_from, valid_to); null leaves an end open."""
-    originals = edges.dropna(subset=PAIR).groupBy(*PAIR).agg(strict_sum("composition_num"))
-    last_entered = F.max(F.struct("change_id", "deleted", "composition_num")).alias("e")
-    counting = edits.groupBy(*PAIR, "changed_at").agg(last_entered)
-    events = unedited(originals).unionByName(counting.select(*PAIR, "changed_at", "e.*"))
-    return (
-        _with_next_change(checkpoint(events))
-        .where("NOT deleted")
-        .selectExpr(*PAIR, "changed_at AS valid_from", "valid_to", "composition_num", "change_id")
-    )
-
-
-def _with_next_change(events: DataFrame) -> DataFrame:
-    """Add ``valid_to``. It is found hour by hour, so a much-edited pair spreads over many tasks."""
-    hour = "24L * unix_date(cast(changed_at AS date)) + hour(changed_at)"
-    events = events.withColumn("hour", F.coalesce(F.expr(hour), F.lit(-(2**62))))
-    hours = events.groupBy(*PAIR, "hour").agg(F.min("changed_at").alias("first"))
-    later_hour = F.lead("first").over(Window.partitionBy(*PAIR).orderBy("hour"))
-    same_hour = F.lead("changed_at").over(Window.partitionBy(*PAIR, "hour").orderBy("changed_at"))
-    following = hours.select(*PAIR, "hour", later_hour.alias("later")).where("later IS NOT NULL")
-    matched = events.join(following, [*PAIR, "hour"], "left")
-    return matched.withColumn("valid_to", F.coalesce(same_hour, "later"))
-
-
-def explode_on_days(
-    items: DataFrame, edges: DataFrame, edits: DataFrame, first: date, last: date
-) -> DataFrame:
-    """Like ``explode_items``, with the recipes in force at the start of each row's ``day``.
-
-    An item gets a new edition only on the days from ``first`` to ``last`` on which something in or
-    below it changes. All editions form one graph, which is exploded once, so the work grows with
-    the edits and not with the number of days.
-    """
-    history = checkpoint(edge_history(edges, edits).where("product_id <> composition_id"))
-    takes_effect = F.expr("date_add(cast(changed_at - INTERVAL 1 MICROSECOND AS date), 1)")
-    edited = edits.select("product_id", takes_effect.alias("day")).distinct()
-    edited = edited.where((F.col("day") > first) & (F.col("day") <= last))
-    parents = lookup_table(history.selectExpr("product_id AS composition_id").distinct())
-    links = history.join(parents, "composition_id").select(*PAIR)
-    marks = edited.join(parents.toDF("product_id"), "product_id")
-    editions = lookup_table(
-        reachable_marks(marks, links).groupBy("node").agg(F.collect_list("mark").alias("days"))
-    )
-
-    def name_edition(rows: DataFrame, column: str) -> DataFrame:
-        begun = F.array_max(F.filter("days", lambda day: day <= F.col("day")))
-        name = F.concat(F.coalesce(begun, F.lit(first)).cast("string"), column)
-        matched = rows.join(editions.toDF(column, "days"), column, "left")
-        return matched.withColumn(column, name).drop("days")
-
-    childless = edges.where("composition_id IS NULL").select(*PAIR, "composition_num")
-    dated = (
-        history.unionByName(childless, allowMissingColumns=True)
-        .join(editions.toDF("product_id", "days"), "product_id", "left")
-        .withColumn("day", F.explode(F.array_append(F.coalesce("days", F.array()), F.lit(first))))
-        .where("(valid_from > cast(day AS timestamp_ntz)) IS NOT TRUE")
-        .where("(valid_to <= cast(day AS timestamp_ntz)) IS NOT TRUE")
-        .selectExpr("day || product_id AS product_id", "composition_id", "composition_num", "day")
-    )
-    lines = recipe_lines(checkpoint(name_edition(dated, "composition_id")))
-    wanted = name_edition(items.withColumn("item", F.col("product_id")), "product_id")
-    plain_ids = {"product_id": F.col("item"), "material_id": F.expr("substr(material_id, 11)")}
-    return explode_items(wanted, lines).withColumns(plain_ids).drop("item")
-
-
 def _flag_roots(items: DataFrame, roots: DataFrame) -> DataFrame:
     both = items.selectExpr("product_id", "false AS is_root").union(roots.selectExpr("*", "true"))
     return both.groupBy("product_id").agg(F.bool_or("is_root").alias("is_root"))

@@ -18,34 +18,40 @@ from bomcast.operators.groups import name_groups
 from bomcast.operators.shuffles import lookup_table
 from bomcast.sources.scratch import checkpoint
 
+# A material is common if more sets than this contain it. The value affects only the work done.
+COMMON_SETS = 200
+
 # Sets whose sizes differ by less than this factor may share a size class.
 _SIZE_CLASS_RATIO = 1.2
 # Equally common materials are spread over this many ranks.
 _TIE_RANKS = 64
+# Products with one set of materials are paired up in blocks of about this many.
+_PAIRING_BLOCK = 500
 
 
 def material_sets(explosion: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each product's ``set_id`` and ``set_products``, and the materials of each distinct set.
 
-    A row of the second table has the set's ``size`` and ``rest``, the number of its materials that
-    are not rarer than this one.
+    A row of the second table has the set's ``size``, whether the material is ``common``, and
+    ``rest``, the number of the set's materials that are not rarer than this one.
     """
-    explosion = checkpoint(explosion.select("product_id", "material_id"))
     labeled = explosion.groupBy(F.col("product_id").cast("long").alias("node")).agg(
         set_fingerprint(F.col("material_id")).alias("label"), F.count("*").alias("size")
     )
-    products = checkpoint(
-        name_groups(labeled).selectExpr(
-            "node AS product_id", "group_id AS set_id", "group_size AS set_products", "size"
-        )
+    products = name_groups(labeled).selectExpr(
+        "node AS product_id", "group_id AS set_id", "group_size AS set_products", "size"
     )
     first_of_set = products.where("product_id = set_id").selectExpr(
-        "cast(product_id AS string) AS product_id", "set_id", "size"
+        "string(product_id) AS product_id", "set_id", "size"
+    )
+    members = checkpoint(
+        explosion.join(first_of_set, "product_id").select("set_id", "size", "material_id")
+    )
+    ranks = members.groupBy("material_id").agg(
+        F.expr(f"count(*) * {_TIE_RANKS} + pmod(xxhash64(material_id), {_TIE_RANKS}) AS rank"),
+        F.expr(f"count(*) > {COMMON_SETS} AS common"),
     )
-    members = explosion.join(first_of_set, "product_id").drop("product_id")
-    rank = F.count("*") * _TIE_RANKS + F.pmod(F.xxhash64("material_id"), F.lit(_TIE_RANKS))
-    ranks = lookup_table(members.groupBy("material_id").agg(rank.alias("rank")))
-    members = checkpoint(members.join(ranks, "material_id"))
+    members = members.join(lookup_table(ranks), "material_id")
     # The window runs over counts per rank, so a huge recipe is never sorted by one task.
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("rank"))
     per_rank = members.groupBy("set_id", "rank").count()
@@ -53,46 +59,110 @@ def material_sets(explosion: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products.drop("size"), checkpoint(members.join(rests, ["set_id", "rank"]).drop("rank"))
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, keep: str) -> DataFrame:
-    """All pairs of sets whose Jaccard ``similarity`` reaches the threshold, with ``shared``.
+def similar_products(explosion: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of products whose Jaccard ``similarity`` reaches the threshold, the smaller first.
 
-    Both sides hold whole sets from ``material_sets``. ``keep`` is a condition on ``set_a`` and
-    ``set_b`` that is applied before any pair is compared.
+    Sets are compared once, however many products have them. The products are then paired block by
+    block, so the pairs of a large group come from many tasks.
     """
-    a = _probes(left, threshold).toDF("set_a", "size_a", "material_id", "class_a", "class_b")
-    b = _probes(right, threshold).toDF("set_b", "size_b", "material_id", "class_b", "class_a")
-    sizes = ["size_a", "size_b"]
-    candidates = (
-        a.join(b, ["material_id", "class_a", "class_b"])
-        .where(F.expr(keep) & _reaches(F.least(*sizes), F.greatest(*sizes), threshold))
-        .select("set_a", "set_b", *sizes)
-        .distinct()
+    products, members = material_sets(explosion)
+    candidates = _candidates(members, members, threshold).where("set_a < set_b")
+    equal = members.selectExpr("set_id AS set_a", "set_id AS set_b", "size", "1D").distinct()
+    block = f"pmod(xxhash64(product_id), ceil(set_products / {_PAIRING_BLOCK})) AS block"
+    products = products.selectExpr("product_id", "set_id", block)
+    blocks = products.select("set_id", "block").distinct()
+    return (
+        _compare(candidates, members, threshold)
+        .union(equal)
+        .join(blocks.toDF("set_a", "block_a"), "set_a")
+        .join(blocks.toDF("set_b", "block_b"), "set_b")
+        .join(products.toDF("a", "set_a", "block_a"), ["set_a", "block_a"])
+        .join(products.toDF("b", "set_b", "block_b"), ["set_b", "block_b"])
+        .where("set_a <> set_b OR a < b")
+        .selectExpr("least(a, b)", "greatest(a, b)", "shared", "similarity")
+        .toDF("product_a", "product_b", "shared_materials", "similarity")
     )
-    overlaps = (
-        candidates.join(left.selectExpr("set_id AS set_a", "material_id"), "set_a")
-        .join(right.selectExpr("set_id AS set_b", "material_id"), ["set_b", "material_id"])
-        .groupBy("set_a", "set_b", *sizes)
-        .agg(F.count("*").alias("shared"))
+
+
+def nearest_products(
+    wanted: DataFrame, offered: DataFrame, members: DataFrame, threshold: Fraction, count: int
+) -> DataFrame:
+    """For each ``set_id`` in ``wanted``, up to ``count`` rows of ``offered`` that are most like it.
+
+    Both hold products from ``material_sets``. The chosen rows get the wanted ``set_id``, their
+    ``similarity``, which reaches the threshold, and their ``place``. Ties go to the smaller id.
+    """
+
+    def members_of(products: DataFrame) -> DataFrame:
+        sets = products.groupBy("set_id").agg(F.min("product_id").alias("first_id"))
+        return members.join(lookup_table(sets), "set_id")
+
+    contenders = _without_outranked(members_of(offered), count)
+    alike = _compare(_candidates(members_of(wanted), contenders, threshold), members, threshold)
+    smallest_ids = _first_few(offered, count, "set_id", "product_id")
+    neighbors = alike.join(smallest_ids.withColumnRenamed("set_id", "set_b"), "set_b")
+    nearest = _first_few(neighbors, count, "set_a", F.desc("similarity"), "product_id")
+    return nearest.withColumnRenamed("set_a", "set_id").drop("set_b", "shared")
+
+
+def _without_outranked(members: DataFrame, count: int) -> DataFrame:
+    """Drop the common materials of the sets that can only be chosen for sharing a rare one.
+
+    Take a partner that shares nothing but common materials with a set. Any set with the same common
+    materials that is no larger is at least as similar, so only the first few of them have a chance.
+    This keeps a sub-assembly that is in many products from pairing them all.
+    """
+    common = members.where("common")
+    kinds = common.groupBy("set_id", "size", "first_id").agg(
+        set_fingerprint(F.col("material_id")).alias("kind")
     )
-    shared, either = F.col("shared"), F.expr("size_a + size_b - shared")
-    similar = overlaps.where(_reaches(shared, either, threshold))
-    return similar.select("set_a", "set_b", "shared", (shared / either).alias("similarity"))
+    leaders = _first_few(kinds, count, "kind", "size", "first_id").select("set_id")
+    return members.where("NOT common").unionByName(common.join(leaders, "set_id"))
+
 
+def _first_few(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+    """Spark applies such a limit before the shuffle, so a large group reaches no task whole."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that share one of the given members early enough to be similar."""
+    a, b = _probes(left, threshold).alias("a"), _probes(right, threshold).alias("b")
+    meet = """a.material_id = b.material_id
+        AND a.size_class = b.partner_class AND a.size <= b.largest_partner
+        AND b.size_class = a.partner_class AND b.size <= a.largest_partner"""
+    pairs = a.join(b, F.expr(meet)).select("a.set_id", "b.set_id", "a.size", "b.size")
+    return pairs.toDF("set_a", "set_b", "size_a", "size_b").distinct()
+
+
+def _compare(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates whose ``similarity`` reaches the threshold, with the number ``shared``."""
+    either = "(size_a + size_b - shared)"
+    return (
+        candidates.join(members.selectExpr("set_id AS set_a", "material_id"), "set_a")
+        .join(members.selectExpr("set_id AS set_b", "material_id"), ["set_b", "material_id"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
+        .selectExpr("set_a", "set_b", "shared", f"shared / {either} AS similarity")
+    )
 
 
 def _probes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each material, the size classes of the partners whose first shared one it could be."""
     part, whole = threshold.as_integer_ratio()
-    smallest = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
-    largest = F.expr(f"rest * {part + whole} div {part} - size")
-    partner_classes = F.sequence(_size_class(smallest), _size_class(largest))
-    return members.where(smallest <= largest).select(
-        "set_id", "size", "material_id", _size_class(F.col("size")), F.explode(partner_classes)
+    smallest = f"(size * {part} + {whole - 1}) div {whole}"
+    largest = f"rest * {part + whole} div {part} - size"
+    return members.where(f"{smallest} <= {largest}").selectExpr(
+        "set_id",
+        "size",
+        "material_id",
+        f"{largest} AS largest_partner",
+        f"{_size_class('size')} AS size_class",
+        f"explode(sequence({_size_class(smallest)}, {_size_class(largest)})) AS partner_class",
     )
 
 
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log(_SIZE_CLASS_RATIO, size))
+def _size_class(size: str) -> str:
+    return f"floor(log({_SIZE_CLASS_RATIO}, {size}))"

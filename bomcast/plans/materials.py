@@ -23,7 +23,8 @@ from bomcast.operators.materials import (
     with_stock,
 )
 from bomcast.operators.ranking import with_running_totals
-from bomcast.operators.recipe_changes import edge_history, explode_on_days, valid_edits
+from bomcast.operators.recipe_changes import valid_edits
+from bomcast.operators.recipe_history import edge_history, explode_on_days
 from bomcast.operators.recipes import (
     assembly_heights,
     distinct_roots,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcast.functions.dates import add_days
@@ -31,7 +31,7 @@ from bomcast.operators.sales import (
     positive_sales,
 )
 from bomcast.operators.shuffles import lookup_table, spread_by
-from bomcast.operators.similarity import material_sets, similar_sets
+from bomcast.operators.similarity import material_sets, nearest_products
 from bomcast.operators.smoothing import smooth_sales, smooth_weekdays
 from bomcast.plans.evaluation import series_with_outcome
 from bomcast.plans.forecast import training_points
@@ -218,25 +218,11 @@ def new_product_forecast(
     listed = sets.join(catalogue(products).select("product_id").distinct(), "product_id")
     listed = checkpoint(listed.join(sellers, "product_id", "left"))
     new, established = listed.where("baseline IS NULL"), listed.where("baseline IS NOT NULL")
-
-    def first_few(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= NEIGHBORS)
-
-    def members_of(rows: DataFrame) -> DataFrame:
-        return checkpoint(members.join(rows.select("set_id").distinct(), "set_id"))
-
-    alike = similar_sets(members_of(new), members_of(established), NEIGHBOR_SIMILARITY, "true")
-    # Products with one set are equally similar, so only those with the smallest ids can be chosen.
-    contenders = first_few(established, "set_id", "product_id").withColumnRenamed("set_id", "set_b")
-    forecasts = (
-        first_few(alike.join(contenders, "set_b"), "set_a", F.desc("similarity"), "product_id")
-        .groupBy(F.col("set_a").alias("set_id"))
-        .agg(
-            F.max("place").alias("neighbor_count"),
-            F.min_by("product_id", "place").alias("nearest_id"),
-            F.expr("sum(similarity * baseline) / sum(similarity) AS prediction"),
-        )
+    neighbors = nearest_products(new, established, members, NEIGHBOR_SIMILARITY, NEIGHBORS)
+    forecasts = neighbors.groupBy("set_id").agg(
+        F.max("place").alias("neighbor_count"),
+        F.min_by("product_id", "place").alias("nearest_id"),
+        F.expr("sum(similarity * baseline) / sum(similarity) AS prediction"),
     )
     return new.join(lookup_table(forecasts), "set_id", "left").selectExpr(
         "product_id", "coalesce(neighbor_count, 0) AS neighbor_count", "nearest_id", "prediction"

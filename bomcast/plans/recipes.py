@@ -24,7 +24,7 @@ from bomcast.operators.recipes import (
 )
 from bomcast.operators.sales import positive_sales
 from bomcast.operators.shuffles import lookup_table
-from bomcast.operators.similarity import material_sets, similar_sets
+from bomcast.operators.similarity import similar_products
 from bomcast.operators.where_used import count_users
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.settings import REPORT_DATE
@@ -48,9 +48,6 @@ RECENT_DAYS = 30
 MOST_BUILDABLE_UNITS = 10**15
 SUBSTITUTE_SIMILARITY = Fraction(4, 5)
 
-# Products with one set of materials are paired up in blocks of about this many.
-_PAIRING_BLOCK = 500
-
 # With the days negated, the smallest value is the slowest chain, and ties go to the smallest ids.
 _SLOWEST_CHAIN = Measure(
     "chain",
@@ -183,24 +180,6 @@ def bom_buildable_units(spark: SparkSession, source: str) -> DataFrame:
 def approx_similar_products(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of products that share at least 80% of their raw materials, as possible substitutes.
 
-    No pair is missed. Sets are compared once, however many products have them.
+    The search is exact, so no pair is missed.
     """
-    products, members = material_sets(bom_explosion(spark, source))
-    alike = similar_sets(members, members, SUBSTITUTE_SIMILARITY, keep="set_a < set_b")
-    equal = members.selectExpr("set_id AS set_a", "set_id AS set_b", "size", "1D").distinct()
-    blocks = F.ceil(F.col("set_products") / _PAIRING_BLOCK)
-    blocked = products.withColumn("block", F.pmod(F.xxhash64("product_id"), blocks))
-    set_blocks = blocked.select("set_id", "block").distinct()
-    work = (
-        alike.union(equal)
-        .join(set_blocks.toDF("set_a", "block_a"), "set_a")
-        .join(set_blocks.toDF("set_b", "block_b"), "set_b")
-    )
-    blocked = blocked.select("product_id", "set_id", "block")
-    return (
-        work.join(blocked.toDF("a", "set_a", "block_a"), ["set_a", "block_a"])
-        .join(blocked.toDF("b", "set_b", "block_b"), ["set_b", "block_b"])
-        .where("set_a <> set_b OR a < b")
-        .selectExpr("least(a, b)", "greatest(a, b)", "shared", "similarity")
-        .toDF("product_a", "product_b", "shared_materials", "similarity")
-    )
+    return similar_products(bom_explosion(spark, source), SUBSTITUTE_SIMILARITY)

@@ -7,12 +7,12 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from bomcast.operators import groups, reachability, shuffles
+from bomcast.operators import groups, reachability, shuffles, similarity
 from bomcast.operators.groups import connected_groups, cycle_groups
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.reachability import nearest_marks
 from bomcast.operators.recipes import merged_lines
-from bomcast.operators.similarity import material_sets, similar_sets
+from bomcast.operators.similarity import material_sets, nearest_products, similar_products
 from bomcast.operators.where_used import count_users
 from bomcast.sources import schemas
 from tests.compare import assert_rows
@@ -78,25 +78,77 @@ def test_use_counts_do_not_depend_on_the_choice_of_hubs(spark, hub_pairs):
     assert_rows(counts, [(node, len(own), sum(own)) for node, own in weights.items() if own])
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
-def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
+def related_sets():
+    """Families of sets that differ in a few materials. One material is in all of them."""
     rng = random.Random(5)
     sets = []
-    for family in range(25):
+    for family in range(20):
         base = rng.sample(range(80), rng.choice([1, 2, 4, 9, 30]))
-        for variant in range(6):
+        for _ in range(10):
             kept = {str(material) for material in base if rng.random() < 0.9}
-            own = {f"own-{family}-{variant}"} if rng.random() < 0.5 else set()
-            sets.append(frozenset({"box", *kept, *own}))
+            extras = {f"extra-{family}-{rng.randrange(6)}" for _ in range(rng.randint(0, 2))}
+            sets.append({"box", *kept, *extras})
+    return sets
+
+
+def as_explosion(spark, sets):
     rows = [(str(product), material) for product, own in enumerate(sets) for material in own]
-    _, members = material_sets(frame(spark, rows, "product_id string, material_id string"))
-    distinct = sorted((sets.index(own), own) for own in set(sets))
+    return frame(spark, rows, "product_id string, material_id string")
+
+
+def jaccard(left, right):
+    return Fraction(len(left & right), len(left | right))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_similar_products_equal_a_comparison_of_all_pairs(spark, threshold):
+    sets = related_sets()
     expected = [
-        (a, b, len(left & right), len(left & right) / len(left | right))
-        for (a, left), (b, right) in combinations(distinct, 2)
-        if Fraction(len(left & right), len(left | right)) >= threshold
+        (a, b, len(left & right), float(jaccard(left, right)))
+        for (a, left), (b, right) in combinations(enumerate(sets), 2)
+        if jaccard(left, right) >= threshold
     ]
-    assert_rows(similar_sets(members, members, threshold, "set_a < set_b"), expected)
+    assert_rows(similar_products(as_explosion(spark, sets), threshold), expected)
+
+
+def test_a_group_larger_than_a_block_gives_each_pair_once(spark):
+    pairs = similar_products(as_explosion(spark, [{"box"}] * 700), Fraction(4, 5))
+    counts = pairs.selectExpr("count(*)", "count(DISTINCT product_a, product_b)").first()
+    assert counts == (700 * 699 // 2,) * 2
+
+
+def nearest_two(spark, sets):
+    """The two nearest others of every fourth product."""
+    products, members = material_sets(as_explosion(spark, sets))
+    wanted, offered = (products.where(f"product_id % 4 {test}") for test in ("= 0", "> 0"))
+    nearest = nearest_products(wanted, offered, members, Fraction(1, 2), 2)
+    askers = wanted.selectExpr("product_id AS asker", "set_id")
+    return askers.join(nearest, "set_id").select("asker", "place", "product_id", "similarity")
+
+
+@pytest.mark.parametrize("common_sets", [1000, 5])
+def test_nearest_products_equal_a_ranking_of_all_others(spark, monkeypatch, common_sets):
+    monkeypatch.setattr(similarity, "COMMON_SETS", common_sets)
+    sets, expected = related_sets(), []
+    for asker in range(0, len(sets), 4):
+        ranked = sorted((-jaccard(sets[asker], own), at) for at, own in enumerate(sets) if at % 4)
+        for place, (negated, other) in enumerate(ranked[:2], 1):
+            if -negated >= 0.5:
+                expected.append((asker, place, other, float(-negated)))
+    assert_rows(nearest_two(spark, sets), expected)
+
+
+def test_products_around_one_sub_assembly_are_not_all_compared(spark, monkeypatch):
+    compared, real_compare = [], similarity._compare
+
+    def compare(candidates, *others):
+        compared.append(candidates.count())
+        return real_compare(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_compare", compare)
+    nearest = nearest_two(spark, [{*"abcdef", f"own-{product}"} for product in range(2000)])
+    assert_rows(nearest, [(asker, at, at, 0.75) for asker in range(0, 2000, 4) for at in (1, 2)])
+    assert compared == [2 * 500]
 
 
 def test_running_totals_continue_across_ranges(spark, separate_partitions):
