@@ -52,6 +52,7 @@ from bomcast.streaming.sales import (
     track_prediction_points,
     track_sliding_sales,
 )
+from bomcast.trials import TRIALS
 
 STREAMS = ("landing", "windows", "features", "forecast", "overruns", "models", "stock", "explosion")
 
@@ -150,10 +151,18 @@ def _merge_daily(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write one report to a table."""
-    report = REPORTS[args.name]
-    accepted = inspect.signature(report).parameters
+    _write_outcome(REPORTS[args.name], spark, args)
+
+
+def _trial(spark: SparkSession, args: Namespace) -> None:
+    """Try a job on the source tables in scratch space, and write its outcome to a table."""
+    _write_outcome(TRIALS[args.name], spark, args)
+
+
+def _write_outcome(query: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> None:
+    accepted = inspect.signature(query).parameters
     options = {name: getattr(args, name) for name in ("run_date", "settings") if name in accepted}
-    replace_table(report(spark, args.source, **options), args.target)
+    replace_table(query(spark, args.source, **options), args.target)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -254,6 +263,8 @@ def build_parser() -> ArgumentParser:
     command(_merge_daily, "sales", "target", "label")
     report = command(_report, "source", "target", dated=True)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
+    trial = command(_trial, "source", "target", dated=True)
+    trial.add_argument("name", choices=TRIALS, metavar="NAME", help="one of: %(choices)s")
 
     stream = command(_stream, "source", "inbox", "target")
     stream.add_argument("name", choices=STREAMS)
@@ -264,7 +275,7 @@ def build_parser() -> ArgumentParser:
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     ending.add_argument("--export", help="a table to replace with the outcome after catching up")
-    for sub in (report, stream):
+    for sub in (report, trial, stream):
         sub.add_argument("--settings", nargs=5, metavar=_SETTINGS, help="for those that take any")
     return parser
 

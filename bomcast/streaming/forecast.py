@@ -27,15 +27,12 @@ from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint
 from bomcast.sources.tables import SnapshotTable
 from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay_sales
 
-ALERTS = (
-    "product_id bigint, pt int, forecast double, overrun_day date, units_by_then double, "
-    "week_units double"
-)
+_WATCHED = "product_id bigint, pt int, forecast double"
+ALERTS = f"{_WATCHED}, overrun_day date, units_by_then double, week_units double"
 
 
 def forecast_table(spark: SparkSession, target: str) -> SnapshotTable:
@@ -96,9 +93,11 @@ def watch_overruns(
 ) -> DataStreamWriter:
     """Keep an alert for each key whose sales in the week from the run date pass its ``forecast``.
 
-    The state is seven running totals per key. A late posting can move an alert to an earlier day.
+    The forecasts are stored on the first start, so a restart judges by the same ones. The state is
+    seven running totals per key. A late posting can move an alert to an earlier day.
     """
-    forecasts = checkpoint(forecasts)
+    watched = SnapshotTable(sales.sparkSession, f"{target}/forecasts", _WATCHED)
+    watched.commit(forecasts, "initial")
     totals = [
         sum_or_zero(F.when(F.col("day") <= add_days(run_date, ahead), F.col("units")))
         for ahead in range(7)
@@ -111,7 +110,7 @@ def watch_overruns(
         # The batch must be read exactly once and in full, or Spark does not save its state.
         updated = lookup_table(updated)
         alerts = (
-            updated.join(forecasts, KEY)
+            updated.join(watched.read(), KEY)
             .withColumn("above", F.expr("filter(totals, total -> total > forecast)"))
             .where("size(above) > 0")
             .select(

@@ -54,6 +54,8 @@ def run(spark, shop, tmp_path):
         ("merge-daily --sales {sales_statistic} --label a", "data", 2),
         ("report forecast_gate --source {shop}", "", 1),
         ("report daily_sales --source {shop}", "", 2),
+        ("report average_forecast --source {shop} --settings 1 1 2 3 t", "", 1),
+        ("trial bom_change_merge --source {shop}", "", 2),
     ],
     ids=lambda value: str(value).split(" ")[0],
 )

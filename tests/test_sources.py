@@ -119,6 +119,19 @@ def test_a_database_table_keeps_its_definition_and_a_refused_row_fails_the_write
         table.replace(frame(spark, [("too long", 0)], "sku string, pt int"))
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch):
+    table, real_count = embedded_table(spark, "numbers"), DatabaseTable._row_count
+
+    def count_after_a_retry(self, spark):
+        monkeypatch.undo()
+        numbers(spark, (1, 0)).write.jdbc(self.url, self.table, mode="append")
+        return real_count(self, spark)
+
+    monkeypatch.setattr(DatabaseTable, "_row_count", count_after_a_retry)
+    table.replace(numbers(spark, (1, 0), (2, 0)))
+    assert_rows(table.read(spark, "pt"), [(1, 0), (2, 0)])
+
+
 def test_a_database_whose_table_would_be_dropped_is_refused(spark):
     table = DatabaseTable("jdbc:unheard-of:shop?user=ann", "results", {"password": "open sesame"})
     with pytest.raises(ValueError, match="would drop"):
