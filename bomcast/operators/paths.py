@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from bomcast.operators.shuffles import broadcast_if_small, checkpoint_measuring, row_bytes
 from bomcast.sources.scratch import Figures, checkpoint_observing, summarize
 
-# Links to an open owner that may have more rows than this wait until it is complete. Otherwise a
-# large recipe on a cycle would be copied into all its users, just to be thrown away with them.
-CROWDED_ROWS = 200
+# An open owner is crowded if copying it along every link would grow the state by more than this
+# factor. Links to it wait until it is complete. Otherwise a large recipe on a cycle would be copied
+# into all its users, just to be thrown away with them.
+MOST_GROWTH = 150
+# Links multiply again in the next pass, so each counts as this many rows.
+_LINK_ROWS = 15
 
 # The columns of a fold's state, to which those of its measures are added.
 FOLD_STATE = "owner string, next string, leaf string, open boolean, height int, row_bound double"
@@ -53,8 +56,8 @@ _BOOKKEEPING = (
     Measure("open", "tail.open", "bool_or"),
     # The most steps on a path. In an open total it is a lower bound.
     Measure("height", "try_add(head.height, tail.height)", "max"),
-    # Only in a total: an upper bound on the number of the owner's other rows.
-    Measure("row_bound", "tail.row_bound - 1", "sum"),
+    # Only in a total: an upper bound on the weighted number of the owner's other rows.
+    Measure("row_bound", f"tail.row_bound - {_LINK_ROWS}", "sum"),
 )
 
 
@@ -76,6 +79,7 @@ class PathFold:
         has_own_row = "coalesce(next, leaf) IS NOT NULL"
         is_total = f"explode(if({has_own_row}, array(true, false), array(true)))"
         incomplete = f"is_total AND {_LINK}"
+        weight = f"if({_LINK}, {_LINK_ROWS}, double({has_own_row}))"
         return self._merged(
             steps.selectExpr("*", f"{is_total} AS is_total").selectExpr(
                 "owner",
@@ -83,7 +87,7 @@ class PathFold:
                 "if(is_total, NULL, leaf) AS leaf",
                 f"{_LINK} AS open",
                 f"if({incomplete}, 2, 1) AS height",
-                f"if(is_total, double({has_own_row}), NULL) AS row_bound",
+                f"if(is_total, {weight}, NULL) AS row_bound",
                 *[f"if({incomplete}, NULL, {name}) AS {name}" for name in self._names],
             )
         )
@@ -92,9 +96,10 @@ class PathFold:
         """The state that comes of following each link of the recorded one."""
         links = self._state.where(_LINK)
         kept = self._state.where("next IS NULL").withColumn("open", F.lit(False))
-        if self._seen["crowded_owners"]:
-            crowded = self._state.where(_crowded()).selectExpr("owner AS next", "height AS below")
-            crowded = self._sized(crowded, "crowded_owners")
+        most_rows = MOST_GROWTH * self._seen["rows"] / self._seen["links"]
+        if self._seen["fullest_open"] > most_rows:
+            crowded = self._sized(self._state.where(f"open AND row_bound > {most_rows}"), "open")
+            crowded = crowded.selectExpr("owner AS next", "height AS below")
             waiting = links.join(crowded, "next")
             still_open = waiting.selectExpr("owner", "open", "try_add(height, below) AS height")
             kept = kept.unionByName(waiting.drop("below"))
@@ -137,6 +142,7 @@ class PathFold:
         return repeated.unionByName(items.where("blocked IS NOT FALSE"), allowMissingColumns=True)
 
     def _sized(self, rows: DataFrame, count: str) -> DataFrame:
+        """Broadcast a part of the state if it is small by the named figure, which counts it."""
         return broadcast_if_small(rows, self._seen[count] * self._seen["widest_row"])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ class PathFold:
         completes at least one, and that one is at most a step taller than the tallest before it.
         """
         self.finished = (
-            seen["open_owners"] in (0, self._seen.get("open_owners"))
+            seen["open"] in (0, self._seen.get("open"))
             or seen["lowest_open"] > seen["tallest_complete"] + 1
         )
         self._state, self._seen = state, seen
@@ -165,15 +171,12 @@ def fold_paths(steps: DataFrame, measures: Sequence[Measure] = ()) -> PathFold:
     return fold
 
 
-def _crowded() -> str:
-    return f"open AND row_bound > {CROWDED_ROWS}"
-
-
 def _progress_figures(state: DataFrame) -> dict[str, str]:
     return {
+        "rows": "count(*)",
         "links": "count(next)",
-        "open_owners": f"count(if({_OPEN_TOTAL}, 1, NULL))",
-        "crowded_owners": f"count(if({_crowded()}, 1, NULL))",
+        "open": f"count(if({_OPEN_TOTAL}, 1, NULL))",
+        "fullest_open": "max(if(open, row_bound, NULL))",
         "lowest_open": f"min(if({_OPEN_TOTAL}, height, NULL))",
         "tallest_complete": f"max(if({_TOTAL} AND NOT open, height, 0))",
         "widest_row": f"coalesce(max({row_bytes(state)}), 0)",

@@ -52,13 +52,13 @@ def _named(figures: dict[str, str]) -> list[Column]:
     return [F.expr(f"{figure} AS `{name}`") for name, figure in figures.items()]
 
 
-def checkpoint_observing(rows: DataFrame, **figures: str) -> tuple[DataFrame, Figures]:
+def checkpoint_observing(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Figures]:
     """Checkpoint rows and compute SQL aggregates over all of them in the same pass."""
     observation = Observation()
     return checkpoint(rows.observe(observation, *_named(figures))), observation.get
 
 
-def summarize(rows: DataFrame, **figures: str) -> Figures:
+def summarize(rows: DataFrame, /, **figures: str) -> Figures:
     """The figures of ``checkpoint_observing`` for rows that are stored already."""
     return rows.agg(*_named(figures)).first().asDict()
 

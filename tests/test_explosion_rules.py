@@ -57,8 +57,8 @@ def state_sizes(monkeypatch):
     sizes = []
 
     def observing(state, **figures):
-        stored, seen = checkpoint_observing(state, stored_rows="count(*)", **figures)
-        sizes.append(seen["stored_rows"])
+        stored, seen = checkpoint_observing(state, **figures)
+        sizes.append(seen["rows"])
         return stored, seen
 
     monkeypatch.setattr(paths, "checkpoint_observing", observing)
@@ -84,19 +84,21 @@ def test_paths_are_added_up_without_being_listed(spark, state_sizes):
     assert max(state_sizes) <= 300
 
 
-def test_a_large_recipe_on_a_cycle_is_not_copied_into_its_users(spark, state_sizes):
+@pytest.mark.parametrize("parts, leading_back", [(1000, 0), (60, 60)])
+def test_a_large_recipe_on_a_cycle_is_not_copied_to_users(spark, state_sizes, parts, leading_back):
     edges = [(str(user), "hub", 1.0) for user in range(1000)]
-    edges += [("hub", f"part-{part}", 1.0) for part in range(1000)]
+    edges += [("hub", f"part-{part}", 1.0) for part in range(parts)]
+    edges += [(f"part-{part}", "hub", 1.0) for part in range(leading_back)]
     edges += [("hub", "draft", 1.0), ("draft", "hub", 1.0)]
     edges += [(str(level), str(level + 1), 1.0) for level in range(2000, 2008)]
     assert_rows(explode(spark, [*range(1000), 2000], edges), [("2000", "2008", 1.0)])
     assert max(state_sizes) < 3 * len(edges)
 
 
-@pytest.mark.parametrize("crowded_rows, broadcast_bytes", [(200, 2**20), (3, -1)])
-def test_a_random_graph_equals_plain_recursion(spark, monkeypatch, crowded_rows, broadcast_bytes):
-    monkeypatch.setattr(paths, "CROWDED_ROWS", crowded_rows)
+@pytest.mark.parametrize("growth, broadcast_bytes", [(200, 2**20), (3, -1)])
+def test_a_random_graph_equals_plain_recursion(spark, monkeypatch, growth, broadcast_bytes):
+    monkeypatch.setattr(paths, "MOST_GROWTH", growth)
     monkeypatch.setattr(shuffles, "BROADCAST_BYTES", broadcast_bytes)
-    links = random_links(seed=crowded_rows, nodes=60, back_links=2)
+    links = random_links(seed=growth, nodes=60, back_links=2)
     edges = [(*link, [1.0, 0.5, 2.0][place % 3]) for place, link in enumerate(links)]
     assert_rows(explode(spark, distances(links), edges), exploded(edges))
