@@ -26,6 +26,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, path = _open(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and is not empty."""
     file_system, path = _open(spark, folder)

@@ -10,9 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bomcast.sources import files
+
 Figures = dict[str, Any]
 
 _THOUSANDS_OF_DIGITS = re.compile(r"E\+[0-9]{4}")
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +51,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for large rows: a compressed table, whose columns can be read apart.
+
+    The shuffle files that led to it are freed once it is written, so a job of many steps needs
+    the disk of its largest step only. The table itself goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _named(figures: dict[str, str]) -> list[Column]:
     return [F.expr(f"{figure} AS `{name}`") for name, figure in figures.items()]
 
@@ -58,6 +79,12 @@ def checkpoint_observing(rows: DataFrame, /, **figures: str) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *_named(figures))), observation.get
 
 
+def store_observing(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Figures]:
+    """``store`` with the figures of ``checkpoint_observing``."""
+    stored = store(rows)
+    return stored, summarize(stored, **figures)
+
+
 def summarize(rows: DataFrame, /, **figures: str) -> Figures:
     """The figures of ``checkpoint_observing`` for rows that are stored already."""
     return rows.agg(*_named(figures)).first().asDict()
