@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bomcast.llm.batches import valid_text
 from bomcast.operators.shuffles import broadcast_if_small, row_bytes
 from bomcast.sources.scratch import store_observing
 
@@ -14,6 +15,12 @@ def text_hash(text: Column | str = "text") -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash and the text as Python can read it."""
+    doc_id = F.col("doc_id").cast("long")
+    return documents.select(doc_id, text_hash().alias("text_hash"), valid_text())
+
+
 def same_row(documents: DataFrame, decisions: DataFrame) -> Column:
     """The condition for joining documents to rows that have a ``doc_id`` and a ``text_hash``."""
     same_text = text_hash(documents["text"]) == decisions["text_hash"]
@@ -29,6 +36,12 @@ def stored_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, seen["size"] or 0)
 
 
+def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose doc_id and text_hash are not ``rejected``."""
+    keys = stored_lookup(rejected.select("doc_id", "text_hash").distinct())
+    return documents.join(keys, same_row(documents, keys), "left_anti")
+
+
 def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose row in ``decisions`` is ``kept``.
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bomcast.llm.decontamination import find_test_items, mark_contaminated
 from bomcast.llm.exact_dedup import mark_copies
+from bomcast.llm.jaccard_join import similar_components
 from bomcast.llm.language_id import identify_languages, learn_profiles
+from bomcast.llm.piece_lattice import PieceModel
+from bomcast.llm.piece_sampling import sample_segmentations
+from bomcast.llm.sentence_spans import remove_repeated_spans
 from bomcast.llm.token_counts import count_tokens
+from bomcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from bomcast.llm.vocabularies import word_pieces
 from bomcast.sources.readers import catalog_name, table_location
 
@@ -36,6 +42,40 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "distance")
 
 
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that the corpus has had before."""
+    return remove_repeated_spans(table(spark, sf_dir, "documents"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model for a corpus, learned from all its labels but a fifth that is left for testing."""
+    labels = table(spark, sf_dir, "labels").where(~in_fold(0, 5))
+    return fit_toxicity(table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and why. ``held_out`` labels were not learned."""
+    scores = score_toxicity(table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    return scores.select("doc_id", in_fold(0, 5).alias("held_out"), *scores.columns[1:])
+
+
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the group that links of at least 75% shared shingles put it in."""
+    return similar_components(table(spark, sf_dir, "documents")).drop("text_hash")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the copy of it that stays, which is the one with the largest id."""
     return mark_copies(table(spark, sf_dir, "documents"), keep="largest").drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the items of the benchmark that it contains."""
+    documents = table(spark, sf_dir, "documents")
+    matches = find_test_items(documents, table(spark, sf_dir, "benchmark"))
+    return mark_contaminated(documents, matches)
+
+
+def sampled_encodings(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
+    """Distinct sampled encodings of every document, each checked by decoding it."""
+    return sample_segmentations(table(spark, sf_dir, "documents"), PieceModel(model))
