@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bomcast.llm.decontamination import find_test_items, mark_contaminated
 from bomcast.llm.exact_dedup import mark_copies
+from bomcast.llm.html_extraction import extract_main_text, fit_labeller
 from bomcast.llm.jaccard_join import similar_components
 from bomcast.llm.language_id import identify_languages, learn_profiles
 from bomcast.llm.piece_lattice import PieceModel
@@ -30,6 +31,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts, notices and comments around it."""
+    pages = table(spark, sf_dir, "pages")
+    return extract_main_text(pages, fit_labeller(pages))
+
+
 def token_counts(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The length of every document in word pieces, for budgeting a training mix."""
     return count_tokens(table(spark, sf_dir, "documents"), word_pieces(vocabulary))

@@ -39,8 +39,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    min_chars: int = 150
-    enough_chars: int = 200
+    min_chars: int = 100
+    enough_chars: int = 150
 
     def shortest_runs(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, the number of sentences in the shortest counting run that it begins."""
