@@ -64,5 +64,5 @@ def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     untouched = matched(losses, "left_anti")
     if not seen["repeated"]:
         return untouched
-    repeated = matched(losses.where("one_stays"), "left_semi")
-    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+    repeated = matched(losses.where("one_stays"), "left_semi").groupBy("doc_id", text_hash())
+    return untouched.union(repeated.agg(F.any_value(F.struct("*")).alias("row")).select("row.*"))
