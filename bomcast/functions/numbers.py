@@ -19,6 +19,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def without_noise(value: Column, noise: float) -> Column:
+    """The value, or 0 where it is no further from that than the noise."""
+    return F.when(F.abs(value) > noise, value).otherwise(0.0)
+
+
 def positive_or_zero(value: Column) -> Column:
     """The value, or 0 where it is null, negative or not finite."""
     return F.greatest(finite_or_null(value), F.lit(0.0))
@@ -47,7 +52,7 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def set_fingerprint(member: Column) -> Column:
-    """Aggregate distinct texts to a 120-bit digest that does not depend on their order.
+    """Aggregate texts to a 120-bit digest that does not depend on their order.
 
     It is a sum of hashes, so a set of any size is reduced before the shuffle and never held whole.
     """

@@ -26,10 +26,11 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Make a folder that goes when the application ends. An existing one is left alone."""
     file_system, path = _open(spark, folder)
-    file_system.deleteOnExit(path)
+    if not file_system.exists(path) and file_system.mkdirs(path):
+        file_system.deleteOnExit(path)
 
 
 def has_entries(spark: SparkSession, folder: str) -> bool:

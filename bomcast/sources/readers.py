@@ -6,10 +6,12 @@ session's catalog, such as ``catalog:shop.product`` for a Hive table.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bomcast.sources.schemas import TABLES
+from bomcast.sources.schemas import SALE_TIME_TYPES, SALES, TABLES
 
 CATALOG_PREFIX = "catalog:"
 
@@ -36,13 +38,21 @@ def load(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(location)
 
 
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """Open a table with the columns that it has."""
+    name = catalog_name(location)
+    return spark.table(name) if name else spark.read.parquet(location)
+
+
 def read_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read the declared columns, and fail at once if one is missing or mistyped.
 
     Parquet alone would fill a missing column with nulls, and a job would then publish nonsense.
     """
-    name = catalog_name(location)
-    table = spark.table(name) if name else spark.read.parquet(location)
+    return _checked(read_table(spark, location), location, schema)
+
+
+def _checked(table: DataFrame, location: str, schema: str) -> DataFrame:
     stored = {field.name.lower(): field.dataType.simpleString() for field in table.schema}
     declared = StructType.fromDDL(schema)
     faults = [
@@ -55,6 +65,20 @@ def read_checked(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return table.select(*declared.names)
 
 
+def read_sales(spark: SparkSession, location: str, start: date, end: date) -> DataFrame:
+    """The postings of [start, end) as ``SALES``, from a table with any of the ``SALE_TIME_TYPES``.
+
+    The bounds are compared in the stored type, so they reach the scan. A timestamp with a zone is
+    refused like any other type, because its day would depend on the session.
+    """
+    table = read_table(spark, location)
+    stored = {name.lower(): kind for name, kind in table.dtypes}.get("create_date")
+    kind = stored if stored in SALE_TIME_TYPES else "string"
+    sales = _checked(table, location, SALES.replace("create_date string", f"create_date {kind}"))
+    wanted = sales.where(f"create_date >= '{start}' AND create_date < '{end}'")
+    return wanted.withColumn("create_date", wanted["create_date"].cast("string"))
+
+
 def load_checked(
     spark: SparkSession, source: str, table: str, schema: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 PRODUCT = "id bigint, pro_sku string, pt int"
 SALES = "product_id bigint, count double, create_date string, pt int"
+# The types in which the forecast job accepts ``create_date``.
+SALE_TIME_TYPES = ("string", "date", "timestamp_ntz")
 TIMED_SALES = f"{SALES}, load_time timestamp_ntz"
 ROOTS = "id bigint"
 EDGES = "product_id string, composition_id string, composition_num double"
@@ -13,6 +15,7 @@ RESULTS = (
 REQUESTS = "request_id bigint, args array<string>"
 CHANGES = f"change_id bigint, {EDGES}, change_type string, changed_at timestamp_ntz, note string"
 STOCK = "material_id string, on_hand double, unit_cost double, lead_days int"
+ORDERS = "order_id bigint, material_id string, quantity double, due_date date"
 
 # The partition of the composition table that belongs to the explosion.
 EXPLOSION_PT = 0
@@ -27,4 +30,5 @@ TABLES = {
     "shell_task": REQUESTS,
     "composition_change": CHANGES,
     "material_stock": STOCK,
+    "purchase_order": ORDERS,
 }

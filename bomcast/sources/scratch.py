@@ -14,6 +14,7 @@ from bomcast.sources import files
 
 Figures = dict[str, Any]
 
+_PROCESS = uuid.uuid4().hex
 _THOUSANDS_OF_DIGITS = re.compile(r"E\+[0-9]{4}")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,8 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in a part of the shared folder that this process makes, and removes at its end."""
+    own = f"{shared_folder(spark)}/scratch-{_PROCESS}"
+    files.make_temporary(spark, own)
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,18 +47,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     # A checkpoint inherits its plan's size estimate, which every self-join squares. Over a long
     # loop, planning would stall on that ever longer number; a written table has its true size.
     estimate = stored._jdf.queryExecution().analyzed().stats().simpleString()
-    if not _THOUSANDS_OF_DIGITS.search(estimate):
-        return stored
-    folder = scratch_folder(spark, "table")
-    stored.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return store(stored) if _THOUSANDS_OF_DIGITS.search(estimate) else stored
 
 
 def store(rows: DataFrame) -> DataFrame:
     """``checkpoint`` for large rows: a compressed table, whose columns can be read apart.
 
     The shuffle files that led to it are freed once it is written, so a job of many steps needs
-    the disk of its largest step only. The table itself goes when the application ends.
+    the disk of its largest step only.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
@@ -65,7 +64,6 @@ def store(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
