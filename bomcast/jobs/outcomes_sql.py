@@ -23,6 +23,15 @@ COMPOSITION_TABLE = statement(
     SELECT root, material_id, quantity, 0 FROM bom_product JOIN explosion ON root = id::VARCHAR""",
 )
 
+PUBLISHED_EXPLOSION = statement(
+    f"""totals AS (
+        SELECT pt, product_id, count(*) AS row_count,
+            count(DISTINCT composition_id) AS material_count,
+            coalesce(sum(composition_num), 0) AS quantity_sum
+        FROM ({COMPOSITION_TABLE}) GROUP BY ALL)""",
+    "SELECT unnest(['database', 'files']) AS target, * FROM totals",
+)
+
 CLOSURE_TABLE = statement(
     EXPLOSION,
     """SELECT root AS product_id, node AS component_id, sum(quantity) AS quantity,

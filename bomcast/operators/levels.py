@@ -30,7 +30,7 @@ def longest_distances(starts: DataFrame, lines: DataFrame, heights: DataFrame) -
     ways_up = lines.where("nested").selectExpr("child AS owner", "parent AS next", "distance")
     stops = sound.join(starts, F.expr("parent = node"), "left")
     steps = ways_up.union(stops.selectExpr("parent", "NULL", "distance"))
-    totals = fold_paths(steps.selectExpr("*", "string(NULL) AS leaf"), [_DISTANCE]).totals()
+    totals = fold_paths(steps, [_DISTANCE]).totals()
     above = totals.where("distance IS NOT NULL").selectExpr("owner AS parent", "distance AS above")
     return (
         starts.selectExpr("node", "distance", "true AS is_start")

@@ -1,16 +1,18 @@
 """Aggregates over all paths of a directed graph, without listing the paths.
 
 A graph is given as steps. Each has an ``owner`` that it starts from, and either goes on with the
-steps of the owner ``next`` or stops, optionally at a named ``leaf``. The state of a fold has three
-kinds of rows per owner, each of which stands for many paths:
+steps of the owner ``next`` or stops. The state of a fold has two kinds of rows per owner, each of
+which stands for many paths:
 
 * a link has a ``next``: the paths that have come this far and go on;
-* a leaf row has a ``leaf``: the complete paths that stop there;
-* the total has neither: all complete paths so far. It is ``open`` while the owner has links.
+* the total has none: all complete paths so far. It is open while the owner has links.
 
 A pass replaces every link by the rows of its ``next`` and merges rows with the same ends. That
 doubles the length covered, so a graph of depth ``d`` takes about ``log2(d)`` passes and needs no
 depth limit. An owner that reaches a cycle never loses its last link, and is blocked.
+
+The state never says where paths end, which would pair every owner with all below it. For the owners
+that are asked about, that follows afterwards from the links of the passes, the longest first.
 """
 
 from __future__ import annotations
@@ -21,22 +23,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.operators.shuffles import broadcast_if_small, checkpoint_measuring, row_bytes
+from bomcast.operators.shuffles import broadcast_if_small, row_bytes
 from bomcast.sources.scratch import Figures, checkpoint_observing, summarize
 
-# An open owner is crowded if copying it along every link would grow the state by more than this
-# factor. Links to it wait until it is complete. Otherwise a large recipe on a cycle would be copied
-# into all its users, just to be thrown away with them.
-MOST_GROWTH = 150
-# Links multiply again in the next pass, so each counts as this many rows.
-_LINK_ROWS = 15
+# An owner is crowded if copying its links along every link would grow the state by more than this
+# factor. Links to it wait, or a large shared recipe would be copied into all its users.
+MOST_GROWTH = 10
 
 # The columns of a fold's state, to which those of its measures are added.
-FOLD_STATE = "owner string, next string, leaf string, open boolean, height int, row_bound double"
+FOLD_STATE = "owner string, next string, height int, links bigint"
 
 _LINK = "next IS NOT NULL"
-_TOTAL = "next IS NULL AND leaf IS NULL"
-_OPEN_TOTAL = "next IS NULL AND open"
+_TOTAL = "next IS NULL"
+# Only a total counts ``links``. It does so before they are merged, so this is an upper bound.
+_OPEN = "links > 0"
 
 
 @dataclass(frozen=True)
@@ -44,21 +44,34 @@ class Measure:
     """A column of the steps, with the SQL that extends it to paths.
 
     ``chain`` gives its value for a path made of a ``head`` and a ``tail``, and must be null if the
-    tail's is. ``merge`` names the aggregate function that combines parallel paths.
+    tail's is. ``merge`` names the aggregate function that combines parallel paths. ``empty`` is
+    its value for a path without steps, which only ``paths_from`` needs.
     """
 
     name: str
     chain: str
     merge: str
+    empty: str = "NULL"
+
+
+# The most steps on a path. In an open total it is a lower bound.
+_HEIGHT = Measure("height", "try_add(head.height, tail.height)", "max")
+
 
+def _chained(heads: DataFrame, tails: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    joined = heads.alias("head").join(tails.alias("tail"), F.expr("head.next = tail.owner"))
+    values = [f"{measure.chain} AS {measure.name}" for measure in measures]
+    return joined.selectExpr("head.owner", "tail.next", *values)
 
-_BOOKKEEPING = (
-    Measure("open", "tail.open", "bool_or"),
-    # The most steps on a path. In an open total it is a lower bound.
-    Measure("height", "try_add(head.height, tail.height)", "max"),
-    # Only in a total: an upper bound on the weighted number of the owner's other rows.
-    Measure("row_bound", f"tail.row_bound - {_LINK_ROWS}", "sum"),
-)
+
+def _merged(paths: DataFrame, measures: Sequence[Measure], *further: str) -> DataFrame:
+    merged = [f"{measure.merge}({measure.name}) AS {measure.name}" for measure in measures]
+    return paths.groupBy("owner", "next").agg(*map(F.expr, [*merged, *further]))
+
+
+def extend_paths(paths: DataFrame, steps: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Go on from the end of each path by every step, and merge the paths with the same ends."""
+    return _merged(_chained(paths, steps, measures), measures)
 
 
 class PathFold:
@@ -69,85 +82,78 @@ class PathFold:
 
     def __init__(self, measures: Sequence[Measure] = ()) -> None:
         self.finished = False
-        self._names = [measure.name for measure in measures]
-        self._measures = [*_BOOKKEEPING, *measures]
-        self._state: DataFrame | None = None
-        self._seen: Figures = {}
+        self.measures = measures
+        self._passes: list[tuple[DataFrame, Figures]] = []
 
     def first_pass(self, steps: DataFrame) -> DataFrame:
-        """The state for paths of one step, from ``owner``, ``next``, ``leaf`` and the measures."""
-        has_own_row = "coalesce(next, leaf) IS NOT NULL"
-        is_total = f"explode(if({has_own_row}, array(true, false), array(true)))"
-        incomplete = f"is_total AND {_LINK}"
-        weight = f"if({_LINK}, {_LINK_ROWS}, double({has_own_row}))"
-        return self._merged(
-            steps.selectExpr("*", f"{is_total} AS is_total").selectExpr(
-                "owner",
-                "if(is_total, NULL, next) AS next",
-                "if(is_total, NULL, leaf) AS leaf",
-                f"{_LINK} AS open",
-                f"if({incomplete}, 2, 1) AS height",
-                f"if(is_total, {weight}, NULL) AS row_bound",
-                *[f"if({incomplete}, NULL, {name}) AS {name}" for name in self._names],
-            )
-        )
+        """The state for paths of one step, from ``owner``, ``next`` and the measures."""
+        return self._state_of(steps.withColumn("height", F.lit(1)))
 
     def next_pass(self) -> DataFrame:
-        """The state that comes of following each link of the recorded one."""
-        links = self._state.where(_LINK)
-        kept = self._state.where("next IS NULL").withColumn("open", F.lit(False))
-        most_rows = MOST_GROWTH * self._seen["rows"] / self._seen["links"]
-        if self._seen["fullest_open"] > most_rows:
-            crowded = self._sized(self._state.where(f"open AND row_bound > {most_rows}"), "open")
-            crowded = crowded.selectExpr("owner AS next", "height AS below")
+        """The state that comes of following the links of the recorded one."""
+        state, seen = self._passes[-1]
+        links, kept = state.where(_LINK), state.where(_TOTAL)
+        if (crowded := _crowded(state, seen)) is not None:
             waiting = links.join(crowded, "next")
-            still_open = waiting.selectExpr("owner", "open", "try_add(height, below) AS height")
+            so_high = waiting.selectExpr("owner", "try_add(height, below) AS height")
             kept = kept.unionByName(waiting.drop("below"))
-            kept = kept.unionByName(still_open, allowMissingColumns=True)
+            kept = kept.unionByName(so_high, allowMissingColumns=True)
             links = links.join(crowded, "next", "left_anti")
-        chained = [f"{measure.chain} AS {measure.name}" for measure in self._measures]
-        longer = (
-            self._sized(links, "links")
-            .alias("head")
-            .join(self._state.alias("tail"), F.expr("head.next = tail.owner"))
-            .selectExpr("head.owner", "tail.next", "tail.leaf", *chained)
-        )
-        return self._merged(longer.unionByName(kept))
+        links = broadcast_if_small(links, seen["links"] * seen["widest_row"])
+        longer = _chained(links, state, [_HEIGHT, *self.measures])
+        return self._state_of(longer.unionByName(kept.drop("links")))
 
     def record(self, state: DataFrame) -> None:
         """Compute and checkpoint the state after a pass."""
         self._take_in(*checkpoint_observing(state, **_progress_figures(state)))
 
     def record_stored(self, state: DataFrame) -> None:
-        """Take in a state that the caller has written to a table, in this run or an earlier one."""
+        """Take in the next state from a table that the caller wrote, now or in an earlier run."""
         self._take_in(state, summarize(state, **_progress_figures(state)))
 
     def totals(self) -> DataFrame:
         """Each ``owner`` with its ``height`` and measures over all paths; null if ``blocked``."""
-        values = [f"if(open, NULL, {name}) AS {name}" for name in ("height", *self._names)]
-        return self._state.where(_TOTAL).selectExpr("owner", "open AS blocked", *values)
-
-    def with_leaves(self, items: DataFrame, column: str) -> DataFrame:
-        """Repeat each row per ``leaf`` of the owner in ``column``, with the measures of its paths.
-
-        A row that names no owner, or a ``blocked`` one, stays single and has a null leaf. Leaves
-        are added by an inner join, so that an owner with very many is split over tasks.
-        """
+        state, _ = self._passes[-1]
+        names = [measure.name for measure in (_HEIGHT, *self.measures)]
+        values = [f"if({_OPEN}, NULL, {name}) AS {name}" for name in names]
+        return state.where(_TOTAL).selectExpr("owner", f"{_OPEN} AS blocked", *values)
+
+    def mark_blocked(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add whether the owner in ``column`` is ``blocked``; null if there is no such owner."""
+        _, seen = self._passes[-1]
         owners = self.totals().selectExpr(f"owner AS {column}", "blocked")
-        items, size = checkpoint_measuring(items.join(owners, column, "left"))
-        leaves = self._state.where("leaf IS NOT NULL")
-        leaves = leaves.selectExpr(f"owner AS {column}", "leaf", *self._names)
-        sound = broadcast_if_small(items.where("NOT blocked"), size)
-        repeated = sound.join(leaves, column).withColumn("blocked", F.lit(False))
-        return repeated.unionByName(items.where("blocked IS NOT FALSE"), allowMissingColumns=True)
+        owners = broadcast_if_small(owners, seen["rows"] * seen["widest_row"])
+        return rows.join(owners, column, "left")
 
-    def _sized(self, rows: DataFrame, count: str) -> DataFrame:
-        """Broadcast a part of the state if it is small by the named figure, which counts it."""
-        return broadcast_if_small(rows, self._seen[count] * self._seen["widest_row"])
+    def paths_from(self, starts: DataFrame) -> DataFrame:
+        """Each start as ``owner`` with every owner at or below it as ``next``, and the measures.
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = [F.expr(f"{each.merge}({each.name}) AS {each.name}") for each in self._measures]
-        return rows.groupBy("owner", "next", "leaf").agg(*merged)
+        The starts are one column of owners that are not blocked. The work follows what they reach,
+        however large the rest of the graph is.
+        """
+        empty = [f"{measure.empty} AS {measure.name}" for measure in self.measures]
+        paths = starts.toDF("owner").distinct().selectExpr("owner", "owner AS next", *empty)
+        # A total serves as the step of no length, by which a path sits out a pass.
+        values = [f"if({_TOTAL}, {own.empty}, {own.name}) AS {own.name}" for own in self.measures]
+        for state, seen in reversed(self._passes[:-1]):
+            if (crowded := _crowded(state, seen)) is not None:
+                state = state.join(crowded, "next", "left_anti")
+            steps = state.selectExpr("owner", *values, "coalesce(next, owner) AS next")
+            steps = broadcast_if_small(steps, seen["rows"] * seen["widest_row"])
+            paths = extend_paths(paths, steps, self.measures)
+        return paths
+
+    def _state_of(self, paths: DataFrame) -> DataFrame:
+        """Merge paths, and let each link count in its owner's total."""
+        both = paths.selectExpr("*", f"explode(sequence(0, int({_LINK}))) AS counted")
+        rows = both.selectExpr(
+            "owner",
+            "if(counted = 1, NULL, next) AS next",
+            "try_add(height, counted) AS height",
+            "counted",
+            *[f"if(counted = 1, NULL, {each.name}) AS {each.name}" for each in self.measures],
+        )
+        return _merged(rows, [_HEIGHT, *self.measures], "sum(counted) AS links")
 
     def _take_in(self, state: DataFrame, seen: Figures) -> None:
         """Decide whether the owners that are still open are all blocked.
@@ -155,11 +161,11 @@ class PathFold:
         The lowest open owner that is not blocked has only complete owners below it. So each pass
         completes at least one, and that one is at most a step taller than the tallest before it.
         """
+        open_before = self._passes[-1][1]["open"] if self._passes else 0
         self.finished = (
-            seen["open"] in (0, self._seen.get("open"))
-            or seen["lowest_open"] > seen["tallest_complete"] + 1
+            seen["open"] in (0, open_before) or seen["lowest_open"] > seen["tallest_complete"] + 1
         )
-        self._state, self._seen = state, seen
+        self._passes.append((state, seen))
 
 
 def fold_paths(steps: DataFrame, measures: Sequence[Measure] = ()) -> PathFold:
@@ -171,13 +177,22 @@ def fold_paths(steps: DataFrame, measures: Sequence[Measure] = ()) -> PathFold:
     return fold
 
 
+def _crowded(state: DataFrame, seen: Figures) -> DataFrame | None:
+    """The crowded owners as ``next``, with their height as ``below``; None if there is none."""
+    most_links = MOST_GROWTH * seen["rows"] / seen["links"]
+    if seen["most_links"] <= most_links:
+        return None
+    crowded = state.where(f"links > {most_links}").selectExpr("owner AS next", "height AS below")
+    return broadcast_if_small(crowded, seen["open"] * seen["widest_row"])
+
+
 def _progress_figures(state: DataFrame) -> dict[str, str]:
     return {
         "rows": "count(*)",
         "links": "count(next)",
-        "open": f"count(if({_OPEN_TOTAL}, 1, NULL))",
-        "fullest_open": "max(if(open, row_bound, NULL))",
-        "lowest_open": f"min(if({_OPEN_TOTAL}, height, NULL))",
-        "tallest_complete": f"max(if({_TOTAL} AND NOT open, height, 0))",
+        "open": f"count(if({_OPEN}, 1, NULL))",
+        "most_links": "max(links)",
+        "lowest_open": f"min(if({_OPEN}, height, NULL))",
+        "tallest_complete": f"max(if({_TOTAL} AND NOT {_OPEN}, height, 0))",
         "widest_row": f"coalesce(max({row_bytes(state)}), 0)",
     }

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.operators.paths import Measure, fold_paths
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.paths import Measure, extend_paths, fold_paths
+from bomcast.operators.shuffles import broadcast_if_small, checkpoint_measuring, lookup_table
 from bomcast.sources.scratch import checkpoint
 
-QUANTITY = Measure("quantity", "head.quantity * tail.quantity", "sum")
+QUANTITY = Measure("quantity", "head.quantity * tail.quantity", "sum", empty="1D")
 
 FAULTY_LINE = "(child IS NULL OR quantity IS NULL)"
 
@@ -60,19 +60,20 @@ def assembly_links(lines: DataFrame) -> DataFrame:
     return lines.where("nested").select("parent", "child")
 
 
-def line_steps(lines: DataFrame, *measures: str, name_leaves: bool = True) -> DataFrame:
-    """Recipe lines as the steps of a fold. Folds that need only totals leave the leaves unnamed."""
-    return lines.selectExpr(
-        "parent AS owner",
-        f"CASE WHEN {FAULTY_LINE} THEN parent WHEN nested THEN child END AS next",
-        f"CASE WHEN {name_leaves} AND NOT ({FAULTY_LINE} OR nested) THEN child END AS leaf",
-        *measures,
-    )
+def line_steps(lines: DataFrame, *measures: str) -> DataFrame:
+    """Recipe lines as the steps of a fold, in which a line to a raw material stops a path."""
+    next_owner = f"CASE WHEN {FAULTY_LINE} THEN parent WHEN nested THEN child END AS next"
+    return lines.selectExpr("parent AS owner", next_owner, *measures)
+
+
+def raw_steps(lines: DataFrame, *measures: str) -> DataFrame:
+    """The lines to raw materials as steps that lead there, to extend finished paths by."""
+    return lines.where("NOT nested").selectExpr("parent AS owner", "child AS next", *measures)
 
 
 def assembly_heights(lines: DataFrame) -> DataFrame:
     """Each assembly as ``node`` with its ``height`` above the raw materials, or ``blocked``."""
-    totals = fold_paths(line_steps(lines, name_leaves=False)).totals()
+    totals = fold_paths(line_steps(lines)).totals()
     return totals.withColumnRenamed("owner", "node")
 
 
@@ -87,13 +88,21 @@ def explode_items(items: DataFrame, lines: DataFrame) -> DataFrame:
 
     Quantities are multiplied along each path and summed over all paths. An item without lines
     yields one unit of itself. A blocked item yields a single row with nulls.
+
+    Only the lines between assemblies are folded. The items are then carried down to the assemblies
+    that they reach, and meet the lines to raw materials, which are the bulk, once at the end.
     """
     fold = fold_paths(line_steps(lines, "quantity"), [QUANTITY])
-    return fold.with_leaves(items, "product_id").selectExpr(
-        *items.columns,
-        "if(blocked IS NULL, product_id, leaf) AS material_id",
-        "if(blocked IS NULL, 1, quantity) AS quantity",
+    marked, size = checkpoint_measuring(fold.mark_blocked(items, "product_id"))
+    sound = marked.where("NOT blocked")
+    assemblies = fold.paths_from(sound.select("product_id"))
+    materials = checkpoint(extend_paths(assemblies, raw_steps(lines, "quantity"), [QUANTITY]))
+    materials = materials.toDF("product_id", "material_id", "quantity")
+    single = marked.where("blocked IS NOT FALSE").selectExpr(
+        *items.columns, "if(blocked, NULL, product_id)", "if(blocked, NULL, 1)"
     )
+    repeated = broadcast_if_small(sound, size).join(materials, "product_id")
+    return repeated.select(*items.columns, "material_id", "quantity").union(single)
 
 
 def explode_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def bom_lead_time(spark: SparkSession, source: str) -> DataFrame:
     stock = load(spark, source, "material_stock")
     lines = with_lead_days(recipe_lines(edges), stock, "child")
     chain = "struct(-lead_days AS minus_days, array(child) AS items) AS chain"
-    slowest = fold_paths(line_steps(lines, chain, name_leaves=False), [_SLOWEST_CHAIN]).totals()
+    slowest = fold_paths(line_steps(lines, chain), [_SLOWEST_CHAIN]).totals()
     return (
         with_lead_days(distinct_roots(roots), stock, "product_id")
         .join(slowest, F.expr("product_id = owner"), "left")

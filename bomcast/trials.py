@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bomcast.jobs.explosion import bom_closure_restart, bom_explosion_job
+from bomcast.jobs.explosion import bom_closure_restart, bom_explosion_job, bom_explosion_publish
 from bomcast.jobs.forecast import (
     forecast_database_publish,
     forecast_result_upsert,
@@ -34,6 +34,7 @@ _TRIALS = (
     forecast_task_batch,
     forecast_backfill_restart,
     bom_explosion_job,
+    bom_explosion_publish,
     bom_closure_restart,
     bom_change_merge,
     bom_incremental_refresh,

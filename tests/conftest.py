@@ -89,6 +89,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_sizes(spark, monkeypatch):
+    """The number of rows in every checkpoint that is made from here on."""
+    sizes, real_checkpoint = [], type(spark.range(0)).checkpoint
+
+    def checkpoint(rows):
+        stored = real_checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    return sizes
+
+
 @pytest.fixture
 def separate_partitions(spark):
     """Keep small shuffle partitions apart, as they would be on large data."""

@@ -95,6 +95,17 @@ def test_a_large_recipe_on_a_cycle_is_not_copied_to_users(spark, state_sizes, pa
     assert max(state_sizes) < 3 * len(edges)
 
 
+@pytest.mark.parametrize("used, nested_parts", [(False, False), (True, False), (True, True)])
+def test_a_shared_kit_costs_only_what_the_roots_reach(spark, stored_sizes, used, nested_parts):
+    edges = [(f"user-{user}", "kit", 1.0) for user in range(1500)] + [("1", "glue", 1.0)]
+    edges += [("kit", f"part-{part}", 2.0) for part in range(1500)]
+    edges += [("1", f"user-{user}", 1.0) for user in range(1500 * used)]
+    edges += [(f"part-{part}", f"part-{part}-raw", 1.0) for part in range(1500 * nested_parts)]
+    parts = [("1", f"part-{part}{'-raw' * nested_parts}", 3000.0) for part in range(1500 * used)]
+    assert_rows(explode(spark, [1], edges), [("1", "glue", 1.0), *parts])
+    assert max(stored_sizes) <= 2 * len(edges)
+
+
 @pytest.mark.parametrize("growth, broadcast_bytes", [(200, 2**20), (3, -1)])
 def test_a_random_graph_equals_plain_recursion(spark, monkeypatch, growth, broadcast_bytes):
     monkeypatch.setattr(paths, "MOST_GROWTH", growth)
