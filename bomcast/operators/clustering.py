@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 Centers = list[list[float]]
 
 _ATTEMPTS = 4
-_MOST_PASSES = 20
+# The search ends with the first pass that lowers the best cost by less than this share.
 _LEAST_GAIN = 0.001
 
 
@@ -27,7 +27,7 @@ def assign_clusters(rows: DataFrame, vector: str, clusters: int) -> DataFrame:
     points = rows.select(F.col(vector).alias("point"))
     attempts = _seed(points, clusters)
     best_cost, centers, means = float("inf"), [], []
-    for _ in range(_MOST_PASSES if attempts[0] else 0):
+    while any(attempts):
         cost_before, moved = best_cost, []
         for current, (cost, updated) in zip(attempts, _move(points, attempts)):
             if len(updated) == len(current):
@@ -35,7 +35,7 @@ def assign_clusters(rows: DataFrame, vector: str, clusters: int) -> DataFrame:
                 if cost < best_cost * (1 - 1e-9):
                     best_cost, centers, means = cost, current, updated
         attempts = moved
-        if not attempts or best_cost >= cost_before * (1 - _LEAST_GAIN):
+        if best_cost >= cost_before * (1 - _LEAST_GAIN):
             break
     rows = rows.withColumn("cluster_id", _nearest(_distances(vector, _literal([centers])[0])))
     to_means = _distances(vector, _literal([means])[0])

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bomcast.operators.paths import fold_paths
 from bomcast.operators.reachability import nearest_marks
 from bomcast.operators.shuffles import lookup_table, union_all
 from bomcast.sources.scratch import checkpoint, checkpoint_observing
 
-# The search for cycles tries several pivots at once while that keeps it within this many marks.
-PIVOT_BUDGET = 50_000
-_MOST_PIVOT_CLASSES = 32
+# Nodes are hashed into so many classes, each of which supplies pivots to the search for cycles.
+PIVOT_CLASSES = 8
 
 
 def name_groups(members: DataFrame) -> DataFrame:
@@ -24,43 +24,65 @@ def name_groups(members: DataFrame) -> DataFrame:
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
-    """The strongly connected components of two or more nodes, as in ``name_groups``.
+    """The strongly connected components of two or more nodes, as in ``name_groups``."""
+    return name_groups(cycle_labels(links))
 
-    Each node learns its pivots: the smallest id it reaches and the smallest that reaches it. Where
-    the two are one id, the node is in the component of that id. Nodes with different pivots cannot
-    share a component, so the links between them are cut, and the rest is searched again. The work
-    grows with the number of links, even if most nodes lie on one cycle.
+
+def cycle_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle, with a ``label``: a node that it reaches and that reaches it.
+
+    Nodes have the same label exactly if they reach each other. Links must not be self-loops.
+
+    In a round, each node learns its pivots: the first node in a random order that it reaches, and
+    the first that reaches it. Where the two are one node, that is its label. Nodes with different
+    pivots cannot share a component, so the links between them are cut, and the rest is searched in
+    a new order. As in quicksort, a logarithmic number of rounds is expected whatever the ids are.
     """
-    links, seen = checkpoint_observing(links.toDF("source", "target"), links="count(*)")
+    links, seen = checkpoint_observing(_between_cycles(links), links="count(*)")
     found = [links.toDF("node", "label").where("false")]
     while seen["links"]:
-        classes = min(max(PIVOT_BUDGET // seen["links"], 1), _MOST_PIVOT_CLASSES)
-        nodes = lookup_table(_with_pivots(links, classes))
-        found.append(nodes.where("label IS NOT NULL").select("node", "label"))
-        unplaced = nodes.where("label IS NULL").select("node", "pivots")
-        remaining = (
-            links.join(unplaced.toDF("source", "pivots"), "source")
-            .join(unplaced.toDF("target", "pivots"), ["target", "pivots"])
-            .select("source", "target")
+        nodes = lookup_table(_with_pivots(links, salt=len(found)))
+        uncut = links.join(nodes.toDF("source", "label", "pivots"), "source").join(
+            nodes.toDF("target", "target_label", "pivots"), ["target", "pivots"]
         )
-        links, seen = checkpoint_observing(remaining, links="count(*)")
-    return name_groups(union_all(found)).where("group_size > 1")
-
+        uncut, seen = checkpoint_observing(
+            uncut.where("label <=> target_label"), links="count(*) - count(label)"
+        )
+        found.append(uncut.where("label IS NOT NULL").selectExpr("source AS node", "label"))
+        links = uncut.where("label IS NULL").select("source", "target")
+    return union_all(found).distinct()
 
-def _with_pivots(links: DataFrame, classes: int) -> DataFrame:
-    """Per node, a digest of its ``pivots`` and the ``label`` of one that it has on both sides.
 
-    Ids are hashed into classes, each of which supplies pivots. One search covers both directions,
-    on a graph that holds every node twice. Equal digests only keep a link, so a clash is harmless.
-    """
+def _both_ways(links: DataFrame) -> DataFrame:
+    """The links as ``a`` and ``b``, and again reversed, so one search covers both directions."""
     directed = "stack(2, true, source, target, false, target, source) AS (forward, a, b)"
-    both_ways = links.selectExpr(directed).selectExpr(
-        "struct(forward, a AS id) AS source", "struct(forward, b AS id) AS target"
+    return links.toDF("source", "target").selectExpr(directed)
+
+
+def _between_cycles(links: DataFrame) -> DataFrame:
+    """The links that come from a cycle and lead to one. In a sound catalogue these are few."""
+    steps = _both_ways(links).selectExpr(
+        "stack(2, int(forward) || a, int(forward) || b, int(forward) || b, NULL) AS (owner, next)"
     )
-    nodes = both_ways.selectExpr("explode(array(source, target)) AS node")
-    marks = nodes.selectExpr("node", f"pmod(xxhash64(node.id), {classes}) AS class")
+    fold = fold_paths(steps)
+    ends = links.toDF("source", "target")
+    ends = ends.selectExpr("*", "0 || source AS up", "1 || target AS down")
+    for direction in ("up", "down"):
+        ends = fold.mark_blocked(ends, direction).where("blocked").drop("blocked")
+    return ends.select("source", "target")
+
+
+def _with_pivots(links: DataFrame, salt: int) -> DataFrame:
+    """Per node, the ``label`` of a pivot that it has on both sides, and a digest of all ``pivots``.
+
+    Equal digests only keep a link, so a clash is harmless.
+    """
+    ends = [f"struct(xxhash64({end}, {salt}) AS rank, {end} AS id, forward)" for end in "ab"]
+    ranked = _both_ways(links).selectExpr(*ends).toDF("source", "target")
+    nodes = ranked.selectExpr("explode(array(source, target)) AS node")
+    marks = nodes.selectExpr("node", f"pmod(node.rank, {PIVOT_CLASSES}) AS class")
     return (
-        nearest_marks(marks, both_ways, link_length=0)
+        nearest_marks(marks, ranked, link_length=0)
         .selectExpr("node.id AS node", "origin.id AS pivot", "node.forward")
         .groupBy("node", "pivot")
         .agg(F.expr("bool_or(forward) AS below"), F.expr("bool_or(NOT forward) AS above"))

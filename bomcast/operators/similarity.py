@@ -3,7 +3,8 @@
 Products with equal sets are first reduced to one set. The rest is prefix filtering with positions
 (Xiao, Wang, Lin and Yu, 2008). With materials ordered from rare to common, the first material that
 two similar sets share must come early in both, so a packing material that is in everything brings
-next to no candidates together.
+next to no candidates together. Sets that share no rare material must even share a pair of common
+ones early, which keeps the candidates few when all products draw on one range of materials.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from bomcast.operators.shuffles import lookup_table
 from bomcast.sources.scratch import checkpoint
 
 # A material is common if more sets than this contain it. The value affects only the work done.
-COMMON_SETS = 200
+COMMON_SETS = 50
 
 # Sets whose sizes differ by less than this factor may share a size class.
 _SIZE_CLASS_RATIO = 1.2
+# Common materials are paired within colors, one per so many that similar sets must share.
+_COLOR_SIZE = 10
 # Equally common materials are spread over this many ranks.
 _TIE_RANKS = 64
 # Products with one set of materials are paired up in blocks of about this many.
@@ -127,9 +130,9 @@ def _first_few(rows: DataFrame, count: int, group: str, *order: Column | str) ->
 
 
 def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that share one of the given members early enough to be similar."""
-    a, b = _probes(left, threshold).alias("a"), _probes(right, threshold).alias("b")
-    meet = """a.material_id = b.material_id
+    """The pairs of sets that share a signature of the given members early enough to be similar."""
+    a, b = _signatures(left, threshold).alias("a"), _signatures(right, threshold).alias("b")
+    meet = """a.signature = b.signature
         AND a.size_class = b.partner_class AND a.size <= b.largest_partner
         AND b.size_class = a.partner_class AND b.size <= a.largest_partner"""
     pairs = a.join(b, F.expr(meet)).select("a.set_id", "b.set_id", "a.size", "b.size")
@@ -149,18 +152,43 @@ def _compare(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
     )
 
 
-def _probes(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each material, the size classes of the partners whose first shared one it could be."""
+def _signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set and size class of partners, the signatures of which a similar partner shares one.
+
+    A rare material is a signature, in case it is the first that two sets share. If they share only
+    common ones, then two of the first ``colors + 1`` have the same color, and that pair is one.
+    Colors keep the pairs of a large set in proportion to its size. A set so small that one shared
+    material can be enough has each of its materials as a signature too.
+    """
     part, whole = threshold.as_integer_ratio()
     smallest = f"(size * {part} + {whole - 1}) div {whole}"
-    largest = f"rest * {part + whole} div {part} - size"
-    return members.where(f"{smallest} <= {largest}").selectExpr(
-        "set_id",
-        "size",
-        "material_id",
-        f"{largest} AS largest_partner",
-        f"{_size_class('size')} AS size_class",
-        f"explode(sequence({_size_class(smallest)}, {_size_class(largest)})) AS partner_class",
+
+    def largest(overlap: str) -> str:
+        return f"least({overlap}, size) * {part + whole} div {part} - size"
+
+    partner_classes = f"sequence({_size_class(smallest)}, {_size_class(largest('size'))})"
+    smaller_size = f"pow({_SIZE_CLASS_RATIO}, least(size_class, partner_class))"
+    colored = (
+        members.selectExpr(
+            "*",
+            f"{_size_class('size')} AS size_class",
+            f"explode({partner_classes}) AS partner_class",
+        )
+        .selectExpr("*", f"ceil({smaller_size} * {part} / {whole * _COLOR_SIZE}) AS colors")
+        .where(f"{largest('rest + colors')} >= floor(pow({_SIZE_CLASS_RATIO}, partner_class))")
+        .selectExpr("*", "pmod(xxhash64(material_id), colors) AS color")
+        .groupBy("set_id", "size", "size_class", "partner_class", "colors", "color")
+        .agg(F.expr("sort_array(collect_list(struct(material_id AS id, rest, common))) AS own"))
+    )
+    singles = """transform(own, a ->
+        struct(xxhash64(a.id) AS signature, if(a.common, 1, a.rest) AS most))"""
+    pairs = """flatten(transform(commons, (b, i) -> transform(slice(commons, 1, i), a ->
+        struct(xxhash64(a.id, b.id) AS signature, least(a.rest, b.rest) + colors AS most))))"""
+    return (
+        colored.selectExpr("*", "filter(own, a -> a.common) AS commons")
+        .selectExpr("*", f"inline({singles} || {pairs})")
+        .selectExpr("*", f"{largest('most')} AS largest_partner")
+        .where(f"largest_partner >= floor(pow({_SIZE_CLASS_RATIO}, partner_class))")
     )
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcast.functions.numbers import NOISE, set_fingerprint
-from bomcast.operators.groups import cycle_groups, name_groups
+from bomcast.operators.groups import cycle_groups, cycle_labels, name_groups
 from bomcast.operators.reachability import nearest_marks
 from bomcast.operators.recipe_changes import PAIR
 from bomcast.operators.recipes import (
     FAULTY_LINE,
-    assembly_heights,
     assembly_links,
     distinct_roots,
     explode_items,
@@ -24,7 +23,6 @@ from bomcast.operators.recipes import (
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.sources import schemas
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint
 
 __all__ = [
     "bom_edge_audit",
@@ -59,25 +57,19 @@ def bom_edge_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _blocked_links(lines: DataFrame) -> DataFrame:
-    """The links to blocked assemblies. All cycles and all ways to a fault run along them."""
-    blocked = assembly_heights(lines).where("blocked")
-    return assembly_links(lines).join(blocked, F.expr("child = node"), "left_semi")
-
-
 def bom_cycles(spark: SparkSession, source: str) -> DataFrame:
     """The groups of items that all contain one another, directly or through other items."""
     lines = merged_lines(load(spark, source, "product_composition"))
-    return cycle_groups(_blocked_links(lines)).withColumnRenamed("node", "node_id")
+    return cycle_groups(assembly_links(lines)).withColumnRenamed("node", "node_id")
 
 
 def bom_blocked_roots(spark: SparkSession, source: str) -> DataFrame:
     """The products that cannot be exploded, the kinds of fault below them and the nearest one."""
     roots, edges = roots_and_edges(spark, source)
     lines = merged_lines(edges)
-    links = checkpoint(_blocked_links(lines))
+    links = assembly_links(lines)
     faults = (
-        cycle_groups(links)
+        cycle_labels(links)
         .selectExpr("node", "'cycle'")
         .union(lines.where("child IS NULL").selectExpr("parent", "'null_child'"))
         .union(lines.where("quantity IS NULL").selectExpr("parent", "'null_quantity'"))

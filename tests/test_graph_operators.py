@@ -24,11 +24,11 @@ LINKS = "source string, target string"
 
 @pytest.fixture(params=["small graph", "as if large"])
 def any_size(request, monkeypatch):
-    """Runs a test again with the choices that the operators make for very large graphs."""
+    """Runs a test again with the choices for very large graphs, and with few pivots."""
     if request.param == "as if large":
         monkeypatch.setattr(shuffles, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(reachability, "FEW_LINKS", 0)
-        monkeypatch.setattr(groups, "PIVOT_BUDGET", 0)
+        monkeypatch.setattr(groups, "PIVOT_CLASSES", 1)
 
 
 def test_nearest_marks_equal_a_breadth_first_search(spark, any_size):
@@ -54,6 +54,23 @@ def test_cycle_groups_are_the_nodes_that_reach_each_other(spark, any_size):
     assert_rows(cycle_groups(frame(spark, links, LINKS)), expected)
 
 
+def test_chained_cycles_take_few_rounds_in_any_order_of_ids(spark, monkeypatch):
+    rounds, real_pivots = [], groups._with_pivots
+
+    def with_pivots(links, salt):
+        rounds.append(salt)
+        return real_pivots(links, salt)
+
+    monkeypatch.setattr(groups, "_with_pivots", with_pivots)
+    links, cycles = [], []
+    for chain in ([f"up-{n:03}" for n in range(200)], [f"down-{n:03}" for n in range(200, 0, -1)]):
+        cycles += [(node, f"{node}-twin") for node in chain]
+        links += zip(chain, chain[1:])
+    links += cycles + [pair[::-1] for pair in cycles]
+    assert_rows(cycle_groups(frame(spark, links, LINKS)), named_groups(list(map(set, cycles))))
+    assert len(rounds) <= 5
+
+
 def test_connected_groups_follow_links_both_ways(spark):
     rng = random.Random(3)
     nodes = [str(number) for number in range(300)]
@@ -64,8 +81,7 @@ def test_connected_groups_follow_links_both_ways(spark):
     assert_rows(found, named_groups([set(group) for group in reach.values()]))
 
 
-@pytest.mark.parametrize("hub_pairs", [10**9, 4])
-def test_use_counts_do_not_depend_on_the_choice_of_hubs(spark, hub_pairs):
+def test_use_counts_equal_a_search_from_every_root(spark):
     links = random_links(seed=4, nodes=70)
     reach = distances(links)
     roots = [(node, float(place)) for place, node in enumerate(sorted(reach)) if place % 3]
@@ -74,10 +90,23 @@ def test_use_counts_do_not_depend_on_the_choice_of_hubs(spark, hub_pairs):
         for node in reach
     }
     lines = merged_lines(frame(spark, [(*link, 1.0) for link in links], schemas.EDGES))
-    counts = count_users(frame(spark, roots, "id string, weight double"), lines, hub_pairs)
+    counts = count_users(frame(spark, roots, "id string, weight double"), lines)
     assert_rows(counts, [(node, len(own), sum(own)) for node, own in weights.items() if own])
 
 
+def test_shared_kits_and_a_ring_of_roots_are_counted_without_pairs(spark, stored_sizes):
+    links = [(f"ring-{place}", f"ring-{(place + 1) % 1000}") for place in range(1000)]
+    expected = [(node, 999, 999.0) for node, _ in links] + [("box", 3000, 3000.0)]
+    for kit in map(str, range(30)):
+        links += [(f"user-{kit}-{n}", child) for n in range(100) for child in (kit, "box")]
+        links += [(kit, f"part-{kit}-{n}") for n in range(100)]
+        expected += [(node, 100, 100.0) for node in [kit, *(link[1] for link in links[-100:])]]
+    roots = {(parent, 1.0) for parent, _ in links if not parent.isdigit()}
+    lines = merged_lines(frame(spark, [(*link, 1.0) for link in links], schemas.EDGES))
+    assert_rows(count_users(frame(spark, [*roots], "id string, weight double"), lines), expected)
+    assert max(stored_sizes) <= 2 * len(links)
+
+
 def related_sets():
     """Families of sets that differ in a few materials. One material is in all of them."""
     rng = random.Random(5)
@@ -101,7 +130,8 @@ def jaccard(left, right):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
-def test_similar_products_equal_a_comparison_of_all_pairs(spark, threshold):
+def test_similar_products_equal_a_comparison_of_all_pairs(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "COMMON_SETS", 5)
     sets = related_sets()
     expected = [
         (a, b, len(left & right), float(jaccard(left, right)))
@@ -138,19 +168,35 @@ def test_nearest_products_equal_a_ranking_of_all_others(spark, monkeypatch, comm
     assert_rows(nearest_two(spark, sets), expected)
 
 
-def test_products_around_one_sub_assembly_are_not_all_compared(spark, monkeypatch):
-    compared, real_compare = [], similarity._compare
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of candidates in each comparison of sets."""
+    counts, real_compare = [], similarity._compare
 
     def compare(candidates, *others):
-        compared.append(candidates.count())
+        counts.append(candidates.count())
         return real_compare(candidates, *others)
 
     monkeypatch.setattr(similarity, "_compare", compare)
+    return counts
+
+
+def test_products_around_one_sub_assembly_are_not_all_compared(spark, compared):
     nearest = nearest_two(spark, [{*"abcdef", f"own-{product}"} for product in range(2000)])
     assert_rows(nearest, [(asker, at, at, 0.75) for asker in range(0, 2000, 4) for at in (1, 2)])
     assert compared == [2 * 500]
 
 
+def test_products_that_draw_on_one_range_of_materials_give_few_candidates(spark, compared):
+    rng = random.Random(6)
+    explosion = as_explosion(spark, [map(str, rng.sample(range(500), 10)) for _ in range(16_000)])
+    similar_products(explosion, Fraction(4, 5))
+    products, members = material_sets(explosion)
+    new, established = (products.where(f"product_id % 10 {test}") for test in ("= 0", "> 0"))
+    nearest_products(new, established, members, Fraction(1, 2), 5)
+    assert compared[0] < 250_000 and compared[1] < 120_000
+
+
 def test_running_totals_continue_across_ranges(spark, separate_partitions):
     rows = [(place % 3 == 0, place, place % 7) for place in range(500)]
     expected = []
