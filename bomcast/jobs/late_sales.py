@@ -18,6 +18,7 @@ from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import files
+from bomcast.sources.ledger import KeyedTable
 from bomcast.sources.scratch import scratch_folder
 from bomcast.sources.tables import SnapshotTable
 from bomcast.sources.writers import replace_partitions
@@ -106,9 +107,9 @@ def forecast_some(
     return forecast.select(*KEY, "active_rows", "sales_14d", "result_type", "prediction")
 
 
-def stored_forecast(spark: SparkSession, target: str, run_date: date) -> SnapshotTable:
+def stored_forecast(spark: SparkSession, target: str, run_date: date) -> KeyedTable:
     """The forecast of one run date that ``run_late_refresh`` keeps."""
-    return SnapshotTable(spark, f"{target}/{run_date}", KEY_FORECAST)
+    return KeyedTable(spark, f"{target}/{run_date}/current", KEY_FORECAST, ["product_id"])
 
 
 def run_late_refresh(
@@ -116,20 +117,22 @@ def run_late_refresh(
 ) -> DataFrame:
     """Correct the stored forecast for the products with postings that missed its run.
 
-    If there is none yet, the forecast as of the run date's midnight is stored first. One late
-    posting can change the route of all its product's keys, so all of them are redone. Returns their
-    old and new forecasts, to be used before the next refresh.
+    The forecast as of the run date's midnight is stored on the first call and never changes. One
+    late posting can change the route of all its product's keys, so all of them are redone. Returns
+    their forecasts of midnight and of now, to be used before the next refresh.
     """
-    table = stored_forecast(sales.sparkSession, target, run_date)
     on_time = F.col("load_time") < midnight(run_date)
-    table.commit(forecast_keys(products, sales.where(on_time), run_date, settings), "midnight")
-    old = table.read().selectExpr(*KEY, "result_type AS old_type", "prediction AS old_prediction")
+    first = SnapshotTable(sales.sparkSession, f"{target}/{run_date}/midnight", KEY_FORECAST)
+    first.commit(forecast_keys(products, sales.where(on_time), run_date, settings), "midnight")
+    old = first.read().selectExpr(*KEY, "result_type AS old_type", "prediction AS old_prediction")
+    table = stored_forecast(sales.sparkSession, target, run_date)
+    table.start(first.read())
 
     postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
     missed = postings.where(~on_time).groupBy("product_id").agg(F.count("*").alias("late_rows"))
     late = lookup_table(missed)
     fresh = forecast_some(late, products, daily_statistics(postings), run_date, settings)
-    table.upsert(fresh, late.select("product_id"), f"refresh-{table.version()}")
+    table.upsert(fresh, late, table.version() + 1)
     new = table.read().selectExpr(*KEY, "result_type AS new_type", "prediction AS new_prediction")
 
     changes = new.join(late, "product_id").join(old, KEY, "left")

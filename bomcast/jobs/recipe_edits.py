@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,21 @@ from pyspark.sql import functions as F
 from bomcast.functions.numbers import NOISE
 from bomcast.operators.recipe_changes import (
     EDITED_EDGES,
-    ITEM_EXPLOSION,
-    explode_affected,
-    explode_everything,
-    merge_edits,
+    PAIR,
+    ROOT_EXPLOSION,
+    items_above,
     rejected_changes,
-    root_rows,
     unedited,
     valid_edits,
+    winning_edits,
 )
+from bomcast.operators.recipes import distinct_roots, explode_items, listed_roots, recipe_lines
 from bomcast.plans.inputs import roots_and_edges
+from bomcast.sources import files
+from bomcast.sources.ledger import KeyedTable
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import scratch_folder
-from bomcast.sources.tables import SnapshotTable, path_safe
+from bomcast.sources.scratch import checkpoint, checkpoint_observing, scratch_folder
+from bomcast.sources.tables import no_rows, path_safe
 from bomcast.sources.writers import replace_table
 
 
@@ -31,20 +34,20 @@ class RecipeStore:
     """A folder with the edited edges, their explosion and the edits that were refused.
 
     Each edge knows the ``version`` of the table in which it last changed, and the explosion is
-    labeled with the version that it reflects. So the explosion can always catch up, wherever a run
-    stopped, and every step can be repeated.
+    numbered by the version that it reflects. So the explosion can always catch up, wherever a run
+    stopped, and every step can be repeated. A step writes only the edges or roots that it changes.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def _edges(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/edges", f"{EDITED_EDGES}, version int")
+    def _edges(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/edges", f"{EDITED_EDGES}, version int", PAIR)
 
     @property
-    def _explosion(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.folder}/explosion", ITEM_EXPLOSION)
+    def _explosion(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/explosion", ROOT_EXPLOSION, ["product_id"])
 
     def edges(self) -> DataFrame:
         """The current edges, each with the ``change_id`` that set it or null."""
@@ -52,38 +55,62 @@ class RecipeStore:
 
     def explosion(self) -> DataFrame:
         """The stored explosion of the unblocked roots."""
-        return root_rows(self._explosion.read())
+        return self._explosion.read().where("material_id IS NOT NULL")
 
     def load_edges(self, edges: DataFrame) -> None:
         """Store the edges to start from, unless that has been done."""
-        self._edges.commit(unedited(edges).withColumn("version", F.lit(1)), "initial")
+        self._edges.start(unedited(edges).withColumn("version", F.lit(0)))
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply a delivery's valid changes to the edges, once, and quarantine the others."""
-        if self._edges.has(f"edits-{label}"):
+        merged = f"{self.folder}/_merged/{path_safe(label)}"
+        if files.exists(self.spark, merged):
             return
         quarantine = f"{self.folder}/quarantine/delivery={path_safe(label)}"
         replace_table(rejected_changes(changes), quarantine)
-        edits = valid_edits(changes).withColumn("version", F.lit(self._edges.version() + 1))
-        self._edges.commit(merge_edits(self._edges.read(), edits), f"edits-{label}")
+        version = self._edges.version() + 1
+        edits = valid_edits(changes).withColumn("version", F.lit(version))
+        self._edges.upsert(winning_edits(self._edges.read(), edits), edits, version)
+        files.touch(self.spark, merged)
 
     def explode(self, roots: DataFrame) -> DataFrame:
-        """Bring the explosion up to date with the edges, and return how the roots' rows moved.
+        """Bring the explosion up to date with edges and roots, and return how its rows moved.
 
-        The first call explodes everything. Later ones, which must name the same ``roots``, redo
-        only what the edits since then affect. Use the result before the next call.
+        The first call explodes all roots. Later ones redo only those that were added or removed
+        since, and those that reach an edit. Use the result before the next call.
         """
         table, version = self._explosion, self._edges.version()
-        reflected, old = int(table.label() or 0), table.read()
-        if reflected == version:
-            return _differences(old.limit(0), old.limit(0))
-        if not reflected:
-            table.commit(explode_everything(roots, self.edges()), str(version))
-            return _differences(old, table.read())
+        reflected, nothing = table.version(), no_rows(self.spark, ROOT_EXPLOSION)
+        if reflected < 0:
+            table.start(explode_items(distinct_roots(roots), recipe_lines(self.edges())), version)
+            return _differences(nothing, table.read())
+        lines = cache(lambda: checkpoint(recipe_lines(self.edges())))
         edited = self._edges.read().where(f"version > {reflected}").select("product_id")
-        affected, rows = explode_affected(old, roots, self.edges(), edited)
-        table.upsert(rows, affected, str(version))
-        return _differences(*(side.join(affected, "product_id") for side in (old, table.read())))
+        above = items_above(edited, lines()) if reflected < version else nothing
+        affected, seen = checkpoint_observing(
+            _affected(listed_roots(roots), table.read(), above), roots="count(*)"
+        )
+        if seen["roots"] and reflected == version:
+            # A change of the roots alone needs a number too.
+            version += 1
+            self._edges.upsert(*[no_rows(self.spark, self._edges.schema)] * 2, version)
+        wanted = affected.where("listed").select("product_id")
+        fresh = explode_items(wanted, lines()) if seen["roots"] else nothing
+        table.upsert(fresh, affected, version)
+        sides = table.read(before=version), table.read()
+        return _differences(*(side.join(affected, "product_id", "left_semi") for side in sides))
+
+
+def _affected(roots: DataFrame, stored: DataFrame, above_edits: DataFrame) -> DataFrame:
+    """The roots whose stored rows are out of date, and whether they are still ``listed``."""
+    return (
+        roots.selectExpr("product_id", "true AS listed", "false AS stored", "false AS edited")
+        .union(stored.selectExpr("product_id", "false", "true", "false"))
+        .union(above_edits.selectExpr("product_id", "false", "false", "true"))
+        .groupBy("product_id")
+        .agg(*[F.bool_or(flag).alias(flag) for flag in ("listed", "stored", "edited")])
+        .where("listed <> stored OR listed AND edited")
+    )
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -94,8 +121,8 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.isnull("new_quantity"), "removed")
         .when(moved > NOISE * magnitude, "changed")
     )
-    old = root_rows(old).withColumnRenamed("quantity", "old_quantity")
-    new = root_rows(new).withColumnRenamed("quantity", "new_quantity")
+    old = old.where("material_id IS NOT NULL").withColumnRenamed("quantity", "old_quantity")
+    new = new.where("material_id IS NOT NULL").withColumnRenamed("quantity", "new_quantity")
     both = old.join(new, ["product_id", "material_id"], "full")
     return both.withColumn("outcome", outcome).where("outcome IS NOT NULL")
 

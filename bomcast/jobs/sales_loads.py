@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bomcast.functions.dates import leading_date, week_start
-from bomcast.functions.numbers import sum_or_zero
+from bomcast.functions.numbers import set_fingerprint, sum_or_zero
 from bomcast.operators.sales import DAILY_SCHEMA, combine_statistics, daily_statistics, dated_sales
 from bomcast.operators.shuffles import lookup_table
 from bomcast.sources import files, schemas
-from bomcast.sources.readers import catalog_name, read_checked, table_location
+from bomcast.sources.readers import read_checked, table_location
 from bomcast.sources.scratch import scratch_folder
-from bomcast.sources.tables import RollupTable
-from bomcast.sources.writers import replace_table, write_partitioned
+from bomcast.sources.tables import RollupTable, path_safe
+from bomcast.sources.writers import replace_partitions, replace_table
 
 LOADED_SALES = f"{schemas.TIMED_SALES}, day date"
 QUARANTINED_SALES = f"{schemas.TIMED_SALES}, status string"
@@ -36,21 +34,27 @@ def classify_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return dated.withColumn("status", status).drop("pts")
 
 
-def run_validated_load(spark: SparkSession, sales: str, products: str, target: str) -> None:
-    """Add a delivery to ``target/loaded``, partitioned by day, and ``target/quarantine``.
+def run_validated_load(
+    spark: SparkSession, sales: str, products: str, target: str, label: str | None = None
+) -> None:
+    """Add a delivery, once, to ``target/loaded``, partitioned by day, and ``target/quarantine``.
 
-    Both tables keep each delivery in a partition named after its location, so loading a location
-    again replaces its rows instead of adding them.
+    A delivery is known by its ``label``, or else by a fingerprint of its rows; never by where it
+    lies. It has partitions of its own in both tables, so a load that was stopped can be repeated.
     """
-    classified = classify_sales(
-        read_checked(spark, sales, schemas.TIMED_SALES),
-        read_checked(spark, products, schemas.PRODUCT),
-    )
-    origin = catalog_name(sales) or files.qualified(spark, sales)
-    delivery = f"delivery=d{hashlib.sha256(origin.encode()).hexdigest()[:20]}"
+    rows = read_checked(spark, sales, schemas.TIMED_SALES)
+    classified = classify_sales(rows, read_checked(spark, products, schemas.PRODUCT))
+    if label is None:
+        label = f"rows-{rows.agg(set_fingerprint(F.to_json(F.struct('*')))).first()[0]}"
+    delivery = path_safe(label)
+    if files.exists(spark, f"{target}/_complete/{delivery}"):
+        return
     accepted = classified.where("status = 'ok'").drop("status").fillna({"count": 0.0})
-    write_partitioned(accepted, f"{target}/loaded/{delivery}", "day")
-    replace_table(classified.where("status <> 'ok'").drop("day"), f"{target}/quarantine/{delivery}")
+    by_day = accepted.hint("rebalance", "day").withColumn("delivery", F.lit(label))
+    replace_partitions(by_day, f"{target}/loaded", "day", "delivery")
+    rejected = classified.where("status <> 'ok'").drop("day")
+    replace_table(rejected, f"{target}/quarantine/delivery={delivery}")
+    files.touch(spark, f"{target}/_complete/{delivery}")
 
 
 def load_summary(spark: SparkSession, target: str) -> DataFrame:

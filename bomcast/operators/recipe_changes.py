@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomcast.operators.reachability import nodes_reaching
-from bomcast.operators.recipes import assembly_links, explode_items, listed_roots, recipe_lines
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.recipes import assembly_links
 from bomcast.sources import schemas
-from bomcast.sources.scratch import checkpoint
 
 PAIR = ["product_id", "composition_id"]
 
 # Edges that remember their last edit. A deleted edge stays, so that no older edit can revive it.
 EDITED_EDGES = f"{schemas.EDGES}, change_id bigint, changed_at timestamp_ntz, deleted boolean"
 
-# The explosion of all roots and assemblies. A blocked one has a single row without a material.
-ITEM_EXPLOSION = "product_id string, is_root boolean, material_id string, quantity double"
+# The explosion of all roots. A blocked one has a single row without a material.
+ROOT_EXPLOSION = "product_id string, material_id string, quantity double"
 
 
 def rejection_reason() -> Column:
@@ -52,55 +50,20 @@ def unedited(edges: DataFrame) -> DataFrame:
     )
 
 
-def merge_edits(edges: DataFrame, edits: DataFrame) -> DataFrame:
-    """Let the latest edit of each pair replace all its rows.
+def winning_edits(edges: DataFrame, edits: DataFrame) -> DataFrame:
+    """The one row that each edited pair has from now on, which is its latest edit so far.
 
     Both sides are ``EDITED_EDGES`` with a ``version``. The order and the number of times in which
-    edits are merged do not matter, and an edit that comes again keeps its first version.
+    edits come do not matter, and an edit that comes again keeps its first version.
     """
     edit = "struct(composition_num, change_id, changed_at, deleted, version)"
     latest = F.expr(f"max_by({edit}, struct(changed_at, change_id, -version)) AS edit")
-    all_edits = edges.where("change_id IS NOT NULL").unionByName(edits)
-    winners = lookup_table(all_edits.groupBy(*PAIR).agg(latest).select(*PAIR, "edit.*"))
-    untouched = edges.where("change_id IS NULL").join(winners, PAIR, "left_anti")
-    return untouched.unionByName(winners)
+    earlier = edges.where("change_id IS NOT NULL").join(edits, PAIR, "left_semi")
+    return earlier.unionByName(edits).groupBy(*PAIR).agg(latest).select(*PAIR, "edit.*")
 
 
-def _flag_roots(items: DataFrame, roots: DataFrame) -> DataFrame:
-    both = items.selectExpr("product_id", "false AS is_root").union(roots.selectExpr("*", "true"))
-    return both.groupBy("product_id").agg(F.bool_or("is_root").alias("is_root"))
-
-
-def explode_everything(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``ITEM_EXPLOSION`` of a graph. Sub-assemblies are kept for later refreshes to reuse."""
-    lines = recipe_lines(edges)
-    items = _flag_roots(lines.selectExpr("parent AS product_id"), listed_roots(roots))
-    return explode_items(items, lines)
-
-
-def root_rows(explosion: DataFrame) -> DataFrame:
-    """The rows of an ``ITEM_EXPLOSION`` that belong to roots that are not blocked."""
-    return explosion.where("is_root AND material_id IS NOT NULL").drop("is_root")
-
-
-def explode_affected(
-    stored: DataFrame, roots: DataFrame, edges: DataFrame, edited: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The items that edits affect, and the rows that replace theirs in a stored explosion.
-
-    ``edges`` already contains the edits. An item is affected if it is or reaches one of the
-    ``edited`` parents. Below the affected items the stored rows are used as they are.
-    """
-    lines = checkpoint(recipe_lines(edges))
+def items_above(edited: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every ``product_id`` that is or reaches one of the ``edited`` parents, by the new lines."""
     # An edited parent may have lost its last line, and then no link between assemblies leads to it.
     users = lines.join(edited.toDF("child"), "child", "left_semi").select("parent")
-    reaching = nodes_reaching(edited.union(users), assembly_links(lines))
-    affected = lookup_table(reaching.toDF("product_id"))
-    redone = lines.join(affected.toDF("parent"), "parent")
-    below = redone.where("nested").selectExpr("child AS product_id")
-    unaffected = lookup_table(below.join(affected, "product_id", "left_anti").distinct())
-    known = stored.join(unaffected, "product_id").selectExpr(
-        "product_id AS parent", "material_id AS child", "quantity", "false AS nested"
-    )
-    items = _flag_roots(affected, listed_roots(roots).join(affected, "product_id"))
-    return affected, explode_items(items, redone.unionByName(known))
+    return nodes_reaching(edited.union(users), assembly_links(lines)).toDF("product_id")

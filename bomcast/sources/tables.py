@@ -90,10 +90,6 @@ class SnapshotTable:
         rows.select(*StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(slot)
         files.touch(self.spark, f"{slot}/_version-{version + 1:010d}-{path_safe(label)}")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, label: str) -> None:
-        """Replace the stored rows that match a row of ``keys`` with ``rows``."""
-        self.commit(self.read().join(keys, keys.columns, "left_anti").unionByName(rows), label)
-
 
 @dataclass(frozen=True)
 class RollupTable:

@@ -26,18 +26,18 @@ from bomcast.operators.sales import (
 from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
+from bomcast.sources.ledger import KeyedTable, Ledger
 from bomcast.sources.readers import load
 from bomcast.sources.tables import SnapshotTable
-from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 _WATCHED = "product_id bigint, pt int, forecast double"
 ALERTS = f"{_WATCHED}, overrun_day date, units_by_then double, week_units double"
 
 
-def forecast_table(spark: SparkSession, target: str) -> SnapshotTable:
+def forecast_table(spark: SparkSession, target: str) -> KeyedTable:
     """The forecast that ``refresh_forecast`` keeps."""
-    return SnapshotTable(spark, f"{target}/forecast", KEY_FORECAST)
+    return KeyedTable(spark, f"{target}/forecast", KEY_FORECAST, ["product_id"])
 
 
 def refresh_forecast(
@@ -52,13 +52,13 @@ def refresh_forecast(
     forecast = forecast_table(sales.sparkSession, target)
     zeros = ["0L AS active_rows", "0D AS sales_14d", "0D AS prediction"]
     unsold = catalogue_keys(products).selectExpr(*KEY, *zeros, f"{AVERAGE} AS result_type")
-    forecast.commit(unsold, "initial")
+    forecast.start(unsold)
 
     def refresh(postings: DataFrame, number: int) -> None:
         days.add(daily_statistics(postings), number)
         chosen = lookup_table(days.entries(number).select("product_id").distinct())
         fresh = forecast_some(chosen, products, days.parts(), run_date, settings)
-        forecast.upsert(fresh, chosen, f"batch-{number}")
+        forecast.upsert(fresh, chosen, number + 1)
 
     postings = dated_sales(sales, history_start(run_date, settings.predict_days), run_date)
     return for_each_batch(postings.select(*KEY, "day", "units"), target, refresh)
@@ -76,9 +76,9 @@ def stream_forecast_refresh(
     return forecast_table(spark, replay_sales(spark, source, job, add_days(run_date, -7))).read()
 
 
-def alert_table(spark: SparkSession, target: str) -> SnapshotTable:
+def alert_table(spark: SparkSession, target: str) -> KeyedTable:
     """The alerts that ``watch_overruns`` keeps."""
-    return SnapshotTable(spark, f"{target}/alerts", ALERTS)
+    return KeyedTable(spark, f"{target}/alerts", ALERTS, KEY)
 
 
 def published_forecasts(spark: SparkSession, source: str, run_date: date) -> DataFrame:
@@ -121,7 +121,7 @@ def watch_overruns(
                 F.array_max("above").alias("week_units"),
             )
         )
-        table.upsert(alerts, updated.select(*KEY), f"batch-{number}")
+        table.upsert(alerts, updated, number)
 
     return for_each_batch(running, target, alert).outputMode("update")
 

@@ -17,8 +17,8 @@ from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import roots_and_edges
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import schemas
+from bomcast.sources.ledger import Ledger
 from bomcast.sources.readers import load
-from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay, replay_sales
 
 _EDIT_DELIVERIES = 3

@@ -19,10 +19,10 @@ from bomcast.operators.sales import KEY, combine_statistics, daily_statistics, d
 from bomcast.operators.shuffles import spread_by
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
+from bomcast.sources.ledger import Ledger
 from bomcast.sources.scratch import checkpoint_observing, distinct_texts
 from bomcast.sources.tables import RollupTable, no_rows
 from bomcast.sources.writers import replace_partitions
-from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 LATE_AFTER_DAYS = 7

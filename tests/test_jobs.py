@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from bomcast.functions.dates import time_text
@@ -14,14 +15,12 @@ from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.jobs.requests import run_requests
 from bomcast.jobs.sales_loads import daily_sales_table, merge_daily_sales, run_validated_load
 from bomcast.operators.forecast import forecast_keys
-from bomcast.operators.recipe_changes import ITEM_EXPLOSION, explode_affected
 from bomcast.operators.results import parse_results
 from bomcast.plans import forecast, forecast_sql, recipe_checks_sql
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources import schemas
 from bomcast.sources.readers import SchemaError, load, table_location
-from bomcast.sources.tables import no_rows
 from bomcast.sources.writers import write_partitioned
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import day, edit, frame, moment, sale, steady_sales
@@ -141,6 +140,13 @@ def test_a_late_refresh_leaves_the_table_of_a_full_run(spark, awkward, tmp_path)
     assert_rows(stored, forecast_keys(*inputs, REPORT_DATE, USUAL_SETTINGS).select(*stored.columns))
 
 
+def test_a_second_late_refresh_still_compares_with_midnight(spark, tables, tmp_path):
+    inputs = products_and_sales(spark, tables(**SHOP))
+    for _ in range(2):
+        changes = run_late_refresh(*inputs, str(tmp_path), REPORT_DATE, USUAL_SETTINGS)
+        assert_rows(changes, [(2, 0, 1, 0, 0, 2.0, 5.0)])
+
+
 def test_a_material_plan_replaces_only_its_own_date(spark, tables, tmp_path):
     source, target = tables(**SHOP), str(tmp_path)
     for run_date, coefficient in [(day(0), 0.5), (day(1), 0.5), (day(1), 1.0)]:
@@ -160,12 +166,23 @@ def test_loading_a_delivery_again_adds_no_rows(spark, tables, tmp_path):
         run_validated_load(spark, sales, products, str(tmp_path))
     loaded = spark.read.parquet(f"{tmp_path}/loaded")
     assert_rows(loaded.select("count", "day"), [(0.0, day(0))] * 2)
-    assert len(list(tmp_path.glob(f"loaded/*/day={day(0)}"))) == 1
+    assert len(list(tmp_path.glob(f"loaded/day={day(0)}/*"))) == 1
     statuses = ["no_product_id", "bad_date", "unknown_product", "unlisted_pt"]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").drop("delivery")
     assert_rows(quarantined, [(*row, status) for row, status in zip(bad, statuses)])
 
 
+def test_a_delivery_is_known_by_its_rows_or_label_and_not_by_its_place(spark, tables, tmp_path):
+    products = table_location(tables(**SHOP), "product")
+    deliveries = [("drop", 0, None), ("drop", 1, None), ("copy", 1, None), ("copy", 1, "b")]
+    for folder, offset, label in deliveries:
+        delivery = frame(spark, [sale(1, offset)], schemas.TIMED_SALES)
+        delivery.write.mode("overwrite").parquet(f"{tmp_path}/{folder}")
+        run_validated_load(spark, f"{tmp_path}/{folder}", products, f"{tmp_path}/target", label)
+    loaded = spark.read.parquet(f"{tmp_path}/target/loaded")
+    assert_rows(loaded.select("day"), [(day(0),), (day(1),), (day(1),)])
+
+
 def test_daily_statistics_from_loads_equal_one_pass(spark, awkward, tmp_path):
     sales, table = load(spark, awkward, "sales_statistic"), daily_sales_table(spark, str(tmp_path))
     for half in ("count > 1", "(count > 1) IS NOT TRUE", "count > 1"):
@@ -194,6 +211,21 @@ def test_recipe_edits_redo_only_what_reaches_them(spark, tmp_path):
     assert_rows(store.explode(roots), [])
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(*refused, "unknown_type", "b")])
 
-    edited = frame(spark, [("a",), ("3",)], "product_id string")
-    affected, _ = explode_affected(no_rows(spark, ITEM_EXPLOSION), roots, store.edges(), edited)
-    assert_rows(affected, [("1",), ("3",), ("a",)])
+    redone = spark.read.parquet(f"{tmp_path}/explosion/entry-2").select("product_id").distinct()
+    assert_rows(redone, [("1",), ("3",)])
+
+    untouched = set(tmp_path.rglob("*.parquet"))
+    store.merge(frame(spark, [edit(4, "unused", "x", 1.0)], schemas.CHANGES), "c")
+    assert_rows(store.explode(roots), [])
+    assert untouched < set(tmp_path.rglob("*.parquet"))
+    written = set(tmp_path.rglob("*.parquet")) - untouched
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 2
+
+
+def test_added_and_removed_roots_show_in_the_stored_explosion(spark, tmp_path):
+    store = RecipeStore(spark, str(tmp_path))
+    store.load_edges(frame(spark, [("1", "x", 2.0), ("2", "x", 3.0)], schemas.EDGES))
+    store.explode(frame(spark, [(1,), (3,)], schemas.ROOTS))
+    moved = store.explode(frame(spark, [(2,), (3,)], schemas.ROOTS))
+    assert_rows(moved, [("1", "x", 2.0, None, "removed"), ("2", "x", None, 3.0, "added")])
+    assert_rows(store.explosion(), [("2", "x", 3.0), ("3", "3", 1.0)])

@@ -6,16 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from bomcast.jobs.forecast import embedded_table
 from bomcast.operators import shuffles
 from bomcast.operators.shuffles import lookup_table
-from bomcast.sources.database import DatabaseTable
-from bomcast.sources.readers import SchemaError, load, read_checked, table_location
+from bomcast.sources import schemas, writers
+from bomcast.sources.database import DatabaseTable, embedded_table
+from bomcast.sources.ledger import KeyedTable
+from bomcast.sources.readers import SchemaError, load, read_checked, read_sales, table_location
 from bomcast.sources.scratch import checkpoint_observing, shared_folder
 from bomcast.sources.tables import RollupTable, SnapshotTable
-from bomcast.sources.writers import replace_partition, replace_table
+from bomcast.sources.writers import replace_partition, replace_rows, replace_table
 from tests.compare import assert_rows
-from tests.tables import frame
+from tests.tables import day, frame, sale
 
 NUMBERS = "number int, pt int"
 
@@ -78,10 +79,58 @@ def test_a_failed_commit_leaves_the_snapshot_readable(spark, tmp_path, stop_at):
     with stop_at("_version"):
         table.commit(numbers(spark, (9, 9)), "second")
     assert_rows(table.read(), [(1, 0), (2, 1)])
-    table.upsert(numbers(spark, (3, 1)), numbers(spark, (3, 1)).select("pt"), "second")
+    table.commit(numbers(spark, (1, 0), (3, 1)), "second")
     assert_rows(table.read(), [(1, 0), (3, 1)])
 
 
+def test_a_keyed_table_replaces_only_its_keys_across_compactions(spark, tmp_path, stop_at):
+    table = KeyedTable(spark, str(tmp_path), NUMBERS, ["pt"], open_entries=2)
+    rows = [(1, 0), (1, 0), (2, 1), (3, 2), (4, None)]
+    table.start(numbers(spark, *rows))
+    for change, (pt, values) in enumerate([(1, [5, 6]), (2, []), (1, [7]), (2, [8])], start=1):
+        before, fresh = rows, [(value, pt) for value in values]
+        with stop_at("_batch"):
+            table.upsert(numbers(spark, (99, 0)), numbers(spark, (0, 0)), change)
+        for number in (change, change, 1):
+            table.upsert(numbers(spark, *fresh), numbers(spark, (0, pt)), number)
+        rows = [row for row in rows if row[1] != pt] + fresh
+        assert_rows(table.read(), rows)
+        assert_rows(table.read(before=change), before)
+
+
+def test_a_plain_column_is_replaced_by_value_and_a_failure_loses_no_other_row(
+    spark, tmp_path, monkeypatch
+):
+    target, others = f"{tmp_path}/numbers", [(2, 1), (2, 1), (None, None)]
+    numbers(spark, (1, 0), *others).write.parquet(target)
+
+    def fail_at_the_target(rows, location):
+        broken = rows.withColumn("pt", F.raise_error("broken").cast("int"))
+        replace_table(broken if location == target else rows, location)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken"):
+        patch.setattr(writers, "replace_table", fail_at_the_target)
+        replace_rows(numbers(spark, (3, 0)).drop("pt"), target, "pt", 0)
+    for rows in ([(4, 0)], []):
+        replace_rows(numbers(spark, *rows).drop("pt"), target, "pt", 0)
+        assert_rows(spark.read.parquet(target), rows + others)
+    assert not list(tmp_path.glob("numbers/pt=*"))
+
+
+def test_sales_may_store_their_time_as_text_date_or_local_timestamp(spark, tmp_path):
+    sales = frame(spark, [sale(1, offset) for offset in (-3, -2, -1, 0)], schemas.TIMED_SALES)
+
+    def stored_as(kind):
+        typed = sales.withColumn("create_date", F.col("create_date").cast(kind))
+        typed.write.parquet(f"{tmp_path}/{kind}")
+        return read_sales(spark, f"{tmp_path}/{kind}", day(-2), day(0))
+
+    for kind in schemas.SALE_TIME_TYPES:
+        assert_rows(stored_as(kind).selectExpr("date(create_date)"), [(day(-2),), (day(-1),)])
+    with pytest.raises(SchemaError, match="create_date is timestamp"):
+        stored_as("timestamp")
+
+
 def rollup(spark, folder):
     def add_up(rows):
         return rows.groupBy("pt").agg(F.sum("number").cast("int").alias("number"))
@@ -112,24 +161,34 @@ def test_a_database_table_keeps_its_definition_and_a_refused_row_fails_the_write
     table = DatabaseTable(url, "skus")
     rows = [("茶 ", pt) for pt in range(-2, 2500)]
     table.replace(frame(spark, rows, "sku string, pt int"))
-    assert_rows(table.read(spark, "pt"), rows)
+    assert_rows(table.read(spark, "sku"), rows)
     table.replace(frame(spark, [], "sku string, pt int"))
-    assert_rows(table.read(spark, "pt"), [])
+    assert_rows(table.read(spark, "sku"), [])
     with pytest.raises(Exception, match="truncation"):
         table.replace(frame(spark, [("too long", 0)], "sku string, pt int"))
 
 
+def test_a_database_table_is_read_evenly_and_replaced_by_value(spark):
+    table = embedded_table(spark, "skus")
+    others = [(sku, 1) for sku in (None, "", " ", "x")] + [(f"SKU-{n}", 1) for n in range(2000)]
+    table.replace(frame(spark, [("old", 0), *others], "sku string, pt int"))
+    table.replace_rows(frame(spark, [("new",)], "sku string"), "pt", 0)
+    rows = table.read(spark, "sku")
+    assert_rows(rows, [("new", 0), *others])
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_written_anew(spark, monkeypatch):
     table, real_count = embedded_table(spark, "numbers"), DatabaseTable._row_count
 
-    def count_after_a_retry(self, spark):
+    def count_after_a_retry(self, spark, condition):
         monkeypatch.undo()
         numbers(spark, (1, 0)).write.jdbc(self.url, self.table, mode="append")
-        return real_count(self, spark)
+        return real_count(self, spark, condition)
 
     monkeypatch.setattr(DatabaseTable, "_row_count", count_after_a_retry)
     table.replace(numbers(spark, (1, 0), (2, 0)))
-    assert_rows(table.read(spark, "pt"), [(1, 0), (2, 0)])
+    assert_rows(spark.read.jdbc(table.url, table.table), [(1, 0), (2, 0)])
 
 
 def test_a_database_whose_table_would_be_dropped_is_refused(spark):
