@@ -26,7 +26,6 @@ from bomcast.jobs.material_plan import run_material_plan
 from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.jobs.requests import run_requests
 from bomcast.jobs.sales_loads import daily_sales_table, merge_daily_sales, run_validated_load
-from bomcast.operators.features import history_start
 from bomcast.operators.recipes import explode_roots
 from bomcast.plans.index import REPORTS
 from bomcast.session import build_session
@@ -60,7 +59,7 @@ _SETTINGS = ("STEP", "ITERATIONS", "COEFFICIENT", "DAYS", "TASK_ID")
 _OPTION_HELP = {
     "source": "the folder or database with the input tables",
     "products": "the catalogue table",
-    "sales": "the table of sales postings",
+    "sales": "the table of sales postings; forecast takes several",
     "roots": "the table of products to explode",
     "edges": "the table of recipe lines",
     "changes": "the table of recipe edits",
@@ -114,7 +113,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _explode(spark: SparkSession, args: Namespace) -> None:
-    """Explode the bill of materials into partition pt=0 of the target."""
+    """Explode the bill of materials into the rows with pt 0 of the target."""
     run_explosion(spark, args.roots, args.edges, args.target, args.blocked)
 
 
@@ -140,7 +139,7 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load raw sales into a table by day, with a quarantine for unusable rows."""
-    run_validated_load(spark, args.sales, args.products, args.target)
+    run_validated_load(spark, args.sales, args.products, args.target, args.label)
 
 
 def _merge_daily(spark: SparkSession, args: Namespace) -> None:
@@ -198,9 +197,10 @@ def _streaming_job(
             writer = watch_overruns(rows, target, forecasts, run_date)
             return writer, alert_table(spark, target).read
         case "models":
-            products, horizon = load_checked(spark, source, "product"), args.settings.predict_days
-            writer = learn_online(rows, target, products, history_start(run_date, horizon), horizon)
-            return writer, partial(read_models, spark, target)
+            horizon = args.settings.predict_days
+            writer = learn_online(rows, target, horizon, args.learn_from, args.open_days)
+            products = load_checked(spark, source, "product")
+            return writer, partial(read_models, spark, target, products)
         case "stock":
             explosion = explode_roots(*_recipe_inputs(spark, args))
             stock = load_checked(spark, source, "material_stock")
@@ -241,25 +241,27 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("settings", nargs="+", help=" ".join(_SETTINGS))
         return sub
 
-    publish = command(_forecast, "products", "sales", tuned=True)
-    target = publish.add_mutually_exclusive_group(required=True)
-    target.add_argument("--target", help="the result table")
-    target.add_argument(
-        "--database",
-        dest="target",
-        type=database_file,
-        metavar="FILE",
-        help="JSON with url, table and further JDBC options",
-    )
+    forecast = command(_forecast, "products", tuned=True)
+    forecast.add_argument("--sales", required=True, nargs="+", help=_OPTION_HELP["sales"])
+    for publish in (forecast, command(_explode, "roots", "edges", "blocked")):
+        target = publish.add_mutually_exclusive_group(required=True)
+        target.add_argument("--target", help="the result table")
+        target.add_argument(
+            "--database",
+            dest="target",
+            type=database_file,
+            metavar="FILE",
+            help="JSON with url, table and further JDBC options",
+        )
     command(_upsert, "source", "target", tuned=True)
     command(_refresh, "source", "target", tuned=True)
     command(_requests, "source", "target", "rejected", dated=True)
     command(_backfill, "source", "target", tuned=True).add_argument("--nights", type=int, default=7)
-    command(_explode, "roots", "edges", "target", "blocked")
     command(_closure, "roots", "edges", "target", "run-id")
     command(_edit_recipes, "source", "changes", "target", "label")
     command(_plan, "source", "target", tuned=True)
-    command(_load, "sales", "products", "target")
+    load = command(_load, "sales", "products", "target")
+    load.add_argument("--label", help=f"{_OPTION_HELP['label']}; default: a digest of its rows")
     command(_merge_daily, "sales", "target", "label")
     report = command(_report, "source", "target", dated=True)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
@@ -272,6 +274,12 @@ def build_parser() -> ArgumentParser:
         "--run-date", type=date.fromisoformat, required=True, help="keep it the same on a restart"
     )
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--learn-from", type=date.fromisoformat, help="models: the first day; default: all sales"
+    )
+    stream.add_argument(
+        "--open-days", type=int, default=0, help="models: how many latest days are incomplete"
+    )
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     ending.add_argument("--export", help="a table to replace with the outcome after catching up")

@@ -8,6 +8,7 @@ sales cost nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -104,12 +105,12 @@ def scale_points(points: DataFrame) -> DataFrame:
     return with_bounds(points).selectExpr(*columns)
 
 
-def rolling_points(daily: DataFrame, horizon: int) -> DataFrame:
+def rolling_points(daily: DataFrame, horizon: int, by: Sequence[str] = KEY) -> DataFrame:
     """A point for every ``anchor`` that has a posting in the 30 days before it."""
     return (
-        spread_by(daily.select(*KEY, "day", "min_count", "max_count", "sum_count"), *KEY)
+        spread_by(daily.select(*by, "day", "min_count", "max_count", "sum_count"), *KEY)
         .selectExpr("*", f"explode(sequence({1 - horizon}, {LOOKBACK_DAYS})) AS lag")
-        .groupBy(*KEY, F.date_add("day", "lag").alias("anchor"))
+        .groupBy(*by, F.date_add("day", "lag").alias("anchor"))
         .agg(_label(), *feature_aggregates(), F.max("lag").alias("longest_lag"))
         .where("longest_lag > 0")
         .drop("longest_lag")

@@ -1,9 +1,9 @@
 """A linear model per key that learns from each day as it closes and is never refitted.
 
-A watermarked aggregation closes the days. Each closed day completes the label of one more point per
-key, and that point is added to the key's running means of products of features and label, in which
-older points fade. Those means determine a ridge model exactly, so a key's state has a fixed size
-and the model does not depend on how the days were batched.
+A key's state is its weighted sums of products of features and label, in which older points fade.
+These determine a ridge model exactly, and they are linear in the points. So a batch takes out the
+points that its postings change and puts in their new values, along with the points that have become
+complete. No posting comes too late, and the models do not depend on how the postings were batched.
 """
 
 from datetime import date
@@ -15,109 +15,128 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bomcast.functions.dates import add_days
-from bomcast.operators.features import FEATURES, LOOKBACK_DAYS, build_points, history_start
-from bomcast.operators.gate import at_run_dates, catalogue_keys
+from bomcast.operators.features import FEATURES, LOOKBACK_DAYS, rolling_points
+from bomcast.operators.gate import catalogue_keys
 from bomcast.operators.regression import as_lists, as_structs
-from bomcast.operators.sales import KEY, daily_statistics, dated_sales, sales_series
+from bomcast.operators.sales import KEY, KEY_DAY, combine_statistics, daily_statistics, dated_sales
+from bomcast.operators.shuffles import lookup_table
 from bomcast.session import ship_with_tasks
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS
+from bomcast.sources.ledger import KeyedTable, Ledger
 from bomcast.sources.readers import load
-from bomcast.sources.scratch import checkpoint_observing
-from bomcast.sources.tables import SnapshotTable
+from bomcast.sources.scratch import summarize
 from bomcast.streaming.running import for_each_batch, replay_sales
 
 ship_with_tasks(__name__)
 
-# A day closes this many days after it ends. Postings that arrive later come too late to learn from.
-GRACE_DAYS = 2
 # The weight that a point keeps from one day to the next.
 RETENTION = 0.97
 # The penalty on the squared weights of standardized features.
 PENALTY = 1.0
 
 _WIDTH = len(FEATURES) + 2
-_DAYS = "product_id bigint, pt int, day date, min_count double, max_count double, sum_count double"
+_DAYS = (
+    "product_id bigint, pt int, day date, reached date, "
+    "min_count double, max_count double, sum_count double"
+)
 _FIT = "moments array<double>, weights array<double>, intercept double, prediction double"
 MODELS = f"product_id bigint, pt int, run_date date, points_seen int, {_FIT}"
 
 
-def model_table(spark: SparkSession, target: str) -> SnapshotTable:
+def model_table(spark: SparkSession, target: str) -> KeyedTable:
     """The models that ``learn_online`` keeps, each with its forecast from ``run_date`` on."""
-    return SnapshotTable(spark, f"{target}/models", MODELS)
+    return KeyedTable(spark, f"{target}/models", MODELS, KEY)
 
 
-def read_models(spark: SparkSession, target: str) -> DataFrame:
-    """The current models and forecasts, without the state that is only needed to go on learning."""
-    return model_table(spark, target).read().drop("moments")
+def read_models(spark: SparkSession, target: str, products: DataFrame) -> DataFrame:
+    """The model and forecast of every catalogue key.
 
-
-def closed_days(sales: DataFrame, start: date) -> DataFrame:
-    """A stream of daily statistics in which each day of a series appears once, when it closes.
-
-    Postings dated after their arrival are left out, as one of them could close all days at once.
+    A key without a posting in 30 days is forecast at 0 and keeps the ``run_date`` of its last
+    update. One that never had a posting has no model.
     """
-    days_late = F.datediff(F.col("load_time").cast("date"), "day")
-    postings = (
-        dated_sales(sales, start)
-        .where(days_late.between(0, GRACE_DAYS))
-        .withColumn("day_start", F.timestamp_seconds(F.unix_date("day").cast("long") * 86_400))
-        .withWatermark("day_start", f"{GRACE_DAYS + 1} days")
-    )
-    daily = daily_statistics(postings, [*KEY, "day", "day_start"])
-    return daily.select(*KEY, "day", "min_count", "max_count", "sum_count")
+    models = model_table(spark, target).read().drop("moments")
+    listed = catalogue_keys(products).join(models, KEY, "left")
+    return listed.fillna(0, ["points_seen", "prediction"])
 
 
 def learn_online(
-    sales: DataFrame, target: str, products: DataFrame, start: date, horizon: int
+    sales: DataFrame, target: str, horizon: int, start: date | None = None, open_days: int = 0
 ) -> DataStreamWriter:
-    """Keep a model per catalogue key current, learning from the sales since ``start``."""
-    keys = catalogue_keys(products)
+    """Keep a model per product and pt current, learning from all sales or those since ``start``.
+
+    A key has a point for every day with a posting in the 30 days before it. Days are closed up to
+    the latest that sales have reached, less ``open_days``. A posting dated after its arrival
+    reaches only the day of its arrival, and is learned once its own day closes.
+    """
+    days = Ledger(sales.sparkSession, f"{target}/days", _DAYS, combine_statistics)
     models = model_table(sales.sparkSession, target)
-    recent = SnapshotTable(sales.sparkSession, f"{target}/recent_days", _DAYS)
-
-    def learn(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        closed, seen = checkpoint_observing(batch, last=f"max(datediff(day, DATE '{start}'))")
-        if seen["last"] is None:
-            return
-        run_date = add_days(start, seen["last"] + 1)
-        days = recent.read().unionByName(closed)
-        complete_points = (run_date - start).days - LOOKBACK_DAYS - horizon + 1
-        # Models go first: their update needs the days that are about to be forgotten.
-        if complete_points > 0 and not models.has(label):
-            series = at_run_dates(sales_series(days, keys).where("listed"), [run_date])
-            models.commit(_updated(models.read(), series, horizon, complete_points), label)
-        still_needed = F.col("day") >= add_days(run_date, -LOOKBACK_DAYS - horizon)
-        recent.commit(days.where(still_needed), label)
-
-    return for_each_batch(closed_days(sales, start), target, learn)
-
-
-def _updated(models: DataFrame, series: DataFrame, horizon: int, complete_points: int) -> DataFrame:
-    new_points = complete_points - (models.agg(F.max("points_seen")).first()[0] or 0)
-    values = F.array("point", *FEATURES, F.lit(1.0), "label")
-    packed = (
-        build_points(series, horizon, training_points=new_points)
-        .groupBy(*KEY, "run_date")
-        .agg(F.flatten(F.sort_array(F.collect_list(values))).alias("points"))
+
+    def learn(postings: DataFrame, number: int) -> None:
+        daily = daily_statistics(postings, [*KEY_DAY, "reached"])
+        days.add(daily.drop("row_count", "positive_rows", "positive_sum"), number)
+        known = days.parts(before=number).withColumn("fresh", F.lit(False))
+        known = known.unionByName(days.entries(number).withColumn("fresh", F.lit(True)))
+        models.upsert(*_updated(models.read(), known, horizon, open_days), number)
+
+    reached = F.least("day", F.col("load_time").cast("date")).alias("reached")
+    postings = dated_sales(sales, start).select(*KEY_DAY, reached, "units")
+    return for_each_batch(postings, target, learn)
+
+
+def _updated(
+    models: DataFrame, days: DataFrame, horizon: int, open_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The models that ``fresh`` days change, by postings or by closing days, and their keys."""
+    clock = summarize(
+        days,
+        old="unix_date(coalesce(max(reached) FILTER (WHERE NOT fresh), max(reached)))",
+        new="unix_date(max(reached))",
     )
-    moments = F.coalesce("moments", F.array_repeat(F.lit(0.0), _WIDTH**2))
-    return (
-        packed.join(models.select(*KEY, "moments"), KEY, "left")
-        .withColumn("fit", F.arrow_udf(_absorb, _FIT)(moments, "points"))
-        .select(*KEY, "run_date", F.lit(complete_points).alias("points_seen"), "fit.*")
+    old, new = (f"date_from_unix_date({(day or 0) + 1 - open_days})" for day in clock.values())
+    reach = horizon + LOOKBACK_DAYS
+    changed = lookup_table(
+        days.where(f"fresh OR {old} < {new} AND datediff({old}, day) <= {reach}")
+        .groupBy(*KEY)
+        .agg(F.expr(f"least(min(day) FILTER (WHERE fresh), {old}) AS since"))
     )
-
-
-def _absorb(moments: pa.Array, points: pa.Array) -> pa.Array:
-    """Fade each key's moments, add its new points (newest first) and solve for its model."""
-    table = points.flatten().to_numpy().reshape(len(points), -1, _WIDTH + 1)[:, :, 1:]
-    latest, fresh = table[:, 0, :-2], table[:, 1:]
-    fading = RETENTION ** np.arange(fresh.shape[1] + 1)
-    sums = moments.flatten().to_numpy().reshape(-1, _WIDTH, _WIDTH) * fading[-1]
-    sums += (fresh.mT * fading[:-1]) @ fresh
-    products = sums / sums[:, -2:-1, -2:-1]
+    both_ways = (
+        days.join(changed, KEY)
+        .where(f"datediff(since, day) <= {reach} AND day < {new}")
+        .selectExpr("*", "explode(if(fresh, array(1), array(1, -1))) AS sign")
+    )
+    is_latest = f"anchor = {new} AND sign = 1"
+    complete = f"datediff(if(sign = 1, {new}, {old}), anchor) >= {horizon}"
+    weight = f"sign * pow({RETENTION}, datediff({new}, anchor) - {horizon})"
+    features = ", ".join(FEATURES)
+    point = f"array({weight}, {features}, 1, label)"
+    points = (
+        rolling_points(both_ways, horizon, by=[*KEY, "since", "sign"])
+        .where(f"datediff(since, anchor) < {horizon}")
+        .groupBy(*KEY)
+        .agg(
+            F.expr(f"collect_list(if({complete}, {point}, NULL)) AS points"),
+            F.expr(f"sum(if({complete}, sign, 0)) AS added"),
+            F.expr(f"max(if({is_latest}, array({features}, 1), NULL)) AS latest"),
+        )
+    )
+    faded = f"transform(moments, total -> total * pow({RETENTION}, datediff({new}, run_date)))"
+    fit = F.arrow_udf(_absorb, _FIT)(
+        F.expr(f"coalesce({faded}, array_repeat(0D, {_WIDTH**2}))"),
+        F.expr("coalesce(flatten(points), array())"),
+        F.expr(f"coalesce(latest, array_repeat(0D, {_WIDTH - 1}))"),
+    )
+    seen = "int(coalesce(points_seen, 0) + coalesce(added, 0)) AS points_seen"
+    fitted = changed.join(points, KEY, "left").join(models, KEY, "left").withColumn("fit", fit)
+    return fitted.selectExpr(*KEY, f"{new} AS run_date", seen, "fit.*"), changed.select(*KEY)
+
+
+def _absorb(moments: pa.Array, points: pa.Array, latest: pa.Array) -> pa.Array:
+    """Add each key's weighted points to its moments, and solve for its model."""
+    sums = moments.flatten().to_numpy().reshape(-1, _WIDTH, _WIDTH).copy()
+    for own, flat in zip(sums, points):
+        table = flat.values.to_numpy().reshape(-1, _WIDTH + 1)
+        own += (table[:, 1:].T * table[:, 0]) @ table[:, 1:]
+    products = sums / np.maximum(sums[:, -2:-1, -2:-1], np.finfo(float).tiny)
     means = products[:, -2]
     covariance = products - means[:, :, None] * means[:, None, :]
     among_features = covariance[:, :-2, :-2]
@@ -125,12 +144,13 @@ def _absorb(moments: pa.Array, points: pa.Array) -> pa.Array:
     shrink = PENALTY * (among_features + 1.0) * np.eye(len(FEATURES))
     weights = np.linalg.solve(among_features + shrink, covariance[:, :-2, -1:])[..., 0]
     intercept = means[:, -1] - np.vecdot(weights, means[:, :-2])
+    inputs = latest.flatten().to_numpy().reshape(-1, _WIDTH - 1)
     return as_structs(
         {
             "moments": as_lists(sums.reshape(len(sums), -1)),
             "weights": as_lists(weights),
             "intercept": pa.array(intercept),
-            "prediction": pa.array(np.maximum(intercept + np.vecdot(weights, latest), 0.0)),
+            "prediction": pa.array(np.vecdot(np.c_[weights, intercept], inputs).clip(0.0)),
         }
     )
 
@@ -138,11 +158,7 @@ def _absorb(moments: pa.Array, points: pa.Array) -> pa.Array:
 def stream_online_regression(
     spark: SparkSession, source: str, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Replay the sales through ``learn_online``, and return each key's final model and forecast.
-
-    Learning starts with the history that the nightly forecast of ``run_date`` would use.
-    """
-    horizon, products = USUAL_SETTINGS.predict_days, load(spark, source, "product")
-    start = history_start(run_date, horizon)
-    job = partial(learn_online, products=products, start=start, horizon=horizon)
-    return read_models(spark, replay_sales(spark, source, job, run_date))
+    """Replay all sales through ``learn_online``, and return each key's final model and forecast."""
+    job = partial(learn_online, horizon=USUAL_SETTINGS.predict_days)
+    target = replay_sales(spark, source, job, run_date)
+    return read_models(spark, target, load(spark, source, "product"))

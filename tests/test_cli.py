@@ -5,9 +5,9 @@ import json
 import pytest
 
 from bomcast import cli
-from bomcast.jobs.forecast import embedded_table
 from bomcast.plans.published import stored_result_parse
 from bomcast.sources import schemas
+from bomcast.sources.database import embedded_table
 from bomcast.sources.readers import load, table_location
 from tests.compare import assert_rows
 from tests.tables import edit, sale, write_tables
@@ -40,14 +40,14 @@ def run(spark, shop, tmp_path):
     [
         (f"forecast {USUAL} --products {{product}} --sales {{sales_statistic}}", "", 1),
         (f"upsert {USUAL} --source {{shop}}", "slot-2", 1),
-        (f"refresh {USUAL} --source {{shop}}", "2024-07-01/slot-2", 1),
+        (f"refresh {USUAL} --source {{shop}}", "2024-07-01/midnight/slot-1", 1),
         (f"backfill {USUAL} --source {{shop}} --nights 2", "", 2),
         (f"plan {USUAL} --source {{shop}}", "plan", 1),
         ("requests --source {shop} --rejected {out}/rejected", "", 1),
         ("closure --roots {bom_product} --edges {product_composition} --run-id a", "slot-1", 2),
         (
             "edit-recipes --source {shop} --changes {composition_change} --label a",
-            "explosion/slot-1",
+            "explosion/balance/slot-1",
             2,
         ),
         ("load --sales {sales_statistic} --products {product}", "loaded", 2),
@@ -64,7 +64,7 @@ def test_command_writes_its_target(spark, run, tmp_path, command, written, rows)
     assert spark.read.parquet(f"{tmp_path}/target/{written}").count() == rows
 
 
-@pytest.mark.parametrize("name, rows", [*zip(cli.STREAMS, [2, 9, 1, 1, 1, 0, 1, 2], strict=True)])
+@pytest.mark.parametrize("name, rows", [*zip(cli.STREAMS, [2, 9, 1, 1, 1, 1, 1, 2], strict=True)])
 def test_stream_catches_up_and_exports_its_outcome(spark, run, shop, tmp_path, name, rows):
     delivered = "composition_change" if name == "explosion" else "sales_statistic"
     load(spark, shop, delivered).write.parquet(f"{tmp_path}/inbox")
@@ -94,7 +94,7 @@ def test_database_settings_come_from_a_file(spark, run, tmp_path):
     (tmp_path / "db.json").write_text(json.dumps({"url": table.url, "table": table.table}))
     inputs = "--products {product} --sales {sales_statistic} --database {out}/db.json"
     run(f"forecast {USUAL} {inputs}")
-    assert_rows(table.read(spark, "pt").select("sku", "result"), [("A", 2.0)])
+    assert_rows(table.read(spark, "sku").select("sku", "result"), [("A", 2.0)])
 
 
 @pytest.mark.parametrize("settings", ["0.1 60 0.5 7", "0.1 60 0.5 0 t", f"{USUAL}x"])

@@ -3,24 +3,23 @@
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from bomcast.functions.dates import midnight
 from bomcast.jobs.recipe_edits import RecipeStore
 from bomcast.operators.forecast import forecast_keys, forecast_series
 from bomcast.operators.gate import catalogue_keys
 from bomcast.operators.pooled import log_units
-from bomcast.operators.recipe_changes import ITEM_EXPLOSION
+from bomcast.operators.recipe_changes import ROOT_EXPLOSION
 from bomcast.operators.sales import KEY
 from bomcast.plans.evaluation import series_with_outcome
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import USUAL_SETTINGS
 from bomcast.sources import schemas
+from bomcast.sources.ledger import Ledger
 from bomcast.sources.readers import load, read_stream
 from bomcast.streaming import online
 from bomcast.streaming.forecast import alert_table, forecast_table, refresh_forecast, watch_overruns
-from bomcast.streaming.ledger import Ledger
 from bomcast.streaming.materials import draw_down_stock, maintain_explosion, read_depletion
 from bomcast.streaming.running import replay
 from bomcast.streaming.sales import (
@@ -126,8 +125,24 @@ def test_a_late_posting_moves_an_alert_to_an_earlier_day(spark, deliver):
     assert_rows(alert_table(spark, target).read(), [(1, 0, 3.0, day(1), 3.5, 4.5)])
 
 
+@pytest.mark.parametrize("table, offset", [("forecast", -1), ("alerts", 1)])
+def test_a_small_batch_writes_only_its_own_keys(spark, deliver, tmp_path, table, offset):
+    products = frame(spark, [(id_, "A", 0) for id_ in range(50)], schemas.PRODUCT)
+    limits = products.selectExpr("id AS product_id", "pt", "0D AS forecast")
+    jobs = {
+        "forecast": partial(refresh_forecast, products=products, settings=USUAL_SETTINGS),
+        "alerts": partial(watch_overruns, forecasts=limits),
+    }
+    job = partial(jobs[table], run_date=day(0))
+    deliver(job, [sale(id_, offset) for id_ in range(50)])
+    before = set(tmp_path.glob(f"target/{table}/**/*.parquet"))
+    deliver(job, [sale(7, offset)])
+    after = set(tmp_path.glob(f"target/{table}/**/*.parquet"))
+    assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 2
+
+
 def test_no_sale_is_drawn_from_stock_twice(spark, deliver):
-    needs = frame(spark, [("1", True, "x", 2.0)], ITEM_EXPLOSION).drop("is_root")
+    needs = frame(spark, [("1", "x", 2.0)], ROOT_EXPLOSION)
     job = partial(draw_down_stock, explosion=needs, counted_on=day(0))
     deliver(job, [sale(1, -1, 50.0), sale(1, 4, 3.0)])
     target = deliver(job, [sale(1, 2, 5.0, late=9)], replayed=True)
@@ -147,21 +162,31 @@ def test_a_root_is_blocked_and_repaired_and_old_edits_revive_nothing(spark, deli
 
 
 def plain_features(units, anchor):
-    windows = [units[anchor - days : anchor] for days in (7, 14, 30)]
+    windows = [units[max(anchor - days, 0) : anchor] for days in (7, 14, 30)]
     return [units[anchor - 1], *(measure(days) for days in windows for measure in (min, max, sum))]
 
 
-def test_learning_day_by_day_equals_one_weighted_fit_of_all_points(spark, deliver):
-    sales = steady_sales(1, -70, 10)
+DELIVERIES = {
+    "at once": [slice(None)],
+    "in order": [slice(55), slice(55, 57), slice(57, None)],
+    "interleaved": [slice(0, None, 2), slice(1, None, 2)],
+    "reversed": [slice(40, None), slice(40)],
+}
+
+
+@pytest.mark.parametrize("order", DELIVERIES)
+def test_learning_in_any_batches_equals_one_weighted_fit_of_all_points(spark, deliver, order):
+    sales = [*steady_sales(1, -70, 10), sale(1, 900, late=-920)]
+    sales[30] = sale(1, -40, 99.0, late=45)
+    job = partial(online.learn_online, horizon=7, open_days=3)
+    for part in DELIVERIES[order]:
+        target = deliver(job, sales[part], replayed=order == "reversed")
     products = frame(spark, [(1, "A", 0)], schemas.PRODUCT)
-    job = partial(online.learn_online, products=products, start=day(-70), horizon=7)
-    deliver(job, [*sales[:55], sale(1, 900, late=-920)])
-    deliver(job, [*sales[55:57], sale(1, -40, 99.0, late=26)], replayed=True)
-    (model,) = online.read_models(spark, deliver(job, sales[57:])).collect()
+    (model,) = online.read_models(spark, target, products).collect()
 
     units = [count for _, count, *_ in sales]
     closed = (model.run_date - day(-70)).days
-    anchors = np.arange(30, closed - 6)
+    anchors = np.arange(1, closed - 6)
     inputs = np.array([plain_features(units, anchor) for anchor in anchors])
     labels = np.array([sum(units[anchor : anchor + 7]) for anchor in anchors])
     fading = online.RETENTION ** (anchors[-1] - anchors)
@@ -182,9 +207,8 @@ def test_replaying_awkward_sales_gives_every_key_a_usable_model(spark, awkward):
 
 def test_online_models_forecast_the_next_week_better_than_the_nightly_job(spark, small):
     products, sales = products_and_sales(spark, small)
-    job = partial(online.learn_online, products=products, start=day(-66), horizon=7)
-    known = sales.where(F.col("load_time") < midnight(day(online.GRACE_DAYS + 1)))
-    learned = online.read_models(spark, replay([known], schemas.TIMED_SALES, job))
+    known, job = sales.where(f"create_date < '{day(0)}'"), partial(online.learn_online, horizon=7)
+    learned = online.read_models(spark, replay([known], schemas.TIMED_SALES, job), products)
     nightly = forecast_series(series_with_outcome(spark, small, [day(0)], 7), USUAL_SETTINGS)
     key = [*KEY, "run_date"]
     both = nightly.join(learned.selectExpr(*key, "prediction AS learned"), key)
