@@ -17,7 +17,12 @@ from bomcast.operators.features import (
     scaled,
     with_bounds,
 )
-from bomcast.operators.forecast import forecast_catalogue, forecast_series, routed_series
+from bomcast.operators.forecast import (
+    forecast_catalogue,
+    forecast_series,
+    route_daily,
+    routed_series,
+)
 from bomcast.operators.gate import (
     AVERAGE,
     BASELINE_DAYS,
@@ -29,7 +34,15 @@ from bomcast.operators.gate import (
     route_products,
     route_series,
 )
-from bomcast.operators.sales import KEY, daily_statistics, dated_sales, history_total, sales_series
+from bomcast.operators.reconciliation import reconcile
+from bomcast.operators.sales import (
+    KEY,
+    combine_statistics,
+    daily_statistics,
+    dated_sales,
+    history_total,
+    sales_series,
+)
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
@@ -43,6 +56,7 @@ __all__ = [
     "regression_forecast",
     "forecast_results",
     "forecast_daily_split",
+    "forecast_reconciliation",
     "rolling_feature_history",
 ]
 
@@ -185,6 +199,36 @@ def _weekday_units(ahead: int) -> Column:
     return F.expr(f"aggregate(history, 0D, (units, d) -> units + if({matches}, d.positive_sum, 0))")
 
 
+def forecast_reconciliation(
+    spark: SparkSession,
+    source: str,
+    run_date: date = REPORT_DATE,
+    settings: ForecastSettings = USUAL_SETTINGS,
+) -> DataFrame:
+    """Forecasts per key, per product, per pt and in total, adjusted so that they add up.
+
+    The ``base`` of a series is the usual forecast of its keys' sales taken as those of one product,
+    or 0 if that is negative. Sums are steadier than their parts, so all levels inform the result.
+    """
+    products, sales = products_and_sales(spark, source)
+    keys, start = catalogue_keys(products), history_start(run_date, settings.predict_days)
+    levels = ["product_id, pt", "product_id", "pt", ""]
+    names = ", ".join(f"to_json(struct({columns}))" for columns in levels)
+
+    def in_all_series(rows: DataFrame) -> DataFrame:
+        named = rows.selectExpr("*", f"explode(array({names})) AS name")
+        return named.withColumns({"product_id": F.col("name"), "pt": F.lit(0)}).drop("name")
+
+    daily = daily_statistics(dated_sales(sales, start, run_date)).join(keys, KEY, "left_semi")
+    pooled, series = combine_statistics(in_all_series(daily)), in_all_series(keys).distinct()
+    bases = forecast_series(route_daily(pooled, series, [run_date]), settings).select(
+        F.from_json("product_id", "product_id bigint, pt int").alias("series"),
+        positive_or_zero(F.col("prediction")).alias("base"),
+    )
+    level = "nvl2(product_id, nvl2(pt, 'key', 'product'), nvl2(pt, 'pt', 'total')) AS level"
+    return reconcile(bases.select("series.*", "base")).selectExpr(level, "*")
+
+
 def rolling_feature_history(
     spark: SparkSession, source: str, settings: ForecastSettings = USUAL_SETTINGS
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """The stages of the forecast in DuckDB SQL, for the tests."""
 
-from bomcast.plans.common_sql import FEATURES, SALES, USUAL_FORECAST, statement, window_features
+from bomcast.plans.common_sql import (
+    FEATURES,
+    SALES,
+    USUAL_FORECAST,
+    forecast,
+    runs,
+    statement,
+    window_features,
+)
 
 DAILY_SALES = statement(
     SALES,
@@ -77,3 +85,21 @@ ROLLING_FEATURE_HISTORY = statement(
     FROM anchors JOIN dated s USING (product_id, pt)
     WHERE day >= anchor - 30 AND day < anchor + 7 GROUP BY ALL""",
 )
+
+SERIES_FORECASTS = statement(
+    SALES,
+    """members AS (
+        SELECT *, unnest([
+            {'level': 'key', 'product_id': product_id, 'pt': pt},
+            {'level': 'product', 'product_id': product_id, 'pt': NULL},
+            {'level': 'pt', 'product_id': NULL, 'pt': pt},
+            {'level': 'total', 'product_id': NULL, 'pt': NULL}]) AS series
+        FROM catalogue_keys)""",
+    """pooled AS (
+        SELECT series AS product_id, 0 AS pt, day, units, load_time
+        FROM dated JOIN members USING (product_id, pt))""",
+    runs(),
+    "series_keys AS (SELECT DISTINCT series AS product_id, 0 AS pt FROM members)",
+    forecast(postings="pooled", keys="series_keys"),
+    "SELECT unnest(product_id), greatest(prediction, 0) AS base FROM forecast",
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bomcast.functions.dates import add_days
-from bomcast.functions.numbers import NOISE
+from bomcast.functions.numbers import NOISE, sum_or_zero, without_noise
 from bomcast.operators.features import history_start
 from bomcast.operators.forecast import forecast_keys, forecast_series, route_daily
 from bomcast.operators.levels import net_requirements
@@ -48,12 +48,15 @@ __all__ = [
     "material_net_requirements",
     "material_shortage_impact",
     "material_usage_forecast",
+    "material_plan_variance",
 ]
 
 TOP_PRODUCTS = 3
 # A material is in a class while those before it hold less than this percentage of the value.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 FULL_COVER = 0.999999
+# Differences of large sums are noisier than single amounts.
+VARIANCE_NOISE = 1e-6
 
 
 def forecast_demand(
@@ -226,3 +229,47 @@ def material_usage_forecast(
     needs = forecast_demand(spark, source, run_date, settings).join(explosion, "product_id")
     plan = material_demand(needs).selectExpr("material_id", "demand AS plan_demand")
     return direct.join(plan, "material_id", "left")
+
+
+def material_plan_variance(
+    spark: SparkSession,
+    source: str,
+    run_date: date = REPORT_DATE,
+    settings: ForecastSettings = USUAL_SETTINGS,
+) -> DataFrame:
+    """Each raw material's planned and actual use in the forecast period, and why they differ.
+
+    Three effects add up to the gap: planned products sold more or less than forecast, products
+    outside the plan sold, and recipes were edited after the plan was made.
+    """
+    days, end = settings.predict_days, add_days(run_date, settings.predict_days)
+    sold = units_sold(load(spark, source, "sales_statistic"), run_date, end)
+    by_plan_recipes = (
+        forecast_demand(spark, source, run_date, settings)
+        .unionByName(sold, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.max("demand").alias("demand"), F.sum("units").alias("units"))
+        .join(bom_explosion(spark, source), "product_id")
+    )
+    used = material_usage_dated_recipes(spark, source, end, days)
+    planned, covered, standard, actual = (
+        sum_or_zero(F.expr(amount))
+        for amount in (
+            "demand * quantity",
+            "nvl2(demand, units, 0) * quantity",
+            "units * quantity",
+            "used",
+        )
+    )
+    figures = {
+        "planned": planned,
+        "actual": actual,
+        "forecast_effect": covered - planned,
+        "unplanned_effect": standard - covered,
+        "recipe_effect": actual - standard,
+    }
+    return (
+        by_plan_recipes.unionByName(used, allowMissingColumns=True)
+        .groupBy("material_id")
+        .agg(*[without_noise(value, VARIANCE_NOISE).alias(name) for name, value in figures.items()])
+    )

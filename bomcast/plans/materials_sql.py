@@ -128,3 +128,26 @@ MATERIAL_USAGE_FORECAST = statement(
         demand AS plan_demand
     FROM forecast LEFT JOIN ({_PLAN_DEMAND}) ON material_id = product_id""",
 )
+
+MATERIAL_PLAN_VARIANCE = statement(
+    USUAL_FORECAST,
+    EXPLOSION,
+    PLAN,
+    f"""amounts(material_id, p, c, s, a) AS (
+        SELECT material_id, demand, 0e0, 0e0, 0e0 FROM material_plan
+        UNION ALL
+        SELECT material_id, 0, if(root IN (SELECT root FROM planned), units * quantity, 0),
+            units * quantity, 0
+        FROM sold JOIN explosion ON root = product_id::VARCHAR
+        WHERE day >= {RUN_DATE} AND day < {RUN_DATE} + 7
+        UNION ALL
+        SELECT material_id, 0, 0, 0, used FROM ({MATERIAL_USAGE_DATED_RECIPES})
+        WHERE day < {RUN_DATE} + 7)""",
+    """effects AS (
+        SELECT material_id, sum(p) AS planned, sum(a) AS actual, sum(c - p) AS forecast_effect,
+            sum(s - c) AS unplanned_effect, sum(a - s) AS recipe_effect
+        FROM amounts GROUP BY ALL)""",
+    """SELECT material_id,
+        if(abs(COLUMNS(* EXCLUDE material_id)) > 1e-6, COLUMNS(* EXCLUDE material_id), 0)
+    FROM effects""",
+)

@@ -14,6 +14,7 @@ from bomcast.operators.levels import longest_distances, net_requirements
 from bomcast.operators.materials import daily_usage, units_sold, with_lead_days, with_stock
 from bomcast.operators.reachability import nodes_reaching
 from bomcast.operators.recipes import assembly_heights, assembly_links, merged_lines, recipe_lines
+from bomcast.operators.replenishment import REVIEW_DAYS, USAGE_DAYS, replay_policy
 from bomcast.operators.sales import positive_sales
 from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.materials import forecast_demand
@@ -22,9 +23,13 @@ from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
 from bomcast.sources.readers import load
 from bomcast.sources.scratch import checkpoint
 
-__all__ = ["material_order_schedule", "material_reorder_points", "material_idle_stock"]
+__all__ = [
+    "material_order_schedule",
+    "material_reorder_points",
+    "material_policy_simulation",
+    "material_idle_stock",
+]
 
-USAGE_DAYS = 56
 IDLE_DAYS = 90
 
 
@@ -67,7 +72,8 @@ def material_reorder_points(
 
     That is the expected usage during its lead time plus a safety stock, which covers chance swings
     with the probability ``service_level`` if days are independent and usage is roughly normal.
-    Days without usage count as 0.
+    Days without usage count as 0. Open orders that are due within the lead time are ``on_order``
+    and count like stock. Where the lead time is unknown, all that depends on it is null.
     """
     sales = load(spark, source, "sales_statistic")
     sold = units_sold(sales, add_days(run_date, -USAGE_DAYS), run_date)
@@ -83,12 +89,54 @@ def material_reorder_points(
         .where(F.col("daily_mean") > NOISE)
     )
     stock = load(spark, source, "material_stock")
+    lead_times = _known_lead_times(stock)
+    coming = (
+        load(spark, source, "purchase_order")
+        .join(lead_times, "material_id")
+        .where(f"quantity > 0 AND datediff(due_date, DATE '{run_date}') <= lead_days")
+        .groupBy("material_id")
+        .agg(F.sum("quantity").alias("on_order"))
+    )
     safety_stock = NormalDist().inv_cdf(service_level) * F.expr("daily_deviation * sqrt(lead_days)")
     return (
-        with_lead_days(with_stock(rates, stock), stock)
+        with_stock(rates, stock)
+        .join(lead_times.join(coming, "material_id", "left").fillna(0.0), "material_id", "left")
         .withColumn("safety_stock", safety_stock)
         .selectExpr("*", "daily_mean * lead_days + safety_stock AS reorder_point")
-        .selectExpr("*", f"stock <= reorder_point + {NOISE} AS order_now")
+        .selectExpr("*", f"stock + on_order <= reorder_point + {NOISE} AS order_now")
+    )
+
+
+def _known_lead_times(stock: DataFrame) -> DataFrame:
+    known = stock.where("lead_days IS NOT NULL")
+    return known.selectExpr("material_id", "greatest(lead_days, 0L) AS lead_days")
+
+
+def material_policy_simulation(
+    spark: SparkSession,
+    source: str,
+    run_date: date = add_days(REPORT_DATE, 14),
+    weeks: int = 20,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """The orders, shortages and stock that ``material_reorder_points`` would have brought.
+
+    It replays the last weeks for each material that was used in them and has a known lead time.
+    The reorder point is renewed weekly. When stock and pending orders fall below it, an order lifts
+    them to it plus a week's mean usage, which is also the opening stock. Unmet usage stays owed.
+    """
+    days = weeks * REVIEW_DAYS
+    first = add_days(run_date, -days - USAGE_DAYS)
+    sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
+    return (
+        daily_usage(sold.join(bom_explosion(spark, source), "product_id"))
+        .withColumn("day", F.datediff("day", F.lit(first)))
+        .groupBy("material_id")
+        .agg(F.collect_list(F.struct("day", "used")).alias("usage"))
+        .where(F.array_max("usage.day") >= USAGE_DAYS)
+        .join(_known_lead_times(load(spark, source, "material_stock")), "material_id")
+        .withColumn("outcome", replay_policy(days, NormalDist().inv_cdf(service_level)))
+        .select("material_id", "outcome.*")
     )
 
 
@@ -98,7 +146,8 @@ def material_idle_stock(
     """Items in stock that neither sold in the last 90 days nor went into anything that did.
 
     Faults in a recipe do not matter here: an item is in use if any line leads to it. The ``reason``
-    tells items that are in no recipe from those whose products have stopped selling.
+    is 'products_unsold' for a product of the catalogue and for the parent or child of a recipe
+    line, and 'in_no_recipe' for an item that nothing refers to.
     """
     sales = load(spark, source, "sales_statistic")
     recent = positive_sales(sales, add_days(run_date, -IDLE_DAYS), run_date)
@@ -109,6 +158,8 @@ def material_idle_stock(
     uses = (
         moving.selectExpr("node AS material_id", "true AS moves")
         .union(components.selectExpr("child", "node IS NOT NULL"))
+        .union(lines.selectExpr("parent", "false"))
+        .union(load(spark, source, "product").selectExpr("string(id)", "false"))
         .groupBy("material_id")
         .agg(F.bool_or("moves").alias("moves"))
     )

@@ -28,13 +28,18 @@ MATERIAL_REORDER_POINTS = statement(
         SELECT material_id, avg(coalesce(used, 0)) AS daily_mean,
             stddev_pop(coalesce(used, 0)) AS daily_deviation
         FROM calendar LEFT JOIN usage USING (material_id, day) GROUP BY ALL)""",
-    """stocked AS (
-        SELECT rates.*, greatest(on_hand, 0) AS stock, greatest(lead_days, 0)::BIGINT AS lead_days
-        FROM rates LEFT JOIN material_stock USING (material_id) WHERE daily_mean > 1e-9)""",
-    """SELECT *, 1.6448536269514722::DOUBLE * daily_deviation * sqrt(lead_days) AS safety_stock,
-        daily_mean * lead_days + safety_stock AS reorder_point,
-        stock <= reorder_point + 1e-9 AS order_now
-    FROM stocked""",
+    f"""supply AS (
+        SELECT s.material_id, greatest(s.lead_days, 0)::BIGINT AS lead_days,
+            coalesce(sum(quantity), 0) AS on_order
+        FROM material_stock s LEFT JOIN purchase_order o ON o.material_id = s.material_id
+            AND quantity > 0 AND due_date - {RUN_DATE} <= greatest(s.lead_days, 0)
+        WHERE s.lead_days IS NOT NULL GROUP BY ALL)""",
+    """SELECT rates.*, greatest(on_hand, 0) AS stock, supply.lead_days, on_order,
+        1.6448536269514722::DOUBLE * daily_deviation * sqrt(supply.lead_days) AS safety_stock,
+        daily_mean * supply.lead_days + safety_stock AS reorder_point,
+        stock + on_order <= reorder_point + 1e-9 AS order_now
+    FROM rates LEFT JOIN material_stock USING (material_id) LEFT JOIN supply USING (material_id)
+    WHERE daily_mean > 1e-9""",
 )
 
 MATERIAL_IDLE_STOCK = statement(
@@ -44,8 +49,9 @@ MATERIAL_IDLE_STOCK = statement(
         SELECT product_id::VARCHAR AS top FROM sold
         WHERE day >= {RUN_DATE} - 90 AND day < {RUN_DATE})""",
     "moving AS (FROM sellers UNION SELECT node FROM reach SEMI JOIN sellers USING (top))",
+    """mentioned AS (
+        SELECT unnest([parent, child]) FROM lines UNION SELECT id::VARCHAR FROM product)""",
     """SELECT material_id, on_hand, on_hand * unit_cost AS stock_value,
-        if(EXISTS (FROM lines WHERE child = material_id), 'products_unsold', 'in_no_recipe')
-            AS reason
+        if(material_id IN (FROM mentioned), 'products_unsold', 'in_no_recipe') AS reason
     FROM material_stock ANTI JOIN moving ON top = material_id WHERE on_hand > 0""",
 )

@@ -98,6 +98,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             )
             for node in rng.sample(nodes, 58)
         ],
+        "purchase_order": [
+            (id_, node, rng.choice([None, -2.0, 5.0, 5.0]), rng.choice([None, day(-3), day(2)]))
+            for id_, node in enumerate(rng.choices([*nodes, None], k=200))
+        ],
     }
 
 
