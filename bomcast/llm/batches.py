@@ -1,4 +1,4 @@
-"""Array code over texts, a small chunk at a time so that a task's memory does not follow its input."""
+"""Array code over texts, in small chunks so that a task's memory does not follow its input."""
 
 from __future__ import annotations
 

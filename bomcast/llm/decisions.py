@@ -1,4 +1,4 @@
-"""Carrying decisions about rows back to the documents, which stay out of the operators' shuffles."""
+"""Carrying decisions back to the documents, whose texts stay out of the operators' shuffles."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
-"""Exact copies, found by merging sorted runs of digests up a binomial tree. No Python runs in tasks.
+"""Exact copies, found by merging sorted runs of digests up a binomial tree, all in Spark SQL.
 
 Every input partition yields one run: its digests in order, each with its best row and a count. In
 each round, ``fan_in`` neighboring runs are merged into the first of them, until one is left. A
-merged run is cut by digest into as many slices as it has partitions below it, so the root of the
-tree is as parallel as its leaves. A text occurs once per run however many copies it has, so a
+merged run is cut into slices by the hash of the digest, and each is merged apart, so the root of
+the tree is as parallel as its leaves. A text occurs once per run however many copies it has, so a
 merge sees it at most ``fan_in`` times.
 
 Entries merge only if their SHA-256, their length and a second, unrelated hash all agree. That

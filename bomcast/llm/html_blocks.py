@@ -33,7 +33,8 @@ TAG_GROUPS = {
 # Words by which sites name the parts of a page in class, id and role attributes.
 CUES = {
     "content": "article articlebody content entry main post story prose text body",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar "
+    "skip",
     "masthead": "header masthead topbar hdr logo branding",
     "colophon": "footer foot ftr contentinfo copyright legal colophon imprint",
     "sidebar": "sidebar side aside widget widgets rail complementary related recommended popular "
@@ -42,7 +43,8 @@ CUES = {
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot adbox sponsor "
     "sponsored promo promotion",
     "signup": "form newsletter subscribe subscription signup login search",
-    "comments": "comment comments commentlist cmt reply replies respond responses discussion disqus",
+    "comments": "comment comments commentlist cmt reply replies respond responses discussion "
+    "disqus",
 }
 # A tag path is a set of these, held as the bits of a number.
 BITS = {name: 1 << place for place, name in enumerate([*TAG_GROUPS, *CUES])}
@@ -99,7 +101,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """``linked`` counts the characters in links, and ``climbed`` the levels left since the last block."""
+    """``linked`` counts characters in links, and ``climbed`` levels left since the last block."""
 
     text: str
     element: Element

@@ -126,7 +126,7 @@ def train_labeller(sample: list[str], composed_pages: int = 2500, epochs: int =
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = 64, sample_chars: int = 50_000) -> BiLstm:
-    """``train_labeller`` on the ``sample_pages`` with the lowest hashes up to ``sample_chars`` long.
+    """Train on the ``sample_pages`` with the lowest hashes that have at most ``sample_chars``.
 
     The bounds concern training only. The same pages give the same model, and no pages give one
     that has seen made-up pages alone.
@@ -161,6 +161,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     All of the html is read and every block is labelled. A null html, or one without an article, has
     an empty text. Ids and urls are only passed through, null or repeated.
     """
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), valid_text("html"))
+    keys = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(*keys, valid_text("html"))
     schema = "page_id long, url string, text string, n_chars long"
     return map_chunks(rows, partial(_extract, labeller), schema)

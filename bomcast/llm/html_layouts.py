@@ -25,7 +25,11 @@ _SEMANTIC_TAGS = {
 }
 # Stock phrases of page furniture.
 _PHRASES = {
-    "notice": ["We use cookies to improve your experience.", "Accept all cookies", "Privacy policy"],
+    "notice": [
+        "We use cookies to improve your experience.",
+        "Accept all cookies",
+        "Privacy policy",
+    ],
     "advert": ["Advertisement", "Sponsored", "Buy now"],
     "signup": ["Subscribe to our newsletter", "Sign up", "Log in", "Search"],
     "sidebar": ["Related articles", "Share this", "Most read", "Read more"],
@@ -54,7 +58,7 @@ class Composer:
             columns[0] = self._box("content", columns[0], ["main"])
         columns.insert(self.random.randrange(2), self._some(sidebar=0.45))
         if self.style != "semantic" and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         page = top + self._wrapped("".join(columns)) + self._some(colophon=0.9, notice=0.15)
         return self._wrapped(page)
 
@@ -124,7 +128,8 @@ class Composer:
             return heading + self._several(self._comment, 4)
         if kind == "sidebar":
             links = self._links(9) * (self.style == "bare" or self._chance(0.7))
-            teaser = self._box("content", paragraph, ["article"]) if self._chance(0.2) else paragraph
+            boxed = self._chance(0.2)
+            teaser = self._box("content", paragraph, ["article"]) if boxed else paragraph
             return heading + teaser * (not links or self._chance(0.3)) + links
         control = f"<button>{self._text(2, kind)}</button>"
         if kind == "signup":
@@ -140,7 +145,8 @@ class Composer:
             return self._box("comments", author + body)
         body = self._box("content", body, ["article"]) if self._chance(0.3) else body
         body = author * self._chance(0.6) + body
-        forms = [self._box("comments", body), f"<div>{body}</div>", f"<ol><li>{body}</li></ol>", body]
+        listed = f"<ol><li>{body}</li></ol>"
+        forms = [self._box("comments", body), f"<div>{body}</div>", listed, body]
         return self.random.choice(forms)
 
     def _article(self) -> str:

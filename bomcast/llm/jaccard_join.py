@@ -3,7 +3,7 @@
 Equal sets are one node. Each node orders its shingles from rare to frequent, so two similar sets
 have their first common shingles within a short prefix. They then meet under a common signature:
 
-* A large set scans the inverted list of each shingle of its prefix, which finds partners of any size.
+* A large set scans the inverted list of each shingle of its prefix, and finds partners of any size.
 * A small set enumerates the two-shingle subsets of its prefix, which finds small partners without
   reading a long list.
 
@@ -76,7 +76,8 @@ def _signatures(prefixes: DataFrame, boundary: int) -> DataFrame:
         struct(shingle AS signature, unshared + i AS missed, small AS passive))"""
     subsets = """flatten(transform(if(small, shingles, array()), (second, j) ->
         transform(slice(shingles, 1, j), shingle -> struct(
-            xxhash64(shingle, second) AS signature, unshared + j - 1 AS missed, false AS passive))))"""
+            xxhash64(shingle, second) AS signature, unshared + j - 1 AS missed, false AS passive
+        ))))"""
     return prefixes.selectExpr(
         "*", "prefix.shingle AS shingles", f"size < {boundary} AND size - slack > 1 AS small"
     ).selectExpr("node", "size", f"inline(concat({list_entries}, {subsets}))")

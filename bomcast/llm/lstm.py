@@ -62,14 +62,17 @@ class BiLstm:
         context = np.einsum("dnh,dh->n", states, self.weights["from_state"])
         return context + items @ self.weights["from_item"]
 
-    def _states(self, items: np.ndarray, lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _states(
+        self, items: np.ndarray, lengths: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
         weights, size = self.weights, self.hidden
         states = np.zeros((2, len(items), size), items.dtype)
         state = cell = np.zeros((2, len(lengths), size), items.dtype)
         for step in _schedule(lengths):
             running = step[1].shape[1]
             state_before, cell_before = state[:, :running], cell[:, :running]
-            raw = items[step[1]] @ weights["input"] + state_before @ weights["recur"] + weights["bias"]
+            raw = items[step[1]] @ weights["input"] + state_before @ weights["recur"]
+            raw += weights["bias"]
             gates, candidate = _sigmoid(raw[..., : 3 * size]), np.tanh(raw[..., 3 * size :])
             cell = gates[..., :size] * candidate + gates[..., size : 2 * size] * cell_before
             squashed = np.tanh(cell)
@@ -93,8 +96,9 @@ class BiLstm:
         for step, state_before, cell_before, gates, candidate, squashed in reversed(tape):
             running = step[1].shape[1]
             d_state = d_states[step] + d_state_after[:, :running]
-            d_cell = d_state * gates[..., 2 * size :] * (1 - squashed**2) + d_cell_after[:, :running]
-            d_gates = np.concatenate((d_cell * candidate, d_cell * cell_before, d_state * squashed), 2)
+            d_cell = d_state * gates[..., 2 * size :] * (1 - squashed**2)
+            d_cell += d_cell_after[:, :running]
+            d_gates = np.dstack((d_cell * candidate, d_cell * cell_before, d_state * squashed))
             d_candidate = d_cell * gates[..., :size] * (1 - candidate**2)
             d_raws[step] = d_raw = np.concatenate((d_gates * gates * (1 - gates), d_candidate), 2)
             states_before[step] = state_before

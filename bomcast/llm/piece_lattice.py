@@ -1,4 +1,4 @@
-"""All the ways to spell a chunk of texts in SentencePiece pieces, with the probability of each step.
+"""All the ways to spell a chunk of texts in SentencePiece pieces, with the chance of each step.
 
 No piece reaches across the start of a word, so a text's lattice is a chain of word lattices, and
 each distinct word of the chunk needs only one. A node is a byte position in such a word.
@@ -119,12 +119,13 @@ class Lattice:
         self.word_start = bounds[:-1]
         self.first_word = np.searchsorted(bounds, self.text_start)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return words.dictionary_encode()
 
     def _find_edges(
         self, model: PieceModel, content: np.ndarray, position: np.ndarray, left: np.ndarray
     ) -> None:
-        """Walk the trie from all nodes at once. A character that is no piece is spelled in bytes."""
+        """Walk the trie from all nodes at once. A character that is no piece falls to bytes."""
         following, piece_of = model.trie
         character_bytes = _CHARACTER_BYTES[content[position]]
         needs_byte = np.ones(len(position), bool)

@@ -52,7 +52,7 @@ class _Search:
             self.agenda, self.paths, self.scores = [], [root.prefix], [(0.0, -root.cost)]
 
     def pop(self) -> tuple[int, int]:
-        """Enter the best branch by one of its edges. Returns the bytes behind and the node ahead."""
+        """Enter the best branch by one edge. Returns the bytes behind and the node ahead."""
         lattice = self.lattice
         self.branch = branch = heapq.heappop(self.agenda)
         leaving = range(*lattice.first[branch.node : branch.node + 2])
@@ -157,4 +157,5 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     no character become U+FFFD.
     """
     rows = encoded.selectExpr("bigint(doc_id)", "cast(ids AS array<bigint>)")
-    return map_chunks(rows, lambda ids, lists: [ids, model.decode(lists)], "doc_id long, text string")
+    schema = "doc_id long, text string"
+    return map_chunks(rows, lambda ids, lists: [ids, model.decode(lists)], schema)

@@ -16,14 +16,12 @@ from bomcast.llm.sentence_spans import remove_repeated_spans
 from bomcast.llm.token_counts import count_tokens
 from bomcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from bomcast.llm.vocabularies import word_pieces
-from bomcast.sources.readers import catalog_name, table_location
+from bomcast.sources.readers import read_table, table_location
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table in a folder of Parquet tables or in a ``catalog:`` database."""
-    location = table_location(source, name)
-    in_catalog = catalog_name(location)
-    return spark.table(in_catalog) if in_catalog else spark.read.parquet(location)
+    return read_table(spark, table_location(source, name))
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -1,4 +1,4 @@
-"""The results that SQL can state, in DuckDB SQL for the tests. They are meant for small tables only."""
+"""The results that SQL can state, in DuckDB SQL for the tests. They suit small tables only."""
 
 EXACT_COPIES = """
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

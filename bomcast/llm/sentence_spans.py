@@ -43,7 +43,7 @@ class SpanRule:
     enough_chars: int = 150
 
     def shortest_runs(self, lengths: np.ndarray) -> np.ndarray:
-        """For each sentence, the number of sentences in the shortest counting run that it begins."""
+        """For each sentence, how many make up the shortest counting run that it begins."""
         before = offsets_of(lengths)
         at_least, enough = (
             np.searchsorted(before, before[:-1] + chars) - np.arange(len(lengths))
@@ -107,7 +107,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     """One row per input row: doc_id, the cleaned text, removed_chars and the ``removed`` ranges.
 
     A sentence goes if it lies in a counting run that also occurs in a document with a smaller id,
-    or earlier in its own. Ranges are code points of the original text, from ``start`` up to ``end``.
+    or earlier in its own. Ranges count code points of the original, from ``start`` up to ``end``.
     Rows with equal ids take nothing from each other, and a null id comes after all others. A null
     text becomes empty, as does a text that is repeated whole.
 

@@ -1,4 +1,4 @@
-"""Documents as sets of hashed word shingles, and which of these sets can have a similar one at all."""
+"""Documents as sets of hashed word shingles, and which of these can have a similar one at all."""
 
 from __future__ import annotations
 

@@ -22,6 +22,9 @@ STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
 CHUNK_BYTES = 4 * 2**20
 
+# Of the n texts that have a term, k are toxic.
+_HOLDERS = "term string, n int, k int"
+
 
 class TermCounts(NamedTuple):
     """How often each row has each of ``terms``, ordered by row, and its number of other words."""
@@ -74,7 +77,7 @@ def telling_terms(labelled: DataFrame, base_rate: float, most: int) -> list[str]
         return [found.terms, *counts]
 
     chosen = (
-        map_chunks(labelled.select("toxic", "text"), holders, "term string, n int, k int", CHUNK_BYTES)
+        map_chunks(labelled.select("toxic", "text"), holders, _HOLDERS, CHUNK_BYTES)
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         .where("k > 0")
@@ -101,7 +104,8 @@ class TermSpace:
             axes, counts = tally(count_terms(texts, pa.array(terms, pa.string())).term)
             return [np.append(axes, len(terms)), np.append(counts, len(texts))]
 
-        counts = map_chunks(documents.select(valid_text()), holders, "axis int, n long", CHUNK_BYTES)
+        texts = documents.select(valid_text())
+        counts = map_chunks(texts, holders, "axis int, n long", CHUNK_BYTES)
         frequency = np.zeros(len(terms) + 1)
         for axis, n in counts.groupBy("axis").sum("n").collect():
             frequency[axis] = n
@@ -116,5 +120,6 @@ class TermSpace:
         rows = np.append(found.row, np.arange(len(texts)))
         order = np.argsort(rows, kind="stable")
         rows, axes = rows[order], np.append(found.term, np.full(len(texts), len(self.terms)))[order]
-        weights = self.idf[axes] * (1 + np.log(np.append(found.count, found.other_words + 1)[order]))
+        counts = np.append(found.count, found.other_words + 1)[order]
+        weights = self.idf[axes] * (1 + np.log(counts))
         return np.bincount(rows), axes, weights / np.sqrt(np.bincount(rows, weights**2))[rows]

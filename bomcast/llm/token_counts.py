@@ -78,7 +78,7 @@ class LongestMatchAutomaton:
 
 
 class _Counter:
-    """Counts chunks of texts. The automaton is built in the task, which is cheaper than sending it."""
+    """Counts chunks of texts. Building the automaton in the task is cheaper than sending it."""
 
     def __init__(self, vocabulary: Iterable[str]) -> None:
         self.vocabulary = list(vocabulary)

@@ -33,7 +33,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Examples with equal vectors are one entry: their smallest id, ``total`` and ``toxic`` count."""
+    """Examples with equal vectors are one entry, with their first id and counts of labels."""
 
     space: TermSpace
     index: BlockMaxIndex
@@ -56,10 +56,12 @@ class ToxicityModel:
         for example_id, own_axes, own_weights in zip(ids.to_pylist(), axes, weights):
             vector = own_axes.values.to_numpy(), own_weights.values.to_numpy()
             near, cosines = self.index.nearest(*vector, self.neighbors + 1)
-            own, total, toxic = self.example_ids[near] == example_id, self.total[near], self.toxic[near]
+            own = self.example_ids[near] == example_id
+            total, toxic = self.total[near], self.toxic[near]
             for label, count in enumerate((own @ (total - toxic), own @ toxic)):
                 if count:
-                    found.append((label, count, self.vote(total - own, toxic - label * own, cosines)))
+                    vote = self.vote(total - own, toxic - label * own, cosines)
+                    found.append((label, count, vote))
         return [[row[column] for row in found] for column in range(3)]
 
     def _judge(self, axes: np.ndarray, weights: np.ndarray) -> tuple[float, list[str], list[tuple]]:
@@ -106,7 +108,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have a row of doc_id and ``toxic``, 0 or 1, in ``labels``.
 
-    Terms are chosen on all labelled rows and weighted over all documents. Only the index is bounded:
+    Terms are chosen on all labelled rows and weighted over all documents. The index is bounded
     to ``max_examples`` distinct vectors, sampled by hash in proportion to how many rows have them,
     of at most ``max_terms`` axes. Null labels and ids teach nothing. An id with both labels is
     toxic, and copies of a text count once per label. Without any example every score is 0.
@@ -130,7 +132,7 @@ def fit_toxicity(
     entries = store(
         map_chunks(labelled.select("doc_id", "toxic", "text"), vectors, schema, CHUNK_BYTES)
         .groupBy("axes", "weights")
-        .agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS total"), F.expr("sum(toxic) AS toxic"))
+        .agg(*map(F.expr, ["min(doc_id) AS id", "count(*) AS total", "sum(toxic) AS toxic"]))
         .orderBy(F.expr("(pmod(xxhash64(id), 1000003) + 1) / total"), "axes", "weights")
         .limit(max_examples)
     )
@@ -159,7 +161,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row, without a shuffle: doc_id, score, predicted, terms and evidence.
 
     ``score`` is the probability of the label 1 and depends on the text alone; ``predicted`` is 1
-    from 0.5 on. ``terms`` are the text's three most telling terms and ``evidence`` its three nearest
+    from 0.5 on. ``terms`` are the text's three most telling and ``evidence`` its three nearest
     examples. A null or empty text scores like any other without a telling term.
     """
     scores = map_chunks(ids_and_texts(documents), model.judge, _SCORES, CHUNK_BYTES)
@@ -168,7 +170,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that ``score_toxicity`` does not predict to be toxic, with all their columns."""
+    """The documents that ``score_toxicity`` does not predict toxic, with all their columns."""
 
     def rejected(ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
         toxic = np.array(model.judge(ids, texts)[1]) >= THRESHOLD

@@ -1,4 +1,4 @@
-"""Reading the pieces of a tokenizer. The file is read where the job is submitted, not on executors."""
+"""Reading the pieces of a tokenizer, where the job is submitted; executors need no such file."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ CONTINUATION = "##"
 
 
 def open_model(path: str | None = None) -> sentencepiece.SentencePieceProcessor:
-    """A SentencePiece model; by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names."""
+    """A SentencePiece model; by default ``DEFAULT_MODEL`` in the folder TOKENIZER_DIR."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     return sentencepiece.SentencePieceProcessor(model_file=path)
 

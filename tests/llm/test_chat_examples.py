@@ -24,7 +24,8 @@ def test_each_reply_is_the_target_of_one_example(spark):
     first = "<s>[SYSTEM]S[/SYSTEM][INST]茶?[/INST]A<\\/s></s>"
     second = f"{first}[ROLE]tool[/ROLE]T[/TURN]\U0001f375</s>"
     found = sorted(examples_of(spark, rows[::-1]).collect())
-    assert [(row.text, row.text[row.loss_start : row.loss_end], row.trainable) for row in found] == [
+    masks = [(row.text, row.text[row.loss_start : row.loss_end], row.trainable) for row in found]
+    assert masks == [
         (first, "A<\\/s>", True),
         (second, "\U0001f375", True),
         (f"{second}[INST]bye[/INST]", "", False),
@@ -33,7 +34,7 @@ def test_each_reply_is_the_target_of_one_example(spark):
 
 def test_hostile_texts_and_roles_come_back_unchanged(spark):
     rng = random.Random(2)
-    parts = "<s> </s> [INST] [/INST] [ROLE] [/ROLE] [/TURN] [/SYSTEM] < [ \\ \\ /s> INST] $1".split()
+    parts = r"<s> </s> [INST] [/INST] [ROLE] [/ROLE] [/TURN] [/SYSTEM] < [ \ \ /s> INST] $1".split()
 
     def hostile():
         return "".join(rng.choices([*parts, "\n", " "], k=rng.randrange(6)))

@@ -60,13 +60,15 @@ def test_every_occurrence_within_the_budget_is_found_in_any_block(spark):
 
 
 def test_the_query_marks_the_documents_that_quote_an_item(spark, small):
-    tests = [(id_, normalize(text)) for id_, text in queries.table(spark, small, "benchmark").collect()]
+    benchmark = queries.table(spark, small, "benchmark").collect()
+    tests = [(id_, normalize(text)) for id_, text in benchmark]
     expected = []
     for row in queries.table(spark, small, "documents").collect():
         text = normalize(row.text)
         quoted = [id_ for id_, item in tests if item in text]
         expected.append((row.doc_id, bool(quoted), quoted))
-    assert sorted(map(tuple, queries.benchmark_leaks(spark, small).drop("distance").collect())) == expected
+    marked = queries.benchmark_leaks(spark, small).drop("distance")
+    assert sorted(map(tuple, marked.collect())) == expected
 
 
 def test_odd_rows_on_either_side(spark, nothing_broadcast):

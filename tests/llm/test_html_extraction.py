@@ -19,8 +19,9 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/a">News</a><li><a href="/b">Ab
 
 # {a}, {b} and {c} are paragraphs of the article; {x} and {y} are long texts that are not.
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header>
-        <p>{{a}}</p><aside><p>{{x}}</p></aside><p>{{b}}</p><div class="ad-slot">{{y}}</div><p>{{c}}</p>
+    "semantic": f"""<header><h1>Site</h1>{MENU}</header>
+        <main><article><header><h1>Title</h1></header><p>{{a}}</p>
+        <aside><p>{{x}}</p></aside><p>{{b}}</p><div class="ad-slot">{{y}}</div><p>{{c}}</p>
         </article><section id="comments"><h2>Two notes</h2><article><p>{{x}}</p></article>
         <article><p>{{y}}</p></article></section></main><footer><p>{{y}}</p></footer>""",
     "named": f"""<div id="cookieBanner"><p>{{y}}</p><button>OK</button></div>
@@ -28,12 +29,14 @@ LAYOUTS = {
         <h2>Title</h2><div>{{a}}</div><div>{{b}}</div><div>{{c}}</div></div>
         <div class="sidebar"><p>{{x}}</p></div><div class="comment"><b>ann</b><p>{{x}}</p></div>
         </div><div class="site-footer">{{y}}</div>""",
-    "bare": f"""<div class="k1">{MENU}</div><div class="k2"><h1>Title</h1><p>{{a}}<p>{{b}}<p>{{c}}</div>
+    "bare": f"""<div class="k1">{MENU}</div>
+        <div class="k2"><h1>Title</h1><p>{{a}}<p>{{b}}<p>{{c}}</div>
         <div class="k3"><h3>More</h3>{MENU}</div><div class="k4">&copy; 2024 Site</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Title</h1>{{a}}<br><br>{{b}}<p>{{c}}</table>
         <div id="footer">Imprint</div>""",
-    "form around all": f"""<form><nav>{MENU}</nav><article><h1>Title</h1><p>{{a}}</p><ul><li>{{b}}</ul>
-        <blockquote>{{c}}</blockquote></article><div class="newsletter"><p>{{x}}</p></div></form>""",
+    "form around all": f"""<form><nav>{MENU}</nav><article><h1>Title</h1><p>{{a}}</p>
+        <ul><li>{{b}}</ul><blockquote>{{c}}</blockquote></article>
+        <div class="newsletter"><p>{{x}}</p></div></form>""",
     "fragment": "<h1>Title</h1><p>{a}</p><p>{b}</p><p>{c}</p>",
 }
 
@@ -52,9 +55,9 @@ def labeller(spark, tiny):
     [
         ("<P>a<b>b</b>c<br>d\n\t e<p>f</P>g", ["abc d e", "f", "g"]),
         ("<title>t</title><script>'</p><p>'</script ><style>p{}</style>a<!-- <p> -->b", ["ab"]),
-        ("&lt;b&gt; &amp;lt; &#233;&#x1F375;&nbsp;&bogus; 1 < 2", ["<b> &lt; é\U0001f375 &bogus; 1 < 2"]),
+        ("&lt;b&gt; &amp;lt; &#233;&#x8336;&nbsp;&bogus; 1 < 2", ["<b> &lt; é茶 &bogus; 1 < 2"]),
         ('<p title="a>b" data-x=\'<p>\'>a<img alt=">">b</p>', ["ab"]),
-        ("<p>a<span hidden>x<span>y</span>z</span>b</p><div style='display: none'><p>x</div>", ["ab"]),
+        ("<p>a<i hidden>x<i>y</i>z</i>b</p><div style='display: none'><p>x</div>", ["ab"]),
         ("<svg><title/><text>x</text></svg><select><option>x</select></div></b>a<p class=", ["a"]),
         ("<div>" * 50_000 + "deep" + "<!--" * 50_000, ["deep"]),
         ("a &#" + "9" * 5000 + ";", ["a \ufffd"]),
@@ -113,7 +116,7 @@ def test_unseen_crawled_pages_give_exactly_their_article(spark, small, labeller)
 def test_odd_rows_and_a_very_long_page(spark, labeller):
     rng = random.Random(15)
     long = [prose(rng, 20) for _ in range(6000)]
-    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("Just \U0001f375.", "Just \U0001f375.")]
+    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("Just \U0001f375.",) * 2]
     cases += [(f"<nav>{MENU}</nav><article><p>{'<p>'.join(long)}</article>", " ".join(long))]
     found = extract_main_text(pages(spark, [(None, None, case[0]) for case in cases] * 2), labeller)
     assert_rows(found, [(None, None, text, len(text)) for _, text in cases] * 2)

@@ -33,7 +33,8 @@ def related_texts(seed):
         for _ in range(24):
             own = rng.choice(family[-4:])[:]
             place = rng.choice([0, len(own), rng.randint(0, len(own))])
-            own[place : place + rng.randrange(2)] = rng.choices(pool, k=rng.randint(0, 1 + length // 9))
+            new = rng.choices(pool, k=rng.randint(0, 1 + length // 9))
+            own[place : place + rng.randrange(2)] = new
             family.append(own)
         texts += map(" ".join, family)
     rng.shuffle(texts)

@@ -18,7 +18,8 @@ def profile(texts, size):
     counts = Counter()
     for word in regex.findall(r"[\p{L}\p{M}]+", " ".join(texts).lower()):
         padded = f" {word} "
-        counts.update([*word, *(padded[i : i + n] for n in (2, 3) for i in range(len(word) + 3 - n))])
+        counts.update(word)
+        counts.update(padded[i : i + n] for n in (2, 3) for i in range(len(word) + 3 - n))
     return sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
 
 
@@ -29,7 +30,7 @@ def labelled(spark, rows):
 def test_profiles_and_distances_equal_plain_python(spark):
     rng = random.Random(3)
     rows = [(lang, ", ".join(words(rng, 30, own))) for lang, own in [*ALPHABETS.items()] * 5]
-    expected = {lang: profile([text for own, text in rows if own == lang], 60) for lang in ALPHABETS}
+    expected = {lang: profile([row[1] for row in rows if row[0] == lang], 60) for lang in ALPHABETS}
     useless = [(None, "zzz"), ("one", None), ("digits", "123")]
     profiles = learn_profiles(labelled(spark, rows + useless), size=60)
     assert profiles == expected
@@ -44,7 +45,8 @@ def test_profiles_and_distances_equal_plain_python(spark):
             for lang, grams in profiles.items()
         )
         has_letter = any(map(str.isalpha, text or ""))
-        predictions.append((None, lang, 1 - best / second, best) if has_letter else (None, "und", 0.0, best))
+        verdict = (lang, 1 - best / second) if has_letter else ("und", 0.0)
+        predictions.append((None, *verdict, best))
     table = documents(spark, [(None, text) for text in texts])
     assert_rows(identify_languages(table, profiles, document_grams=25), predictions)
 

@@ -47,7 +47,7 @@ def test_samples_are_drawn_without_replacement_and_their_weights_are_unbiased(sp
             weight = math.exp(sample.log_probability - sample.log_inclusion)
             weights[tuple(sample.ids)] += weight / draws
     after_another = {
-        path: sum(other * chance / (1 - other) for before, other in chances.items() if before != path)
+        path: sum(own * chance / (1 - own) for before, own in chances.items() if before != path)
         for path, chance in chances.items()
     }
     assert dict(first) == pytest.approx(chances, abs=0.015)

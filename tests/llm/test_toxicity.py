@@ -1,6 +1,7 @@
-"""The index against dense products, and the classifier on held-out rows. The insults are made up."""
+"""The index against dense products, and scores on held-out rows. The insults are made up."""
 
 import math
+import os
 import random
 
 import numpy as np
@@ -61,8 +62,8 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_held_out_scores_are_accurate_and_calibrated(spark, small):
-    source = small.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_scores_are_accurate_and_calibrated(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, source).where("held_out")
     precision, recall, excess, squared_error = (
         scores.join(queries.table(spark, source, "labels"), "doc_id")
