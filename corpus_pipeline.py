@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py SOURCE TARGET
 
-SOURCE holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage takes a session, the
-documents that the stage before it kept, and SOURCE. All but the last return those documents' columns.
+SOURCE holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage takes a session,
+the documents that the stage before it kept, and SOURCE. All but the last return their columns.
 Null and blank texts are kept, except as copies of each other, and an empty table stays empty.
 """
 
