@@ -20,7 +20,7 @@ from bomcast.llm.batches import Words, map_chunks, offsets_of, places_in, tally,
 
 STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 # Of the n texts that have a term, k are toxic.
 _HOLDERS = "term string, n int, k int"
