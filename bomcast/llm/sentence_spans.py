@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomcast.llm.batches import map_chunks, offsets_of, tally
-from bomcast.llm.decisions import keyed_texts, stored_lookup
+from bomcast.llm.decisions import keyed_texts
 from bomcast.sources.scratch import store
 
 _CLOSERS = r"""["')\]»”’」]*+"""
@@ -111,8 +111,9 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     Rows with equal ids take nothing from each other, and a null id comes after all others. A null
     text becomes empty, as does a text that is repeated whole.
 
-    Runs meet as 128-bit hashes. The first holder of each is a partial aggregate, and is joined back
-    in a way that splits a passage which very many documents share.
+    Runs meet as 128-bit hashes, and the first holder of each is a partial aggregate. First holders
+    and cuts grow with the corpus, so both are joined by a shuffle, in which adaptive execution
+    splits a passage that very many documents share.
     """
     texts = keyed_texts(documents)
     spans = store(map_chunks(texts, partial(_spans, rule), _SPANS))
@@ -123,8 +124,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
         .where("holders > 1 AND first_id IS NOT NULL")
         .drop("holders")
     )
-    cuts = stored_lookup(
-        spans.join(stored_lookup(firsts), ["high", "low"], "left")
+    cuts = store(
+        spans.join(store(firsts), ["high", "low"], "left")
         .where("again OR first_id IS NOT NULL AND NOT doc_id <=> first_id")
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
