@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from bomcast.sources.schemas import TABLES
-
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -26,9 +24,8 @@ _DUCKDB_TYPES = {
 def run_sql(source: str, sql: str):
     """A DuckDB relation over the tables in a folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        if Path(source, f"{table}.parquet").exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
+    for table in Path(source).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(sql)
 
 
