@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +36,3 @@ def words(rng: random.Random, count: int, letters: str = "abcdefghij") -> list[s
 def prose(rng: random.Random, count: int) -> str:
     """One sentence of random words."""
     return " ".join(words(rng, count)) + "."
-
-
-def sql_rows(source: str, sql: str) -> list[tuple]:
-    """The result of a DuckDB statement over the documents in a folder."""
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{source}/documents.parquet'")
-    return connection.sql(sql).fetchall()

@@ -8,12 +8,12 @@ import pytest
 
 from bomcast.llm import exact_dedup, queries, queries_sql
 from bomcast.llm.exact_dedup import drop_copies, mark_copies
-from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, sql_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpus import ODD_TEXTS, documents
 
 
 def test_the_query_equals_its_sql(spark, tiny):
-    assert_rows(queries.exact_copies(spark, tiny), sql_rows(tiny, queries_sql.EXACT_COPIES))
+    assert_matches_sql(queries.exact_copies(spark, tiny), tiny, queries_sql.EXACT_COPIES)
 
 
 @pytest.mark.parametrize("keep, fan_in, rounds", [("smallest", 2, 4), ("largest", 3, 2)])

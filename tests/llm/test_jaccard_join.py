@@ -14,9 +14,9 @@ from bomcast.llm.jaccard_join import (
     size_boundary,
 )
 from bomcast.llm.shingle_sets import Similarity
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.graphs import distances
-from tests.llm.corpus import ODD_TEXTS, documents, sql_rows, words
+from tests.llm.corpus import ODD_TEXTS, documents, words
 
 
 def shingles(text, width):
@@ -50,8 +50,8 @@ def all_links(sets, percent):
 
 
 def test_the_query_equals_its_sql(spark, small):
-    expected = sql_rows(small, queries_sql.NEAR_COPY_COMPONENTS)
-    assert_rows(queries.near_copy_components(spark, small), expected)
+    found = queries.near_copy_components(spark, small)
+    assert_matches_sql(found, small, queries_sql.NEAR_COPY_COMPONENTS)
 
 
 @pytest.mark.parametrize(
