@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, compress
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,21 @@ _BLOCKS_AT_ONCE = 4096
 _SURELY_CLUTTER = BITS["nav"] | BITS["footer"] | BITS["aside"] | BITS["advert"]
 
 
+def _inside(page: Page, outermost: int) -> set[int]:
+    """The numbers of an element and of all within it."""
+    numbers = {outermost}
+    for element in page.elements[outermost:]:
+        if element.parent in numbers:
+            numbers.add(element.number)
+    return numbers
+
+
 def _describe(page: Page) -> Iterator[tuple[str, tuple[int, ...], tuple[float, ...]]]:
-    """Per block: its text, the bits of its element, landmark and path, and its measures."""
+    """Per block: its text, the bits of its element, landmark and path, and its measures.
+
+    The measures rest on how much text outside links lies ``below`` each element, and how much lies
+    ``near`` it: directly in it or in its own paragraphs.
+    """
     elements = page.elements
     below, near, links = ([0] * len(elements) for _ in range(3))
     for block in page.blocks:
@@ -39,14 +53,11 @@ def _describe(page: Page) -> Iterator[tuple[str, tuple[int, ...], tuple[float, .
         links[element.number] += block.linked
         near[element.parent if element.own & BITS["p"] else element.number] += plain
     fullest = max(range(len(elements)), key=near.__getitem__)
-    in_fullest = {fullest}
-    for element in elements[fullest:]:
-        if element.parent in in_fullest:
-            in_fullest.add(element.number)
+    in_fullest, in_its_landmark = _inside(page, fullest), _inside(page, elements[fullest].landmark)
     for element in elements[:0:-1]:
         below[element.parent] += below[element.number]
         links[element.parent] += links[element.number]
-    has_content = any(element.own & CONTENT_BITS for element in elements)
+    marked = reduce(or_, (each.own for each in elements if not each.path & CLUTTER_BITS))
     whole, depth = below[0] + 1, 0
     for block in page.blocks:
         element, parent = block.element, block.element.parent
@@ -66,7 +77,9 @@ def _describe(page: Page) -> Iterator[tuple[str, tuple[int, ...], tuple[float, .
             near[parent] / whole,
             element.number in in_fullest,
             element.number < fullest,
-            has_content,
+            element.number in in_its_landmark,
+            bool(marked & CONTENT_BITS),
+            bool(marked & ~element.path & BITS["article"]),
             bool(element.path & CLUTTER_BITS),
             bool(elements[element.landmark].own & CLUTTER_BITS),
         )
@@ -110,7 +123,7 @@ def composed_page(composer: Composer) -> tuple[Page, list[int]]:
     return page, labels
 
 
-def train_labeller(sample: list[str], composed_pages: int = 2500, epochs: int = 6) -> BiLstm:
+def train_labeller(sample: list[str], composed_pages: int = 3000, epochs: int = 7) -> BiLstm:
     """Train on some crawled pages as far as their markup labels them, and on made-up ones."""
     crawled = list(map(Page, sample))
     words = [word for page in crawled for block in page.blocks for word in block.text.split()]

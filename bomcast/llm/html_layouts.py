@@ -14,6 +14,11 @@ from bomcast.llm.html_blocks import CUES
 # A private-use character in front of every block of the article.
 MAIN_MARK = "\ue000"
 
+# How a site marks the parts of its pages: by semantic tags and else by class names, by names only,
+# by semantic tags only, in all these ways by turns, or not at all.
+_WELL_MARKED = ["semantic", "named"]
+_STYLES = [*_WELL_MARKED * 2, "tagged", "mixed", "bare"]
+
 # The element that each part of a page has on a site with semantic markup.
 _SEMANTIC_TAGS = {
     "content": ["article", "article", "main"],
@@ -44,24 +49,37 @@ class Composer:
     def __init__(self, words: list[str], seed: int) -> None:
         self.words = [escape(word.replace(MAIN_MARK, "?")) for word in words] or ["word", "end."]
         self.random = random.Random(seed)
-        self.style = "semantic"
+        self.style, self.paragraph_tag = "semantic", "p"
 
     def page(self) -> str:
-        """A page with semantic tags, with telling class names, with both, or with neither."""
-        self.style = self.random.choice(["semantic", "semantic", "named", "named", "mixed", "bare"])
+        """A page in any of the styles, or now and then a bare fragment of an article."""
+        self.style = self.random.choice(_STYLES)
+        self.paragraph_tag = "div" if self._chance(0.15) else "p"
         if self._chance(0.06):
             return self._article_body() if self._chance(0.6) else self._prose(MAIN_MARK)
+        if self.style == "bare" and self._chance(0.3):
+            return self._table_page()
         top = self._some(notice=0.3, masthead=0.6, menu=0.7) + self._some(advert=0.4, signup=0.1)
-        article = self._article() if self.style == "bare" or self._chance(0.95) else ""
-        columns = [article + self._some(sidebar=0.2, advert=0.2, comments=0.45, signup=0.15)]
+        article = self._article() if self.style not in _WELL_MARKED or self._chance(0.95) else ""
+        after = self._some(sidebar=0.2, advert=0.2, comments=0.45, signup=0.15)
+        columns = [self._some(notice=0.15, menu=0.1) + article + after]
         if self._chance(0.4):
             columns[0] = self._box("content", columns[0], ["main"])
         columns.insert(self.random.randrange(2), self._some(sidebar=0.45))
-        if self.style != "semantic" and self._chance(0.2):
+        if self.style in ("named", "bare") and self._chance(0.2):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        page = top + self._wrapped("".join(columns)) + self._some(colophon=0.9, notice=0.15)
+        page = top + self._wrapped("".join(columns)) + self._some(colophon=0.9, notice=0.25)
         return self._wrapped(page)
 
+    def _table_page(self) -> str:
+        def cell(kind: str) -> str:
+            plain = kind != "menu" and self._chance(0.5)
+            return f"<td>{self._text(20) if plain else self._clutter(kind)}" * self._chance(0.8)
+
+        right = cell(self.random.choice(["advert", "sidebar"]))
+        middle = f"{cell('menu')}<td>{self._title()}{self._article_body()}</td>{right}"
+        return f"<table><tr>{cell('advert')}<tr>{middle}<tr>{cell('colophon')}</table>"
+
     def _chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
@@ -97,10 +115,10 @@ class Composer:
     def _box(self, kind: str, inner: str, tags: list[str] | None = None) -> str:
         style = self.style
         if style == "mixed":
-            style = self.random.choice(["semantic", "semantic", "named", "named", "bare"])
+            style = self.random.choice([*_WELL_MARKED * 2, "bare"])
         tag = self.random.choice(["div", "div", "div", "section"])
-        name = "" if style == "bare" else self.random.choice(CUES[kind].split())
-        if style == "semantic" and kind in _SEMANTIC_TAGS:
+        name = self.random.choice(CUES[kind].split()) if style in _WELL_MARKED else ""
+        if style in ("semantic", "tagged") and kind in _SEMANTIC_TAGS:
             tag, name = self.random.choice(tags or _SEMANTIC_TAGS[kind]), name * self._chance(0.3)
         elif style == "semantic" and kind == "notice" and self._chance(0.3):
             tag, name = "dialog", ""
@@ -117,7 +135,8 @@ class Composer:
     def _clutter(self, kind: str) -> str:
         heading = f"<h3>{self._text(3, kind)}</h3>" * self._chance(0.5)
         line = self._text(20 if self.style in ("bare", "mixed") else 70, kind)
-        paragraph = f"<p>{line}{'.' * self._chance(0.5)}</p>"
+        line += "." * self._chance(0.5)
+        paragraph = f"<p>{line}</p>"
         if kind == "menu":
             return self._links()
         if kind == "masthead":
@@ -133,7 +152,8 @@ class Composer:
             return heading + teaser * (not links or self._chance(0.3)) + links
         control = f"<button>{self._text(2, kind)}</button>"
         if kind == "signup":
-            return paragraph * self._chance(0.6) + f"<label>{self._text(3)}</label>{control}"
+            fields = f"<label>{self._text(3)}</label>{control}"
+            return self.random.choice([paragraph, fields, paragraph + fields])
         ending = self.random.choice(["", "", self._link(), control if kind == "notice" else ""])
         lists = self._links() if kind == "colophon" and self._chance(0.3) else ""
         return self.random.choice([line, paragraph]) + ending + lists
@@ -141,7 +161,7 @@ class Composer:
     def _comment(self) -> str:
         author = f"<div>{self._link() if self._chance(0.5) else self._text(3, 'comments')}</div>"
         body = f"<p>{self._prose()}</p>"
-        if self.style in ("bare", "mixed"):
+        if self.style not in _WELL_MARKED:
             return self._box("comments", author + body)
         body = self._box("content", body, ["article"]) if self._chance(0.3) else body
         body = author * self._chance(0.6) + body
@@ -149,18 +169,25 @@ class Composer:
         forms = [self._box("comments", body), f"<div>{body}</div>", listed, body]
         return self.random.choice(forms)
 
+    def _title(self) -> str:
+        tag = "h2" if self._chance(0.15) else "h1"
+        return f"<{tag}>{MAIN_MARK}{self._text(12)}</{tag}>" * self._chance(0.85)
+
     def _article(self) -> str:
-        title = f"<h1>{MAIN_MARK}{self._text(12)}</h1>" * self._chance(0.85)
-        if self._chance(0.15):
-            title = title.replace("h1>", "h2>")
-        body = self._article_body()
+        title, body = self._title(), self._article_body()
         if self._chance(0.25):
             body = self._box("content", body, ["section", "div"])
         if self.style in ("bare", "mixed"):
             return self._box("content", title + body) if self._chance(0.85) else title + body
         if self._chance(0.2):
             title = self._box("masthead", title)
-        return self._box("content", title + body + self._some(colophon=0.15, comments=0.15))
+        if self.style == "tagged":
+            return self._box("content", title + body + self._some(colophon=0.15))
+        if self._chance(0.1):
+            sequel = self._some(advert=0.8) + self._box("content", self._article_body())
+            return self._box("content", title + body) + sequel
+        ending = self._some(colophon=0.15, comments=0.25, signup=0.1)
+        return self._box("content", title + body + ending)
 
     def _article_body(self) -> str:
         if self._chance(0.2):
@@ -172,10 +199,10 @@ class Composer:
         def short(tag: str, most: int) -> str:
             return f"<{tag}>{MAIN_MARK}{self._text(most)}</{tag}>"
 
-        paragraph = f"<p>{self._prose(MAIN_MARK)}</p>"
+        paragraph = f"<{self.paragraph_tag}>{self._prose(MAIN_MARK)}</{self.paragraph_tag}>"
         if self._chance(0.65):
             return paragraph
-        if self._chance(0.3) and self.style in ("semantic", "named"):
+        if self._chance(0.3) and self.style in _WELL_MARKED:
             kind = self.random.choice(["advert", "advert", "sidebar", "signup", "notice", "menu"])
             return self._some(**{kind: 1}) + paragraph * self._chance(0.7)
         return self.random.choice(
