@@ -139,14 +139,17 @@ def train_labeller(sample: list[str], composed_pages: int = 3000, epochs: int =
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = 64, sample_chars: int = 50_000) -> BiLstm:
-    """Train on the ``sample_pages`` with the lowest hashes that have at most ``sample_chars``.
+    """Train on at most ``sample_pages`` pages of up to ``sample_chars``, chosen by their hashes.
 
     The bounds concern training only. The same pages give the same model, and no pages give one
     that has seen made-up pages alone.
     """
     short = pages.select(valid_text("html")).where(F.length("html").between(1, sample_chars))
-    sample = short.orderBy(F.xxhash64("html")).take(sample_pages)
-    return train_labeller(sorted({row.html for row in sample}))
+    # Thinning first keeps every partition from sending a whole sample of its own.
+    one_in = pages.count() // (8 * sample_pages) + 1
+    thinned = short.where(F.pmod(F.xxhash64("html"), one_in) == 0).distinct()
+    sample = thinned.orderBy(F.xxhash64("html")).take(sample_pages)
+    return train_labeller([row.html for row in sample])
 
 
 def main_texts(labeller: BiLstm, htmls: list[str]) -> list[str]:
