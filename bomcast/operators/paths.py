@@ -132,7 +132,7 @@ class PathFold:
         however large the rest of the graph is.
         """
         empty = [f"{measure.empty} AS {measure.name}" for measure in self.measures]
-        paths = starts.toDF("owner").distinct().selectExpr("owner", "owner AS next", *empty)
+        paths = starts.toDF("owner").selectExpr("owner", "owner AS next", *empty).distinct()
         # A total serves as the step of no length, by which a path sits out a pass.
         values = [f"if({_TOTAL}, {own.empty}, {own.name}) AS {own.name}" for own in self.measures]
         for state, seen in reversed(self._passes[:-1]):
@@ -177,9 +177,14 @@ def fold_paths(steps: DataFrame, measures: Sequence[Measure] = ()) -> PathFold:
     return fold
 
 
+def crowd_limit(seen: Figures) -> float:
+    """The most links that an owner may have uncrowded, in a state of so many rows and links."""
+    return MOST_GROWTH * seen["rows"] / seen["links"]
+
+
 def _crowded(state: DataFrame, seen: Figures) -> DataFrame | None:
     """The crowded owners as ``next``, with their height as ``below``; None if there is none."""
-    most_links = MOST_GROWTH * seen["rows"] / seen["links"]
+    most_links = crowd_limit(seen)
     if seen["most_links"] <= most_links:
         return None
     crowded = state.where(f"links > {most_links}").selectExpr("owner AS next", "height AS below")

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from bomcast.operators import groups, reachability, shuffles, similarity
+from bomcast.operators import groups, paths, shuffles, similarity
 from bomcast.operators.groups import connected_groups, cycle_groups
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.reachability import nearest_marks
@@ -27,7 +27,7 @@ def any_size(request, monkeypatch):
     """Runs a test again with the choices for very large graphs, and with few pivots."""
     if request.param == "as if large":
         monkeypatch.setattr(shuffles, "BROADCAST_BYTES", -1)
-        monkeypatch.setattr(reachability, "FEW_LINKS", 0)
+        monkeypatch.setattr(paths, "MOST_GROWTH", 4)
         monkeypatch.setattr(groups, "PIVOT_CLASSES", 1)
 
 
