@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 2**20
 CHUNK_ROWS = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def valid_text(column: str = "text") -> Column:
     """A text as Python can read it: null is empty, and a broken UTF-8 sequence is U+FFFD."""
@@ -35,7 +37,12 @@ def map_chunks(
 
     The last column is a text or a list. A chunk has at most ``CHUNK_ROWS`` rows and
     ``chunk_bytes`` of that column, unless it is a single row: no row is ever cut.
+
+    Unless the session limits Arrow batches itself, they are limited to a few chunks. A batch of the
+    default size would be held several times over, in the executor and in its worker.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
@@ -43,6 +50,7 @@ def map_chunks(
         for batch in batches:
             for chunk in _chunks(batch, chunk_bytes):
                 yield pa.record_batch(list(work(*chunk.columns)), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -147,7 +147,7 @@ def sample_segmentations(
         raise ValueError("samples must be at least 1, and alpha between 0 and 1")
     doc_id = F.col("doc_id").cast("long")
     keyed = documents.select(doc_id, F.xxhash64(F.lit(seed), doc_id).alias("key"), valid_text())
-    return map_chunks(keyed, partial(_sample_chunk, model, samples, alpha), _SCHEMA, 2 * 2**20)
+    return map_chunks(keyed, partial(_sample_chunk, model, samples, alpha), _SCHEMA)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

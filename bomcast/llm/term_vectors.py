@@ -20,7 +20,6 @@ from bomcast.llm.batches import Words, map_chunks, offsets_of, places_in, tally,
 
 STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
-CHUNK_BYTES = 2 * 2**20
 
 # Of the n texts that have a term, k are toxic.
 _HOLDERS = "term string, n int, k int"
@@ -77,7 +76,7 @@ def telling_terms(labelled: DataFrame, base_rate: float, most: int) -> list[str]
         return [found.terms, *counts]
 
     chosen = (
-        map_chunks(labelled.select("toxic", "text"), holders, _HOLDERS, CHUNK_BYTES)
+        map_chunks(labelled.select("toxic", "text"), holders, _HOLDERS)
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         .where("k > 0")
@@ -104,8 +103,7 @@ class TermSpace:
             axes, counts = tally(count_terms(texts, pa.array(terms, pa.string())).term)
             return [np.append(axes, len(terms)), np.append(counts, len(texts))]
 
-        texts = documents.select(valid_text())
-        counts = map_chunks(texts, holders, "axis int, n long", CHUNK_BYTES)
+        counts = map_chunks(documents.select(valid_text()), holders, "axis int, n long")
         frequency = np.zeros(len(terms) + 1)
         for axis, n in counts.groupBy("axis").sum("n").collect():
             frequency[axis] = n

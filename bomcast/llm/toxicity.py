@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bomcast.llm.batches import ids_and_texts, lists_of, map_chunks, offsets_of
 from bomcast.llm.block_max import BlockMaxIndex
 from bomcast.llm.decisions import keyed_texts, stored_lookup, without_rows
-from bomcast.llm.term_vectors import CHUNK_BYTES, TermSpace, telling_terms
+from bomcast.llm.term_vectors import TermSpace, telling_terms
 from bomcast.sources.scratch import store, store_observing
 
 THRESHOLD = 0.5
@@ -130,7 +130,7 @@ def fit_toxicity(
 
     schema = "doc_id long, toxic int, axes array<long>, weights array<double>"
     entries = store(
-        map_chunks(labelled.select("doc_id", "toxic", "text"), vectors, schema, CHUNK_BYTES)
+        map_chunks(labelled.select("doc_id", "toxic", "text"), vectors, schema)
         .groupBy("axes", "weights")
         .agg(*map(F.expr, ["min(doc_id) AS id", "count(*) AS total", "sum(toxic) AS toxic"]))
         .orderBy(F.expr("(pmod(xxhash64(id), 1000003) + 1) / total"), "axes", "weights")
@@ -164,7 +164,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     from 0.5 on. ``terms`` are the text's three most telling and ``evidence`` its three nearest
     examples. A null or empty text scores like any other without a telling term.
     """
-    scores = map_chunks(ids_and_texts(documents), model.judge, _SCORES, CHUNK_BYTES)
+    scores = map_chunks(ids_and_texts(documents), model.judge, _SCORES)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", "score", predicted, "terms", "evidence")
 
@@ -176,5 +176,5 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         toxic = np.array(model.judge(ids, texts)[1]) >= THRESHOLD
         return [ids.filter(toxic), hashes.filter(toxic)]
 
-    found = map_chunks(keyed_texts(documents), rejected, "doc_id long, text_hash long", CHUNK_BYTES)
+    found = map_chunks(keyed_texts(documents), rejected, "doc_id long, text_hash long")
     return without_rows(documents, found)
