@@ -1,12 +1,14 @@
 """All the ways to spell a chunk of texts in SentencePiece pieces, with the chance of each step.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of word lattices, and
-each distinct word of the chunk needs only one. A node is a byte position in such a word.
+A text is cut into words wherever no piece can reach across, as before a space or between most
+Chinese characters. Its lattice is then a chain of word lattices, and each distinct word of the
+chunk needs only one. A node is a byte position in such a word.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,12 @@ class PieceModel:
         self.surfaces = [b""] * len(model)
         for id_, piece in zip(self.text_ids, model.id_to_piece(self.text_ids)):
             self.surfaces[id_] = piece.replace(SPACE_MARK, " ").encode()
-        if model.unk_id() in self.byte_ids or any(b" " in s.lstrip(b" ") for s in self.surfaces):
-            raise ValueError("the model must have byte fallback and no piece that spans words")
+        if model.unk_id() in self.byte_ids:
+            raise ValueError("the model must have byte fallback")
+        # Whether two bytes stand side by side in some piece or character.
+        self.bound = np.tile(_CHARACTER_BYTES == 0, (256, 1))
+        for pair in {pair for surface in self.surfaces for pair in pairwise(surface)}:
+            self.bound[pair] = True
         for byte, id_ in enumerate(self.byte_ids):
             self.surfaces[id_] = bytes([byte])
         scores = np.array(model.get_score(self.text_ids), np.float64)
@@ -75,7 +81,7 @@ class PieceModel:
         _, offsets, content = surfaces.buffers()
         lengths = id_lists.value_lengths().fill_null(0).to_numpy()
         bounds = np.frombuffer(offsets, np.int32, len(surfaces) + 1)[offsets_of(lengths)]
-        spelled = (content[begin:end].to_pybytes() for begin, end in zip(bounds, bounds[1:]))
+        spelled = (content[begin:end].to_pybytes() for begin, end in pairwise(bounds))
         return [text.removeprefix(self.prefix).decode(errors="replace") for text in spelled]
 
 
@@ -90,7 +96,7 @@ class Lattice:
     def __init__(self, model: PieceModel, texts: list[bytes], alpha: float) -> None:
         texts = [text and model.prefix + text for text in texts]
         self.text_start = offsets_of(np.array(list(map(len, texts))))
-        words = self._cut_words(b"".join(texts))
+        words = self._cut_words(model, b"".join(texts))
         lengths = pc.binary_length(words.dictionary).to_numpy()
 
         # Nodes are numbered by the bytes left in their word, so that equals are side by side.
@@ -109,11 +115,10 @@ class Lattice:
         self.target[then_left == 0] = WORD_END
         self._weigh_edges((alpha * model.scores)[self.piece], level_start[1:])
 
-    def _cut_words(self, joined: bytes) -> pa.DictionaryArray:
-        """A word is a run of spaces with all that follows it up to the next space."""
-        space = np.frombuffer(joined, np.uint8) == ord(" ")
+    def _cut_words(self, model: PieceModel, joined: bytes) -> pa.DictionaryArray:
+        content = np.frombuffer(joined, np.uint8)
         cut = np.zeros(len(joined) + 1, bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[1:-1] = ~model.bound[content[:-1], content[1:]]
         cut[self.text_start] = True
         bounds = np.flatnonzero(cut)
         self.word_start = bounds[:-1]
@@ -157,7 +162,7 @@ class Lattice:
     def _weigh_edges(self, scores: np.ndarray, level_start: np.ndarray) -> None:
         """The backward pass: sum over all completions of a word, starting from its end."""
         ahead = np.zeros(len(self.first) - 1)
-        for begin, end in zip(level_start.tolist(), level_start[1:].tolist()):
+        for begin, end in pairwise(level_start.tolist()):
             edges = slice(self.first[begin], self.first[end])
             scores[edges] += ahead[self.target[edges]]
             starts = self.first[begin:end] - edges.start

@@ -74,13 +74,13 @@ class ToxicityModel:
     def judge(self, ids: pa.Array, texts: pa.Array) -> list:
         """The columns of ``score_toxicity`` for a chunk. Equal vectors are looked up once."""
         lengths, axes, weights = self.space.vectors(texts)
-        bounds, known, verdicts = offsets_of(lengths).tolist(), {}, []
+        bounds, known, judged = offsets_of(lengths).tolist(), {}, []
         for own in map(slice, bounds, bounds[1:]):
             key = axes[own].tobytes(), weights[own].tobytes()
             if key not in known:
                 known[key] = self._judge(axes[own], weights[own])
-            verdicts.append(known[key])
-        return [ids, *map(list, zip(*verdicts))]
+            judged.append(known[key])
+        return [ids, *map(list, zip(*judged))]
 
 
 def _logistic(values: np.ndarray | float) -> np.ndarray | float:

@@ -45,8 +45,8 @@ def test_profiles_and_distances_equal_plain_python(spark):
             for lang, grams in profiles.items()
         )
         has_letter = any(map(str.isalpha, text or ""))
-        verdict = (lang, 1 - best / second) if has_letter else ("und", 0.0)
-        predictions.append((None, *verdict, best))
+        choice = (lang, 1 - best / second) if has_letter else ("und", 0.0)
+        predictions.append((None, *choice, best))
     table = documents(spark, [(None, text) for text in texts])
     assert_rows(identify_languages(table, profiles, document_grams=25), predictions)
 
