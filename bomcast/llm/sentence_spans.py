@@ -2,6 +2,10 @@
 
 A sentence ends at a line break, at a full-width stop, or at ``.``, ``!`` or ``?`` before white
 space, and owns the white space after it. Sentences are compared exactly, without that white space.
+
+Transcripts and scans may go on for pages without such an end. A run-on sentence is therefore cut
+into clauses, each of which counts as a sentence. The cuts depend on the nearest words alone, so a
+passage is cut alike wherever it stands.
 """
 
 from __future__ import annotations
@@ -9,14 +13,16 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.llm.batches import map_chunks, offsets_of, tally
+from bomcast.llm.batches import map_chunks, offsets_of, scramble, tally
 from bomcast.llm.decisions import keyed_texts
 from bomcast.sources.scratch import store
 
@@ -24,6 +30,9 @@ _CLOSERS = r"""["')\]»”’」]*+"""
 _SENTENCE = re.compile(
     rf"(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!{_CLOSERS}(?:\s|\Z)))*+(?:[.!?。！？]++{_CLOSERS})?\s*+"
 )
+_WORD = re.compile(r"\S++\s*+")
+# A clause ends at a gap between words that hashes lower than so many gaps on either side.
+_CLAUSE_REACH = 3
 _SPANS = "doc_id long, text_hash long, high long, low long, start int, end int, again boolean"
 _CLEANED = (
     "doc_id long, text string, removed_chars long, removed array<struct<start: int, end: int>>"
@@ -36,11 +45,23 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``min_chars`` characters, so that a few very
     short sentences do not. It also counts, however few its sentences, if it has ``enough_chars``.
+    A sentence of more than ``run_on_words`` words is taken clause by clause.
     """
 
     sentences: int = 3
     min_chars: int = 100
     enough_chars: int = 150
+    run_on_words: int = 50
+
+    def split(self, text: str) -> list[str]:
+        """The sentences of a text, with each run-on sentence replaced by its clauses."""
+        parts = []
+        for sentence in split_sentences(text):
+            if len(sentence) > 2 * self.run_on_words and len(sentence.split()) > self.run_on_words:
+                parts += split_clauses(sentence)
+            else:
+                parts.append(sentence)
+        return parts
 
     def shortest_runs(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, how many make up the shortest counting run that it begins."""
@@ -57,10 +78,23 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+def split_clauses(sentence: str) -> list[str]:
+    """Stretches of about seven words that together spell the sentence."""
+    words, window = _WORD.findall(sentence), 2 * _CLAUSE_REACH + 1
+    if len(words) <= window:
+        return [sentence]
+    spellings = map(str.encode, sentence.split())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+    gaps = scramble(hashes[:-1]) + hashes[1:]
+    lowest = np.flatnonzero(sliding_window_view(gaps, window).argmin(axis=1) == _CLAUSE_REACH)
+    bounds = [0, *(lowest + _CLAUSE_REACH + 1).tolist(), len(words)]
+    return ["".join(words[begin:end]) for begin, end in pairwise(bounds)]
+
+
 def _spans(rule: SpanRule, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
     """The shortest counting runs that begin or end at each sentence; they cover all longer ones."""
     texts = texts.to_pylist()
-    by_text = list(map(split_sentences, texts))
+    by_text = list(map(rule.split, texts))
     sentences = [sentence for own in by_text for sentence in own]
     counts = np.array(list(map(len, by_text)))
     row = np.repeat(np.arange(len(texts)), counts)

@@ -7,7 +7,7 @@ import pytest
 
 from bomcast.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,29 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_only_run_on_sentences_are_cut_into_clauses():
+    rng = random.Random(6)
+    ordinary, run_on = prose(rng, 50) + " ", "\xa0 \t".join(words(rng, 300, "aé茶\U0001f375"))
+    first, *clauses = SpanRule().split(ordinary + run_on)
+    assert first == ordinary and "".join(clauses) == run_on and len(clauses) > 20
+    assert SpanRule().split("la " * 5000) == ["la " * 5000]
+    assert SpanRule(run_on_words=1).split("too few words") == ["too few words"]
+
+
+def test_passages_within_unpunctuated_text_go_and_the_words_around_them_stay(spark):
+    rng = random.Random(7)
+    passages = [" ".join(words(rng, 51)) for _ in range(100)]
+    texts = [
+        " ".join([*words(rng, place % 30), passage, *words(rng, place % 7)])
+        for place, passage in enumerate(passages * 2)
+    ]
+    found = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found[:100]] == texts[:100]
+    for row, text, passage in zip(found[100:], texts[100:], passages):
+        [(start, end)] = row.removed
+        assert text[start:end] in passage and end - start >= SpanRule.min_chars
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_corpus_without_sentences_is_unchanged(spark, rows):
     assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), rows)
