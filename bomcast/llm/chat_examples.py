@@ -16,6 +16,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bomcast.operators.shuffles import broadcast_if_small, row_bytes, spread_by
+from bomcast.sources.scratch import store_observing
+
+REPLIES_PER_TILE = 256
+
 BEGIN = "<s>"
 # What stands before and after the text of each role.
 MARKS = {
@@ -59,8 +64,26 @@ def _render(role: Column, text: Column) -> Column:
     return F.concat(opener, escape(text), closer)
 
 
-def expand_conversations(turns: DataFrame) -> DataFrame:
-    """Examples from rows of conv_id, turn, role and text, in one shuffle.
+def _tiled(turns: DataFrame, replies_per_tile: int) -> DataFrame:
+    """Every turn once for each ``tile`` of the ``tiles`` that share its conversation's examples.
+
+    The turns of a tile end up in one partition. Replies are counted without reading any text.
+    """
+    tiles = F.ceil(F.count_if(F.col("role") == "assistant") / replies_per_tile).alias("tiles")
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(tiles).where("tiles > 1")
+    long, seen = store_observing(long, size=f"sum({row_bytes(long)})")
+    if not seen["size"]:
+        return turns.repartition("conv_id").selectExpr("*", "1 AS tiles", "0 AS tile")
+    repeated = (
+        turns.join(broadcast_if_small(long, seen["size"]), F.expr("conv_id <=> long_id"), "left")
+        .fillna({"tiles": 1})
+        .selectExpr(*turns.columns, "tiles", "explode(sequence(0, tiles - 1)) AS tile")
+    )
+    return spread_by(repeated, "conv_id", "tile")
+
+
+def expand_conversations(turns: DataFrame, replies_per_tile: int = REPLIES_PER_TILE) -> DataFrame:
+    """Examples from rows of conv_id, turn, role and text.
 
     The result has conv_id, ``n_turns`` (how many turns the example shows), ``text``, ``trainable``
     and the loss mask: the code points from ``loss_start`` up to ``loss_end``, counted from 0. The
@@ -71,17 +94,27 @@ def expand_conversations(turns: DataFrame) -> DataFrame:
     A null role or text is empty. Turns go by ``turn`` with nulls last, then by role and text;
     repeated rows are turns of their own. Rows without ``conv_id`` form one conversation. Since its
     last example spells it out, a conversation has to fit into one row.
+
+    The examples of a conversation grow with the square of its length. Those of a long one are
+    therefore dealt over tiles of about ``replies_per_tile``, which different tasks expand.
     """
+    if replies_per_tile < 1:
+        raise ValueError("replies_per_tile must be at least 1")
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversations = (
+        _tiled(turns.select("conv_id", "turn", "role", "text"), replies_per_tile)
+        .groupBy("conv_id", "tiles", "tile")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    )
     rendered = conversations.select(
-        "conv_id",
+        "*",
         F.col("turns.role").alias("roles"),
         F.transform("turns", lambda turn: _render(turn.role, turn.text)).alias("parts"),
     )
     examples = (
-        rendered.select("conv_id", "parts", F.posexplode("roles").alias("index", "role"))
+        rendered.select("*", F.posexplode("roles").alias("index", "role"))
+        .where("pmod(xxhash64(index), tiles) = tile")
         .withColumn("trainable", F.col("role") == "assistant")
         .withColumn("is_last", F.col("index") == F.size("parts") - 1)
         .where("trainable OR is_last")

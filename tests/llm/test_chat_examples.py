@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from bomcast.llm.chat_examples import audit_examples, expand_conversations, loss_text, parse_turns
@@ -12,9 +13,9 @@ from tests.llm.corpus import with_clashing_columns
 from tests.tables import frame
 
 
-def examples_of(spark, rows):
+def examples_of(spark, rows, **options):
     turns = frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
-    return expand_conversations(with_clashing_columns(turns))
+    return expand_conversations(with_clashing_columns(turns), **options)
 
 
 def test_each_reply_is_the_target_of_one_example(spark):
@@ -76,5 +77,19 @@ def test_odd_rows_are_all_accounted_for_in_one_shuffle(spark, plan_of):
     )
 
 
+@pytest.mark.parametrize("long_id", [3, None])
+def test_a_long_conversation_gives_the_same_examples_from_many_tasks(
+    spark, nothing_broadcast, plan_of, long_id
+):
+    rows = [(long_id, turn, ("user", "assistant")[turn % 2], f"say {turn}") for turn in range(401)]
+    rows += [(long_id, None, None, None), (8, 0, "assistant", "short"), (9, 0, None, "no reply")]
+    tiled, whole = examples_of(spark, rows, replies_per_tile=5), examples_of(spark, rows)
+    assert_rows(tiled, whole)
+    assert_rows(audit_examples(tiled), audit_examples(whole))
+    per_task = [n for _, n in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 203 and max(per_task) < 203 / 3
+    assert not re.search("Python|Arrow|Pandas", plan_of(tiled))
+
+
 def test_no_rows_give_no_rows(spark):
     assert audit_examples(examples_of(spark, [])).collect() == []
