@@ -48,13 +48,10 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by key ahead of work that multiplies them.
 
     Adaptive execution merges partitions by their present size, which would leave cores idle here.
-    Stating their number prevents that, and is done if there is a core for each.
+    Stating their number, which is the session's, prevents that.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitions <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(partitions, *keys)
-    return rows.repartition(*keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
