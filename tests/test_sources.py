@@ -11,7 +11,14 @@ from bomcast.operators.shuffles import lookup_table
 from bomcast.sources import schemas, writers
 from bomcast.sources.database import DatabaseTable, embedded_table
 from bomcast.sources.ledger import KeyedTable
-from bomcast.sources.readers import SchemaError, load, read_checked, read_sales, table_location
+from bomcast.sources.readers import (
+    SchemaError,
+    load,
+    read_checked,
+    read_sales,
+    read_table,
+    table_location,
+)
 from bomcast.sources.scratch import checkpoint_observing, shared_folder
 from bomcast.sources.tables import RollupTable, SnapshotTable
 from bomcast.sources.writers import replace_partition, replace_rows, replace_table
@@ -217,3 +224,23 @@ def test_only_rows_of_a_small_measured_size_are_broadcast(spark, monkeypatch, ca
     for column, small in [("'x'", True), ("repeat('x', 5000)", False), ("sequence(1, 500)", False)]:
         lookup_table(spark.range(3).selectExpr(f"{column} AS value")).explain(extended=True)
         assert ("broadcast" in capsys.readouterr().out) == small
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_failure_in_making_rows_leaves_the_published_ones(
+    spark, tmp_path, in_catalog, partitioned
+):
+    location = f"catalog:published_{partitioned:d}" if in_catalog else str(tmp_path / "published")
+
+    def publish(rows):
+        if partitioned:
+            replace_partition(rows, location, "pt", 0)
+        else:
+            replace_table(rows, location)
+
+    publish(spark.range(3))
+    with pytest.raises(Exception, match="no such row"):
+        publish(spark.range(5).selectExpr("if(id < 4, id, raise_error('no such row')) AS id"))
+    publish(read_table(spark, location).selectExpr("id + 10 AS id"))
+    assert_rows(read_table(spark, location).select("id"), [(10,), (11,), (12,)])
