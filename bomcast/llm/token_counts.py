@@ -24,7 +24,9 @@ _PUNCTUATION = r"!-/:-@\[-`{-~\p{P}"
 _WORD = regex.compile(f"[^{_PUNCTUATION}]+|.", regex.DOTALL)
 
 _WORD_START, _INSIDE_WORD, _NO_MATCH = 0, 1, -1
+# Together these bound a task's memory, also for scripts in which a paragraph has no space.
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_CHARS = 64
 
 
 class LongestMatchAutomaton:
@@ -92,7 +94,9 @@ class _Counter:
         """Words, tokens and unknown words in a run of characters without white space."""
         counts = list(map(self.automaton.count, [run] if run.isalnum() else _WORD.findall(run)))
         unknown = counts.count(0)
-        self.known[run] = figures = (len(counts), sum(counts) + unknown, unknown)
+        figures = len(counts), sum(counts) + unknown, unknown
+        if len(run) <= _REMEMBERED_CHARS:
+            self.known[run] = figures
         return figures
 
     def __call__(self, ids: pa.Array, texts: pa.Array) -> list:

@@ -1,11 +1,12 @@
 """The automaton against plain greedy matching, and the counts against another tokenizer library."""
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from bomcast.llm import queries
-from bomcast.llm.token_counts import LongestMatchAutomaton, count_tokens
+from bomcast.llm.token_counts import LongestMatchAutomaton, _Counter, count_tokens
 from bomcast.llm.vocabularies import word_pieces
 from tests.compare import assert_rows
 from tests.llm.corpus import documents
@@ -60,3 +61,9 @@ def test_broken_utf8_is_read_as_a_replacement_character(spark):
     # The bytes are deliberately corrupted for this test.
     broken = spark.sql("SELECT 1L AS doc_id, string(x'6120FF') AS text")
     assert_rows(count_tokens(broken, ["a"]), [(1, 2, 2, 1)])
+
+
+def test_long_runs_without_spaces_are_counted_but_not_remembered():
+    counter = _Counter(["茶", "##茶"])
+    _, _, tokens, _ = counter(pa.array([1, 2]), pa.array(["茶" * 5000, "茶茶 " + "茶" * 5000]))
+    assert tokens.tolist() == [5000, 5002] and list(counter.known) == ["茶茶"]
