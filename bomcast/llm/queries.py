@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bomcast.llm.chat_examples import expand_conversations
 from bomcast.llm.decontamination import find_test_items, mark_contaminated
 from bomcast.llm.exact_dedup import mark_copies
 from bomcast.llm.html_extraction import extract_main_text, fit_labeller
@@ -69,6 +70,11 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_components(table(spark, sf_dir, "documents")).drop("text_hash")
 
 
+def reply_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A training example for every assistant turn, with the turns before it and a loss mask."""
+    return expand_conversations(table(spark, sf_dir, "conversations"))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the copy of it that stays, which is the one with the largest id."""
     return mark_copies(table(spark, sf_dir, "documents"), keep="largest").drop("text_hash")
