@@ -4,8 +4,10 @@ A sentence ends at a line break, at a full-width stop, or at ``.``, ``!`` or ``?
 space, and owns the white space after it. Sentences are compared exactly, without that white space.
 
 Transcripts and scans may go on for pages without such an end. A run-on sentence is therefore cut
-into clauses, each of which counts as a sentence. The cuts depend on the nearest words alone, so a
-passage is cut alike wherever it stands.
+into clauses, each of which counts as a sentence.
+
+How a passage falls into sentences and clauses depends on the text around it. Passages of at least
+``WINDOW_WORDS`` words are therefore also matched word by word, and go whole wherever they stand.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from bomcast.llm.batches import map_chunks, offsets_of, scramble, tally
 from bomcast.llm.decisions import keyed_texts
+from bomcast.llm.word_windows import run_keys, stretch_spans, window_spans
 from bomcast.sources.scratch import store
 
 _CLOSERS = r"""["')\]»”’」]*+"""
@@ -109,17 +112,13 @@ def _spans(rule: SpanRule, ids: pa.Array, hashes: pa.Array, texts: pa.Array) ->
     first, after = first[in_one_text], last[in_one_text] + 1
 
     digests = b"".join(map(xxhash.xxh3_128_digest, map(str.encode, bare)))
-    runs = map(digests.__getitem__, map(slice, (16 * first).tolist(), (16 * after).tolist()))
-    keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, runs)), "<i8").reshape(-1, 2)
     row = row[first]
-    order = np.argsort(keys[:, 0], kind="stable")
-    again = np.zeros(len(row), bool)
-    again[order[1:]] = ~np.diff(np.column_stack((keys, row))[order], axis=0).any(axis=1)
+    high, low, again = run_keys(digests, 16 * first, 16 * after, row)
 
     position = offsets_of(np.array(list(map(len, sentences)), np.int64))
     text_start = (position[offsets_of(counts)[1:]] - list(map(len, texts)))[row]
     bounds = (position[first] - text_start, position[after] - text_start)
-    return [ids.take(row), hashes.take(row), keys[:, 0], keys[:, 1], *bounds, again]
+    return [ids.take(row), hashes.take(row), high, low, *bounds, again]
 
 
 def _cut(ids: pa.Array, cuts: pa.Array, texts: pa.Array) -> list:
@@ -137,33 +136,54 @@ def _cut(ids: pa.Array, cuts: pa.Array, texts: pa.Array) -> list:
     return [ids, cleaned, chars, removed]
 
 
+def _mark_repeats(spans: DataFrame) -> DataFrame:
+    """Stored spans with ``repeats``: whether a smaller id or their own text had them before."""
+    firsts = (
+        spans.where("NOT again")
+        .groupBy("high", "low")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
+        .where("holders > 1 AND first_id IS NOT NULL")
+        .drop("holders")
+    )
+    repeats = F.expr("again OR first_id IS NOT NULL AND NOT doc_id <=> first_id")
+    marked = spans.join(store(firsts).hint("merge"), ["high", "low"], "left")
+    return marked.withColumn("repeats", repeats).drop("high", "low", "again", "first_id")
+
+
+def _with_ranges(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """doc_id, text_hash, the sorted ``ranges`` of a text's spans, and the text."""
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    own = store(spans.groupBy("doc_id", "text_hash").agg(ranges)).hint("merge")
+    same = texts["doc_id"].eqNullSafe(own["doc_id"]) & (texts["text_hash"] == own["text_hash"])
+    return texts.join(own, same, how).select(texts["doc_id"], texts["text_hash"], "ranges", "text")
+
+
+def _repeated_windows(texts: DataFrame) -> DataFrame:
+    """Spans that cover exactly the windows of words that the corpus has had before."""
+    stretches = store(map_chunks(texts, stretch_spans, f"{_SPANS}, anchor long"))
+    differ = F.expr("min(high) < max(high) OR min(low) < max(low) AS differ")
+    forks = store(stretches.groupBy("anchor").agg(differ).where("differ").select("anchor"))
+    stretches = store(_mark_repeats(stretches))
+    unsettled = stretches.where("NOT repeats").join(forks.hint("merge"), "anchor", "left_semi")
+    windows = store(map_chunks(_with_ranges(texts, unsettled, "inner"), window_spans, _SPANS))
+    repeated = store(_mark_repeats(windows).where("repeats"))
+    return repeated.unionByName(stretches.where("repeats").drop("anchor"))
+
+
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """One row per input row: doc_id, the cleaned text, removed_chars and the ``removed`` ranges.
 
     A sentence goes if it lies in a counting run that also occurs in a document with a smaller id,
-    or earlier in its own. Ranges count code points of the original, from ``start`` up to ``end``.
-    Rows with equal ids take nothing from each other, and a null id comes after all others. A null
-    text becomes empty, as does a text that is repeated whole.
+    or earlier in its own, and so does a word in such a window of ``WINDOW_WORDS`` words. Ranges
+    count code points of the original, from ``start`` up to ``end``. Rows with equal ids take
+    nothing from each other, and a null id comes after all others. A null text becomes empty, as
+    does a text that is repeated whole.
 
     Runs meet as 128-bit hashes, and the first holder of each is a partial aggregate. First holders
     and cuts grow with the corpus, so both are joined by a shuffle, in which adaptive execution
     splits a passage that very many documents share.
     """
     texts = keyed_texts(documents)
-    spans = store(map_chunks(texts, partial(_spans, rule), _SPANS))
-    firsts = (
-        spans.where("NOT again")
-        .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-        .where("holders > 1 AND first_id IS NOT NULL")
-        .drop("holders")
-    )
-    cuts = store(
-        spans.join(store(firsts), ["high", "low"], "left")
-        .where("again OR first_id IS NOT NULL AND NOT doc_id <=> first_id")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    )
-    same = texts["doc_id"].eqNullSafe(cuts["doc_id"]) & (texts["text_hash"] == cuts["text_hash"])
-    marked = texts.join(cuts, same, "left").select(texts["doc_id"], "cuts", "text")
-    return map_chunks(marked, _cut, _CLEANED)
+    runs = store(map_chunks(texts, partial(_spans, rule), _SPANS))
+    cuts = store(_mark_repeats(runs).where("repeats")).unionByName(_repeated_windows(texts))
+    return map_chunks(_with_ranges(texts, cuts, "left").drop("text_hash"), _cut, _CLEANED)

@@ -1,6 +1,7 @@
 """Repeated runs of sentences against a search through all runs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -87,6 +88,42 @@ def test_passages_within_unpunctuated_text_go_and_the_words_around_them_stay(spa
         assert text[start:end] in passage and end - start >= SpanRule.min_chars
 
 
+def test_a_passage_goes_whole_when_its_first_sentence_ends_a_run_on(spark):
+    rng = random.Random(8)
+    passage = " ".join(prose(rng, length) for length in (31, 11, 11))
+    first, lead = f"{prose(rng, 9)} {passage} {prose(rng, 9)}", " ".join(words(rng, 22))
+    found = remove_repeated_spans(documents(spark, [(1, first), (2, f"{lead} {passage}")]))
+    assert_rows(found.select("doc_id", "text"), [(1, first), (2, f"{lead} ")])
+
+
+def test_exactly_the_words_of_repeated_windows_go(spark, nothing_broadcast):
+    rng, no_runs = random.Random(9), SpanRule(min_chars=10**6, enough_chars=10**6)
+    source = words(rng, 3000, "abé茶\U0001f375.") + ["la"] * 70 + ["to", "fro"] * 40
+    rows = []
+    for doc_id in [*range(40), *range(10), None, None]:
+        own = []
+        for begin in rng.choices([*range(0, len(source), 37), 2990, 3060], k=4):
+            own += source[begin : begin + rng.choice([49, 50, 51, 140])] + words(rng, begin % 3)
+        own += own[: rng.choice([0, 49, 60])]
+        rows.append((doc_id, "".join(rng.choice([" ", "\n", "\u3000\xa0"]) + word for word in own)))
+
+    def windows(text):
+        own = text.split()
+        return [tuple(own[place : place + 50]) for place in range(len(own) - 49)]
+
+    expected = []
+    for doc_id, text in rows:
+        earlier = (other for i, other in rows if i is not None and (doc_id is None or i < doc_id))
+        seen, covered = {window for other in earlier for window in windows(other)}, set()
+        for place, window in enumerate(windows(text)):
+            covered.update(range(place, place + 50) if window in seen else ())
+            seen.add(window)
+        kept = (word for place, word in enumerate(text.split()) if place not in covered)
+        expected.append((doc_id, *kept))
+    found = remove_repeated_spans(documents(spark, rows), no_runs).collect()
+    assert Counter((row.doc_id, *row.text.split()) for row in found) == Counter(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_corpus_without_sentences_is_unchanged(spark, rows):
     assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), rows)
