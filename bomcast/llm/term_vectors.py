@@ -62,11 +62,11 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
     return TermCounts(keys >> 32, keys & 0xFFFFFFFF, counts, vocabulary, others)
 
 
-def telling_terms(labelled: DataFrame, base_rate: float, most: int) -> list[str]:
+def telling_terms(labelled: DataFrame, base_rate: float) -> list[str]:
     """The terms whose texts are toxic far more often than others, over rows of toxic and text.
 
     A term counts if the lower end of the Wilson interval of its toxic share covers a third of the
-    way from the base rate to 1. The ``most`` with the highest such end are returned.
+    way from the base rate to 1. All that count are returned, from the highest such end down.
     """
 
     def holders(toxic: pa.Array, texts: pa.Array) -> list:
@@ -82,10 +82,9 @@ def telling_terms(labelled: DataFrame, base_rate: float, most: int) -> list[str]
         .where("k > 0")
         .selectExpr("term", "(k + 2 - 2 * sqrt(k * (1 - try_divide(k, n)) + 1)) / (n + 4) AS share")
         .where(F.col("share") >= base_rate + (1 - base_rate) / 3)
-        .orderBy(F.desc("share"), "term")
-        .take(most)
+        .collect()
     )
-    return [row.term for row in chosen]
+    return [row.term for row in sorted(chosen, key=lambda row: (-row.share, row.term))]
 
 
 @dataclass(frozen=True)

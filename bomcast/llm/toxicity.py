@@ -103,14 +103,13 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     neighbors: int = 9,
-    max_terms: int = 2000,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a row of doc_id and ``toxic``, 0 or 1, in ``labels``.
 
     Terms are chosen on all labelled rows and weighted over all documents. The index is bounded
-    to ``max_examples`` distinct vectors, sampled by hash in proportion to how many rows have them,
-    of at most ``max_terms`` axes. Null labels and ids teach nothing. An id with both labels is
+    to ``max_examples`` distinct vectors, sampled by hash in proportion to how many rows have them.
+    Every telling term is an axis. Null labels and ids teach nothing. An id with both labels is
     toxic, and copies of a text count once per label. Without any example every score is 0.
     """
     known = labels.where("toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -122,7 +121,7 @@ def fit_toxicity(
         .agg(F.min("doc_id").alias("doc_id")),
         base_rate="coalesce(avg(toxic), 0D)",
     )
-    space = TermSpace.over(documents, telling_terms(labelled, seen["base_rate"], max_terms))
+    space = TermSpace.over(documents, telling_terms(labelled, seen["base_rate"]))
 
     def vectors(ids: pa.Array, toxic: pa.Array, texts: pa.Array) -> list:
         lengths, axes, weights = space.vectors(texts)

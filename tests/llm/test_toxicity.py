@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,17 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_every_one_of_many_hundred_insults_is_learned(spark):
+    # Made-up insults, each with six stems of its own.
+    insults = ["".join(start) + "zorkish" for start in product("klmnopqr", repeat=3)]
+    texts = [f"{word} {place}" for place, word in enumerate(insults * 6 + ["fine"] * 7000)]
+    known = [(id_, int("zork" in text)) for id_, text in enumerate(texts)]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, known))
+    unseen = documents(spark, enumerate(f"{word} thing" for word in ["fine", *insults]))
+    assert [row.text for row in drop_toxic(unseen, model).collect()] == ["fine thing"]
+    assert set(insults) <= set(model.space.terms)
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, source).where("held_out")
