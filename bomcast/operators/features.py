@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bomcast.functions.dates import add_days
 from bomcast.operators.sales import KEY
 from bomcast.operators.shuffles import spread_by
+from bomcast.sources.scratch import summarize
 
 # The model's inputs in the order of its weights: a statistic and the days it looks back.
 FEATURES = ["min1", "min7", "max7", "sum7", "min14", "max14", "sum14", "min30", "max30", "sum30"]
@@ -25,6 +26,8 @@ TRAINING_POINTS = 30
 PREDICTION_POINT = -1
 
 POINT_COLUMNS = ["point", "anchor", "label", *FEATURES]
+# While it is added up, a point takes the memory of so many narrow rows.
+_POINT_WIDTH = 3
 
 
 def history_start(run_date: date, horizon: int) -> date:
@@ -106,9 +109,17 @@ def scale_points(points: DataFrame) -> DataFrame:
 
 
 def rolling_points(daily: DataFrame, horizon: int, by: Sequence[str] = KEY) -> DataFrame:
-    """A point for every ``anchor`` that has a posting in the 30 days before it."""
+    """A point for every ``anchor`` that has a posting in the 30 days before it.
+
+    A task holds all points of its series, so the days are read once beforehand to see how many
+    points there can be, and the number of tasks follows that.
+    """
+    reach = horizon + LOOKBACK_DAYS
+    anchors = F.expr(f"least(count(*) * {reach}, datediff(max(day), min(day)) + {reach})")
+    seen = summarize(daily.groupBy(*by).agg(anchors.alias("anchors")), points="sum(anchors)")
+    days = daily.select(*by, "day", "min_count", "max_count", "sum_count")
     return (
-        spread_by(daily.select(*by, "day", "min_count", "max_count", "sum_count"), *KEY)
+        spread_by(days, *KEY, held=_POINT_WIDTH * (seen["points"] or 0))
         .selectExpr("*", f"explode(sequence({1 - horizon}, {LOOKBACK_DAYS})) AS lag")
         .groupBy(*by, F.date_add("day", "lag").alias("anchor"))
         .agg(_label(), *feature_aggregates(), F.max("lag").alias("longest_lag"))

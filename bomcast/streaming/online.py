@@ -19,7 +19,7 @@ from bomcast.operators.features import FEATURES, LOOKBACK_DAYS, rolling_points
 from bomcast.operators.gate import catalogue_keys
 from bomcast.operators.regression import as_lists, as_structs
 from bomcast.operators.sales import KEY, KEY_DAY, combine_statistics, daily_statistics, dated_sales
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.shuffles import lookup_table, spread_by
 from bomcast.session import ship_with_tasks
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS
 from bomcast.sources.ledger import KeyedTable, Ledger
@@ -72,6 +72,7 @@ def learn_online(
     models = model_table(sales.sparkSession, target)
 
     def learn(postings: DataFrame, number: int) -> None:
+        postings = spread_by(postings, *KEY_DAY, held=postings.count())
         daily = daily_statistics(postings, [*KEY_DAY, "reached"])
         days.add(daily.drop("row_count", "positive_rows", "positive_sum"), number)
         known = days.parts(before=number).withColumn("fresh", F.lit(False))
