@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from bomcast.functions.dates import leading_date, week_start
 from bomcast.functions.numbers import sum_or_zero
 from bomcast.operators.features import LOOKBACK_DAYS, feature_aggregates
-from bomcast.operators.sales import KEY, combine_statistics, daily_statistics, dated_sales
+from bomcast.operators.sales import KEY, KEY_DAY, combine_statistics, daily_statistics, dated_sales
 from bomcast.operators.shuffles import spread_by
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
@@ -95,8 +95,9 @@ def stream_sales_landing(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _by_day(batch: DataFrame) -> DataFrame:
-    return daily_statistics(dated_sales(batch)).drop("positive_rows", "positive_sum")
+def _by_day(batch: DataFrame, row_count: int) -> DataFrame:
+    postings = spread_by(dated_sales(batch), *KEY_DAY, held=row_count)
+    return daily_statistics(postings).drop("positive_rows", "positive_sum")
 
 
 def sliding_sales_table(spark: SparkSession, target: str) -> RollupTable:
@@ -111,7 +112,8 @@ def track_sliding_sales(sales: DataFrame, target: str) -> DataStreamWriter:
 
     def add(batch: DataFrame, number: int) -> None:
         starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-        windows = spread_by(_by_day(batch), *KEY).withColumn("window_start", starts).drop("day")
+        days = _by_day(batch, batch.count())
+        windows = spread_by(days, *KEY).withColumn("window_start", starts).drop("day")
         change = combine_statistics(windows).withColumn("week", week_start("window_start"))
         table.merge(change, f"batch-{number}")
 
@@ -136,15 +138,15 @@ def _with_anchor(days: DataFrame) -> DataFrame:
     return days.withColumn("anchor", anchor).withColumn("lag", F.datediff("anchor", "day"))
 
 
-def _latest_days(days: DataFrame) -> DataFrame:
-    anchored = _with_anchor(combine_statistics(days.repartition(*KEY)))
+def _latest_days(days: DataFrame, most_rows: int) -> DataFrame:
+    anchored = _with_anchor(combine_statistics(spread_by(days, *KEY, held=most_rows)))
     return anchored.where(F.col("lag") <= LOOKBACK_DAYS).drop("anchor", "lag")
 
 
 def recent_days(spark: SparkSession, target: str) -> Ledger:
     """The state of ``track_prediction_points``: the latest 30 days of each series."""
-    schema = f"product_id bigint, pt int, day date, {_STATISTICS}"
-    return Ledger(spark, f"{target}/recent_days", schema, _latest_days)
+    folder, schema = f"{target}/recent_days", f"product_id bigint, pt int, day date, {_STATISTICS}"
+    return Ledger(spark, folder, schema, lambda days: _latest_days(days, days.count()))
 
 
 def track_prediction_points(sales: DataFrame, target: str) -> DataStreamWriter:
@@ -152,14 +154,16 @@ def track_prediction_points(sales: DataFrame, target: str) -> DataStreamWriter:
     state = recent_days(sales.sparkSession, target)
 
     def advance(batch: DataFrame, number: int) -> None:
-        state.add(_latest_days(_by_day(batch)), number)
+        row_count = batch.count()
+        state.add(_latest_days(_by_day(batch, row_count), row_count), number)
 
     return for_each_batch(sales, target, advance)
 
 
 def read_prediction_points(spark: SparkSession, target: str) -> DataFrame:
     """The current ten features of every series that ``track_prediction_points`` has seen."""
-    days = _with_anchor(recent_days(spark, target).parts())
+    stored = recent_days(spark, target).parts()
+    days = _with_anchor(spread_by(stored, *KEY, held=stored.count()))
     return days.groupBy(*KEY, "anchor").agg(*feature_aggregates())
 
 

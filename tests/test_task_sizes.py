@@ -12,8 +12,9 @@ from bomcast.plans.index import REPORTS
 from bomcast.sources import schemas
 from bomcast.streaming import online
 from bomcast.streaming.running import replay
+from bomcast.streaming.sales import read_prediction_points, recent_days, track_prediction_points
 from tests.compare import assert_rows
-from tests.tables import frame, sale
+from tests.tables import day, frame, sale
 
 FEW_ROWS = 200
 
@@ -57,3 +58,13 @@ def test_online_models_are_the_same_when_learned_in_many_tasks(spark, request):
     target = streamed(spark, job, sales)
     assert_spread(rows_by_file(f"{target}/days"), len(sales))
     assert_rows(online.model_table(spark, target).read(), expected)
+
+
+def test_the_latest_days_are_kept_and_combined_in_small_tasks(spark, small_tasks):
+    sales = one_a_day(2000, 2)
+    target = streamed(spark, track_prediction_points, sales)
+    assert_spread(rows_by_file(f"{target}/recent_days"), len(sales))
+    assert_spread(rows_by_task(recent_days(spark, target).read()), len(sales))
+    points = read_prediction_points(spark, target)
+    assert_spread(rows_by_task(points), 2000)
+    assert_rows(points, [(id_, 0, day(0), 1.0, *[1.0, 1.0, 2.0] * 3) for id_ in range(2000)])
