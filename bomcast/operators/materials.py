@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bomcast.functions.numbers import positive_or_zero, sum_or_zero
 from bomcast.operators.gate import AVERAGE, REGRESSION, on_route
 from bomcast.operators.sales import positive_sales
+from bomcast.operators.shuffles import spread_by, spread_join
+from bomcast.sources.scratch import checkpoint
 
 
 def units_sold(sales: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -17,15 +19,27 @@ def units_sold(sales: DataFrame, start: date | None = None, end: date | None = N
 
     Reducing to days before any join keeps a best seller from being multiplied by its recipe.
     """
-    by_day = positive_sales(sales, start, end).groupBy("product_id", "day")
-    sold = by_day.agg(F.sum("units").alias("units"))
+    postings = spread_by(positive_sales(sales, start, end), "product_id", "day", held=sales.count())
+    sold = postings.groupBy("product_id", "day").agg(F.sum("units").alias("units"))
     return sold.withColumn("product_id", F.col("product_id").cast("string"))
 
 
-def daily_usage(exploded_sales: DataFrame) -> DataFrame:
-    """Per material and day, the amount ``used`` by rows of ``units_sold`` with their explosion."""
-    return exploded_sales.groupBy("material_id", "day").agg(
-        F.expr("sum(units * quantity) AS used"), F.count("*").alias("product_count")
+def explode_sales(sold: DataFrame, explosion: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of ``units_sold`` with their explosion, and how many rows that makes."""
+    return spread_join(checkpoint(sold), explosion, "product_id")
+
+
+def daily_usage(exploded_sales: DataFrame, row_count: int = 0) -> DataFrame:
+    """Per material and day, the amount ``used`` by rows of ``units_sold`` with their explosion.
+
+    Few rows of a task share a material and a day, so they are added up only after the shuffle, in
+    as many tasks as their ``row_count`` needs.
+    """
+    amounts = exploded_sales.selectExpr("material_id", "day", "units * quantity AS used")
+    return (
+        spread_by(amounts, "material_id", "day", held=row_count)
+        .groupBy("material_id", "day")
+        .agg(F.sum("used").alias("used"), F.count("*").alias("product_count"))
     )
 
 

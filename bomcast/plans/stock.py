@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from bomcast.functions.dates import add_days
 from bomcast.functions.numbers import NOISE
 from bomcast.operators.levels import longest_distances, net_requirements
-from bomcast.operators.materials import daily_usage, units_sold, with_lead_days, with_stock
+from bomcast.operators.materials import (
+    daily_usage,
+    explode_sales,
+    units_sold,
+    with_lead_days,
+    with_stock,
+)
 from bomcast.operators.reachability import nodes_reaching
 from bomcast.operators.recipes import assembly_heights, assembly_links, merged_lines, recipe_lines
 from bomcast.operators.replenishment import REVIEW_DAYS, USAGE_DAYS, replay_policy
 from bomcast.operators.sales import positive_sales
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.shuffles import lookup_table, spread_by
 from bomcast.plans.materials import forecast_demand
 from bomcast.plans.recipes import bom_explosion
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
@@ -128,8 +134,9 @@ def material_policy_simulation(
     days = weeks * REVIEW_DAYS
     first = add_days(run_date, -days - USAGE_DAYS)
     sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
+    exploded, row_count = explode_sales(sold, bom_explosion(spark, source))
     return (
-        daily_usage(sold.join(bom_explosion(spark, source), "product_id"))
+        spread_by(daily_usage(exploded, row_count), "material_id", held=row_count)
         .withColumn("day", F.datediff("day", F.lit(first)))
         .groupBy("material_id")
         .agg(F.collect_list(F.struct("day", "used")).alias("usage"))

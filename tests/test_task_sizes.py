@@ -1,5 +1,6 @@
 """More input makes more tasks, not larger ones, and the results stay the same."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -68,3 +69,32 @@ def test_the_latest_days_are_kept_and_combined_in_small_tasks(spark, small_tasks
     points = read_prediction_points(spark, target)
     assert_spread(rows_by_task(points), 2000)
     assert_rows(points, [(id_, 0, day(0), 1.0, *[1.0, 1.0, 2.0] * 3) for id_ in range(2000)])
+
+
+def own_materials(tables, products, materials, days):
+    """Tables in which each product sells daily and takes two units each of its own materials."""
+    edges = [(f"{id_}", f"{id_}-{n}", 2.0) for id_ in range(products) for n in range(materials)]
+    return tables(
+        sales_statistic=one_a_day(products, days),
+        bom_product=[(id_,) for id_ in range(products)],
+        product_composition=edges,
+        material_stock=[(material, 0.0, 1.0, 3) for _, material, _ in edges],
+    )
+
+
+def test_a_policy_is_replayed_for_few_materials_in_a_task(spark, tables, small_tasks):
+    outcomes = REPORTS["material_policy_simulation"](spark, own_materials(tables, 100, 10, 4))
+    placed = outcomes.select(F.spark_partition_id(), "used").collect()
+    assert_spread([4 * size for size in Counter(task for task, _ in placed).values()], 4000)
+    assert {used for _, used in placed} == {8.0}
+
+
+def test_a_join_splits_a_key_with_many_pairs_and_keeps_repeats(spark, small_tasks):
+    days = [(key, n % 5) for key in ("hot", "plain", "lone", None) for n in range(10)]
+    lines = [*(("hot", n) for n in range(400)), ("plain", 0), ("plain", 0), (None, 0)]
+    joined, row_count = shuffles.spread_join(
+        frame(spark, days, "key string, day int"), frame(spark, lines, "key string, n int"), "key"
+    )
+    pairs = [(key, day, n) for key, day in days for other, n in lines if key and key == other]
+    assert_rows(joined, pairs)
+    assert row_count == len(pairs) and max(rows_by_task(joined)) < len(pairs) / 3
