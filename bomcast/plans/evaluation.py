@@ -23,7 +23,7 @@ from bomcast.operators.gate import (
 from bomcast.operators.ranking import with_running_totals
 from bomcast.operators.regression import descent_model, descent_trace, pack_points
 from bomcast.operators.sales import KEY, history_total, positive_sales
-from bomcast.operators.shuffles import lookup_table
+from bomcast.operators.shuffles import lookup_table, spread_by
 from bomcast.plans.forecast import training_points
 from bomcast.plans.inputs import products_and_sales
 from bomcast.settings import REPORT_DATE, USUAL_SETTINGS, ForecastSettings
@@ -169,17 +169,17 @@ def route_history(
     first, last = add_days(run_date, 1 - nights), run_date
     products, sales = products_and_sales(spark, source)
     sold = positive_sales(sales, add_days(first, -ACTIVITY_DAYS), last)
-    moves = sold.groupBy("product_id", "day").count()
+    postings = sales.count()
+    moves = spread_by(sold, "product_id", "day", held=postings).groupBy("product_id", "day").count()
     moves = moves.selectExpr(
         "product_id",
         f"stack(2, day + 1, count, day + {ACTIVITY_DAYS + 1}, -count) AS (day, change)",
     )
     listed = catalogue(products).select("product_id", F.lit(True).alias("listed")).distinct()
     in_order = Window.partitionBy("product_id").orderBy("first_date")
+    changes = moves.where(F.col("day") <= last).unionByName(listed, allowMissingColumns=True)
     switches = (
-        moves.where(F.col("day") <= last)
-        .unionByName(listed, allowMissingColumns=True)
-        .repartition("product_id")
+        spread_by(changes, "product_id", held=2 * postings + products.count())
         .groupBy("product_id", F.greatest("day", F.lit(first)).alias("first_date"))
         .agg(F.sum("change").alias("change"), F.max("listed").alias("listed"))
         .withColumn("listed", F.first("listed").over(in_order))

@@ -98,3 +98,11 @@ def test_a_join_splits_a_key_with_many_pairs_and_keeps_repeats(spark, small_task
     pairs = [(key, day, n) for key, day in days for other, n in lines if key and key == other]
     assert_rows(joined, pairs)
     assert row_count == len(pairs) and max(rows_by_task(joined)) < len(pairs) / 3
+
+
+def test_routes_are_traced_for_few_products_in_a_task(spark, tables, small_tasks):
+    products = [(id_, "A", 0) for id_ in range(2000)]
+    source = tables(product=products, sales_statistic=one_a_day(2000, 1) + [sale(0, -1)] * 19)
+    periods = REPORTS["route_history"](spark, source)
+    assert_spread(rows_by_task(periods), 2001)
+    assert_rows(periods.where("result_type = 1"), [(0, day(0), day(14), 1, 15)])
