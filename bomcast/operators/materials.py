@@ -29,7 +29,7 @@ def explode_sales(sold: DataFrame, explosion: DataFrame) -> tuple[DataFrame, int
     return spread_join(checkpoint(sold), explosion, "product_id")
 
 
-def daily_usage(exploded_sales: DataFrame, row_count: int = 0) -> DataFrame:
+def daily_usage(exploded_sales: DataFrame, row_count: int) -> DataFrame:
     """Per material and day, the amount ``used`` by rows of ``units_sold`` with their explosion.
 
     Few rows of a task share a material and a day, so they are added up only after the shuffle, in

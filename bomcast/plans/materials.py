@@ -17,6 +17,7 @@ from bomcast.operators.forecast import forecast_keys, forecast_series, route_dai
 from bomcast.operators.levels import net_requirements
 from bomcast.operators.materials import (
     daily_usage,
+    explode_sales,
     material_demand,
     product_demand,
     units_sold,
@@ -79,7 +80,7 @@ def _exploded(spark: SparkSession, source: str, rows: DataFrame) -> DataFrame:
 def material_daily_usage(spark: SparkSession, source: str) -> DataFrame:
     """The raw materials that each day's sales consumed, by the current recipes."""
     sold = units_sold(load(spark, source, "sales_statistic"))
-    return daily_usage(sold.join(bom_explosion(spark, source), "product_id"))
+    return daily_usage(*explode_sales(sold, bom_explosion(spark, source)))
 
 
 def bom_edge_history(spark: SparkSession, source: str) -> DataFrame:
@@ -98,7 +99,8 @@ def material_usage_dated_recipes(
     sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
     exploded = explode_on_days(_of_roots(spark, source, sold), edges, edits, first, last)
     exploded = exploded.where("material_id IS NOT NULL")
-    return daily_usage(exploded).select("day", "material_id", "used", "product_count")
+    usage = daily_usage(exploded, exploded.count())
+    return usage.select("day", "material_id", "used", "product_count")
 
 
 def material_abc_classes(
@@ -219,7 +221,7 @@ def material_usage_forecast(
         .groupBy("product_id", F.greatest("day", F.lit(long_ago)).alias("day"))
         .agg(F.sum("units").alias("units"))
     )
-    postings = daily_usage(sold.join(explosion, "product_id")).selectExpr(
+    postings = daily_usage(*explode_sales(sold, explosion)).selectExpr(
         "material_id AS product_id", "0 AS pt", "day", "round(used, 9) AS units"
     )
     routed = route_daily(daily_statistics(postings), None, [run_date])

@@ -86,7 +86,7 @@ def material_reorder_points(
     share = f"(count(*) / {USAGE_DAYS})"
     variance = f"{share} * (var_pop(used) + (1 - {share}) * pow(avg(used), 2))"
     rates = (
-        daily_usage(sold.join(bom_explosion(spark, source), "product_id"))
+        daily_usage(*explode_sales(sold, bom_explosion(spark, source)))
         .groupBy("material_id")
         .agg(
             F.expr(f"sum(used) / {USAGE_DAYS} AS daily_mean"),

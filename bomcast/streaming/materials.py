@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bomcast.functions.numbers import NOISE
 from bomcast.jobs.recipe_edits import RecipeStore
-from bomcast.operators.materials import daily_usage, units_sold, with_stock
+from bomcast.operators.materials import daily_usage, explode_sales, units_sold, with_stock
 from bomcast.operators.recipes import explode_roots
 from bomcast.operators.shuffles import lookup_table
 from bomcast.plans.inputs import roots_and_edges
@@ -41,7 +41,7 @@ def draw_down_stock(
     ledger = usage_ledger(sales.sparkSession, target)
 
     def book(batch: DataFrame, number: int) -> None:
-        drawn = daily_usage(units_sold(batch).join(needed, "product_id"))
+        drawn = daily_usage(*explode_sales(units_sold(batch), needed))
         ledger.add(drawn.drop("product_count"), number)
 
     since = sales.where(f"create_date >= '{counted_on}'")

@@ -106,3 +106,9 @@ def test_routes_are_traced_for_few_products_in_a_task(spark, tables, small_tasks
     periods = REPORTS["route_history"](spark, source)
     assert_spread(rows_by_task(periods), 2001)
     assert_rows(periods.where("result_type = 1"), [(0, day(0), day(14), 1, 15)])
+
+
+def test_usage_is_spread_by_the_size_of_the_exploded_sales(spark, tables, small_tasks):
+    usage = REPORTS["material_daily_usage"](spark, own_materials(tables, 2, 400, 5))
+    assert_spread(rows_by_task(usage), 4000)
+    assert_rows(usage.select("used", "product_count").distinct(), [(2.0, 1)])
