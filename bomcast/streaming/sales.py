@@ -16,7 +16,7 @@ from bomcast.functions.dates import leading_date, week_start
 from bomcast.functions.numbers import sum_or_zero
 from bomcast.operators.features import LOOKBACK_DAYS, feature_aggregates
 from bomcast.operators.sales import KEY, KEY_DAY, combine_statistics, daily_statistics, dated_sales
-from bomcast.operators.shuffles import spread_by
+from bomcast.operators.shuffles import spread_by, spread_for_writing
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
 from bomcast.sources.ledger import Ledger
@@ -36,6 +36,8 @@ _LANDING_TABLES = {
     "set_aside": ("status <> 'landed'", "load_week"),
 }
 _LANDED = f"{schemas.TIMED_SALES}, status string, day date, load_week date, batch bigint"
+# These bring the repeats of a posting together. With a double among them, Spark shuffles twice.
+_REPEAT_KEY = [*KEY, "create_date", "load_time"]
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
@@ -63,27 +65,39 @@ def land_sales(sales: DataFrame, target: str) -> DataStreamWriter:
             table: distinct_texts(f"if({takes}, {period}, NULL)")
             for table, (takes, period) in _LANDING_TABLES.items()
         }
-        arrivals = batch.distinct().withColumns(dates).withColumn("status", F.expr(status))
-        arrivals, seen = checkpoint_observing(arrivals, **periods)
+        sizes = {
+            f"{table}_rows": f"count_if({takes})" for table, (takes, _) in _LANDING_TABLES.items()
+        }
+        arrivals = spread_by(batch, *_REPEAT_KEY, held=batch.count()).distinct()
+        arrivals = arrivals.withColumns(dates).withColumn("status", F.expr(status))
+        arrivals, seen = checkpoint_observing(arrivals, **periods, **sizes)
         for table, (takes, period) in _LANDING_TABLES.items():
             if seen[table]:
+                rows, row_count = arrivals.where(takes), seen[f"{table}_rows"]
                 touched = seen[table].split(",")
-                _append_new(arrivals.where(takes), f"{target}/{table}", period, touched, number)
+                _append_new(rows, row_count, f"{target}/{table}", period, touched, number)
 
     return for_each_batch(sales, target, land)
 
 
-def _append_new(rows: DataFrame, folder: str, period: str, touched: list[str], batch: int) -> None:
+def _append_new(
+    rows: DataFrame, row_count: int, folder: str, period: str, touched: list[str], batch: int
+) -> None:
     """Write the rows that no other batch has written. A replay replaces only its own files."""
-    spark = rows.sparkSession
+    spark, rows = rows.sparkSession, rows.withColumn("batch", F.lit(batch))
     partitions = [f"{folder}/{period}={value}" for value in touched]
     if stored := [partition for partition in partitions if files.exists(spark, partition)]:
         earlier = spark.read.schema(_LANDED).option("basePath", folder).parquet(*stored)
         earlier = earlier.where(F.col("batch") != batch)
-        columns = StructType.fromDDL(schemas.TIMED_SALES).names
-        rows = rows.join(earlier, [rows[x].eqNullSafe(earlier[x]) for x in columns], "left_anti")
-    numbered = rows.withColumn("batch", F.lit(batch)).hint("rebalance", period)
-    replace_partitions(numbered, folder, period, "batch")
+        both = rows.unionByName(earlier, allowMissingColumns=True)
+        repeats = Window.partitionBy(*StructType.fromDDL(schemas.TIMED_SALES).names)
+        rows = (
+            spread_by(both, *_REPEAT_KEY, held=row_count + earlier.count())
+            .withColumn("is_new", F.bool_and(F.col("batch") == batch).over(repeats))
+            .where("is_new")
+            .drop("is_new")
+        )
+    replace_partitions(spread_for_writing(rows, period, row_count), folder, period, "batch")
 
 
 def stream_sales_landing(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,13 @@ from bomcast.plans.index import REPORTS
 from bomcast.sources import schemas
 from bomcast.streaming import online
 from bomcast.streaming.running import replay
-from bomcast.streaming.sales import read_prediction_points, recent_days, track_prediction_points
+from bomcast.streaming.sales import (
+    land_sales,
+    read_landed,
+    read_prediction_points,
+    recent_days,
+    track_prediction_points,
+)
 from tests.compare import assert_rows
 from tests.tables import day, frame, sale
 
@@ -112,3 +118,11 @@ def test_usage_is_spread_by_the_size_of_the_exploded_sales(spark, tables, small_
     usage = REPORTS["material_daily_usage"](spark, own_materials(tables, 2, 400, 5))
     assert_spread(rows_by_task(usage), 4000)
     assert_rows(usage.select("used", "product_count").distinct(), [(2.0, 1)])
+
+
+def test_a_busy_day_is_landed_once_and_in_small_tasks(spark, small_tasks):
+    first, other_counts = one_a_day(2000, 1), [sale(id_, -1, None) for id_ in range(1000)]
+    target = streamed(spark, land_sales, first + first[:50], first[:500] + other_counts)
+    assert_spread(rows_by_file(f"{target}/landed"), 3000)
+    landed = read_landed(spark, target).drop("status", "day", "load_week", "batch")
+    assert_rows(landed, first + other_counts)
