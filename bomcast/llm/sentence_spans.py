@@ -13,6 +13,7 @@ How a passage falls into sentences and clauses depends on the text around it. Pa
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,8 +25,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bomcast.llm.batches import map_chunks, offsets_of, scramble, tally
+from bomcast.llm.batches import lists_of, map_chunks, offsets_of, scramble, tally
 from bomcast.llm.decisions import keyed_texts
+from bomcast.llm.text_places import PlacedWords, packed_range, unpacked_ranges
 from bomcast.llm.word_windows import run_keys, stretch_spans, window_spans
 from bomcast.sources.scratch import store
 
@@ -33,7 +35,6 @@ _CLOSERS = r"""["')\]»”’」]*+"""
 _SENTENCE = re.compile(
     rf"(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!{_CLOSERS}(?:\s|\Z)))*+(?:[.!?。！？]++{_CLOSERS})?\s*+"
 )
-_WORD = re.compile(r"\S++\s*+")
 # A clause ends at a gap between words that hashes lower than so many gaps on either side.
 _CLAUSE_REACH = 3
 _SPANS = "doc_id long, text_hash long, high long, low long, start int, end int, again boolean"
@@ -58,13 +59,26 @@ class SpanRule:
 
     def split(self, text: str) -> list[str]:
         """The sentences of a text, with each run-on sentence replaced by its clauses."""
-        parts = []
-        for sentence in split_sentences(text):
-            if len(sentence) > 2 * self.run_on_words and len(sentence.split()) > self.run_on_words:
-                parts += split_clauses(sentence)
-            else:
-                parts.append(sentence)
-        return parts
+        start, _ = self.bounds(PlacedWords.of([text]))
+        return [text[begin:end] for begin, end in pairwise([*start.tolist(), len(text)])]
+
+    def bounds(self, words: PlacedWords) -> tuple[np.ndarray, np.ndarray]:
+        """Where the sentences and clauses of a chunk start, and where their last words end."""
+        lengths = np.fromiter(map(len, split_sentences(words.joined)), np.int64)
+        openings = offsets_of(lengths)[:-1] + len(words.joined) - lengths.sum()
+        # A full-width stop needs no white space after it, so it may part a word in two.
+        holder = np.searchsorted(words.start, openings, side="right") - 1
+        parted = words.start[holder] < openings
+        start = np.insert(words.start, holder[parted] + 1, openings[parted])
+        end = np.insert(words.end, holder[parted], openings[parted])
+
+        firsts = np.append(holder + np.cumsum(parted), len(start))
+        counts = np.diff(firsts)
+        run_on = counts > self.run_on_words
+        own = np.flatnonzero(np.repeat(run_on, counts))
+        clauses = own[_clause_starts(words.spellings(start[own], end[own]), counts[run_on])]
+        firsts = np.sort(np.append(firsts, clauses))
+        return start[firsts[:-1]], end[firsts[1:] - 1]
 
     def shortest_runs(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, how many make up the shortest counting run that it begins."""
@@ -81,59 +95,54 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
-def split_clauses(sentence: str) -> list[str]:
-    """Stretches of about seven words that together spell the sentence."""
-    words, window = _WORD.findall(sentence), 2 * _CLAUSE_REACH + 1
-    if len(words) <= window:
-        return [sentence]
-    spellings = map(str.encode, sentence.split())
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+def _clause_starts(words: Iterator[bytes], counts: np.ndarray) -> np.ndarray:
+    """In sentences of ``counts`` words, those that begin a further clause: about one in seven."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    sentence, window = np.repeat(np.arange(len(counts)), counts), 2 * _CLAUSE_REACH + 1
+    if len(hashes) <= window:
+        return np.zeros(0, np.int64)
     gaps = scramble(hashes[:-1]) + hashes[1:]
-    lowest = np.flatnonzero(sliding_window_view(gaps, window).argmin(axis=1) == _CLAUSE_REACH)
-    bounds = [0, *(lowest + _CLAUSE_REACH + 1).tolist(), len(words)]
-    return ["".join(words[begin:end]) for begin, end in pairwise(bounds)]
+    lowest = sliding_window_view(gaps, window).argmin(axis=1) == _CLAUSE_REACH
+    return np.flatnonzero(lowest & (sentence[:-window] == sentence[window:])) + _CLAUSE_REACH + 1
 
 
 def _spans(rule: SpanRule, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
     """The shortest counting runs that begin or end at each sentence; they cover all longer ones."""
-    texts = texts.to_pylist()
-    by_text = list(map(rule.split, texts))
-    sentences = [sentence for own in by_text for sentence in own]
-    counts = np.array(list(map(len, by_text)))
-    row = np.repeat(np.arange(len(texts)), counts)
-    bare = list(map(str.rstrip, sentences))
-    lengths, index = np.array(list(map(len, bare)), np.int64), np.arange(len(bare))
+    words = PlacedWords.of(texts.to_pylist())
+    start, end = rule.bounds(words)
+    row, lengths, index = words.rows_at(start), end - start, np.arange(len(start))
 
     first = np.append(index, index + 1 - rule.shortest_runs(lengths[::-1])[::-1])
     last = np.append(index - 1 + rule.shortest_runs(lengths), index)
-    inside = (first >= 0) & (last < len(bare))
-    first, last = np.divmod(tally(first[inside] * len(bare) + last[inside])[0], max(len(bare), 1))
+    inside = (first >= 0) & (last < len(row))
+    first, last = np.divmod(tally(first[inside] * len(row) + last[inside])[0], max(len(row), 1))
     in_one_text = row[first] == row[last]
     first, after = first[in_one_text], last[in_one_text] + 1
 
-    digests = b"".join(map(xxhash.xxh3_128_digest, map(str.encode, bare)))
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.spellings(start, end)))
     row = row[first]
     high, low, again = run_keys(digests, 16 * first, 16 * after, row)
 
-    position = offsets_of(np.array(list(map(len, sentences)), np.int64))
-    text_start = (position[offsets_of(counts)[1:]] - list(map(len, texts)))[row]
-    bounds = (position[first] - text_start, position[after] - text_start)
+    text_start, text_end = words.text_start[row], words.text_start[row + 1] - 1
+    following = np.minimum(np.append(start, len(words.joined))[after], text_end)
+    bounds = (start[first] - text_start, following - text_start)
     return [ids.take(row), hashes.take(row), high, low, *bounds, again]
 
 
 def _cut(ids: pa.Array, cuts: pa.Array, texts: pa.Array) -> list:
-    cleaned, removed = [], []
-    for text, spans in zip(texts.to_pylist(), cuts.to_pylist()):
-        stretches, kept, position = [], [], 0
-        for span in spans or ():
-            if not stretches or span["start"] > position:
-                kept.append(text[position : span["start"]])
-                stretches.append(span)
-            position = stretches[-1]["end"] = max(position, span["end"])
-        cleaned.append("".join(kept) + text[position:])
-        removed.append(stretches)
-    chars = [sum(stretch["end"] - stretch["start"] for stretch in own) for own in removed]
-    return [ids, cleaned, chars, removed]
+    """Join the sorted ``cuts`` of a text where they touch or overlap, and take them out of it."""
+    row, start, end = unpacked_ranges(cuts)
+    reached = np.maximum.accumulate(np.append(-1, row << 32 | end))[:-1]
+    apart = np.flatnonzero((row << 32 | start) > reached)
+    row, start, end = row[apart], start[apart], np.maximum.reduceat(end, apart)
+
+    counts = np.bincount(row, minlength=len(texts))
+    offsets, starts, ends, cleaned = offsets_of(counts), start.tolist(), end.tolist(), []
+    for text, (first, after) in zip(texts.to_pylist(), pairwise(offsets.tolist())):
+        kept = map(slice, [0, *ends[first:after]], [*starts[first:after], None])
+        cleaned.append("".join(map(text.__getitem__, kept)))
+    removed = lists_of(pa.StructArray.from_arrays([start, end], ["start", "end"]), counts)
+    return [ids, cleaned, np.diff(offsets_of(end - start)[offsets]), removed]
 
 
 def _mark_repeats(spans: DataFrame) -> DataFrame:
@@ -151,23 +160,28 @@ def _mark_repeats(spans: DataFrame) -> DataFrame:
 
 
 def _with_ranges(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """doc_id, text_hash, the sorted ``ranges`` of a text's spans, and the text."""
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    """doc_id, text_hash, the sorted, packed ``ranges`` of a text's spans, and the text."""
+    ranges = F.sort_array(F.collect_set(packed_range())).alias("ranges")
     own = store(spans.groupBy("doc_id", "text_hash").agg(ranges)).hint("merge")
     same = texts["doc_id"].eqNullSafe(own["doc_id"]) & (texts["text_hash"] == own["text_hash"])
     return texts.join(own, same, how).select(texts["doc_id"], texts["text_hash"], "ranges", "text")
 
 
 def _repeated_windows(texts: DataFrame) -> DataFrame:
-    """Spans that cover exactly the windows of words that the corpus has had before."""
+    """Spans that cover exactly the windows of words that the corpus has had before.
+
+    A stretch whose anchor occurs only once shares no window with another, and is left out early.
+    """
     stretches = store(map_chunks(texts, stretch_spans, f"{_SPANS}, anchor long"))
-    differ = F.expr("min(high) < max(high) OR min(low) < max(low) AS differ")
-    forks = store(stretches.groupBy("anchor").agg(differ).where("differ").select("anchor"))
-    stretches = store(_mark_repeats(stretches))
-    unsettled = stretches.where("NOT repeats").join(forks.hint("merge"), "anchor", "left_semi")
-    windows = store(map_chunks(_with_ranges(texts, unsettled, "inner"), window_spans, _SPANS))
+    forks = F.expr("min(high) < max(high) OR min(low) < max(low) AS forks")
+    anchors = stretches.groupBy("anchor").agg(forks, F.count("*").alias("holders"))
+    anchors = store(anchors.where("holders > 1").drop("holders"))
+    shared = store(stretches.join(anchors.hint("merge"), "anchor").drop("anchor"))
+    shared = store(_mark_repeats(shared).where("repeats OR forks").drop("forks"))
+    unsettled = _with_ranges(texts, shared.where("NOT repeats"), "inner")
+    windows = store(map_chunks(unsettled, window_spans, _SPANS))
     repeated = store(_mark_repeats(windows).where("repeats"))
-    return repeated.unionByName(stretches.where("repeats").drop("anchor"))
+    return repeated.unionByName(shared.where("repeats"))
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

@@ -8,26 +8,24 @@ two ends of a repeated passage. Words are compared exactly, without the white sp
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-from bomcast.llm.batches import Words, offsets_of, places_in, scramble
+from bomcast.llm.batches import places_in
+from bomcast.llm.text_places import PlacedWords, slices_of, unpacked_ranges
 
 WINDOW_WORDS = 50
 
 _ANCHOR_STEPS = (1, 2, 4, 8)
 _ANCHOR_WORDS = 1 + sum(_ANCHOR_STEPS)
-# U+3000 is the last white space, so the entry after it stands for all higher code points.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+# A phrase is a polynomial in this base. Phrases that collide only cost hashes of their windows.
+_ANCHOR_BASE = 0xD1342543DE82EF95
 
 
 def run_keys(digests: bytes, begin: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple:
     """For slices of ``digests``: both halves of their hash, and whether their row had it before."""
-    runs = map(digests.__getitem__, map(slice, begin.tolist(), end.tolist()))
+    runs = slices_of(digests, begin, end)
     keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, runs)), "<i8").reshape(-1, 2)
     order = np.argsort(keys[:, 0], kind="stable")
     again = np.zeros(len(row), bool)
@@ -35,61 +33,46 @@ def run_keys(digests: bytes, begin: np.ndarray, end: np.ndarray, row: np.ndarray
     return keys[:, 0], keys[:, 1], again
 
 
-class _PlacedWords(NamedTuple):
-    """The words of a chunk. Places count code points through all its texts."""
-
-    row: np.ndarray
-    hashes: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    text_start: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _PlacedWords:
-        texts = texts.to_pylist()
-        words = Words.of(pa.array(list(map(str.split, texts)), pa.list_(pa.string())))
-        codes = np.frombuffer(" ".join(texts).encode("utf-32-le"), "<u4")
-        blank = _IS_SPACE.take(codes, mode="clip")
-        start, end = np.flatnonzero(np.diff(blank, prepend=True, append=True)).reshape(-1, 2).T
-        text_start = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
-        return cls(words.row, words.hashes(), start, end, text_start)
-
-    def spans(self, ids: pa.Array, hashes: pa.Array, first: np.ndarray, last: np.ndarray) -> list:
-        """Id, text hash, key, bounds and ``again`` of the runs from ``first`` to ``last`` words."""
-        row = self.row[first]
-        high, low, again = run_keys(self.hashes.tobytes(), 8 * first, 8 * (last + 1), row)
-        bounds = (self.start[first] - self.text_start[row], self.end[last] - self.text_start[row])
-        return [ids.take(row), hashes.take(row), high, low, *bounds, again]
+def _word_spans(
+    words: PlacedWords, hashes: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> list:
+    """Row, key, bounds and ``again`` of the runs from rising ``first`` to ``last`` words."""
+    start, end = words.start[first], words.end[last]
+    row = words.rows_at(start)
+    high, low, again = run_keys(hashes.tobytes(), 8 * first, 8 * (last + 1), row)
+    return [row, high, low, start - words.text_start[row], end - words.text_start[row], again]
 
 
 def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the place of the first with the lowest upper half."""
-    if len(hashes) < width:
-        return np.zeros(0, np.int64)
-    ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-    return (sliding_window_view(ranked, width).min(axis=1) & 0xFFFFFFFF).astype(np.int64)
+    lowest, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return (lowest & 0xFFFFFFFF).view(np.int64)
 
 
 def stretch_spans(ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
     """The span and the anchor of every stretch. Each window lies in exactly one."""
-    words, reach = _PlacedWords.of(texts), WINDOW_WORDS - 1
-    phrases = words.hashes
+    words, reach = PlacedWords.of(texts.to_pylist()), WINDOW_WORDS - 1
+    phrases = word_hashes = words.hashes()
     for step in _ANCHOR_STEPS:
-        phrases = scramble(scramble(phrases[:-step]) + phrases[step:])
-    windows = np.flatnonzero(words.row[:-reach] == words.row[reach:])
+        phrases = phrases[:-step] * np.uint64(pow(_ANCHOR_BASE, step, 2**64)) + phrases[step:]
+    word_row = words.rows_at(words.start)
+    windows = np.flatnonzero(word_row[:-reach] == word_row[reach:])
     anchors = _lowest_places(phrases, WINDOW_WORDS - _ANCHOR_WORDS + 1)[windows]
-    anchors, begin, count = np.unique(anchors, return_index=True, return_counts=True)
-    first = windows[begin]
-    spans = words.spans(ids, hashes, first, first + count - 1 + reach)
-    return [*spans, phrases[anchors].view(np.int64)]
+    bounds = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1) != 0)
+    first, last = windows[bounds[:-1]], windows[bounds[1:] - 1] + reach
+    row, *spans = _word_spans(words, word_hashes, first, last)
+    return [ids.take(row), hashes.take(row), *spans, phrases[anchors[bounds[:-1]]].view(np.int64)]
 
 
 def window_spans(ids: pa.Array, hashes: pa.Array, stretches: pa.Array, texts: pa.Array) -> list:
     """The span of every window in the ``stretches`` of each text, which come in rising order."""
-    words, reach = _PlacedWords.of(texts), WINDOW_WORDS - 1
-    text_start = np.repeat(words.text_start[:-1], stretches.value_lengths().to_numpy())
-    start, end = (text_start + bound.to_numpy() for bound in stretches.flatten().flatten())
-    begin = np.searchsorted(words.start, start)
-    count = np.searchsorted(words.end, end) - reach - begin + 1
+    words, reach = PlacedWords.of(texts.to_pylist()), WINDOW_WORDS - 1
+    row, start, end = unpacked_ranges(stretches)
+    begin = np.searchsorted(words.start, words.text_start[row] + start)
+    count = np.searchsorted(words.end, words.text_start[row] + end) - reach - begin + 1
     first = np.repeat(begin, count) + places_in(count)
-    return words.spans(ids, hashes, first, first + reach)
+    row, *spans = _word_spans(words, words.hashes(), first, first + reach)
+    return [ids.take(row), hashes.take(row), *spans]

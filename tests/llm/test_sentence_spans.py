@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from bomcast.llm import sentence_spans
 from bomcast.llm.sentence_spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -127,3 +128,32 @@ def test_exactly_the_words_of_repeated_windows_go(spark, nothing_broadcast):
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_corpus_without_sentences_is_unchanged(spark, rows):
     assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
+def test_spans_that_share_nothing_are_stored_only_once(spark, monkeypatch):
+    rng, no_runs = random.Random(10), SpanRule(min_chars=10**6, enough_chars=10**6)
+    sizes, real_store = [], sentence_spans.store
+
+    def store(rows):
+        stored = real_store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(sentence_spans, "store", store)
+    passage = " ".join(words(rng, 60))
+    rows = [(0, passage), *((doc_id, prose(rng, 2000)) for doc_id in range(1, 20))]
+    found = remove_repeated_spans(documents(spark, [*rows, (20, f"x {passage} y")]), no_runs)
+    assert_rows(found.select("doc_id", "text"), [*rows, (20, "x  y")])
+    assert sum(sizes) < 1.1 * max(sizes)
+
+
+def test_cuts_that_touch_are_one_range_within_their_own_text(spark):
+    rule = SpanRule(sentences=1, min_chars=1)
+    rows = [(1, "a. 茶。b! c?"), (2, " a. 茶。x. b!  "), (3, "\n c?"), (4, "y.")]
+    found = sorted(remove_repeated_spans(documents(spark, rows, partitions=1), rule).collect())
+    assert [(row.text, row.removed_chars, row.removed) for row in found] == [
+        ("a. 茶。b! c?", 0, []),
+        (" x. ", 9, [(1, 6), (9, 13)]),
+        ("\n ", 2, [(2, 4)]),
+        ("y.", 0, []),
+    ]
