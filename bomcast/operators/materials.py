material_policy_simulation: shuffle usage once, by material

Symptom: The replay shuffled 383 MB for 75 MB of input.
Evidence: 16.6 million exploded sales were shuffled by material and day (185 MB), and their daily totals again by material (61 MB).
Fix: Exploded sales go straight to the task of their material, where they meet its lead time. Only materials that are in too many products for one task are still added up by day first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 1150 s, shuffle 5.36 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 168 -> 156 MB; at 6 GB of input CPU 4970 -> 4622 s, shuffle 35.19 -> 21.48 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1059 -> 918 s, shuffle 3.60 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from bomcast.functions.numbers import positive_or_zero, sum_or_zero
 from bomcast.operators.gate import AVERAGE, REGRESSION, on_route
 from bomcast.operators.sales import positive_sales
-from bomcast.operators.shuffles import spread_by, spread_join
+from bomcast.operators.shuffles import HOT_SHARE, mark_hot, spread_by, spread_join
 from bomcast.sources.scratch import checkpoint
 
 
@@ -29,20 +31,36 @@ def explode_sales(sold: DataFrame, explosion: DataFrame) -> tuple[DataFrame, int
     return spread_join(checkpoint(sold), explosion, "product_id")
 
 
-def daily_usage(exploded_sales: DataFrame, row_count: int) -> DataFrame:
+def daily_usage(
+    exploded_sales: DataFrame, row_count: int, spread: Sequence[str] = ("material_id", "day")
+) -> DataFrame:
     """Per material and day, the amount ``used`` by rows of ``units_sold`` with their explosion.
 
     Few rows of a task share a material and a day, so they are added up only after the shuffle, in
-    as many tasks as their ``row_count`` needs.
+    as many tasks as their ``row_count`` needs. The result is partitioned by the columns ``spread``.
     """
     amounts = exploded_sales.selectExpr("material_id", "day", "units * quantity AS used")
     return (
-        spread_by(amounts, "material_id", "day", held=row_count)
+        spread_by(amounts, *spread, held=row_count)
         .groupBy("material_id", "day")
         .agg(F.sum("used").alias("used"), F.count("*").alias("product_count"))
     )
 
 
+def usage_by_material(sold: DataFrame, explosion: DataFrame, days: int) -> tuple[DataFrame, int]:
+    """The ``daily_usage`` of so many days of sales, spread by material, and the rows that sized it.
+
+    Exploded sales go straight to the task of their material. Only a material that is in too many
+    products for one task is added up day by day first, and then shuffled again.
+    """
+    exploded, row_count = explode_sales(sold, mark_hot(explosion, "material_id", days))
+    # Whole materials fill tasks less evenly, so each task keeps room for one more.
+    held = math.ceil(row_count * (1 + HOT_SHARE))
+    ordinary = daily_usage(exploded.where("NOT hot"), held, spread=["material_id"])
+    hot = daily_usage(exploded.where("hot"), row_count)
+    return ordinary.union(spread_by(hot, "material_id", held=held)), held
+
+
 def with_stock(rows: DataFrame, stock: DataFrame, column: str = "material_id") -> DataFrame:
     """Add the ``stock`` of each row's item. A missing, null or negative record counts as 0."""
     records = stock.selectExpr(f"material_id AS {column}", "on_hand AS stock")

@@ -13,6 +13,8 @@ from bomcast.sources.scratch import checkpoint_observing
 BROADCAST_BYTES = 32 * 2**20
 # How many narrow rows one task should have to sort, or to keep as the groups of an aggregate.
 ROWS_PER_TASK = 1_000_000
+# A key is hot if it alone has more than this share of the rows of an average task.
+HOT_SHARE = 0.25
 
 
 def row_bytes(rows: DataFrame) -> str:
@@ -62,6 +64,15 @@ def spread_by(rows: DataFrame, *keys: str, held: int = 0) -> DataFrame:
     return rows.repartition(_partitions(rows, held), *keys)
 
 
+def mark_hot(rows: DataFrame, key: str, growth: int) -> DataFrame:
+    """Store rows that will each become up to ``growth`` rows, and add if their key is ``hot``."""
+    rows, seen = checkpoint_observing(rows, rows="count(*)")
+    per_task = seen["rows"] / _partitions(rows, seen["rows"] * growth)
+    hot = rows.groupBy(key).count().where(F.col("count") > HOT_SHARE * per_task)
+    marked = rows.join(lookup_table(hot.selectExpr(key, "true AS hot")), key, "left")
+    return marked.fillna({"hot": False})
+
+
 def spread_join(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, int]:
     """An inner join that multiplies rows, in as many tasks as its result needs, and its row count.
 

@@ -15,6 +15,7 @@ from bomcast.operators.materials import (
     daily_usage,
     explode_sales,
     units_sold,
+    usage_by_material,
     with_lead_days,
     with_stock,
 )
@@ -134,14 +135,17 @@ def material_policy_simulation(
     days = weeks * REVIEW_DAYS
     first = add_days(run_date, -days - USAGE_DAYS)
     sold = units_sold(load(spark, source, "sales_statistic"), first, run_date)
-    exploded, row_count = explode_sales(sold, bom_explosion(spark, source))
+    usage, held = usage_by_material(sold, bom_explosion(spark, source), days + USAGE_DAYS)
+    lead_times = _known_lead_times(load(spark, source, "material_stock"))
+    # Spread alike, usage and lead times meet without another shuffle and without a join's sorts.
     return (
-        spread_by(daily_usage(exploded, row_count), "material_id", held=row_count)
-        .withColumn("day", F.datediff("day", F.lit(first)))
+        usage.withColumn("day", F.datediff("day", F.lit(first)))
+        .select("material_id", F.struct("day", "used").alias("usage"))
+        .unionByName(spread_by(lead_times, "material_id", held=held), allowMissingColumns=True)
         .groupBy("material_id")
-        .agg(F.collect_list(F.struct("day", "used")).alias("usage"))
+        .agg(F.collect_list("usage").alias("usage"), F.collect_list("lead_days").alias("lead_days"))
         .where(F.array_max("usage.day") >= USAGE_DAYS)
-        .join(_known_lead_times(load(spark, source, "material_stock")), "material_id")
+        .withColumn("lead_days", F.explode("lead_days"))
         .withColumn("outcome", replay_policy(days, NormalDist().inv_cdf(service_level)))
         .select("material_id", "outcome.*")
     )
