@@ -16,6 +16,9 @@ from bomcast.sources.scratch import scratch_folder
 
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
+# Low for a compressed row with an id and a time, so that estimates err towards smaller tasks.
+_FILE_BYTES_PER_ROW = 4
+
 
 def for_each_batch(
     stream: DataFrame, target: str, handle: Callable[[DataFrame, int], None]
@@ -28,6 +31,17 @@ def for_each_batch(
     return writer.foreachBatch(handle)
 
 
+def estimated_rows(batch: DataFrame) -> int:
+    """A generous estimate of the rows in a micro-batch, from the size of its files.
+
+    Counting a batch reads all its columns once more. That is done only if Spark's figure cannot be
+    the size of the files, as with a stream that comes from a queue or out of a join.
+    """
+    size = int(batch._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    readable = batch.rdd.getNumPartitions() * batch.sparkSession._jconf.filesMaxPartitionBytes()
+    return size // _FILE_BYTES_PER_ROW if size <= readable else batch.count()
+
+
 def replay(deliveries: Sequence[DataFrame], schema: str, job: StreamingJob) -> str:
     """Feed deliveries to a job as files, and return the scratch target that it wrote.
 

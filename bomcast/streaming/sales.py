@@ -23,7 +23,7 @@ from bomcast.sources.ledger import Ledger
 from bomcast.sources.scratch import checkpoint_observing, distinct_texts
 from bomcast.sources.tables import RollupTable, no_rows
 from bomcast.sources.writers import replace_partitions
-from bomcast.streaming.running import for_each_batch, replay_sales
+from bomcast.streaming.running import estimated_rows, for_each_batch, replay_sales
 
 LATE_AFTER_DAYS = 7
 WINDOW_DAYS = 7
@@ -126,8 +126,9 @@ def track_sliding_sales(sales: DataFrame, target: str) -> DataStreamWriter:
 
     def add(batch: DataFrame, number: int) -> None:
         starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-        days = _by_day(batch, batch.count())
-        windows = spread_by(days, *KEY).withColumn("window_start", starts).drop("day")
+        row_count = estimated_rows(batch)
+        days = spread_by(_by_day(batch, row_count), *KEY, held=row_count)
+        windows = days.withColumn("window_start", starts).drop("day")
         change = combine_statistics(windows).withColumn("week", week_start("window_start"))
         table.merge(change, f"batch-{number}")
 
