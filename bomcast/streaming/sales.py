@@ -20,7 +20,7 @@ from bomcast.operators.shuffles import spread_by, spread_for_writing
 from bomcast.settings import REPORT_DATE
 from bomcast.sources import files, schemas
 from bomcast.sources.ledger import Ledger
-from bomcast.sources.scratch import checkpoint_observing, distinct_texts
+from bomcast.sources.scratch import checkpoint_observing, distinct_texts, rows_per_date
 from bomcast.sources.tables import RollupTable, no_rows
 from bomcast.sources.writers import replace_partitions
 from bomcast.streaming.running import estimated_rows, for_each_batch, replay_sales
@@ -49,39 +49,49 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     return rows
 
 
+def _with_status(postings: DataFrame) -> DataFrame:
+    status = f"""CASE
+        WHEN product_id IS NULL OR day IS NULL THEN 'invalid'
+        WHEN datediff(date(load_time), day) > {LATE_AFTER_DAYS} THEN 'late' ELSE 'landed' END"""
+    dates = {"day": leading_date("create_date"), "load_week": week_start("load_time")}
+    return postings.withColumns(dates).withColumn("status", F.expr(status))
+
+
 def land_sales(sales: DataFrame, target: str) -> DataStreamWriter:
     """Append each posting once to ``target/landed``, by day, or else to ``target/set_aside``.
 
     Postings without a day or product, and those over a week late, are set aside. A repeated
     delivery falls in the partition of the first, so only the batch's partitions are searched.
+    A batch is read once, and all that sizes the later tasks is counted in that pass.
     """
-    status = f"""CASE
-        WHEN product_id IS NULL OR day IS NULL THEN 'invalid'
-        WHEN datediff(date(load_time), day) > {LATE_AFTER_DAYS} THEN 'late' ELSE 'landed' END"""
+    figures = {}
+    for table, (takes, period) in _LANDING_TABLES.items():
+        own_period = f"if({takes}, {period}, NULL)"
+        figures[table] = distinct_texts(own_period)
+        figures[f"{table}_rows"] = f"count_if({takes})"
+        figures[f"{table}_sizes"] = rows_per_date(own_period)
 
     def land(batch: DataFrame, number: int) -> None:
-        dates = {"day": leading_date("create_date"), "load_week": week_start("load_time")}
-        periods = {
-            table: distinct_texts(f"if({takes}, {period}, NULL)")
-            for table, (takes, period) in _LANDING_TABLES.items()
-        }
-        sizes = {
-            f"{table}_rows": f"count_if({takes})" for table, (takes, _) in _LANDING_TABLES.items()
-        }
-        arrivals = spread_by(batch, *_REPEAT_KEY, held=batch.count()).distinct()
-        arrivals = arrivals.withColumns(dates).withColumn("status", F.expr(status))
-        arrivals, seen = checkpoint_observing(arrivals, **periods, **sizes)
+        arrivals, seen = checkpoint_observing(_with_status(batch), **figures)
         for table, (takes, period) in _LANDING_TABLES.items():
             if seen[table]:
-                rows, row_count = arrivals.where(takes), seen[f"{table}_rows"]
+                row_count, sizes = seen[f"{table}_rows"], seen[f"{table}_sizes"]
+                postings = arrivals.where(takes).select(*batch.columns)
+                rows = _with_status(spread_by(postings, *_REPEAT_KEY, held=row_count).distinct())
                 touched = seen[table].split(",")
-                _append_new(rows, row_count, f"{target}/{table}", period, touched, number)
+                _append_new(rows, row_count, sizes, f"{target}/{table}", period, touched, number)
 
     return for_each_batch(sales, target, land)
 
 
 def _append_new(
-    rows: DataFrame, row_count: int, folder: str, period: str, touched: list[str], batch: int
+    rows: DataFrame,
+    row_count: int,
+    sizes: dict[int, int],
+    folder: str,
+    period: str,
+    touched: list[str],
+    batch: int,
 ) -> None:
     """Write the rows that no other batch has written. A replay replaces only its own files."""
     spark, rows = rows.sparkSession, rows.withColumn("batch", F.lit(batch))
@@ -97,7 +107,7 @@ def _append_new(
             .where("is_new")
             .drop("is_new")
         )
-    replace_partitions(spread_for_writing(rows, period, row_count), folder, period, "batch")
+    replace_partitions(spread_for_writing(rows, period, sizes), folder, period, "batch")
 
 
 def stream_sales_landing(spark: SparkSession, source: str) -> DataFrame:

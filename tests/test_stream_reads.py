@@ -1,13 +1,15 @@
 """The sales streams read each delivery once, and still size their tasks by it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bomcast.operators import shuffles
 from bomcast.sources import schemas
 from bomcast.sources.readers import read_stream
+from bomcast.sources.scratch import rows_per_date, summarize
 from bomcast.sources.tables import RollupTable
 from bomcast.streaming.running import estimated_rows, for_each_batch
-from bomcast.streaming.sales import read_sliding_sales, track_sliding_sales
+from bomcast.streaming.sales import land_sales, read_landed, read_sliding_sales, track_sliding_sales
 from tests.compare import assert_rows
 from tests.tables import day, frame, moment, sale
 
@@ -70,3 +72,49 @@ def test_sliding_windows_count_repeats_and_skip_unusable_rows(spark, deliver, ta
         read_sliding_sales(spark, target),
         [(1, pt, day(-n), day(7 - n), *statistics[pt]) for pt in statistics for n in range(7)],
     )
+
+
+def test_landing_reads_each_delivery_once(deliver):
+    assert deliver(land_sales, [sale(id_, 0, late=id_) for id_ in range(20)]) == 20
+    assert deliver(land_sales, [sale(id_, 0) for id_ in range(5)]) == 5
+
+
+def test_rows_are_computed_once_for_writing_and_only_a_hot_day_is_split(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def noted(number):
+        computed.add(1)
+        return number
+
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 200)
+    days = [day(0)] * 1900 + [day(-5), day(5)] * 20
+    rows = frame(spark, list(enumerate(days)), "n int, day date")
+    sizes = summarize(rows, sizes=rows_per_date("day"))["sizes"]
+    spread = shuffles.spread_for_writing(rows.withColumn("n", noted("n")), "day", sizes)
+    tasks = [[row.day for row in task] for task in spread.rdd.glom().collect()]
+    assert computed.value == sum(map(len, tasks)) == len(days)
+    assert max(map(len, tasks)) <= 300
+    assert [sum(day(offset) in task for task in tasks) for offset in (-5, 0, 5)] == [1, 10, 1]
+
+
+def test_a_few_rows_are_written_by_no_more_tasks_than_they_have_days(spark):
+    rows = frame(spark, [(n, day(n % 2)) for n in range(50)], "n int, day date")
+    sizes = summarize(rows, sizes=rows_per_date("day"))["sizes"]
+    assert shuffles.spread_for_writing(rows, "day", sizes).rdd.getNumPartitions() == 2
+
+
+def test_landing_keeps_odd_rows_once_however_often_they_come(spark, deliver, target):
+    landed = [sale(1, 0, count) for count in (None, 0.0, float("nan"))] + [sale(1, 0, pt=None)]
+    landed += [(1, 1.0, "9999-12-31", 0, moment(0)), (1, 1.0, "2024-07-01", 0, None)]
+    late = [sale(1, 0, late=8), (1, 1.0, "1900-01-01", 0, moment(0))]
+    invalid = [sale(None, 0), *((1, 1.0, text, 0, moment(0)) for text in (None, "", "2024-02-30"))]
+    no_week = (None, None, None, None, None)
+    rows = [*landed, *late, *invalid, sale(1, 0, -0.0)]
+    for delivery in ([], [*rows, *rows, no_week, no_week], rows):
+        deliver(land_sales, delivery)
+    expected = {"landed": landed, "late": late, "invalid": [*invalid, no_week]}
+    assert_rows(
+        read_landed(spark, target).drop("day", "load_week", "batch"),
+        [(*row, status) for status, own in expected.items() for row in own],
+    )
